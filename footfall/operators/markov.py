@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 
 from footfall.errors import LimitError
 from footfall.functions.measures import count_sum
-from footfall.scratch import materialize
+from footfall.operators.skew import MAX_BROADCAST_ROWS
+from footfall.scratch import cached, materialize
 
 MAX_STATES_SOLVED_DIRECTLY = 1_000
 
+_PASSES_PER_CHECKPOINT = 5
 _NEGLIGIBLE_CHANCE = 1e-13
 _MAX_DOUBLINGS = 64
 
@@ -22,16 +24,24 @@ _MAX_DOUBLINGS = 64
 def success_within(moves: DataFrame, max_moves: int) -> DataFrame:
     """Per `state`: its `moves`, and the chances of success at once (`direct_chance`) and in `max_moves` (`chance`).
 
-    Each pass joins the chances found so far to the counted transitions, so states can be as many as rows.
+    Each pass joins the chances found so far to the counted transitions. While the states are counted few enough
+    to broadcast, the transitions never move; beyond that, each pass is a shuffle join.
     """
     transitions = _count_transitions(moves)
+    states = _state_totals(transitions)
     worth = F.when(F.col("success"), 1.0).otherwise(F.coalesce("onward", F.lit(0.0)))
     chance = (F.sum(F.col("moves") * worth) / F.sum("moves")).alias("chance")
-    chances = _state_totals(transitions).withColumn("chance", F.col("direct_chance"))
-    for _ in range(max_moves - 1):
-        onward = chances.select("state", "chance").toDF("next_state", "onward")
-        chances = _state_totals(transitions.join(onward, "next_state", "left"), chance)
-    return chances
+    are_few = states.count() <= MAX_BROADCAST_ROWS
+
+    with cached(transitions.repartition("state") if are_few else transitions) as steps:
+        steps.count()
+        chances = states.select("state", "direct_chance")
+        for move in range(2, max_moves + 1):
+            onward = chances.toDF("next_state", "onward")
+            chances = steps.join(F.broadcast(onward) if are_few else onward, "next_state", "left").groupBy("state").agg(chance)
+            if move == max_moves or move % _PASSES_PER_CHECKPOINT == 0:
+                chances = materialize(chances)
+    return states.join(chances.toDF("state", "chance"), "state")
 
 
 def removal_effects(moves: DataFrame, max_direct_states: int = MAX_STATES_SOLVED_DIRECTLY) -> DataFrame:

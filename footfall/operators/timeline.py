@@ -11,15 +11,15 @@ The sample only decides where work runs. Results equal those of the plain window
 
 from __future__ import annotations
 
-import json
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from footfall.operators.skew import collect_bounded
+from footfall.operators.skew import MAX_BROADCAST_ROWS, collect_bounded
 from footfall.scratch import materialize
 from footfall.session import shuffle_partitions
 
@@ -29,10 +29,8 @@ DEFAULT_MIN_SLICE_ROWS = 25_000
 _MAX_SLICES = 50_000
 _SLICES_PER_TASK = 8
 _SAMPLES_PER_SLICE = 32
-_EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 _SLICE = "_slice"
-_COPY = "_copy"
 
 
 @dataclass(frozen=True)
@@ -111,56 +109,61 @@ class Timeline:
     _rows: DataFrame
     _keys: Sequence[str]
     _order: Sequence[str]
-    _is_cut: Column | None = None
+    _is_large: Column | None = None
+    _most_slices: int = 0
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Timeline:
-        """Order `rows` by the `order` columns; without `keys` they form a single sequence.
+        """Order `rows` by the `order` columns, the first a time or a number. Without `keys` they are one sequence.
 
         This counts and samples `rows` at once, and `add` reads them again, so materialize them first if
         they are costly. Rows that tie in `order` must agree in the values that measures take from them.
         """
-        cuts = _find_cuts(rows, keys, order)
-        if len(set(cuts)) < len(cuts):
-            # Copies of one row fill whole slices. Fixed serial numbers let the cuts fall between them.
-            rows, order = materialize(rows.withColumn(_COPY, F.monotonically_increasing_id())), [*order, _COPY]
-            cuts = _find_cuts(rows, keys, order)
+        point = F.coalesce(F.col(order[0]).cast("double"), F.lit(-math.inf))
+        key_hash = F.xxhash64(F.lit(0), *keys)
+        cuts = _find_cuts(rows.dropna(subset=keys) if keys else rows, key_hash, point)
         if not cuts:
             return cls(rows, keys, order)
-        cut_keys = sorted({str(json.loads(cut)["_key_hash"]) for cut in cuts})
-        is_cut = F.expr(f"{_key_hash(keys)} IN ({', '.join(cut_keys)})")
-        sliced = rows.withColumn(_SLICE, F.when(is_cut, _cuts_passed(rows, [*keys, *order], cuts)).otherwise(-1))
-        return cls(sliced, keys, order, is_cut)
+
+        large_keys, points = map(set, zip(*cuts))
+        is_large = key_hash.isin(large_keys)
+        if len(set(cuts)) == len(cuts):
+            sliced = _slice_at(rows, is_large, point, points)
+        else:
+            sliced = _slice_through_ties(rows, is_large, [*keys, *order], len(cuts) + 1)
+        return cls(sliced, keys, order, is_large, len(large_keys) * (len(cuts) + 1))
 
     @property
     def rows(self) -> DataFrame:
-        return self._rows.drop(_SLICE, _COPY)
+        return self._rows.drop(_SLICE)
 
     def add(self, **measures: Measure) -> Timeline:
         """Add a column per measure. A later call can use these columns and shares the same shuffle."""
-        if self._is_cut is None:
+        if self._is_large is None:
             window = Window.partitionBy(*self._keys).orderBy(*self._order)
             columns = {name: measure.finish(F.lit(None), window) for name, measure in measures.items()}
             return replace(self, _rows=self._rows.withColumns(columns))
 
-        slice_key = [*self._keys, _SLICE]
+        slice_key = [_SLICE, *self._keys]
         carried = {f"_carried_{name}": measure for name, measure in measures.items()}
         slices = Window.partitionBy(*self._keys).orderBy(_SLICE)
         handovers = (
-            self._rows.where(self._is_cut)
+            self._rows.where(self._is_large)
             .groupBy(slice_key)
             .agg(*[measure.summarize(F.struct(*self._order)).alias(name) for name, measure in carried.items()])
             .withColumns({name: measure.carry(F.col(name), slices) for name, measure in carried.items()})
         )
-        window = Window.partitionBy(slice_key).orderBy(*self._order)
+        if self._most_slices <= MAX_BROADCAST_ROWS:
+            handovers = F.broadcast(handovers)
+
+        window = Window.partitionBy(*self._keys, _SLICE).orderBy(*self._order)
         columns = {name: measure.finish(F.col(f"_carried_{name}"), window) for name, measure in measures.items()}
-        # There are at most two slices per cut, and `_find_cuts` has checked the number of cuts.
-        rows = self._rows.join(F.broadcast(handovers), slice_key, "left").withColumns(columns)
+        rows = self._rows.join(handovers, slice_key, "left").withColumns(columns)
         return replace(self, _rows=rows.select(*self._rows.columns, *measures))
 
 
-def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> list[str]:
-    """Sorted positions, as JSON, that divide every large key into slices of about equal size."""
+def _find_cuts(rows: DataFrame, key_hash: Column, point: Column) -> list[Row]:
+    """The key hashes and points that divide every large key into slices of about equal size."""
     spark = rows.sparkSession
     row_count = rows.count()
     slice_count = min(_SLICES_PER_TASK * shuffle_partitions(spark), _MAX_SLICES)
@@ -169,31 +172,31 @@ def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> li
     if row_count <= slice_rows:
         return []
     stride = min(_SAMPLES_PER_SLICE, slice_rows)
-    position = F.struct(F.expr(_key_hash(keys)).alias("_key_hash"), *keys, *order)
     cuts = (
-        rows.select(*keys, *order)
-        .sample(stride / slice_rows, seed=0)
-        .withColumn("_place", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
-        .where(F.col("_place") % stride == 0)
-        .orderBy(*keys, *order)
-        .select(F.to_json(position, _EXACT_TIMES))
+        rows.sample(stride / slice_rows, seed=0)
+        .select(key_hash.alias("key"), point.alias("point"))
+        .withColumn("place", F.row_number().over(Window.partitionBy("key").orderBy("point")))
+        .where(F.col("place") % stride == 0)
     )
-    return [cut for (cut,) in collect_bounded(cuts, 2 * _MAX_SLICES, "slices")]
+    return collect_bounded(cuts.drop("place"), 2 * _MAX_SLICES, "slices")
 
 
-def _cuts_passed(rows: DataFrame, columns: Sequence[str], cuts: Sequence[str]) -> Column:
-    """How many of the sorted cuts lie at or before a row, by binary search."""
-    positions = F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(rows.select(*columns).schema), _EXACT_TIMES)
-    strides = F.lit([2**power for power in reversed(range(len(cuts).bit_length()))])
+def _slice_at(rows: DataFrame, is_large: Column, point: Column, points: set[float]) -> DataFrame:
+    """Number the large keys' rows by the cut points that they have passed. Nothing is shuffled."""
+    splits = sorted({-math.inf, 0.0, *points, math.inf})
+    located = rows.withColumn("_point", F.when(is_large, point).otherwise(-math.inf))
+    return Bucketizer(splits=splits, inputCol="_point", outputCol=_SLICE).transform(located).drop("_point")
 
-    def advance(passed: Column, stride: Column) -> Column:
-        return F.when(F.get(positions, passed + stride - 1) <= F.struct(*columns), passed + stride).otherwise(passed)
 
-    return F.aggregate(strides, F.lit(0), advance)
+def _slice_through_ties(rows: DataFrame, is_large: Column, order: Sequence[str], slices: int) -> DataFrame:
+    """The costlier way, for when one point fills whole slices, as with a stuck clock or many copies of a row.
 
-
-def _key_hash(keys: Sequence[str]) -> str:
-    return f"xxhash64({', '.join(f'`{key}`' for key in keys) or 0})"
+    Spark's range partitioning cuts by the full order and then by a serial number. Both the numbers and the
+    ranges could come out differently when computed again, so each is fixed in a checkpoint.
+    """
+    numbered = materialize(rows.where(is_large).withColumn("_serial", F.monotonically_increasing_id()))
+    ranges = numbered.repartitionByRange(slices, *order, "_serial").select(*rows.columns, F.spark_partition_id())
+    return rows.where(~is_large).withColumn(_SLICE, F.lit(0)).union(materialize(ranges))
 
 
 def _earlier(window: WindowSpec) -> WindowSpec:

@@ -12,11 +12,14 @@ Result = TypeVar("Result")
 MAX_JOBS_AT_ONCE = 8
 
 
-def run_together(spark: SparkSession, jobs: Sequence[Callable[[], Result]]) -> list[Result]:
+def run_together(jobs: Sequence[Callable[[], Result]]) -> list[Result]:
     """Run all jobs to their end and return their results in order, or raise the first failure.
 
     The jobs inherit the caller's job group, so cancelling the caller cancels them too.
     """
+    if len(jobs) <= 1:
+        return [job() for job in jobs]
+    in_callers_group = inheritable_thread_target(SparkSession.active())
     with ThreadPoolExecutor(MAX_JOBS_AT_ONCE) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        running = [pool.submit(in_callers_group(job)) for job in jobs]
     return [job.result() for job in running]

@@ -6,17 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall import schema
+from footfall.functions.json import json_object, json_type
 from footfall.functions.times import instant, seconds_between
 from footfall.operators.skew import broadcast_if_small
-from footfall.sources.messages import accepted, decode_messages, json_type, json_value
+from footfall.sources.messages import accepted, decode_messages
 from footfall.sources.topic import committed_offsets, latest_positions, offset_of_partition
 
 
 def message_field_profile(messages: DataFrame) -> DataFrame:
     """The top-level keys and JSON types in the messages, to map them to columns and to notice drift."""
-    fields = json_value("payload").try_cast("map<string,variant>")
     return (
-        messages.select(F.explode(fields).alias("field_name", "value"))
+        messages.select(F.explode(json_object("payload")).alias("field_name", "value"))
         .groupBy("field_name", json_type(F.col("value")).alias("json_type"))
         .agg(F.count("*").alias("messages"))
         .withColumn("is_column", F.col("field_name").isin(*schema.EVENT_COLUMNS))

@@ -1,7 +1,6 @@
 """Declared schemas. Nothing in the library infers one."""
 
 from collections.abc import Iterable
-from decimal import Decimal
 
 from pyspark.sql.types import (
     BooleanType,
@@ -65,7 +64,9 @@ EVENT = required(
     price=PRICE,
 )
 EVENT_COLUMNS = tuple(EVENT.names)
-EVENT_DEFAULTS = {"referrer": DIRECT_REFERRER, "price": Decimal("0.00")}
+
+# What an absent or null value is stored as, in SQL.
+EVENT_DEFAULTS = {"referrer": "''", "price": "0.00"}
 
 INSERTED_EVENT = combined(EVENT, required(inserted_at=TIME))
 

@@ -21,7 +21,7 @@ QUERY_LOG = "query_log"
 
 REPLAY_BATCHES = 3
 
-_MIN_ROWS_PER_REPLAY_FILE = 4_000
+_MIN_ROWS_PER_REPLAY_FILE = 10_000
 
 
 class _Feed(NamedTuple):

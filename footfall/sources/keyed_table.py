@@ -27,7 +27,7 @@ class KeyedTable:
         self._names = columns.names
         self._fold_after = fold_after
         stored = schema.combined(columns, schema.required(**{_VERSION: schema.LONG, DELETED: schema.BOOLEAN}))
-        self._table = warehouse.table(name, TableSpec(stored, defaults={DELETED: False})).create()
+        self._table = warehouse.table(name, TableSpec(stored, defaults={DELETED: "false"})).create()
 
     def holds(self, batch: Batch) -> bool:
         return self._table.holds(batch)

@@ -8,43 +8,44 @@ A payload is valid if it is exactly one JSON object in which
 * `event_type`, `url`, `device`, `browser` and `country` are strings;
 * `referrer` is a string and `price` a number that fits decimal(10,2), or they are absent or null.
 
-Keys bind by exact name, a repeated key has its last value, and unknown keys are ignored. Payloads are
-parsed as VARIANT because it keeps JSON types; `from_json` would take `42` for a string and `"42"` for a price.
+Keys bind by exact name, a repeated key has its last value, and unknown keys are ignored.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from footfall import schema
+from footfall.functions.json import json_members, json_object, json_type, let
+from footfall.schema import EVENT_COLUMNS, EVENT_DEFAULTS
 
 MALFORMED = "malformed"
 MISSING_FIELD = "missing_field"
 BAD_VALUE = "bad_value"
 
 WIRE_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSS"
-_WIRE_TIME = r"\A\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\.\d{3}\z"
-_UUID = r"\A\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12}\z"
+
+# The JSON types that each field may have, as patterns. The others are strings.
+_ALLOWED_TYPES = {"user_id": "integer", "referrer": "string|null", "price": "integer|fraction|null"}
+
+# The strings that must have a certain form.
+_UUID = r"\p{XDigit}{8}-\p{XDigit}{4}-\p{XDigit}{4}-\p{XDigit}{4}-\p{XDigit}{12}"
+_STRING_FORMS = {"event_id": _UUID, "event_time": r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\.\d{3}", "session_id": _UUID}
+
+# Numbers and strings as they are usually written: without exponents or escapes.
+_PLAIN_NUMBERS = {"user_id": r"0|[1-9]\d{0,18}", "price": r"-?(?:0|[1-9]\d{0,9})(?:\.\d{1,20})?"}
+_PLAIN_STRING = r'[^"\\\x00-\x1f]*+'
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Add the event columns and a `reason`, which is null for a valid message. No payload fails the job."""
     kept = messages.columns
-    as_fields = "struct<" + ",".join(f"{name}:variant" for name in schema.EVENT_COLUMNS) + ">"
-    parsed = messages.select(*kept, _once(json_value("payload").try_cast(as_fields)).alias("json"))
-
-    fields = {name: F.col(f"json.{name}") for name in schema.EVENT_COLUMNS}
-    absent = {name: field.isNull() | F.is_variant_null(field) for name, field in fields.items()}
-    values = {name: _READERS.get(name, _read_text)(field) for name, field in fields.items()}
-    for name, default in schema.EVENT_DEFAULTS.items():
-        values[name] = F.when(absent.pop(name), default).otherwise(values[name])
-    typed = parsed.select(
-        *kept,
-        F.when(F.isnull("json"), MALFORMED).when(F.greatest(*absent.values()), MISSING_FIELD).alias("reason"),
-        _once(F.struct([value.alias(name) for name, value in values.items()])).alias("event"),
-    )
-
-    unreadable = F.expr(" OR ".join(f"event.{name} IS NULL" for name in schema.EVENT_COLUMNS))
-    return typed.select(*kept, "event.*", F.coalesce("reason", F.when(unreadable, BAD_VALUE)).alias("reason"))
+    # Catalyst copies a projected expression into every later filter on it, but not a generated one.
+    split = messages.select(*kept, F.inline(F.array(F.coalesce(_split_plain("payload"), _split_any("payload")))))
+    values = ", ".join(_typed_value(index, column) for index, column in enumerate(schema.EVENT))
+    typed = split.selectExpr(*kept, "reason", f"inline(array(struct({values})))")
+    out_of_range = "event_time IS NULL OR price IS NULL OR user_id IS NULL OR user_id < 0"
+    return typed.selectExpr(*kept, *EVENT_COLUMNS, f"coalesce(reason, if({out_of_range}, '{BAD_VALUE}', NULL)) AS reason")
 
 
 def accepted(decoded: DataFrame) -> DataFrame:
@@ -59,75 +60,64 @@ def rejected(decoded: DataFrame) -> DataFrame:
 
 def valid_events(messages: DataFrame) -> DataFrame:
     """The event of every valid message."""
-    return accepted(decode_messages(messages)).select(*schema.EVENT_COLUMNS)
+    return accepted(decode_messages(messages)).select(*EVENT_COLUMNS)
 
 
 def encode_events(events: DataFrame) -> DataFrame:
     """One message per event: `msg_key` and a one-line `payload`, with the time cut to milliseconds."""
     wire = events.withColumn("event_time", F.date_format("event_time", WIRE_TIME_FORMAT))
-    return wire.select(
-        F.col("session_id").alias("msg_key"),
-        F.to_json(F.struct(*schema.EVENT_COLUMNS)).alias("payload"),
-    )
+    return wire.select(F.col("session_id").alias("msg_key"), F.to_json(F.struct(*EVENT_COLUMNS)).alias("payload"))
 
 
-def json_value(text: Column | str) -> Column:
-    """The text as a VARIANT, or null unless it is exactly one JSON value.
+def _split_any(payload: str) -> Column:
+    """A struct of `texts`, the event's values as text, and a `reason` if their types or forms are wrong.
 
-    Spark's parser stops after the first value and ignores what follows. So the text is parsed as the start
-    of an array that ends with its own hash: only a complete, single value leaves the hash in second place.
+    VARIANT keeps the JSON types, whereas `from_json` would take `42` for a string and `"42"` for a price.
     """
-    seal = F.xxhash64(text)
-    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
-    sealed = F.filter(F.array(pair), lambda parsed: F.try_variant_get(parsed, "$[1]", "bigint") == seal)
-    return F.variant_get(F.get(sealed, 0), "$[0]", "variant")
-
-
-def json_type(value: Column) -> Column:
-    """The JSON type of a VARIANT: string, number, boolean, null, object or array."""
-    kind = F.schema_of_variant(value)
-    return (
-        F.when(kind == "STRING", "string")
-        .when(kind == "BOOLEAN", "boolean")
-        .when(kind == "VOID", "null")
-        .when(kind.startswith("OBJECT"), "object")
-        .when(kind.startswith("ARRAY"), "array")
-        .otherwise("number")
-    )
-
-
-def _once(value: Column) -> Column:
-    # Catalyst copies a projected expression into every later filter on it, but not a generated one.
-    return F.explode(F.array(value))
+    all_present = ",".join(r"\w+" if name in EVENT_DEFAULTS else r"(?!null)\w+" for name in EVENT_COLUMNS)
+    all_allowed = ",".join(f"({_ALLOWED_TYPES.get(name, 'string')})" for name in EVENT_COLUMNS)
+    well_formed = ",".join(_STRING_FORMS.values())
 
+    def describe(values: Column) -> Column:
+        types = F.array_join(F.transform(values, lambda value: json_type(value, split_numbers=True)), ",")
+        return F.struct(values.cast("array<string>").alias("texts"), types.alias("types"))
 
-def _read_text(field: Column) -> Column:
-    return F.when(F.schema_of_variant(field) == "STRING", field.cast("string"))
+    def judge(fields: Column) -> Column:
+        texts, types = fields["texts"], fields["types"]
+        forms = F.concat_ws(",", *[texts[EVENT_COLUMNS.index(name)] for name in _STRING_FORMS])
+        reason = (
+            F.when(texts.isNull(), MALFORMED)
+            .when(~types.rlike(rf"\A{all_present}\z"), MISSING_FIELD)
+            .when(~types.rlike(rf"\A{all_allowed}\z") | ~forms.rlike(rf"\A{well_formed}\z"), BAD_VALUE)
+        )
+        return F.struct(texts.alias("texts"), reason.alias("reason"))
 
+    return let(let(json_members(json_object(payload), EVENT_COLUMNS), describe), judge)
 
-def _read_uuid(field: Column) -> Column:
-    text = field.cast("string")
-    return F.when(text.rlike(_UUID), F.lower(text))
 
+def _split_plain(payload: str) -> Column:
+    """Like `_split_any` for a payload with just the event's keys, in order and plainly written; otherwise null.
 
-def _read_time(field: Column) -> Column:
-    text = field.cast("string")
-    return F.when(text.rlike(_WIRE_TIME), text.try_cast("timestamp"))
-
-
-def _read_user_id(field: Column) -> Column:
-    number = field.try_cast("bigint")
-    return F.when((F.schema_of_variant(field) == "BIGINT") & (number >= 0), number)
-
-
-def _read_price(field: Column) -> Column:
-    return F.when(~F.schema_of_variant(field).isin("STRING", "BOOLEAN"), field.try_cast(schema.PRICE))
-
+    Nearly all payloads are like that, and one pattern match costs a fraction of parsing them.
+    """
 
-_READERS = {
-    "event_id": _read_uuid,
-    "event_time": _read_time,
-    "user_id": _read_user_id,
-    "session_id": _read_uuid,
-    "price": _read_price,
-}
+    def member(name: str) -> str:
+        if name in _PLAIN_NUMBERS:
+            return f'"{name}": ?({_PLAIN_NUMBERS[name]})'
+        return f'"{name}": ?"({_STRING_FORMS.get(name, _PLAIN_STRING)})"'
+
+    plain_or_other = r"(?s)\A(?:\{" + ", ?".join(map(member, EVENT_COLUMNS)) + r"\}|.*)\z"
+    # No plain value holds a quote, so quotes can separate them. Any other payload leaves them all empty.
+    joined = F.regexp_replace(payload, plain_or_other, '"'.join(f"${group + 1}" for group in range(len(EVENT_COLUMNS))))
+    no_reason = F.lit(None).cast("string").alias("reason")
+    return let(F.split(joined, '"'), lambda texts: F.when(texts[0] != "", F.struct(texts.alias("texts"), no_reason)))
+
+
+def _typed_value(index: int, column: StructField) -> str:
+    """SQL that makes one of the `texts` an event column, or null if it is out of range."""
+    text = f"texts[{index}]"
+    if column.name in EVENT_DEFAULTS:
+        text = f"coalesce({text}, string({EVENT_DEFAULTS[column.name]}))"
+    if _STRING_FORMS.get(column.name) == _UUID:
+        text = f"lower({text})"
+    return f"try_cast({text} AS {column.dataType.simpleString()}) AS {column.name}"

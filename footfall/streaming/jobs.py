@@ -1,13 +1,15 @@
 """Starting streaming jobs whose batches take effect exactly once."""
 
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from footfall.parallel import run_together
 from footfall.sources.files import Folder
 from footfall.sources.table import Batch, Table
 from footfall.upkeep.compaction import compact
@@ -20,6 +22,7 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -60,8 +63,15 @@ def caught_up(query: StreamingQuery) -> Iterator[None]:
         query.stop()
 
 
-def append_batch(table: Table, rows: DataFrame, batch: Batch) -> None:
-    """Append a batch once, and now and then merge the small files that batches leave."""
-    table.append(rows, batch)
+def append_batch(outputs: Mapping[Table, DataFrame], batch: Batch) -> None:
+    """Append to each table that lacks the batch, and now and then merge the small files that batches leave.
+
+    The tables are written side by side but published in the given order.
+    """
+    pending = [table for table in outputs if not table.holds(batch)]
+    staged = run_together([partial(table.stage, outputs[table]) for table in pending])
+    for table, folders in zip(pending, staged):
+        table.publish(add=folders, batches=[batch])
     if (batch.number + 1) % BATCHES_BETWEEN_COMPACTIONS == 0:
-        compact(table)
+        for table in outputs:
+            compact(table)

@@ -128,7 +128,7 @@ class _SessionLog:
 
     def add(self, events: DataFrame, batch: Batch) -> DataFrame:
         """Log events; return all logged events of their sessions in the same and the adjoining clock hours."""
-        append_batch(self._table, events.distinct(), batch)
+        append_batch({self._table: events.distinct()}, batch)
         hour = period_number("event_time", HOUR_SECONDS)
         affected = events.select("session_id", F.explode(F.sequence(hour - 1, hour + 1)).alias("hour")).distinct()
         logged = events_since(self._table.read(), _earliest(events, "event_time") - timedelta(hours=2))

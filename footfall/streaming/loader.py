@@ -1,7 +1,6 @@
 """The loader: from a topic's JSON messages to the stored tables."""
 
 from datetime import datetime, timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +8,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from footfall.functions.measures import count_sum
 from footfall.functions.times import instant, month_key, seconds_between
-from footfall.parallel import run_together
 from footfall.reports.minutes import minute_totals
 from footfall.reports.traffic import landing_check
 from footfall.scratch import cached
@@ -84,9 +82,9 @@ class Loader:
             }
             if warehouse.minute_rollup.exists():
                 outputs[warehouse.minute_rollup] = minute_totals(events)
-            run_together(decoded.sparkSession, [partial(append_batch, *output, batch) for output in outputs.items()])
             # The ledger comes last, so that it never shows a position whose rows are not stored yet.
-            append_batch(warehouse.load_ledger, _ledger_totals(_ledger_entries(decoded)), batch)
+            outputs[warehouse.load_ledger] = _ledger_totals(_ledger_entries(decoded))
+            append_batch(outputs, batch)
 
 
 def _ledger_entries(decoded: DataFrame) -> DataFrame:

@@ -91,7 +91,7 @@ class MinuteTotals(LiveView):
         return self._warehouse.table(self.name, MINUTE_ROLLUP).create()
 
     def _store(self, changes: DataFrame, batch: Batch) -> None:
-        append_batch(self._result, minute_totals(changes), batch)
+        append_batch({self._result: minute_totals(changes)}, batch)
 
     def _changes(self, events: DataFrame) -> DataFrame:
         return events.select("event_time", "event_type", "price")
@@ -164,7 +164,7 @@ class DistinctEvents(LiveView):
         )
 
     def _store(self, changes: DataFrame, batch: Batch) -> None:
-        append_batch(self._result, changes, batch)
+        append_batch({self._result: changes}, batch)
 
 
 class TrafficAlerts(LiveView):

@@ -31,7 +31,7 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES, small_bytes: in
             wanted_files = math.ceil(sum(load.bytes for load in loads) / target_bytes)
             merges.append(([load.folder for load in loads], min(wanted_files, sum(load.files for load in loads) - 1)))
 
-    staged = run_together(table.spark, [partial(_stage_merged, table, *merge) for merge in merges])
+    staged = run_together([partial(_stage_merged, table, *merge) for merge in merges])
     for (old_folders, _), new_folders in zip(merges, staged):
         table.publish(add=new_folders, retire=old_folders)
     table.sweep()
