@@ -2,7 +2,7 @@
 
 from datetime import datetime, timezone
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MINUTE_SECONDS = 60
@@ -25,6 +25,12 @@ def instant(moment: datetime) -> Column:
     return F.lit(utc(moment))
 
 
+def earliest(rows: DataFrame, time: str) -> datetime:
+    """The rows' first second as a constant, which lets a later scan skip older files; the present if there are none."""
+    (seconds,) = rows.agg(F.unix_seconds(F.min(time))).first()
+    return now() if seconds is None else datetime.fromtimestamp(seconds, timezone.utc)
+
+
 def start_of_day(moment: datetime) -> datetime:
     return utc(moment).replace(hour=0, minute=0, second=0, microsecond=0)
 

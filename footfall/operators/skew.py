@@ -41,4 +41,6 @@ def with_group_totals(
     salted = rows.withColumn(_SALT, F.pmod(F.xxhash64(*spread_by), F.lit(salts)))
     by_salt = salted.groupBy(key, _SALT).agg(*[fold(value).alias(name) for name, (fold, value) in totals.items()])
     by_key = by_salt.withColumns({name: fold(name).over(Window.partitionBy(key)) for name, (fold, _) in totals.items()})
-    return salted.join(by_key, [key, _SALT]).select(*rows.columns, *totals)
+    by_key = by_key.toDF("_its_key", "_its_salt", *totals)
+    same_group = F.equal_null(key, "_its_key") & (F.col(_SALT) == F.col("_its_salt"))
+    return salted.join(by_key, same_group).select(*rows.columns, *totals)

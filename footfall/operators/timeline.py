@@ -185,7 +185,8 @@ def _slice_at(rows: DataFrame, is_large: Column, point: Column, points: set[floa
     """Number the large keys' rows by the cut points that they have passed. Nothing is shuffled."""
     splits = sorted({-math.inf, 0.0, *points, math.inf})
     located = rows.withColumn("_point", F.when(is_large, point).otherwise(-math.inf))
-    return Bucketizer(splits=splits, inputCol="_point", outputCol=_SLICE).transform(located).drop("_point")
+    sliced = Bucketizer(splits=splits, inputCol="_point", outputCol=_SLICE).transform(located)
+    return sliced.select(*rows.columns, F.col(_SLICE).cast("int"))
 
 
 def _slice_through_ties(rows: DataFrame, is_large: Column, order: Sequence[str], slices: int) -> DataFrame:

@@ -72,11 +72,13 @@ def _column_chunks(files: DataFrame) -> DataFrame:
 
     # Nested and self-contained, so that executors don't need this package installed.
     def read_footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from urllib.parse import quote
+
         from pyarrow import fs, parquet
 
         for batch in batches:
-            for uri in batch["path"].to_pylist():
-                file_system, path = fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+            for location in batch["path"].to_pylist():
+                file_system, path = fs.FileSystem.from_uri(quote(location.replace("s3a://", "s3://"), safe=":/@="))
                 footer = parquet.read_metadata(path, filesystem=file_system)
                 for group in map(footer.row_group, range(footer.num_row_groups)):
                     chunks = [group.column(index) for index in range(group.num_columns)]

@@ -30,7 +30,8 @@ _ALLOWED_TYPES = {"user_id": "integer", "referrer": "string|null", "price": "int
 
 # The strings that must have a certain form.
 _UUID = r"\p{XDigit}{8}-\p{XDigit}{4}-\p{XDigit}{4}-\p{XDigit}{4}-\p{XDigit}{12}"
-_STRING_FORMS = {"event_id": _UUID, "event_time": r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\.\d{3}", "session_id": _UUID}
+_WIRE_TIME = r"(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\.\d{3}"
+_STRING_FORMS = {"event_id": _UUID, "event_time": _WIRE_TIME, "session_id": _UUID}
 
 # Numbers and strings as they are usually written: without exponents or escapes.
 _PLAIN_NUMBERS = {"user_id": r"0|[1-9]\d{0,18}", "price": r"-?(?:0|[1-9]\d{0,9})(?:\.\d{1,20})?"}
@@ -70,7 +71,7 @@ def encode_events(events: DataFrame) -> DataFrame:
 
 
 def _split_any(payload: str) -> Column:
-    """A struct of `texts`, the event's values as text, and a `reason` if their types or forms are wrong.
+    """A struct with either `texts`, the event's values as text, or the `reason` why there are none.
 
     VARIANT keeps the JSON types, whereas `from_json` would take `42` for a string and `"42"` for a price.
     """
@@ -90,7 +91,7 @@ def _split_any(payload: str) -> Column:
             .when(~types.rlike(rf"\A{all_present}\z"), MISSING_FIELD)
             .when(~types.rlike(rf"\A{all_allowed}\z") | ~forms.rlike(rf"\A{well_formed}\z"), BAD_VALUE)
         )
-        return F.struct(texts.alias("texts"), reason.alias("reason"))
+        return let(reason, lambda fault: F.struct(F.when(fault.isNull(), texts).alias("texts"), fault.alias("reason")))
 
     return let(let(json_members(json_object(payload), EVENT_COLUMNS), describe), judge)
 

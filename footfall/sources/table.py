@@ -58,6 +58,12 @@ class TableSpec:
     sort_by: Sequence[str] = ()
     defaults: Mapping[str, str] = field(default_factory=dict)
 
+    @property
+    def folder_columns(self) -> StructType:
+        """The columns that are kept in folder names."""
+        month = {MONTH: schema.INTEGER} if self.month_from else {}
+        return schema.required(**{_LOAD: schema.TEXT}, **month)
+
 
 @dataclass(frozen=True)
 class Manifest:
@@ -126,10 +132,7 @@ class Table:
         """The published rows, or those in `folders`. A partitioned table also has `event_month`."""
         if folders is None:
             folders = self.manifest().folders
-        columns = self.spec.columns
-        if self.spec.month_from:
-            columns = schema.combined(columns, schema.required(**{MONTH: schema.INTEGER}))
-        reader = self.spark.read.schema(schema.combined(columns, schema.required(**{_LOAD: schema.TEXT})))
+        reader = self.spark.read.schema(schema.combined(self.spec.columns, self.spec.folder_columns))
         paths = [f"{self.path}/{folder}" for folder in folders]
         return reader.option("basePath", self.path).parquet(*paths).drop(_LOAD)
 
@@ -189,12 +192,18 @@ class Table:
 
     def unreferenced_paths(self) -> list[str]:
         """Folders on storage that are not part of the table: retired, abandoned or still being written."""
-        stored = self._root.names()
-        if self.spec.month_from:
-            loads = (Folder(self.spark, f"{self.path}/{name}") for name in stored)
-            stored = [f"{load.name}/{month}".rstrip("/") for load in loads for month in load.names() or [""]]
-        published = set(self._refresh().folders)
-        return [f"{self.path}/{name}" for name in stored if name.startswith(f"{_LOAD}=") and name not in published]
+        if not self._refresh().version:
+            return []
+        published = set(self._latest.folders)
+        used_loads = {folder.partition("/")[0] for folder in published}
+        unused = []
+        for load in self._root.names():
+            if load.startswith(f"{_LOAD}=") and load not in used_loads:
+                unused.append(load)
+            elif load in used_loads - published:
+                months = (f"{load}/{month}" for month in Folder(self.spark, f"{self.path}/{load}").names())
+                unused += [month for month in months if month not in published]
+        return [f"{self.path}/{folder}" for folder in unused]
 
     def _conformed(self, column: StructField) -> str:
         """SQL for a column as declared: of its type, with its default for a null, or failing on one."""

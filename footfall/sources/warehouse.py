@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from footfall import schema
 from footfall.functions.times import instant, month_number
 from footfall.schema import LONG, TEXT, TIME
+from footfall.sources.files import Folder
 from footfall.sources.table import MONTH, Table, TableSpec
 
 # Sorted by what reports filter on, from few distinct values to many, so that Parquet statistics skip the rest.
@@ -67,6 +68,11 @@ class Warehouse:
         table.replace(rows)
         return table.read().select(rows.columns)
 
+    def unreferenced_paths(self) -> list[str]:
+        """The folders on storage that are no longer, or not yet, part of any table."""
+        tables = (self.table(name, TableSpec(schema.required())) for name in Folder(self.spark, self.path).names())
+        return [path for table in tables for path in table.unreferenced_paths()]
+
     def checkpoint_path(self, job: str) -> str:
         """Where a streaming job keeps its progress."""
         return f"{self.path}/checkpoints/{job}"

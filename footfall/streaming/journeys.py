@@ -4,13 +4,13 @@ Their state is kept in tables, not per key in the state store: one session can h
 and tables let every batch spread it over the cluster. A batch reworks only what its events can affect.
 """
 
-from datetime import datetime, timedelta, timezone
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.measures import is_cart, is_purchase, is_view
-from footfall.functions.times import HOUR_SECONDS, instant, period_number
+from footfall.functions.times import HOUR_SECONDS, earliest, instant, period_number
 from footfall.operators.skew import broadcast_if_small
 from footfall.reports.funnels import checkout_waits, funnel_levels
 from footfall.reports.visits import VISIT_GAP, add_up_visits, visit_fragments, with_merged_start
@@ -35,7 +35,7 @@ class UserVisits(KeyedView):
 
     def _store(self, changes: DataFrame, batch: Batch) -> None:
         with cached(visit_fragments(changes)) as fragments:
-            within_reach = F.col("visit_end") >= instant(_earliest(fragments, "visit_start") - VISIT_GAP)
+            within_reach = F.col("visit_end") >= instant(earliest(fragments, "visit_start") - VISIT_GAP)
             stored = self._result.read(within_reach).join(fragments, "user_id", "left_semi")
             pieces = with_merged_start(
                 stored.withColumn("is_stored", F.lit(True)).unionByName(fragments, allowMissingColumns=True)
@@ -131,12 +131,6 @@ class _SessionLog:
         append_batch({self._table: events.distinct()}, batch)
         hour = period_number("event_time", HOUR_SECONDS)
         affected = events.select("session_id", F.explode(F.sequence(hour - 1, hour + 1)).alias("hour")).distinct()
-        logged = events_since(self._table.read(), _earliest(events, "event_time") - timedelta(hours=2))
+        logged = events_since(self._table.read(), earliest(events, "event_time") - timedelta(hours=2))
         nearby = logged.withColumn("hour", hour).join(broadcast_if_small(affected), ["session_id", "hour"], "left_semi")
         return materialize(nearby.drop("hour"))
-
-
-def _earliest(rows: DataFrame, time: str) -> datetime:
-    """A batch's earliest time as a constant, which lets scans skip older files. Any time does for an empty one."""
-    (seconds,) = rows.agg(F.unix_seconds(F.min(time))).first()
-    return datetime.now(timezone.utc) if seconds is None else datetime.fromtimestamp(seconds, timezone.utc)

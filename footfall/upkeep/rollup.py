@@ -3,7 +3,7 @@
 Rebuilding and repairing compare two tables, so pause the loader while they run.
 """
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from footfall import schema
 from footfall.errors import TieOutError
 from footfall.functions.measures import count_sum, money_sum
-from footfall.functions.times import instant, month_key
+from footfall.functions.times import earliest, instant, month_key
 from footfall.reports.minutes import MINUTE_KEY, add_up, find_drift, minute_totals
 from footfall.scratch import materialize
 from footfall.sources.table import Batch, Table
 from footfall.sources.warehouse import Warehouse
+from footfall.upkeep.retention import oldest_whole_minute
 
 _BACKFILL = Batch("backfill", 0)
 
@@ -81,6 +82,16 @@ def repair(rollup: Table, events: DataFrame, since: datetime) -> DataFrame:
     return drift
 
 
+def check_stored_events(warehouse: Warehouse) -> None:
+    """Raise unless the rollup agrees with the stored events.
+
+    The rollup outlives them, so the comparison starts after the oldest event's minute, which may be partly expired.
+    """
+    events = warehouse.events.read()
+    since = oldest_whole_minute(earliest(events, "event_time"), retention=timedelta(0))
+    check_ties_out(events, warehouse.minute_rollup.read(), since)
+
+
 def check_ties_out(events: DataFrame, partials: DataFrame, since: datetime | None = None) -> None:
     """Raise unless the partial sums agree with the events for every minute and type."""
     example = find_drift(events, partials, since).first()
