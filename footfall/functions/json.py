@@ -5,6 +5,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# JSON types by the first letters of the type that Spark gives a parsed value.
+_JSON_TYPES = {"STR": "string", "BOO": "boolean", "OBJ": "object", "ARR": "array"}
+_NUMBER_TYPES = {"BIG": "integer", "DEC": "fraction", "DOU": "fraction"}
+
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)`, computing `value` once however often the body uses it."""
@@ -20,7 +24,8 @@ def json_object(text: Column | str) -> Column:
     seal = F.xxhash64(text)
 
     def unsealed(pair: Column) -> Column:
-        return F.when(F.try_variant_get(pair, "$[1]", "bigint") == seal, F.try_variant_get(pair, "$[0]", "map<string,variant>"))
+        is_whole = F.try_variant_get(pair, "$[1]", "bigint") == seal
+        return F.when(is_whole, F.try_variant_get(pair, "$[0]", "map<string,variant>"))
 
     return let(F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))), unsealed)
 
@@ -35,7 +40,6 @@ def json_type(value: Column, split_numbers: bool = False) -> Column:
 
     With `split_numbers`, a number written as a 64-bit integer is an integer and any other a fraction.
     """
-    integer, fraction = ("integer", "fraction") if split_numbers else ("number", "number")
-    # Keyed by the first letters of Spark's type names.
-    names = F.str_to_map(F.lit(f"STR:string,BIG:{integer},DEC:{fraction},DOU:{fraction},BOO:boolean,OBJ:object,ARR:array"))
+    numbers = _NUMBER_TYPES if split_numbers else dict.fromkeys(_NUMBER_TYPES, "number")
+    names = F.str_to_map(F.lit(",".join(map(":".join, (_JSON_TYPES | numbers).items()))))
     return F.coalesce(names[F.substring(F.schema_of_variant(value), 1, 3)], F.lit("null"))

@@ -69,20 +69,26 @@ def _weekly_rhythm(history: DataFrame, days: int) -> DataFrame:
     Weekday means are trusted as far as they differ by more than the scatter between single days explains
     (a James-Stein estimate), so one sale day does not become a weekly event.
     """
-    quiet_days = history.select("country").distinct().withColumn("age", F.explode(F.sequence(F.lit(1), F.lit(days))))
+    every_age = F.explode(F.sequence(F.lit(1), F.lit(days)))
+    quiet_days = history.select("country").distinct().select("country", every_age, F.lit(0))
     weekdays = (
         history.select("country", "age", "events")
-        .union(quiet_days.withColumn("events", F.lit(0)))
+        .union(quiet_days)
         .groupBy("country", "age")
         .agg(F.sum("events").alias("events"))
         .groupBy("country", (F.col("age") % 7).alias("weekday"))
-        .agg(F.sum("events").alias("total"), F.avg("events").alias("mean"), (F.var_samp("events") / F.count("*")).alias("noise"))
+        .agg(
+            F.sum("events").alias("total"),
+            F.avg("events").alias("mean"),
+            (F.var_samp("events") / F.count("*")).alias("noise"),
+        )
     )
     country = Window.partitionBy("country")
     trust = F.greatest(1 - F.try_divide(F.avg("noise").over(country), F.var_samp("mean").over(country)), F.lit(0.0))
     daily_events = F.sum("total").over(country) / days
+    expected = trust * F.col("mean") + (1 - trust) * daily_events
     return (
-        weekdays.withColumns({"daily_events": daily_events, "expected": trust * F.col("mean") + (1 - trust) * daily_events})
+        weekdays.withColumns({"daily_events": daily_events, "expected": expected})
         .groupBy("country", "daily_events")
         .agg(F.map_from_entries(F.collect_list(F.struct("weekday", "expected"))).alias("weekday_events"))
     )

@@ -13,12 +13,10 @@ from footfall.scratch import materialize
 
 HISTORY_DAYS = 28
 
-_CATEGORIES = ("device", "referrer")
 _HISTORY = ("recent_days", "recent_purchases")
+_INPUTS = ("device", "referrer", *_HISTORY)
 _HASHED_FEATURES = 4096
-
-# The strength of a Gaussian prior on the coefficients. It tames rare values and fades as sessions grow.
-_PRIOR_PRECISION = 8.0
+_RIDGE_PENALTY = 0.01
 
 
 def session_examples(events: DataFrame) -> DataFrame:
@@ -40,7 +38,7 @@ def session_examples(events: DataFrame) -> DataFrame:
         .agg(F.count_if(is_purchase()).alias("purchases"))
         .withColumns({name: F.round(F.log1p(count), 1) for name, count in zip(_HISTORY, counts)})
     )
-    return sessions.join(history, ["user_id", "day"]).select("session_id", "started_at", "purchased", *_CATEGORIES, *_HISTORY)
+    return sessions.join(history, ["user_id", "day"]).select("session_id", "started_at", "purchased", *_INPUTS)
 
 
 def train(examples: DataFrame, model_path: str) -> None:
@@ -48,15 +46,14 @@ def train(examples: DataFrame, model_path: str) -> None:
 
     Values are hashed, so an unseen device or referrer needs no special handling.
     """
-    inputs = [*_CATEGORIES, *_HISTORY]
-    observed = examples.groupBy(*inputs, F.col("purchased").cast("long").alias("label")).agg(F.count("*").alias("weight"))
+    label = F.col("purchased").cast("long").alias("label")
+    observed = examples.groupBy(*_INPUTS, label).agg(F.count("*").alias("weight"))
     # One imagined session of each outcome keeps the fit finite when the real ones all ended alike.
-    imagined = examples.sparkSession.range(0, 2, numPartitions=1).select(F.col("id").alias("label"), F.lit(1).alias("weight"))
+    imagined = examples.sparkSession.range(0, 2, numPartitions=1).toDF("label").withColumn("weight", F.lit(1))
     weighted = materialize(observed.unionByName(imagined, allowMissingColumns=True))
-    (session_count,) = weighted.agg(F.sum("weight")).first()
     stages = [
-        FeatureHasher(inputCols=inputs, outputCol="features", numFeatures=_HASHED_FEATURES),
-        LogisticRegression(weightCol="weight", regParam=_PRIOR_PRECISION / session_count, standardization=False, tol=1e-4),
+        FeatureHasher(inputCols=_INPUTS, outputCol="features", numFeatures=_HASHED_FEATURES),
+        LogisticRegression(weightCol="weight", regParam=_RIDGE_PENALTY),
     ]
     Pipeline(stages=stages).fit(weighted).save(model_path)
 

@@ -2,13 +2,13 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.measures import is_purchase, purchase_revenue
 from footfall.functions.times import instant
 from footfall.operators.clustering import refine_clusters
-from footfall.operators.timeline import Timeline, row_number
+from footfall.operators.timeline import Timeline, row_number, total
 from footfall.scratch import materialize
 
 _TRAITS = ("sessions", "purchases", "revenue", "idle_days")
@@ -29,12 +29,18 @@ def user_segments(events: DataFrame, as_of: datetime, segments: int = 5) -> Data
             F.datediff(instant(as_of), F.max("event_time")).alias("idle_days"),
         )
     )
-    logs = {f"scaled_{trait}": F.log1p(F.greatest(F.col(trait).cast("double"), F.lit(0.0))) for trait in _TRAITS}
-    user_count, *moments = users.agg(F.count("*"), *[F.array(F.avg(log), F.stddev_pop(log)) for log in logs.values()]).first()
-    features = {
-        name: (log - mean) / spread if spread else F.lit(0.0) for (name, log), (mean, spread) in zip(logs.items(), moments)
-    }
-    ranked = Timeline.of(users, [], ["revenue", "user_id"]).add(rank=row_number()).rows
-    band = F.expr(f"int((rank - 1) * {segments} div {max(user_count, 1)})")
+    features = _standardised_logarithms(users)
+    ranked = Timeline.of(users, [], ["revenue", "user_id"]).add(rank=row_number(), everyone=total(F.lit(1))).rows
+    band = F.expr(f"int((rank - 1) * {segments} div everyone)")
     points = materialize(ranked.withColumns({**features, "segment": band}))
     return refine_clusters(points, list(features), "segment", _MAX_MISPLACED_USERS).select(*users.columns, "segment")
+
+
+def _standardised_logarithms(users: DataFrame) -> dict[str, Column]:
+    """Each trait's logarithm, scaled to mean 0 and variance 1 over all users; 0 if it is the same for all."""
+    logs = {f"scaled_{trait}": F.log1p(F.greatest(F.col(trait).cast("double"), F.lit(0.0))) for trait in _TRAITS}
+    moments = users.agg(*[F.array(F.avg(log), F.stddev_pop(log)) for log in logs.values()]).first()
+    return {
+        name: (log - mean) / spread if spread else F.lit(0.0)
+        for (name, log), (mean, spread) in zip(logs.items(), moments)
+    }

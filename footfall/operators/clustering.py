@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from footfall.errors import LimitError
 from footfall.operators.skew import collect_bounded
+from footfall.scratch import cached
 
+_NO_CLUSTER = -1
 _MAX_CLUSTERS = 100
 _MAX_PASSES = 500
 
@@ -19,20 +21,20 @@ _MAX_PASSES = 500
 def refine_clusters(points: DataFrame, features: Sequence[str], cluster: str, max_misplaced: float) -> DataFrame:
     """Move points between the clusters in column `cluster` until few lie nearer to another cluster's mean.
 
-    `max_misplaced` is the share of points that still may. Each pass is one aggregate over `points`, which
-    should be materialized.
+    `max_misplaced` is the share of points that still may. Each pass is one aggregate over the cached features.
+    Equal points end up in the same cluster.
     """
-    means, _ = _summarize(points, features, F.col(cluster), F.col(cluster))
-    if not means:
-        return points
-    assignment = _nearest(features, means)
-    means, _ = _summarize(points, features, assignment, F.col(cluster))
-    for _ in range(_MAX_PASSES):
-        improved = _nearest(features, means)
-        means, moved_share = _summarize(points, features, improved, assignment)
-        if moved_share <= max_misplaced:
-            return points.withColumn(cluster, assignment)
-        assignment = improved
+    with cached(points.select(*features, cluster)) as coordinates:
+        means, _ = _summarize(coordinates, features, F.col(cluster), F.col(cluster))
+        if not means:
+            return points
+        assignment = F.lit(_NO_CLUSTER)
+        for _ in range(_MAX_PASSES):
+            improved = _nearest(features, means)
+            means, moved_share = _summarize(coordinates, features, improved, assignment)
+            if moved_share <= max_misplaced:
+                return points.withColumn(cluster, assignment)
+            assignment = improved
     raise LimitError("The clusters did not settle.")
 
 

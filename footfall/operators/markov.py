@@ -6,6 +6,7 @@ walk ends there) and `success` (whether it ends well).
 
 import numpy as np
 import pyarrow as pa
+from pyarrow.compute import index_in
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,11 +35,13 @@ def success_within(moves: DataFrame, max_moves: int) -> DataFrame:
     are_few = states.count() <= MAX_BROADCAST_ROWS
 
     with cached(transitions.repartition("state") if are_few else transitions) as steps:
+        # Only a filled cache tells the planner that its rows are already grouped by state.
         steps.count()
         chances = states.select("state", "direct_chance")
         for move in range(2, max_moves + 1):
             onward = chances.toDF("next_state", "onward")
-            chances = steps.join(F.broadcast(onward) if are_few else onward, "next_state", "left").groupBy("state").agg(chance)
+            valued = steps.join(F.broadcast(onward) if are_few else onward, "next_state", "left")
+            chances = valued.groupBy("state").agg(chance)
             if move == max_moves or move % _PASSES_PER_CHECKPOINT == 0:
                 chances = materialize(chances)
     return states.join(chances.toDF("state", "chance"), "state")
@@ -82,11 +85,11 @@ def _state_totals(transitions: DataFrame, *more: Column) -> DataFrame:
 def _solve_in_memory(transitions: DataFrame) -> DataFrame:
     """Each state's `own_visits` and `chance`, for a chain whose number of states has been checked to be small."""
     states = _state_totals(transitions).toArrow()
-    number = {state: index for index, state in enumerate(states["state"].to_pylist())}
-    counts = np.zeros((len(number), len(number)))
-    for step in transitions.where(F.isnotnull("next_state")).collect():
-        counts[number[step.state], number[step.next_state]] = step.moves
-    visits = np.linalg.inv(np.identity(len(number)) - counts / states["moves"].to_numpy()[:, np.newaxis])
+    steps = transitions.where(F.isnotnull("next_state")).toArrow()
+    sources, targets = (index_in(steps[end], states["state"]).to_numpy() for end in ("state", "next_state"))
+    system = np.identity(states.num_rows)
+    system[sources, targets] -= steps["moves"].to_numpy() / states["moves"].to_numpy()[sources]
+    visits = np.linalg.inv(system)
     states = states.append_column("own_visits", pa.array(visits.diagonal()))
     states = states.append_column("chance", pa.array(visits @ states["direct_chance"].to_numpy()))
     return transitions.sparkSession.createDataFrame(states)

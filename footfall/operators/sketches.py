@@ -40,10 +40,13 @@ def top_values(rows: DataFrame, wanted: Mapping[str, int]) -> DataFrame:
     def merge(column: str) -> Column:
         return F.call_function("approx_top_k_combine", F.col(column), F.lit(_TRACKED_VALUES))
 
+    def sort_key(entry: Column) -> Column:
+        return F.struct((-entry["count"]).alias("minus_rows"), entry["item"].alias("value"))
+
     def leaders(column: str, count: int) -> Column:
         tracked = F.call_function("approx_top_k_estimate", F.col(column), F.lit(_TRACKED_VALUES))
-        ranked = F.transform(tracked, lambda entry: F.struct((-entry["count"]).alias("minus_rows"), entry["item"].alias("value")))
-        return F.struct(F.lit(column).alias("dimension"), F.slice(F.sort_array(ranked), 1, count).alias("leaders"))
+        ranked = F.sort_array(F.transform(tracked, sort_key))
+        return F.struct(F.lit(column).alias("dimension"), F.slice(ranked, 1, count).alias("leaders"))
 
     sketches = {
         column: (F.call_function("approx_top_k_accumulate", F.col(column), F.lit(_TRACKED_VALUES)), merge)

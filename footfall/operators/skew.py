@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from footfall.errors import LimitError
-from footfall.scratch import materialize
 from footfall.session import shuffle_partitions
 
 MAX_BROADCAST_ROWS = 500_000
@@ -23,8 +22,7 @@ def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
 
 
 def broadcast_if_small(rows: DataFrame, limit: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Materialize a join side and mark it for broadcast if it is counted small; otherwise it is shuffled."""
-    rows = materialize(rows)
+    """Count a cached or materialized join side and mark it for broadcast if it is small; else it is shuffled."""
     return F.broadcast(rows) if rows.count() <= limit else rows
 
 

@@ -118,6 +118,7 @@ class Timeline:
 
         This counts and samples `rows` at once, and `add` reads them again, so materialize them first if
         they are costly. Rows that tie in `order` must agree in the values that measures take from them.
+        A null key is a key like any other, except that it is never cut.
         """
         point = F.coalesce(F.col(order[0]).cast("double"), F.lit(-math.inf))
         key_hash = F.xxhash64(F.lit(0), *keys)

@@ -82,7 +82,8 @@ def user_visits(spark: SparkSession, data_dir: str) -> DataFrame:
 USER_VISITS_SQL = """
 WITH openings AS (
     SELECT user_id, event_time AS visit_start FROM web_events
-    QUALIFY coalesce(event_time > lag(event_time) OVER (PARTITION BY user_id ORDER BY event_time) + INTERVAL 30 MINUTE, true)
+    WINDOW in_order AS (PARTITION BY user_id ORDER BY event_time)
+    QUALIFY coalesce(event_time > lag(event_time) OVER in_order + INTERVAL 30 MINUTE, true)
 )
 SELECT e.user_id, visit_start, max(event_time) AS visit_end, count(*) AS events,
        coalesce(sum(price) FILTER (event_type = 'purchase'), 0)::DECIMAL(18, 2) AS revenue

@@ -142,6 +142,7 @@ WITH offered AS (
 ), counted AS (
     SELECT *, (SELECT count(*) FROM web_events WHERE event_id = offered.event_id) AS stored_rows FROM offered
 )
-SELECT *, CASE WHEN stored_rows < consumed THEN 'lost' WHEN stored_rows > sent THEN 'surplus' ELSE 'pending' END AS status
+SELECT *,
+       CASE WHEN stored_rows < consumed THEN 'lost' WHEN stored_rows > sent THEN 'surplus' ELSE 'pending' END AS status
 FROM counted WHERE stored_rows <> sent
 """

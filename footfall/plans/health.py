@@ -1,7 +1,6 @@
 """Plans that check the quality of the data and the load on the store, or run an analyst's own checks."""
 
 from datetime import datetime
-from functools import reduce
 from importlib import resources
 from pathlib import Path
 
@@ -25,7 +24,9 @@ SELECT event_day,
             WHEN delay < 86400 THEN 'under_day' WHEN delay < 604800 THEN 'under_week' ELSE 'later' END AS delay_band,
        count(*) AS events, max(delay)::BIGINT AS max_delay_seconds,
        count(*) / sum(count(*)) OVER (PARTITION BY event_day) AS share_of_day
-FROM (SELECT event_time::DATE AS event_day, floor(epoch(inserted_at)) - floor(epoch(event_time)) AS delay FROM web_events)
+FROM (
+    SELECT event_time::DATE AS event_day, floor(epoch(inserted_at)) - floor(epoch(event_time)) AS delay FROM web_events
+)
 GROUP BY event_day, delay_band
 """
 
@@ -80,7 +81,9 @@ FROM (
 """
 
 
-def run_sql_file(spark: SparkSession, data_dir: str, path: str | None = None, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
+def run_sql_file(
+    spark: SparkSession, data_dir: str, path: str | None = None, as_of: datetime = SNAPSHOT_TIME
+) -> DataFrame:
     """Run a file of SQL statements, by default the bundled morning checks.
 
     The results differ in shape, so each row comes back as `result`, in JSON, beside its `statement_no`.
@@ -88,5 +91,7 @@ def run_sql_file(spark: SparkSession, data_dir: str, path: str | None = None, as
     file = Path(path) if path else resources.files(__package__) / "morning_checks.sql"
     results = run_script(Dataset(spark, data_dir), file.read_text(encoding="utf-8"), as_of)
     as_json = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
-    nothing = spark.range(0).select(F.lit(0).alias("statement_no"), F.lit("").alias("result"))
-    return reduce(DataFrame.union, [rows.select(F.lit(number), as_json) for number, rows in enumerate(results, 1)], nothing)
+    combined = spark.range(0).select(F.lit(0).alias("statement_no"), F.lit("").alias("result"))
+    for number, rows in enumerate(results, start=1):
+        combined = combined.union(rows.select(F.lit(number), as_json))
+    return combined

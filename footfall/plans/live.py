@@ -37,7 +37,8 @@ def stream_sliding_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAM_SLIDING_REVENUE_SQL = """
 SELECT window_start, country, count(*) AS purchases, sum(price)::DECIMAL(18, 2) AS revenue
 FROM (
-    SELECT time_bucket(INTERVAL 15 MINUTE, event_time) - to_minutes(unnest([0, 15, 30, 45])) AS window_start, country, price
+    SELECT time_bucket(INTERVAL 15 MINUTE, event_time) - to_minutes(unnest([0, 15, 30, 45])) AS window_start,
+           country, price
     FROM web_events WHERE event_type = 'purchase'
 )
 GROUP BY ALL
@@ -68,7 +69,8 @@ def stream_traffic_alerts(spark: SparkSession, data_dir: str, as_of: datetime =
 STREAM_TRAFFIC_ALERTS_SQL = f"""
 WITH counted AS (SELECT date_trunc('hour', event_time) AS hour, count(*) AS n FROM web_events GROUP BY ALL),
 judged AS (
-    SELECT unnest(range(min(hour) + INTERVAL 168 HOUR, {SNAPSHOT_TIME_LITERAL}::TIMESTAMPTZ, INTERVAL 1 HOUR)) AS hour_start
+    SELECT unnest(range(min(hour) + INTERVAL 168 HOUR, {SNAPSHOT_TIME_LITERAL}::TIMESTAMPTZ, INTERVAL 1 HOUR))
+               AS hour_start
     FROM counted
 ), compared AS (
     SELECT hour_start, coalesce((SELECT n FROM counted WHERE hour = hour_start), 0) AS events,

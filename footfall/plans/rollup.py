@@ -42,6 +42,14 @@ def latest_minutes_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 LATEST_MINUTES_FROM_RAW_SQL = f"{RAW_MINUTE_TOTALS_SQL} {_NEWEST_TWENTY}"
 
 
+def minute_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total all raw events per minute and type, which is what a sound rollup holds."""
+    return minute_totals(Dataset(spark, data_dir).events())
+
+
+MINUTE_SUMMARY_SQL = RAW_MINUTE_TOTALS_SQL
+
+
 def compact_minute_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fold the rollup's partial sums into one stored row per minute and type."""
     table = stored_rollup(spark, data_dir)
@@ -64,7 +72,8 @@ SELECT minute, event_type, sum(events)::BIGINT AS events, sum(revenue)::DECIMAL(
 FROM (
     {_ROLLUP_TOTALS}
     UNION ALL
-    SELECT date_trunc('minute', event_time), event_type, 1, price FROM web_events WHERE inserted_at < '{ROLLUP_CREATED_AT}'
+    SELECT date_trunc('minute', event_time), event_type, 1, price
+    FROM web_events WHERE inserted_at < '{ROLLUP_CREATED_AT}'
 )
 GROUP BY ALL
 """

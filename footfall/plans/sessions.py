@@ -209,7 +209,8 @@ def page_purchase_chance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 PAGE_PURCHASE_CHANCE_SQL = """
 WITH RECURSIVE moves AS (
-    SELECT url, lead(url) OVER in_order AS next_url, (lead(event_type, 1, '') OVER in_order = 'purchase')::INTEGER AS buys
+    SELECT url, lead(url) OVER in_order AS next_url,
+           (lead(event_type, 1, '') OVER in_order = 'purchase')::INTEGER AS buys
     FROM web_events WHERE event_type IN ('page_view', 'purchase')
     WINDOW in_order AS (PARTITION BY session_id ORDER BY event_time, event_id, event_type, url)
     QUALIFY event_type = 'page_view'

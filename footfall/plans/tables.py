@@ -51,15 +51,17 @@ def expire_events(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT
 
     expired = F.col("rows_before") - F.col("rows_kept")
     action = F.when(F.col("rows_kept") == 0, "dropped").when(expired == 0, "untouched").otherwise("rewritten")
-    months = before.join(after, MONTH, "left").fillna(0)
-    return months.select(MONTH, "rows_before", expired.alias("rows_expired"), "rows_kept", "oldest_kept", action.alias("action"))
+    months = before.join(after, MONTH, "left").fillna(0).withColumns({"rows_expired": expired, "action": action})
+    return months.select(MONTH, "rows_before", "rows_expired", "rows_kept", "oldest_kept", "action")
 
 
 EXPIRE_EVENTS_SQL = f"""
 SELECT {_MONTH_KEY}, count(*) AS rows_before, count(*) FILTER (expired) AS rows_expired,
        count(*) FILTER (NOT expired) AS rows_kept, min(event_time) FILTER (NOT expired) AS oldest_kept,
        CASE WHEN bool_and(expired) THEN 'dropped' WHEN bool_or(expired) THEN 'rewritten' ELSE 'untouched' END AS action
-FROM (SELECT *, date_trunc('second', event_time) + INTERVAL 90 DAY <= {SNAPSHOT_TIME_LITERAL} AS expired FROM web_events)
+FROM (
+    SELECT *, date_trunc('second', event_time) + INTERVAL 90 DAY <= {SNAPSHOT_TIME_LITERAL} AS expired FROM web_events
+)
 GROUP BY event_month
 """
 
@@ -86,7 +88,9 @@ def compact_and_report(table: Table) -> DataFrame:
     compaction.compact(table)
     after = storage.layout_audit(table).select(MONTH, F.col("files").alias("files_after"))
     content = table.read().groupBy(MONTH).agg(
-        F.count("*").alias("events"), F.count_distinct("event_id").alias("event_ids"), money_sum("price").alias("price_total")
+        F.count("*").alias("events"),
+        F.count_distinct("event_id").alias("event_ids"),
+        money_sum("price").alias("price_total"),
     )
     return content.join(before, MONTH).join(after, MONTH)
 
@@ -105,9 +109,9 @@ FROM web_events QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY insert
 
 def layout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the events batch by batch, then audit the files for anything that would slow the table down."""
-    warehouse = trial_warehouse(spark)
+    events, warehouse = Dataset(spark, data_dir).event_stream(), trial_warehouse(spark)
     table = warehouse.events.create()
-    start_job(Dataset(spark, data_dir).event_stream(), table.append, warehouse.checkpoint_path("inserts")).awaitTermination()
+    start_job(events, table.append, warehouse.checkpoint_path("inserts")).awaitTermination()
     return storage.layout_audit(table)
 
 

@@ -106,7 +106,8 @@ def daily_anomalies(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSH
 DAILY_ANOMALIES_SQL = f"""
 WITH days AS (
     SELECT event_time::DATE AS event_day, count(*) AS events, count(DISTINCT user_id) AS visitors,
-           count(*) FILTER (event_type = 'purchase') / nullif(count(*) FILTER (event_type = 'page_view'), 0) AS conversion
+           count(*) FILTER (event_type = 'purchase')
+               / nullif(count(*) FILTER (event_type = 'page_view'), 0) AS conversion
     FROM web_events WHERE event_time::DATE < {SNAPSHOT_TIME_LITERAL}::DATE GROUP BY ALL
 ), ratios AS (
     SELECT *, events / (SELECT median(events) FROM days) AS traffic_ratio,
@@ -154,19 +155,26 @@ def distinct_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.distinct_comparison(Dataset(spark, data_dir).events())
 
 
+_EXACT_KPI_COLUMNS = """
+count(*) AS total_events, count(DISTINCT user_id) AS unique_users, count(DISTINCT session_id) AS sessions,
+count(*) FILTER (event_type = 'purchase') AS purchases,
+coalesce(sum(price) FILTER (event_type = 'purchase'), 0)::DECIMAL(18, 2) AS revenue,
+(sign(revenue) * (((abs(revenue) * 200)::BIGINT // nullif(purchases, 0) + 1) // 2) * 0.01)::DECIMAL(10, 2)
+    AS avg_order_value
+"""
+
+
+def kpi_summary_exact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the headline figures of the whole table with exact users and sessions, for accounts and audits."""
+    return kpis.kpi_summary(Dataset(spark, data_dir).events(), exact=True)
+
+
+KPI_SUMMARY_EXACT_SQL = f"SELECT {_EXACT_KPI_COLUMNS} FROM web_events"
+
+
 def daily_kpis_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the exact headline figures of every day."""
     return kpis.daily_kpis_exact(Dataset(spark, data_dir).events())
 
 
-DAILY_KPIS_EXACT_SQL = """
-WITH days AS (
-    SELECT event_time::DATE AS event_day, count(*) AS total_events, count(DISTINCT user_id) AS unique_users,
-           count(DISTINCT session_id) AS sessions, count(*) FILTER (event_type = 'purchase') AS purchases,
-           coalesce(sum(price) FILTER (event_type = 'purchase'), 0)::DECIMAL(18, 2) AS revenue
-    FROM web_events GROUP BY ALL
-)
-SELECT *, (sign(revenue) * (((abs(revenue) * 200)::BIGINT // nullif(purchases, 0) + 1) // 2) * 0.01)::DECIMAL(10, 2)
-              AS avg_order_value
-FROM days
-"""
+DAILY_KPIS_EXACT_SQL = f"SELECT event_time::DATE AS event_day, {_EXACT_KPI_COLUMNS} FROM web_events GROUP BY event_day"

@@ -51,7 +51,8 @@ def user_active_days(events: DataFrame) -> DataFrame:
 
 def retention_curve(events: DataFrame) -> DataFrame:
     """The number of users active exactly N days after their first day."""
-    return user_active_days(events).groupBy("days_since_first").agg(F.count("*").alias("users")).orderBy("days_since_first")
+    curve = user_active_days(events).groupBy("days_since_first").agg(F.count("*").alias("users"))
+    return curve.orderBy("days_since_first")
 
 
 def cohort_retention(events: DataFrame) -> DataFrame:
@@ -104,8 +105,11 @@ def rolling_active_users(events: DataFrame) -> DataFrame:
 
 def daily_audience_sketches(events: DataFrame) -> DataFrame:
     """One summary per day and country: the event count and a mergeable sketch of the users, at most 64 KiB."""
-    return events.groupBy(F.to_date("event_time").alias("event_day"), "country").agg(
-        F.count("*").alias("events"), hll_sketch("user_id").alias("users")
+    return tree_aggregate(
+        events.withColumn("event_day", F.to_date("event_time")),
+        ["event_day", "country"],
+        events=(F.count("*"), F.sum),
+        users=(hll_sketch("user_id"), F.hll_union_agg),
     )
 
 

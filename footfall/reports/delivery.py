@@ -9,6 +9,7 @@ from footfall import schema
 from footfall.functions.json import json_object, json_type
 from footfall.functions.times import instant, seconds_between
 from footfall.operators.skew import broadcast_if_small
+from footfall.scratch import materialize
 from footfall.sources.messages import accepted, decode_messages
 from footfall.sources.topic import committed_offsets, latest_positions, offset_of_partition
 
@@ -38,7 +39,7 @@ def consumer_lag(messages: DataFrame, commits: DataFrame, as_of: datetime) -> Da
     )
     is_unread = F.isnull("next_offset") | (F.col("log_offset") >= F.col("next_offset"))
     return (
-        messages.join(broadcast_if_small(positions), "partition_no")
+        messages.join(broadcast_if_small(materialize(positions)), "partition_no")
         .groupBy("consumer_group", "partition_no", "next_offset")
         .agg(
             F.count_if(is_unread).alias("unread"),
@@ -55,9 +56,9 @@ def delivery_audit(messages: DataFrame, commits: DataFrame, events: DataFrame, g
     very many copies is reduced before the shuffle and never meets a join.
     """
     was_read = F.col("log_offset") < offset_of_partition(committed_offsets(commits, group))
-    sent = accepted(decode_messages(messages)).select("event_id", F.lit(True).alias("is_message"), was_read.alias("was_read"))
+    sent = accepted(decode_messages(messages)).select("event_id", F.lit(True), was_read)
     stored = events.select("event_id", F.lit(False), F.lit(False))
-    counts = sent.union(stored).groupBy("event_id").agg(
+    counts = sent.union(stored).toDF("event_id", "is_message", "was_read").groupBy("event_id").agg(
         F.count_if("is_message").alias("sent"),
         F.count_if("was_read").alias("consumed"),
         F.count_if(~F.col("is_message")).alias("stored_rows"),

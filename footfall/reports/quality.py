@@ -52,5 +52,6 @@ def event_quality_report(events: DataFrame) -> DataFrame:
 
 
 def _checks(things: DataFrame, **failures: Column) -> DataFrame:
-    counts = things.agg(F.count("*").alias("checked"), *[F.count_if(fails).alias(name) for name, fails in failures.items()])
+    failed = [F.count_if(fails).alias(name) for name, fails in failures.items()]
+    counts = things.agg(F.count("*").alias("checked"), *failed)
     return counts.unpivot("checked", list(failures), "check_name", "failed").select("check_name", "checked", "failed")

@@ -69,7 +69,7 @@ def busiest_session_timeline(events: DataFrame) -> DataFrame:
     """All events of the largest session, numbered in order, with the seconds between them."""
     busiest = [row.session_id for row in busiest_sessions(events, count=1).collect()]
     steps = _numbered(events.where(F.col("session_id").isin(busiest)), [], (*STEP_ORDER, "url"))
-    return steps.select("event_time", "event_type", "url", "step", "secs_since_prev")
+    return steps.select("event_time", "event_type", "url", "step", "secs_since_prev").orderBy("step")
 
 
 def view_purchase_sequences(events: DataFrame) -> DataFrame:

@@ -3,8 +3,9 @@
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from footfall import schema
 from footfall.functions.measures import count_sum
@@ -35,10 +36,7 @@ def layout_audit(table: Table, small_file_bytes: int = SMALL_FILE_BYTES) -> Data
 
 def column_footprint(table: Table) -> DataFrame:
     """Each column's raw and compressed size, their ratio and its share of the table."""
-    raw_sizes = [
-        count_sum(F.octet_length(column.name) if column.dataType == schema.TEXT else F.lit(_FIXED_WIDTH_BYTES)).alias(column.name)
-        for column in table.spec.columns
-    ]
+    raw_sizes = [count_sum(_raw_size(column)).alias(column.name) for column in table.spec.columns]
     raw = table.read().agg(*raw_sizes).unpivot([], table.spec.columns.names, "column_name", "raw_bytes")
     sizes = (
         raw.unionByName(_column_chunks(table.files()), allowMissingColumns=True)
@@ -67,6 +65,10 @@ def bytes_per_event(messages: DataFrame, table: Table, replicas: int = TOPIC_REP
     )
 
 
+def _raw_size(column: StructField) -> Column:
+    return F.octet_length(column.name) if column.dataType == schema.TEXT else F.lit(_FIXED_WIDTH_BYTES)
+
+
 def _column_chunks(files: DataFrame) -> DataFrame:
     """The compressed size of every column chunk, from the Parquet footers, which the executors read."""
 

@@ -139,18 +139,22 @@ def spike_day_breakdown(events: DataFrame, as_of: datetime) -> DataFrame:
 
 def hourly_counts(events: DataFrame, *keys: str) -> DataFrame:
     """Events per UTC hour, and per `keys` if given. Works on streams."""
-    return events.groupBy(*keys, F.date_trunc("hour", "event_time").alias("hour_start")).agg(F.count("*").alias("events"))
+    hour = F.date_trunc("hour", "event_time").alias("hour_start")
+    return events.groupBy(*keys, hour).agg(F.count("*").alias("events"))
 
 
 def traffic_alerts(hours: DataFrame, as_of: datetime) -> DataFrame:
     """From `hourly_counts`, the finished hours that spike or drop against the same hour of the days before."""
     last_hour = F.date_trunc("hour", instant(as_of - timedelta(hours=1)))
+    finished = hours.where(F.col("hour_start") <= last_hour)
     days_before = Window.partitionBy(F.hour("hour_start")).orderBy("hour_start").rowsBetween(-BASELINE_DAYS, -1)
+    has_history = F.count("*").over(days_before) == BASELINE_DAYS
     events, baseline = F.col("events"), F.col("baseline")
+    alert = F.when(events >= SPIKE_RATIO * baseline, "spike").when(events <= DROP_RATIO * baseline, "drop")
     return (
-        fill_gaps(hours.where(F.col("hour_start") <= last_hour), "hour_start", F.expr("INTERVAL 1 HOUR"), last=last_hour)
-        .withColumn("baseline", F.when(F.count("*").over(days_before) == BASELINE_DAYS, F.avg(events).over(days_before)))
-        .withColumn("alert", F.when(events >= SPIKE_RATIO * baseline, "spike").when(events <= DROP_RATIO * baseline, "drop"))
+        fill_gaps(finished, "hour_start", F.expr("INTERVAL 1 HOUR"), last=last_hour)
+        .withColumn("baseline", F.when(has_history, F.avg(events).over(days_before)))
+        .withColumn("alert", alert)
         .where((baseline > 0) & F.isnotnull("alert"))
     )
 

@@ -19,6 +19,9 @@ PREFERRED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streams, loops and dashboards repeat the same stages; these two let them reuse the compiled code.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.codegen.useIdInClassName": "false",
     # Recording the Python call site takes several JVM round trips for every column expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -19,8 +19,10 @@ COMMITS = "consumer_commits"
 MINUTE_PARTIALS = "minute_partials"
 QUERY_LOG = "query_log"
 
+# An export is replayed in this many batches, or in more if they would exceed a few files per core.
 REPLAY_BATCHES = 3
 
+_MAX_FILES_PER_CORE = 4
 _MIN_ROWS_PER_REPLAY_FILE = 10_000
 
 
@@ -66,22 +68,22 @@ class Dataset:
         return self._read(QUERY_LOG, schema.LOGGED_QUERY)
 
     def topic(self, batches: int = REPLAY_BATCHES) -> FolderTopic:
-        """The exported messages as a topic that is read in about that many batches."""
+        """The exported messages as a topic that is read in several batches."""
         return FolderTopic(*self._feed(MESSAGES, self.messages(), ["appended_at", "log_offset"], batches))
 
     def event_stream(self, batches: int = REPLAY_BATCHES) -> DataFrame:
-        """The exported events as a stream of inserts, in about that many batches."""
+        """The exported events as a stream of inserts, in several batches."""
         feed = self._feed(EVENTS, self._read(EVENTS, schema.INSERTED_EVENT), ["inserted_at", "event_id"], batches)
         reader = self.spark.readStream.schema(schema.EVENT).option("maxFilesPerTrigger", feed.files_per_batch)
         return reader.parquet(feed.path)
 
     def _feed(self, name: str, rows: DataFrame, arrival_order: list[str], batches: int) -> _Feed:
         """Streams take whole files, so an export with too few is first copied into more, oldest rows first."""
-        file_count = len(rows.inputFiles())
+        file_count, cores = len(rows.inputFiles()), self.spark.sparkContext.defaultParallelism
         if file_count >= batches:
-            return _Feed(self._export_path(name), math.ceil(file_count / batches))
+            return _Feed(self._export_path(name), min(math.ceil(file_count / batches), _MAX_FILES_PER_CORE * cores))
         useful_files = math.ceil(rows.count() / (batches * _MIN_ROWS_PER_REPLAY_FILE))
-        files_per_batch = max(1, min(useful_files, self.spark.sparkContext.defaultParallelism))
+        files_per_batch = max(1, min(useful_files, cores))
         copy = Folder(self.spark, work_folder(self.spark, "replay")).new_folder(f"{name}-")
         rows.repartitionByRange(batches * files_per_batch, *arrival_order).write.parquet(copy.path, mode="append")
         for position, file in enumerate(copy.names(), start=1):

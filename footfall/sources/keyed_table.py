@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from footfall import schema
+from footfall.operators.skew import broadcast_if_small
 from footfall.sources.table import Batch, TableSpec
 from footfall.sources.warehouse import Warehouse
 
@@ -32,11 +33,17 @@ class KeyedTable:
     def holds(self, batch: Batch) -> bool:
         return self._table.holds(batch)
 
-    def read(self, where: Column | None = None) -> DataFrame:
-        """The current rows. `where` is applied in the scan, so an update must never turn it false for a key."""
-        rows = self._table.read() if where is None else self._table.read().where(where)
-        age = F.row_number().over(Window.partitionBy(*self._key).orderBy(F.desc(_VERSION)))
-        return rows.withColumn("_age", age).where((F.col("_age") == 1) & ~F.col(DELETED)).select(self._names)
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._current(self._table.read())
+
+    def look_up(self, keys: DataFrame, where: Column | str = "true") -> DataFrame:
+        """The current rows that match the cached `keys`, which have some or all of the key columns.
+
+        `where` is applied in the scan, so an update must never turn it false for a key.
+        """
+        candidates = self._table.read().where(where)
+        return self._current(candidates.join(broadcast_if_small(keys), keys.columns, "left_semi"))
 
     def last_upsert(self) -> DataFrame:
         """The rows that the most recent upsert wrote."""
@@ -51,5 +58,9 @@ class KeyedTable:
         self._table.append(self._versioned(changes), batch)
         self._table.sweep()
 
+    def _current(self, rows: DataFrame) -> DataFrame:
+        age = F.row_number().over(Window.partitionBy(*self._key).orderBy(F.desc(_VERSION)))
+        return rows.withColumn("_age", age).where((F.col("_age") == 1) & ~F.col(DELETED)).select(self._names)
+
     def _versioned(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(_VERSION, F.lit(self._table.manifest().version))

@@ -46,7 +46,8 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     values = ", ".join(_typed_value(index, column) for index, column in enumerate(schema.EVENT))
     typed = split.selectExpr(*kept, "reason", f"inline(array(struct({values})))")
     out_of_range = "event_time IS NULL OR price IS NULL OR user_id IS NULL OR user_id < 0"
-    return typed.selectExpr(*kept, *EVENT_COLUMNS, f"coalesce(reason, if({out_of_range}, '{BAD_VALUE}', NULL)) AS reason")
+    reason = f"coalesce(reason, if({out_of_range}, '{BAD_VALUE}', NULL)) AS reason"
+    return typed.selectExpr(*kept, *EVENT_COLUMNS, reason)
 
 
 def accepted(decoded: DataFrame) -> DataFrame:

@@ -8,8 +8,19 @@ from pyspark.sql import DataFrame
 
 from footfall import schema
 from footfall.functions.times import utc
+from footfall.reports import audience, funnels, sessions, visits
 from footfall.sources.dataset import COMMITS, EVENTS, MESSAGES, MINUTE_PARTIALS, QUERY_LOG, Dataset
 
+# Reports that plain SQL can't state, or only with all rows of a busy session in one task.
+REPORT_VIEWS = {
+    "session_funnel_levels": funnels.session_funnel_levels,
+    "session_sequences": sessions.session_sequences,
+    "session_steps": sessions.session_steps,
+    "session_summary": sessions.session_summary,
+    "user_active_days": audience.user_active_days,
+    "user_visits": visits.user_visits,
+}
+
 _COMMENT = r"--[^\n]*|/\*.*?\*/"
 _QUOTED = r"""\b[rR]'[^']*'|\b[rR]"[^"]*"|'(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*"|`[^`]*`"""
 _STATEMENT = re.compile(rf"(?:{_COMMENT}|{_QUOTED}|[^;])+", re.DOTALL)
@@ -36,8 +47,12 @@ def register_views(data: Dataset) -> None:
 
 
 def run_script(data: Dataset, script: str, as_of: datetime) -> Iterator[DataFrame]:
-    """Run the statements in order and yield each one's result. They can use the parameter `:as_of`."""
+    """Run the statements in order and yield each one's result. They can use `REPORT_VIEWS` and `:as_of`."""
     register_views(data)
+    for name, report in REPORT_VIEWS.items():
+        # Setting a report up samples the events, so only the ones mentioned are.
+        if name in script.lower():
+            report(data.events()).createOrReplaceTempView(name)
     for statement in split_statements(script):
         # Spark allows no parameters in some statements, such as view definitions, even unused ones.
         yield data.spark.sql(statement, {"as_of": utc(as_of)} if ":as_of" in statement else None)

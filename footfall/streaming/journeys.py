@@ -36,7 +36,7 @@ class UserVisits(KeyedView):
     def _store(self, changes: DataFrame, batch: Batch) -> None:
         with cached(visit_fragments(changes)) as fragments:
             within_reach = F.col("visit_end") >= instant(earliest(fragments, "visit_start") - VISIT_GAP)
-            stored = self._result.read(within_reach).join(fragments, "user_id", "left_semi")
+            stored = self._result.look_up(fragments.select("user_id"), within_reach)
             pieces = with_merged_start(
                 stored.withColumn("is_stored", F.lit(True)).unionByName(fragments, allowMissingColumns=True)
             )
@@ -91,7 +91,9 @@ class DailyFunnel(LiveView):
         return events.select("session_id", F.date_trunc("second", "event_time").alias("event_time"), "event_type")
 
     def _store(self, changes: DataFrame, batch: Batch) -> None:
-        self._sessions.upsert(self._changed_sessions(changes, batch), batch)
+        nearby_steps = self._log.add(changes.where(is_view() | is_cart() | is_purchase()), batch)
+        with cached(changes.groupBy("session_id").agg(F.to_date(F.min("event_time")).alias("day"))) as seen:
+            self._sessions.upsert(self._changed_sessions(seen, nearby_steps), batch)
         moved = self._sessions.last_upsert()
         arrivals = moved.select("start_day", "level", F.lit(1))
         departures = moved.where(F.isnotnull("former_day")).select("former_day", "former_level", F.lit(-1))
@@ -100,13 +102,10 @@ class DailyFunnel(LiveView):
         self._result.sweep()
         self._result.replace(counts.where(F.col("sessions") != 0), batch)
 
-    def _changed_sessions(self, events: DataFrame, batch: Batch) -> DataFrame:
-        nearby_steps = self._log.add(events.where(is_view() | is_cart() | is_purchase()), batch)
+    def _changed_sessions(self, seen: DataFrame, nearby_steps: DataFrame) -> DataFrame:
         sessions = (
-            events.groupBy("session_id")
-            .agg(F.to_date(F.min("event_time")).alias("day"))
-            .join(funnel_levels(nearby_steps, {"reached": HOUR_SECONDS}), "session_id", "left")
-            .join(self._sessions.read().select("session_id", "start_day", "level"), "session_id", "left")
+            seen.join(funnel_levels(nearby_steps, {"reached": HOUR_SECONDS}), "session_id", "left")
+            .join(self._sessions.look_up(seen.select("session_id")), "session_id", "left")
             .select(
                 "session_id",
                 F.least("day", "start_day").alias("start_day"),
@@ -130,7 +129,8 @@ class _SessionLog:
         """Log events; return all logged events of their sessions in the same and the adjoining clock hours."""
         append_batch({self._table: events.distinct()}, batch)
         hour = period_number("event_time", HOUR_SECONDS)
-        affected = events.select("session_id", F.explode(F.sequence(hour - 1, hour + 1)).alias("hour")).distinct()
         logged = events_since(self._table.read(), earliest(events, "event_time") - timedelta(hours=2))
-        nearby = logged.withColumn("hour", hour).join(broadcast_if_small(affected), ["session_id", "hour"], "left_semi")
-        return materialize(nearby.drop("hour"))
+        adjoining = F.explode(F.array(hour - 1, hour, hour + 1)).alias("hour")
+        with cached(events.select("session_id", adjoining).distinct()) as affected:
+            nearby = logged.withColumn("hour", hour).join(broadcast_if_small(affected), affected.columns, "left_semi")
+            return materialize(nearby.drop("hour"))

@@ -59,7 +59,7 @@ class Loader:
         messages_read = self._warehouse.load_ledger.read().agg(count_sum("messages")).scalar()
         return landing_check(self._warehouse.events.read()).select(
             F.lit(self._state()).alias("state"),
-            F.lit(self._topic.describe()).alias("source"),
+            F.lit(self._source()).alias("source"),
             messages_read.alias("messages_read"),
             F.col("total_rows").alias("rows_stored"),
             "latest_event",
@@ -71,6 +71,10 @@ class Loader:
             return "running"
         return "failed" if self._query and self._query.exception() else "stopped"
 
+    def _source(self) -> str:
+        progress = self._query and self._query.lastProgress
+        return self._topic.describe() + (f", read as {progress.sources[0].description}" if progress else "")
+
     def _store(self, decoded: DataFrame, batch: Batch) -> None:
         warehouse = self._warehouse
         with cached(decoded):

@@ -19,7 +19,9 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES, small_bytes: in
     Rows appended while it runs are kept.
     """
     folder_sizes = table.files().groupBy("folder").agg(
-        F.count("*").alias("files"), F.count_if(F.col("bytes") < small_bytes).alias("small"), F.sum("bytes").alias("bytes")
+        F.count("*").alias("files"),
+        F.count_if(F.col("bytes") < small_bytes).alias("small"),
+        F.sum("bytes").alias("bytes"),
     )
     # At most one row per entry of the manifest.
     fragmented = {row.folder: row for row in folder_sizes.where(F.col("small") > 0).collect()}

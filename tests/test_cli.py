@@ -17,7 +17,8 @@ EVENTS = [
 def footfall(spark, warehouse, tmp_path, monkeypatch, capsys):
     """Runs a command line, in which DATA and TABLES stand for the two folders, and returns its output."""
     messages = [message(EVENTS[1]), message(event("click", "2024-05-06"))]
-    folders = {"DATA": write_data_folder(tmp_path, web_events=EVENTS, topic_messages=messages), "TABLES": warehouse.path}
+    exports = write_data_folder(tmp_path, web_events=EVENTS, topic_messages=messages)
+    folders = {"DATA": exports, "TABLES": warehouse.path}
     monkeypatch.setenv("FOOTFALL_TOPIC_FOLDER", str(tmp_path / "topic"))
 
     def run(line: str, status: int = 0) -> str:

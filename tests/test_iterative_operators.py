@@ -85,8 +85,9 @@ def test_components_follow_long_chains_and_large_stars(spark):
 @IN_MEMORY_OR_NOT
 def test_removal_effects_equal_solving_each_reduced_chain(spark, direct_limit):
     walks = random_walks()
+    moves = frame(spark, moves_of(walks), MOVE)
 
-    assert rows_of(removal_effects(frame(spark, moves_of(walks), MOVE), direct_limit)) == expected_removal_effects(walks)
+    assert rows_of(removal_effects(moves, direct_limit)) == expected_removal_effects(walks)
 
 
 def test_channel_removal_follows_each_users_journeys(spark, data_dir):
@@ -133,14 +134,18 @@ def test_conversion_factors_meet_every_margin(spark, data_dir):
     fitted = revenue.conversion_factors(spark, data_dir)
 
     assert_same_rows(fitted.drop("fitted_conversion"), run_sql(data_dir, segments))
-    assert_margins_fit(records(fitted), ["device", "referrer", "country"], "page_views", "purchases", "fitted_conversion")
+    assert_margins_fit(records(fitted), fitted.columns[:3], "page_views", "purchases", "fitted_conversion")
 
 
 def test_group_totals_reach_every_row(spark):
     rows = spark.range(100).selectExpr("id", "CASE WHEN id < 90 THEN 'large' WHEN id < 95 THEN 'small' END AS key")
     totals = with_group_totals(rows, "key", ["id"], size=(F.sum, F.lit(1)), first=(F.min, "id"))
 
-    assert rows_of(totals.groupBy("key", "size", "first").count()) == [(None, 5, 95, 5), ("large", 90, 0, 90), ("small", 5, 90, 5)]
+    assert rows_of(totals.groupBy("key", "size", "first").count()) == [
+        (None, 5, 95, 5),
+        ("large", 90, 0, 90),
+        ("small", 5, 90, 5),
+    ]
 
 
 def test_a_bounded_collect_fails_instead_of_dropping_rows(spark):

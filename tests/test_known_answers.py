@@ -14,7 +14,11 @@ from tests.support import at, event, frame, rows_of
 SESSIONS = {
     "takes exactly an hour once milliseconds are dropped": (
         1,
-        [("page_view", "01-31 10:00:00.9", 0), ("add_to_cart", "01-31 10:00:01.1", 10), ("purchase", "01-31 11:00:00.95", 10)],
+        [
+            ("page_view", "01-31 10:00:00.9", 0),
+            ("add_to_cart", "01-31 10:00:01.1", 10),
+            ("purchase", "01-31 11:00:00.95", 10),
+        ],
     ),
     "buys a second too late": (
         2,
@@ -34,7 +38,10 @@ SESSIONS = {
         [("purchase", "02-01 09:00", 40), ("add_to_cart", "02-01 09:01", 40), ("page_view", "02-01 09:03", 0)],
     ),
     "never views": (2, [("click", "02-03 00:00", 0)]),
-    "carts and views in one second": (3, [("add_to_cart", "02-03 00:03:00.1", 6), ("page_view", "02-03 00:03:00.5", 0)]),
+    "carts and views in one second": (
+        3,
+        [("add_to_cart", "02-03 00:03:00.1", 6), ("page_view", "02-03 00:03:00.5", 0)],
+    ),
 }
 AS_OF = at("2024-02-03 00:30")
 

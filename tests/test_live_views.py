@@ -41,9 +41,9 @@ def feed(spark, warehouse, tmp_path):
 
     def deliver_and_follow(view_class, events):
         deliver(tmp_path / "inserts", events, schema.EVENT)
-        stream = spark.readStream.schema(schema.EVENT).option("maxFilesPerTrigger", 1).parquet(str(tmp_path / "inserts"))
+        reader = spark.readStream.schema(schema.EVENT).option("maxFilesPerTrigger", 1)
         view = view_class(Warehouse(spark, warehouse.path))
-        view.follow(stream).awaitTermination()
+        view.follow(reader.parquet(str(tmp_path / "inserts"))).awaitTermination()
         return view.read()
 
     return deliver_and_follow

@@ -122,7 +122,7 @@ def test_randomly_damaged_payloads(spark):
 
 def test_encoding_and_decoding_gives_back_the_events_to_the_millisecond(spark):
     events = [row for row in awkward_events(random.Random(1)) if row["session_id"]]
-    cut = [row | {"event_time": datetime.fromisoformat(row["event_time"].isoformat(" ", "milliseconds"))} for row in events]
+    cut = [strictly_decoded(payload_of(row)) for row in events]
     messages = encode_events(frame(spark, events))
 
     assert_same_rows(valid_events(messages), frame(spark, cut, schema.EVENT))
@@ -134,7 +134,8 @@ def test_encoding_and_decoding_gives_back_the_events_to_the_millisecond(spark):
 
 
 def test_the_field_profile_counts_top_level_keys_with_their_last_value(spark):
-    payloads = ['{"a": 1, "\\u0061": [], "url": null, "": {"inner": 1e400}}', '{"a": [true]}', '{"a": 1} x', "[1]", None]
+    objects = ['{"a": 1, "\\u0061": [], "url": null, "": {"inner": 1e400}}', '{"a": [true]}']
+    payloads = [*objects, '{"a": 1} x', "[1]", None]
 
     assert rows_of(message_field_profile(frame(spark, map(message, payloads), schema.MESSAGE))) == [
         ("", "object", 1, False),

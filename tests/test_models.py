@@ -14,8 +14,9 @@ from footfall.plans.sessions import SESSION_SUMMARY_SQL
 from tests.support import assert_same_rows, at, event, frame, records, run_sql
 
 SCORED_SESSIONS = f"""
-WITH sessions AS (SELECT *, purchases > 0 AS purchased, started_at < '2024-04-15' AS is_earlier FROM ({SESSION_SUMMARY_SQL})),
-rates AS (SELECT device, referrer, avg(purchased::INTEGER) AS rate FROM sessions WHERE is_earlier GROUP BY ALL)
+WITH sessions AS (
+    SELECT *, purchases > 0 AS purchased, started_at < '2024-04-15' AS is_earlier FROM ({SESSION_SUMMARY_SQL})
+), rates AS (SELECT device, referrer, avg(purchased::INTEGER) AS rate FROM sessions WHERE is_earlier GROUP BY ALL)
 SELECT session_id, purchased, coalesce(rate, (SELECT avg(purchased::INTEGER) FROM sessions WHERE is_earlier)) AS score
 FROM sessions LEFT JOIN rates USING (device, referrer) WHERE NOT is_earlier
 """
@@ -68,9 +69,9 @@ def test_a_sessions_inputs_ignore_all_that_follows_its_start(spark):
     past = [event("purchase", "2024-04-20", session=1), event("page_view", "2024-05-01 09:00", session=2)]
     future = [event("purchase", f"2024-05-0{day} 10:00", session=2, device="tv", price="5") for day in (1, 2)]
 
-    assert_same_rows(
-        session_examples(frame(spark, past + future)).drop("purchased"), session_examples(frame(spark, past)).drop("purchased")
-    )
+    then, later = (session_examples(frame(spark, events)).drop("purchased") for events in (past, past + future))
+
+    assert_same_rows(later, then)
 
 
 def test_every_known_country_and_hour_gets_a_forecast(spark, data_dir):
@@ -91,9 +92,10 @@ def test_the_forecast_keeps_up_with_hourly_means(spark, data_root, scale):
 def test_the_forecast_learns_busy_weekends(spark):
     rng, start = random.Random(4), at("2024-04-29")
     evenings = [start + timedelta(days=day, hours=19) for day in range(-56, 7)]
-    events = [event(when=time) for time in evenings for _ in range((30 if time.weekday() > 4 else 10) + rng.randint(-2, 2))]
+    sizes = {time: (30 if time.weekday() > 4 else 10) + rng.randint(-2, 2) for time in evenings}
+    events = frame(spark, (event(when=time) for time, size in sizes.items() for _ in range(size)))
 
-    forecasts = {row["hour_start"]: row["forecast"] for row in records(backtest_hourly_traffic(frame(spark, events), start))}
+    forecasts = {row["hour_start"]: row["forecast"] for row in records(backtest_hourly_traffic(events, start))}
 
     assert [forecasts.pop(evening) for evening in evenings[-7:]] == pytest.approx([10] * 5 + [30] * 2, abs=2)
     assert set(forecasts.values()) == {0}
@@ -113,7 +115,8 @@ def test_segments_are_settled_and_tighter_than_revenue_bands(spark, data_dir):
         return ((points - points.groupby(split).transform("mean")) ** 2).sum(axis=1)
 
     own = distances_to_own_mean(users.segment)
-    nearest = np.min([((points - mean) ** 2).sum(axis=1) for mean in points.groupby(users.segment).mean().values], axis=0)
+    means = points.groupby(users.segment).mean().to_numpy()
+    nearest = np.min([((points - mean) ** 2).sum(axis=1) for mean in means], axis=0)
 
     assert set(users.segment) <= set(range(5))
     assert (own <= nearest + 1e-9).mean() >= 0.98

@@ -3,8 +3,10 @@
 import json
 
 from footfall.plans.health import run_sql_file
-from footfall.sql_scripts import split_statements
-from tests.support import rows_of, run_sql
+from footfall.plans.sessions import FUNNEL_DISTRIBUTION_SQL
+from footfall.sources.dataset import Dataset
+from footfall.sql_scripts import run_script, split_statements
+from tests.support import NOON, assert_same_rows, rows_of, run_sql
 
 
 def test_semicolons_in_quotes_and_comments_do_not_split():
@@ -31,6 +33,14 @@ def test_statements_run_in_order_with_the_time_of_the_run(spark, awkward_data, t
     assert (number, json.loads(result)) == (2, {"sales": expected, "nothing": None})
 
 
+def test_statements_can_build_on_reports(spark, awkward_data):
+    script = "SELECT level_hour, count(*) FROM session_funnel_levels GROUP BY ALL"
+
+    [levels] = run_script(Dataset(spark, awkward_data), script, NOON)
+
+    assert_same_rows(levels, run_sql(awkward_data, f"SELECT level, sessions FROM ({FUNNEL_DISTRIBUTION_SQL})"))
+
+
 def test_the_morning_checks_cover_all_rows_of_three_tables(spark, awkward_data):
     results = [(number, json.loads(result)) for number, result in rows_of(run_sql_file(spark, awkward_data))]
     sizes = "SELECT (SELECT count(*) FROM web_events), sum(event_count), (SELECT count(*) FROM query_log)"

@@ -53,8 +53,9 @@ def test_raw_sizes_are_text_lengths_or_eight_bytes(spark, data_dir):
 
 def test_the_audit_of_a_table_filled_in_batches_counts_all_rows(spark, data_dir):
     months = "SELECT strftime(event_time, '%Y%m')::INTEGER, count(*) FROM web_events GROUP BY 1"
+    audit = tables.layout_audit(spark, data_dir)
 
-    assert_same_rows(tables.layout_audit(spark, data_dir).select("event_month", "total_rows"), run_sql(data_dir, months))
+    assert_same_rows(audit.select("event_month", "total_rows"), run_sql(data_dir, months))
 
 
 def test_bytes_per_event(spark, data_dir):
