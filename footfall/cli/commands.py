@@ -1,12 +1,10 @@
 """The commands. Each function's docstring is its help text."""
 
 import inspect
-from collections.abc import Callable
 from datetime import datetime, timedelta
 from pathlib import Path
 
-from pyspark.sql.streaming import StreamingQuery
-
+from footfall.cli.waiting import wait_for
 from footfall.functions.times import now
 from footfall.plans.index import all_plans
 from footfall.reports import storage
@@ -37,8 +35,6 @@ VIEWS = {
     )
 }
 
-_SECONDS_BETWEEN_REPORTS = 60
-
 
 def ingest(
     warehouse: str, start: Start, resume_from: str | None, group: str, with_rollup: bool, drain: bool, every: int
@@ -51,7 +47,7 @@ def ingest(
         rollup.enable_rollup(tables)
     loader = Loader(tables, topic, start)
     query = loader.run(None if drain else timedelta(seconds=every))
-    has_finished = _wait_for(query, lambda: loader.health(now()).show(truncate=False))
+    has_finished = wait_for(query, lambda: loader.health(now()).show(truncate=False))
     loader.progress().orderBy("partition_no").show(truncate=False)
     if with_rollup and has_finished:
         rollup.check_stored_events(tables)
@@ -62,7 +58,7 @@ def watch(view: str, warehouse: str, start: Start, drain: bool, every: int) -> N
     topic, tables = topic_from_settings(), _warehouse(warehouse)
     events = valid_events(topic.read_stream(tables.spark, tables.checkpoint_path(view), start))
     query = VIEWS[view](tables).follow(events, None if drain else timedelta(seconds=every))
-    _wait_for(query, lambda: print(query.status["message"]))
+    wait_for(query, lambda: print(query.status["message"]))
 
 
 def show(view: str, warehouse: str, rows: int) -> None:
@@ -118,7 +114,7 @@ def compact(warehouse: str) -> None:
 
 def backfill_rollup(data: str, warehouse: str, created_at: datetime) -> None:
     """Add to the rollup, once, the exported events that were inserted before it existed."""
-    rollup.backfill(_warehouse(warehouse).minute_rollup, _dataset(data).events(), created_at)
+    rollup.backfill(_warehouse(warehouse).minute_rollup, _dataset(data).inserted_events(), created_at)
 
 
 def rebuild_rollup(warehouse: str) -> None:
@@ -205,17 +201,6 @@ def _dataset(path: str) -> Dataset:
     return Dataset(build_session(), path)
 
 
-def _wait_for(query: StreamingQuery, report: Callable[[], None]) -> bool:
-    """Report regularly until the job ends by itself (True) or the user interrupts it (False)."""
-    try:
-        while not query.awaitTermination(_SECONDS_BETWEEN_REPORTS):
-            report()
-        return True
-    except KeyboardInterrupt:
-        query.stop()
-        return False
-
-
 def _mention_unreferenced(table: Table) -> None:
     if count := len(table.unreferenced_paths()):
         print(f"{count} folders are no longer in the table but still on storage; `unreferenced` lists them.")

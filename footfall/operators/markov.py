@@ -15,7 +15,9 @@ from footfall.functions.measures import count_sum
 from footfall.operators.skew import MAX_BROADCAST_ROWS
 from footfall.scratch import cached, materialize
 
-MAX_STATES_SOLVED_DIRECTLY = 1_000
+# Up to these sizes a chain is a small model: its matrix takes 128 MiB and seconds to invert.
+MAX_STATES_SOLVED_DIRECTLY = 4_096
+MAX_TRANSITIONS_SOLVED_DIRECTLY = 1_000_000
 
 _PASSES_PER_CHECKPOINT = 5
 _NEGLIGIBLE_CHANCE = 1e-13
@@ -56,10 +58,11 @@ def removal_effects(moves: DataFrame, max_direct_states: int = MAX_STATES_SOLVED
     chance of going on to succeed. One inverse therefore answers every removal.
     """
     transitions = _count_transitions(moves)
-    state_count, walks, successes = transitions.agg(
-        F.count_distinct("state"), _moves_where(F.isnull("next_state")), _moves_where(F.col("success"))
+    transition_count, state_count, walks, successes = transitions.agg(
+        F.count("*"), F.count_distinct("state"), _moves_where(F.isnull("next_state")), _moves_where(F.col("success"))
     ).first()
-    solve = _solve_in_memory if state_count <= max_direct_states else _solve_by_doubling
+    is_small = state_count <= max_direct_states and transition_count <= MAX_TRANSITIONS_SOLVED_DIRECTLY
+    solve = _solve_in_memory if is_small else _solve_by_doubling
     lost_successes = F.col("moves") / F.col("own_visits") * F.col("chance")
     return solve(transitions).select(
         "state",
@@ -83,7 +86,7 @@ def _state_totals(transitions: DataFrame, *more: Column) -> DataFrame:
 
 
 def _solve_in_memory(transitions: DataFrame) -> DataFrame:
-    """Each state's `own_visits` and `chance`, for a chain whose number of states has been checked to be small."""
+    """Each state's `own_visits` and `chance`, for a chain that has been counted small."""
     states = _state_totals(transitions).toArrow()
     steps = transitions.where(F.isnotnull("next_state")).toArrow()
     sources, targets = (index_in(steps[end], states["state"]).to_numpy() for end in ("state", "next_state"))

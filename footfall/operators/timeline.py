@@ -24,7 +24,7 @@ from footfall.scratch import materialize
 from footfall.session import shuffle_partitions
 
 MIN_SLICE_ROWS_SETTING = "spark.footfall.minSliceRows"
-DEFAULT_MIN_SLICE_ROWS = 25_000
+DEFAULT_MIN_SLICE_ROWS = 5_000
 
 _MAX_SLICES = 50_000
 _SLICES_PER_TASK = 8
@@ -159,8 +159,10 @@ class Timeline:
 
         window = Window.partitionBy(*self._keys, _SLICE).orderBy(*self._order)
         columns = {name: measure.finish(F.col(f"_carried_{name}"), window) for name, measure in measures.items()}
-        rows = self._rows.join(handovers, slice_key, "left").withColumns(columns)
-        return replace(self, _rows=rows.select(*self._rows.columns, *measures))
+        # A fixed task count: adaptive execution goes by compressed size and would merge slices of copies again.
+        tasks = shuffle_partitions(self._rows.sparkSession)
+        rows = self._rows.join(handovers, slice_key, "left").repartition(tasks, *self._keys, _SLICE)
+        return replace(self, _rows=rows.withColumns(columns).select(*self._rows.columns, *measures))
 
 
 def _find_cuts(rows: DataFrame, key_hash: Column, point: Column) -> list[Row]:

@@ -15,7 +15,7 @@ from footfall.sql_scripts import run_script
 
 def arrival_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how late events reach the table, to know when a day's figures have settled."""
-    return quality.arrival_delay_profile(Dataset(spark, data_dir).events())
+    return quality.arrival_delay_profile(Dataset(spark, data_dir).inserted_events())
 
 
 ARRIVAL_DELAY_PROFILE_SQL = """
@@ -33,7 +33,7 @@ GROUP BY event_day, delay_band
 
 def event_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test the events against what the analyses assume about ids, types, prices, times and sessions."""
-    return quality.event_quality_report(Dataset(spark, data_dir).events())
+    return quality.event_quality_report(Dataset(spark, data_dir).inserted_events())
 
 
 EVENT_QUALITY_REPORT_SQL = """

@@ -63,7 +63,7 @@ COMPACT_MINUTE_ROLLUP_SQL = _ROLLUP_TOTALS
 def backfill_minute_rollup(spark: SparkSession, data_dir: str, created_at: datetime = ROLLUP_CREATED_AT) -> DataFrame:
     """Add to the rollup, exactly once, the events that were stored before it existed."""
     table = stored_rollup(spark, data_dir)
-    rollup.backfill(table, Dataset(spark, data_dir).events(), created_at)
+    rollup.backfill(table, Dataset(spark, data_dir).inserted_events(), created_at)
     return add_up(table.read())
 
 

@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.errors import SettingsError
+from footfall.session import is_single_machine
 from footfall.sources.files import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -40,6 +41,6 @@ def _checkpoint_folder(spark: SparkSession) -> str:
 
 
 def _single_machine_folder(spark: SparkSession) -> str:
-    if not spark.sparkContext.master.startswith("local"):
+    if not is_single_machine(spark):
         raise SettingsError(f"On a cluster, set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
     return Folder(spark, f"file:{tempfile.gettempdir()}").new_folder("footfall-").remove_at_exit().path

@@ -45,3 +45,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that a shuffle starts out with."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")

@@ -3,6 +3,7 @@
 from pyspark.sql import SparkSession
 
 from footfall.errors import TableError
+from footfall.sources.files import Folder
 from footfall.sources.table import Table
 
 
@@ -17,7 +18,7 @@ def register(table: Table, name: str) -> None:
         for column in table.spec.columns
     ]
     partitions = [f"{column.name} {column.dataType.simpleString()}" for column in table.spec.folder_columns]
-    location = table.path.replace("'", r"\'")
+    location = Folder(spark, table.path).uri.replace("'", r"\'")
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} ({', '.join(columns)}) USING parquet "
         f"PARTITIONED BY ({', '.join(partitions)}) LOCATION '{location}'"

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from footfall import schema
+from footfall.errors import TableError
 from footfall.scratch import work_folder
 from footfall.session import configure
 from footfall.sources.files import Folder
@@ -47,10 +48,11 @@ class Dataset:
         return self._is_exported(name) or (name in stored and stored[name].exists())
 
     def events(self) -> DataFrame:
-        """The events; only exported ones have `inserted_at`."""
-        if self._is_exported(EVENTS):
-            return self._read(EVENTS, schema.INSERTED_EVENT)
-        return self._warehouse.events.read()
+        return self.inserted_events() if self._is_exported(EVENTS) else self._warehouse.events.read()
+
+    def inserted_events(self) -> DataFrame:
+        """The events with `inserted_at`, which only an export has."""
+        return self._read(EVENTS, schema.INSERTED_EVENT)
 
     def minute_partials(self) -> DataFrame:
         """The rollup's partial sums, as `schema.MINUTE_TOTAL`."""
@@ -73,7 +75,7 @@ class Dataset:
 
     def event_stream(self, batches: int = REPLAY_BATCHES) -> DataFrame:
         """The exported events as a stream of inserts, in several batches."""
-        feed = self._feed(EVENTS, self._read(EVENTS, schema.INSERTED_EVENT), ["inserted_at", "event_id"], batches)
+        feed = self._feed(EVENTS, self.inserted_events(), ["inserted_at", "event_id"], batches)
         reader = self.spark.readStream.schema(schema.EVENT).option("maxFilesPerTrigger", feed.files_per_batch)
         return reader.parquet(feed.path)
 
@@ -97,4 +99,6 @@ class Dataset:
         return f"{self._folder.path}/{name}.parquet"
 
     def _read(self, name: str, columns: StructType) -> DataFrame:
+        if not self._is_exported(name):
+            raise TableError(f"There is no export at {self._export_path(name)}.")
         return self.spark.read.schema(columns).parquet(self._export_path(name))

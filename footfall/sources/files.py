@@ -24,6 +24,11 @@ class Folder:
     def name(self) -> str:
         return self.path.rpartition("/")[2]
 
+    @property
+    def uri(self) -> str:
+        """The absolute path with its scheme."""
+        return self._file_system.makeQualified(self._entry("")).toString()
+
     def has(self, name: str) -> bool:
         return self._file_system.exists(self._entry(name))
 

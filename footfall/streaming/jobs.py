@@ -6,17 +6,18 @@ from contextlib import contextmanager
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from footfall.parallel import run_together
+from footfall.session import is_single_machine
 from footfall.sources.files import Folder
 from footfall.sources.table import Batch, Table
 from footfall.upkeep.compaction import compact
 
 BATCHES_BETWEEN_COMPACTIONS = 100
 
-# No event is too late, so state is never dropped and belongs on disk. A session's own choice takes precedence.
+# No event is too late, so state is never dropped and belongs on disk.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -40,8 +41,7 @@ def start_job(
     tables recognise it. Batch numbers restart with a new checkpoint, so each checkpoint is its own writer.
     """
     spark = stream.sparkSession
-    for name, value in _STATE_SETTINGS.items():
-        spark.conf.set(name, spark.conf.get(name, value))
+    _choose_state_settings(spark)
     writer = Folder(spark, checkpoint).remember("writer.json", lambda: uuid.uuid4().hex)
     trigger = {"availableNow": True} if every is None else {"processingTime": f"{every.total_seconds()} seconds"}
     return (
@@ -75,3 +75,13 @@ def append_batch(outputs: Mapping[Table, DataFrame], batch: Batch) -> None:
     if (batch.number + 1) % BATCHES_BETWEEN_COMPACTIONS == 0:
         for table in outputs:
             compact(table)
+
+
+def _choose_state_settings(spark: SparkSession) -> None:
+    """Fill in the settings for streaming state that the session has left open."""
+    settings = dict(_STATE_SETTINGS)
+    if is_single_machine(spark):
+        # Every shuffle partition has a store of its own, and 200 of them swamp a few cores.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    for name, value in settings.items():
+        spark.conf.set(name, spark.conf.get(name, value))

@@ -1,9 +1,12 @@
 """The commands, run in the order in which a team would use them."""
 
+import signal
+
 import pytest
 
 from footfall.cli import main
 from footfall.sources.catalog import unregister
+from footfall.streaming.loader import Loader
 from tests.support import event, message, write_data_folder
 
 EVENTS = [
@@ -61,6 +64,28 @@ def test_from_bulk_load_through_upkeep_to_dropping(spark, footfall, warehouse):
     assert "There is no table" in footfall("run landing_check --data TABLES", status=1)
 
 
+def test_the_loader_reports_its_health_until_it_is_told_to_stop(spark, footfall, monkeypatch):
+    health = Loader.health
+
+    def health_then_stop(loader, as_of):
+        signal.raise_signal(signal.SIGTERM)
+        return health(loader, as_of)
+
+    monkeypatch.setattr("footfall.cli.waiting._SECONDS_BETWEEN_REPORTS", 0)
+    monkeypatch.setattr(Loader, "health", health_then_stop)
+    footfall("publish --data DATA")
+
+    assert "running" in footfall("ingest --warehouse TABLES")
+    assert not spark.streams.active
+
+    footfall("ingest --warehouse TABLES --drain")
+    assert "|3 " in footfall("run landing_check --data TABLES")
+
+
+def test_a_missing_export_is_named(footfall):
+    assert "query_log.parquet" in footfall("run workload_summary --data TABLES", status=1)
+
+
 def test_without_a_topic_nothing_starts(footfall, monkeypatch):
     monkeypatch.delenv("FOOTFALL_TOPIC_FOLDER")
 
