@@ -25,10 +25,10 @@ def instant(moment: datetime) -> Column:
     return F.lit(utc(moment))
 
 
-def earliest(rows: DataFrame, time: str) -> datetime:
-    """The rows' first second as a constant, which lets a later scan skip older files; the present if there are none."""
-    (seconds,) = rows.agg(F.unix_seconds(F.min(time))).first()
-    return now() if seconds is None else datetime.fromtimestamp(seconds, timezone.utc)
+def earliest(rows: DataFrame, time: str) -> Column:
+    """The rows' first time, null if there are none. As a literal, it lets a later scan skip older files."""
+    (micros,) = rows.agg(F.unix_micros(F.min(time))).first()
+    return F.timestamp_micros(F.lit(micros).cast("long"))
 
 
 def start_of_day(moment: datetime) -> datetime:

@@ -145,18 +145,20 @@ def hourly_counts(events: DataFrame, *keys: str) -> DataFrame:
 
 def traffic_alerts(hours: DataFrame, as_of: datetime) -> DataFrame:
     """From `hourly_counts`, the finished hours that spike or drop against the same hour of the days before."""
-    last_hour = F.date_trunc("hour", instant(as_of - timedelta(hours=1)))
-    finished = hours.where(F.col("hour_start") <= last_hour)
-    days_before = Window.partitionBy(F.hour("hour_start")).orderBy("hour_start").rowsBetween(-BASELINE_DAYS, -1)
-    has_history = F.count("*").over(days_before) == BASELINE_DAYS
-    events, baseline = F.col("events"), F.col("baseline")
-    alert = F.when(events >= SPIKE_RATIO * baseline, "spike").when(events <= DROP_RATIO * baseline, "drop")
-    return (
-        fill_gaps(finished, "hour_start", F.expr("INTERVAL 1 HOUR"), last=last_hour)
-        .withColumn("baseline", F.when(has_history, F.avg(events).over(days_before)))
-        .withColumn("alert", alert)
-        .where((baseline > 0) & F.isnotnull("alert"))
+    days_later, events, baseline = F.col("days_later"), F.col("events"), F.col("baseline")
+    # Each hour counts for itself and for the baselines of the days after it, which gives silent hours their rows.
+    compared = (
+        hours.withColumn("days_later", F.explode(F.sequence(F.lit(0), F.lit(BASELINE_DAYS))))
+        .groupBy((F.col("hour_start") + F.make_dt_interval(days_later)).alias("hour_start"))
+        .agg(
+            count_sum(F.when(days_later == 0, events)).alias("events"),
+            (F.sum(F.when(days_later > 0, events)) / BASELINE_DAYS).alias("baseline"),
+        )
     )
+    first_judged = F.min("hour_start").over(Window.partitionBy()) + timedelta(days=BASELINE_DAYS)
+    is_judged = F.col("hour_start").between(first_judged, instant(as_of - timedelta(hours=1)))
+    alert = F.when(events >= SPIKE_RATIO * baseline, "spike").when(events <= DROP_RATIO * baseline, "drop")
+    return compared.withColumn("alert", F.when(is_judged, alert)).where(F.isnotnull("alert"))
 
 
 def _recent_minutes(events: DataFrame, start: datetime) -> DataFrame:

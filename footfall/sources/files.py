@@ -48,10 +48,12 @@ class Folder:
         draft = self._entry(f"_draft-{uuid.uuid4().hex}")
         with closing(self._file_system.create(draft, False)) as stream:
             stream.write(json.dumps(content).encode())
-        created = not self.has(name) and self._file_system.rename(draft, self._entry(name))
-        if not created:
-            self._file_system.delete(draft, False)
-        return created
+        if not self.has(name) and self._file_system.rename(draft, self._entry(name)):
+            return True
+        self._file_system.delete(draft, False)
+        if not self.has(name):
+            raise OSError(f"Could not create {self.path}/{name}.")
+        return False
 
     def remember(self, name: str, decide: Callable[[], Any]) -> Any:
         """The value saved under `name`; only the first run ever calls `decide`."""

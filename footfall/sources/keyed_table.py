@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from footfall import schema
 from footfall.operators.skew import broadcast_if_small
-from footfall.sources.table import Batch, TableSpec
+from footfall.sources.table import READER_GRACE, Batch, TableSpec
 from footfall.sources.warehouse import Warehouse
 
 DELETED = "is_deleted"
@@ -56,7 +56,7 @@ class KeyedTable:
         if len(self._table.manifest().folders) >= self._fold_after:
             self._table.replace(self._versioned(self.read()))
         self._table.append(self._versioned(changes), batch)
-        self._table.sweep()
+        self._table.sweep(READER_GRACE)
 
     def _current(self, rows: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(*self._key).orderBy(F.desc(_VERSION)))

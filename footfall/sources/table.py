@@ -14,6 +14,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
+from datetime import datetime, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,14 +23,17 @@ from pyspark.sql.types import StructField, StructType
 
 from footfall import schema
 from footfall.errors import TableError, TieOutError
-from footfall.functions.times import month_key
+from footfall.functions.times import month_key, now
 from footfall.session import configure
 from footfall.sources.files import Folder, OwnFolder
 
 MONTH = "event_month"
 _LOAD = "load"
 
-# The lightest zstd level takes a third less time than the default and 2% more space. Ids and times hardly repeat.
+# How long a streaming job keeps the files it has replaced, for queries that are still reading them.
+READER_GRACE = timedelta(minutes=30)
+
+# Light compression, and no dictionaries for values that hardly repeat: faster writes for about 2% more space.
 _PARQUET_OPTIONS = {
     "compression": "zstd",
     "parquet.compression.codec.zstd.level": "1",
@@ -85,7 +89,7 @@ class Table:
         self._manifests = Folder(spark, f"{self.path}/_manifests")
         self._latest = Manifest()
         self._own_loads: dict[str, OwnFolder] = {}
-        self._own_retired: list[str] = []
+        self._own_retired: dict[str, datetime] = {}
 
     @property
     def path(self) -> str:
@@ -181,10 +185,11 @@ class Table:
             if self._commit(Manifest(latest.version + 1, True, folders, {**latest.batches, **dict(batches)})):
                 return
 
-    def sweep(self) -> None:
-        """Remove from storage the folders that this object has both written and retired."""
-        while self._own_retired:
-            load_name, _, month = self._own_retired.pop().partition("/")
+    def sweep(self, grace: timedelta = timedelta(0)) -> None:
+        """Remove from storage the folders that this object has written, and retired at least `grace` ago."""
+        for folder in [folder for folder, retired_at in self._own_retired.items() if retired_at + grace <= now()]:
+            del self._own_retired[folder]
+            load_name, _, month = folder.partition("/")
             load = self._own_loads[load_name]
             load.remove(month)
             if not load.names():
@@ -229,7 +234,7 @@ class Table:
         if not self._manifests.create_json(_manifest_name(manifest.version), asdict(manifest)):
             return False
         retired = set(self._latest.folders) - set(manifest.folders)
-        self._own_retired += [folder for folder in retired if folder.partition("/")[0] in self._own_loads]
+        self._own_retired |= {folder: now() for folder in retired if folder.partition("/")[0] in self._own_loads}
         self._latest = manifest
         return True
 

@@ -2,17 +2,18 @@
 
 import uuid
 from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from footfall.errors import TableError
 from footfall.parallel import run_together
 from footfall.session import is_single_machine
 from footfall.sources.files import Folder
-from footfall.sources.table import Batch, Table
+from footfall.sources.table import READER_GRACE, Batch, Table
 from footfall.upkeep.compaction import compact
 
 BATCHES_BETWEEN_COMPACTIONS = 100
@@ -74,7 +75,9 @@ def append_batch(outputs: Mapping[Table, DataFrame], batch: Batch) -> None:
         table.publish(add=folders, batches=[batch])
     if (batch.number + 1) % BATCHES_BETWEEN_COMPACTIONS == 0:
         for table in outputs:
-            compact(table)
+            # If an upkeep job has replaced the same files meanwhile, the next compaction takes over.
+            with suppress(TableError):
+                compact(table, grace=READER_GRACE)
 
 
 def _choose_state_settings(spark: SparkSession) -> None:

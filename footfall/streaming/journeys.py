@@ -6,19 +6,19 @@ and tables let every batch spread it over the cluster. A batch reworks only what
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.measures import is_cart, is_purchase, is_view
-from footfall.functions.times import HOUR_SECONDS, earliest, instant, period_number
+from footfall.functions.times import HOUR_SECONDS, earliest, period_number
 from footfall.operators.skew import broadcast_if_small
 from footfall.reports.funnels import checkout_waits, funnel_levels
 from footfall.reports.visits import VISIT_GAP, add_up_visits, visit_fragments, with_merged_start
 from footfall.schema import DATE, EVENT, INTEGER, LONG, MONEY, TEXT, TIME, combined, optional, required
 from footfall.scratch import cached, materialize
 from footfall.sources.keyed_table import DELETED, KeyedTable
-from footfall.sources.table import Batch, Table, TableSpec
-from footfall.sources.warehouse import Warehouse, events_since
+from footfall.sources.table import READER_GRACE, Batch, Table, TableSpec
+from footfall.sources.warehouse import Warehouse
 from footfall.streaming.jobs import append_batch
 from footfall.streaming.views import KeyedView, LiveView
 
@@ -35,17 +35,24 @@ class UserVisits(KeyedView):
 
     def _store(self, changes: DataFrame, batch: Batch) -> None:
         with cached(visit_fragments(changes)) as fragments:
-            within_reach = F.col("visit_end") >= instant(earliest(fragments, "visit_start") - VISIT_GAP)
+            within_reach = F.col("visit_end") >= earliest(fragments, "visit_start") - VISIT_GAP
             stored = self._result.look_up(fragments.select("user_id"), within_reach)
-            pieces = with_merged_start(
-                stored.withColumn("is_stored", F.lit(True)).unionByName(fragments, allowMissingColumns=True)
-            )
-            # Every piece adds to its merged visit. A stored visit that now starts earlier also deletes its old key.
-            has_moved = F.col("is_stored") & (F.col("visit_start") != F.col("merged_start"))
-            keys = F.when(has_moved, F.array("merged_start", "visit_start")).otherwise(F.array("merged_start"))
-            keyed = pieces.withColumn("visit_start", F.explode(keys))
-            keyed = keyed.withColumn(DELETED, F.col("visit_start") != F.col("merged_start"))
-            self._result.upsert(add_up_visits(keyed, DELETED), batch)
+            self._result.upsert(self._changed_visits(stored, fragments), batch)
+
+    @staticmethod
+    def _changed_visits(stored: DataFrame, fragments: DataFrame) -> DataFrame:
+        pieces = stored.withColumn("is_new", F.lit(False)).unionByName(fragments.withColumn("is_new", F.lit(True)))
+        is_affected = F.bool_or("is_new").over(Window.partitionBy("user_id", "merged_start"))
+        # Every piece adds to its merged visit. A stored visit that now starts earlier also deletes its old key.
+        has_moved = F.col("visit_start") != F.col("merged_start")
+        old_key = F.when(has_moved & ~F.col("is_new"), F.col("visit_start"))
+        keyed = (
+            with_merged_start(pieces)
+            .withColumn("is_affected", is_affected)
+            .where("is_affected")
+            .withColumn("visit_start", F.explode(F.array_compact(F.array("merged_start", old_key))))
+        )
+        return add_up_visits(keyed.withColumn(DELETED, has_moved), DELETED)
 
 
 class CheckoutWaits(KeyedView):
@@ -99,8 +106,8 @@ class DailyFunnel(LiveView):
         departures = moved.where(F.isnotnull("former_day")).select("former_day", "former_level", F.lit(-1))
         counts = self._result.read().union(arrivals).union(departures)
         counts = counts.groupBy("start_day", "level").agg(F.sum("sessions").alias("sessions"))
-        self._result.sweep()
         self._result.replace(counts.where(F.col("sessions") != 0), batch)
+        self._result.sweep(READER_GRACE)
 
     def _changed_sessions(self, seen: DataFrame, nearby_steps: DataFrame) -> DataFrame:
         sessions = (
@@ -129,7 +136,7 @@ class _SessionLog:
         """Log events; return all logged events of their sessions in the same and the adjoining clock hours."""
         append_batch({self._table: events.distinct()}, batch)
         hour = period_number("event_time", HOUR_SECONDS)
-        logged = events_since(self._table.read(), earliest(events, "event_time") - timedelta(hours=2))
+        logged = self._table.read().where(F.col("event_time") >= earliest(events, "event_time") - timedelta(hours=2))
         adjoining = F.explode(F.array(hour - 1, hour, hour + 1)).alias("hour")
         with cached(events.select("session_id", adjoining).distinct()) as affected:
             nearby = logged.withColumn("hour", hour).join(broadcast_if_small(affected), affected.columns, "left_semi")

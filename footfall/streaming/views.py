@@ -20,9 +20,8 @@ from footfall.reports.audience import user_latest
 from footfall.reports.minutes import add_up, minute_totals
 from footfall.reports.traffic import hourly_counts, traffic_alerts
 from footfall.schema import DOUBLE, EVENT_COLUMNS, LONG, MONEY, TEXT, TIME, required
-from footfall.scratch import cached
 from footfall.sources.keyed_table import KeyedTable
-from footfall.sources.table import Batch, Table, TableSpec
+from footfall.sources.table import READER_GRACE, Batch, Table, TableSpec
 from footfall.sources.warehouse import EVENTS, MINUTE_ROLLUP, Warehouse
 from footfall.streaming.jobs import append_batch, start_job
 
@@ -50,9 +49,9 @@ class LiveView(ABC):
     def _open_result(self) -> Table | KeyedTable:
         """The table that `_store` writes last."""
 
+    @abstractmethod
     def _changes(self, events: DataFrame) -> DataFrame:
-        """The streaming part of the view."""
-        return events
+        """The streaming part of the view. Only filters and projections made here reach the source."""
 
     @abstractmethod
     def _store(self, changes: DataFrame, batch: Batch) -> None:
@@ -90,12 +89,12 @@ class MinuteTotals(LiveView):
     def _open_result(self) -> Table:
         return self._warehouse.table(self.name, MINUTE_ROLLUP).create()
 
-    def _store(self, changes: DataFrame, batch: Batch) -> None:
-        append_batch({self._result: minute_totals(changes)}, batch)
-
     def _changes(self, events: DataFrame) -> DataFrame:
         return events.select("event_time", "event_type", "price")
 
+    def _store(self, changes: DataFrame, batch: Batch) -> None:
+        append_batch({self._result: minute_totals(changes)}, batch)
+
 
 class UserLatest(KeyedView):
     """Every user's latest page and device and their number of events."""
@@ -189,6 +188,5 @@ class TrafficAlerts(LiveView):
         return hourly_counts(events)
 
     def _store(self, changes: DataFrame, batch: Batch) -> None:
-        self._result.sweep()
-        with cached(changes):
-            self._result.replace(traffic_alerts(changes, self._clock()), batch)
+        self._result.replace(traffic_alerts(changes, self._clock()), batch)
+        self._result.sweep(READER_GRACE)

@@ -1,6 +1,7 @@
 """Merging the small files that frequent inserts leave behind."""
 
 import math
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import functions as F
@@ -12,15 +13,15 @@ from footfall.sources.table import Table
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
 
-def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES, small_bytes: int = SMALL_FILE_BYTES) -> None:
+def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES, grace: timedelta = timedelta(0)) -> None:
     """Rewrite each month that has several small files as fewer, sorted ones. No row changes.
 
     Loads made of large files only are left alone, so a run costs about as much as has arrived since the last.
-    Rows appended while it runs are kept.
+    Rows appended while it runs are kept. See `Table.sweep` for `grace`.
     """
     folder_sizes = table.files().groupBy("folder").agg(
         F.count("*").alias("files"),
-        F.count_if(F.col("bytes") < small_bytes).alias("small"),
+        F.count_if(F.col("bytes") < SMALL_FILE_BYTES).alias("small"),
         F.sum("bytes").alias("bytes"),
     )
     # At most one row per entry of the manifest.
@@ -36,7 +37,7 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES, small_bytes: in
     staged = run_together([partial(_stage_merged, table, *merge) for merge in merges])
     for (old_folders, _), new_folders in zip(merges, staged):
         table.publish(add=new_folders, retire=old_folders)
-    table.sweep()
+    table.sweep(grace)
 
 
 def _stage_merged(table: Table, folders: list[str], file_count: int) -> list[str]:

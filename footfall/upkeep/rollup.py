@@ -16,7 +16,6 @@ from footfall.reports.minutes import MINUTE_KEY, add_up, find_drift, minute_tota
 from footfall.scratch import materialize
 from footfall.sources.table import Batch, Table
 from footfall.sources.warehouse import Warehouse
-from footfall.upkeep.retention import oldest_whole_minute
 
 _BACKFILL = Batch("backfill", 0)
 
@@ -87,9 +86,9 @@ def check_stored_events(warehouse: Warehouse) -> None:
 
     The rollup outlives them, so the comparison starts after the oldest event's minute, which may be partly expired.
     """
-    events = warehouse.events.read()
-    since = oldest_whole_minute(earliest(events, "event_time"), retention=timedelta(0))
-    check_ties_out(events, warehouse.minute_rollup.read(), since)
+    events, partials = warehouse.events.read(), warehouse.minute_rollup.read()
+    since = F.date_trunc("minute", earliest(events, "event_time")) + timedelta(minutes=1)
+    check_ties_out(events.where(F.col("event_time") >= since), partials.where(F.col("minute") >= since))
 
 
 def check_ties_out(events: DataFrame, partials: DataFrame, since: datetime | None = None) -> None:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from footfall.plans import audience, live, revenue, traffic
 from footfall.reports import kpis
 from footfall.reports.audience import channel_audience_overlap, daily_audience_sketches, weekly_audience
+from footfall.reports.revenue import price_quantiles
 from footfall.reports.traffic import top_values
 from footfall.sources.dataset import Dataset
 from tests.support import assert_same_rows, records, rows_of, run_sql
@@ -95,6 +96,15 @@ def test_price_quantiles_are_within_one_percent_of_rank(spark, data_dir):
     assert not prices_by_type
 
 
+def test_quantile_sketches_keep_their_accuracy_when_merged(spark):
+    events = spark.range(1, 1_000_001, numPartitions=40).selectExpr("'sale' AS event_type", "id * 0.01 AS price")
+
+    [(_, n, _, *estimates)] = rows_of(price_quantiles(events))
+
+    assert n == 1_000_000
+    assert estimates == pytest.approx([5_000, 9_000, 9_900], abs=30)
+
+
 def test_weekly_audience(spark, data_dir):
     weeks = "SELECT date_trunc('week', event_time)::DATE, country, count(*), count(DISTINCT user_id) FROM web_events"
 

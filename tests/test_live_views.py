@@ -62,6 +62,14 @@ def test_shuffled_arrival_with_crashes_gives_the_batch_answer(feed, awkward_data
     assert_same_rows(feed(view, events[-40:]), run_sql(awkward_data, BATCH_ANSWERS[view]))
 
 
+def test_a_clock_that_was_never_set_does_not_stop_a_view(feed):
+    events = [event("add_to_cart", "0001-01-01 00:00"), event("purchase", "0001-01-01 00:01")]
+
+    assert rows_of(feed(journeys.UserVisits, events).select("events")) == [(2,)]
+    assert rows_of(feed(journeys.CheckoutWaits, events).select("wait_ms")) == [(60_000,)]
+    assert rows_of(feed(AlertsAtSnapshot, events).select("alert")) == [("drop",)]
+
+
 def test_a_late_event_joins_two_visits(feed):
     assert feed(journeys.UserVisits, [event(when=0), event(when=3600), event(when=5400.001)]).count() == 3
 

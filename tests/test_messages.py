@@ -120,6 +120,15 @@ def test_randomly_damaged_payloads(spark):
     assert_decoded_strictly(spark, [damaged() for _ in range(5000)])
 
 
+def test_hostile_payloads_fail_no_job(spark):
+    values = ["[" * 900 + "]" * 900, "[" * 100_000, "9" * 5000, "1e999999999", '"' + "x" * 3_000_000 + '"']
+    payloads = [GOOD.replace("19.99", value) for value in values] + ['{"\\ud800": 1, "\\ud801": 2}']
+    messages = frame(spark, map(message, payloads), schema.MESSAGE)
+
+    assert decode_messages(messages).where("reason IS NOT NULL").count() == len(payloads)
+    assert message_field_profile(messages).collect()
+
+
 def test_encoding_and_decoding_gives_back_the_events_to_the_millisecond(spark):
     events = [row for row in awkward_events(random.Random(1)) if row["session_id"]]
     cut = [strictly_decoded(payload_of(row)) for row in events]

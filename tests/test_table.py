@@ -12,7 +12,7 @@ from footfall.schema import LONG, TEXT, required
 from footfall.sources import catalog
 from footfall.sources.dataset import Dataset
 from footfall.sources.keyed_table import DELETED, KeyedTable
-from footfall.sources.table import Batch
+from footfall.sources.table import READER_GRACE, Batch
 from footfall.sources.warehouse import Warehouse
 from footfall.upkeep.retention import drop_month
 from tests.support import event, files_of, frame, ids_of, records, rows_of
@@ -108,6 +108,18 @@ def test_files_of_earlier_runs_and_of_others_are_listed_but_never_removed(spark,
     assert notes.exists()
 
 
+def test_replaced_files_stay_readable_for_a_grace_period(spark, table):
+    table.append(frame(spark, [event()]))
+    slow_reader = table.read()
+    table.replace(frame(spark, [event()]))
+
+    table.sweep(READER_GRACE)
+    assert slow_reader.count() == 1
+
+    table.sweep()
+    assert len(files_of(table)) == 1
+
+
 def test_a_keyed_table_gives_each_keys_newest_row_across_folds(spark, warehouse):
     columns = required(key=LONG, value=TEXT)
     keyed, expected = KeyedTable(warehouse, "keyed", columns, ["key"], fold_after=3), {}

@@ -52,6 +52,16 @@ def test_measures_equal_plain_window_functions(spark, tiny_slices, shape, keys):
     )
 
 
+def test_too_many_slices_to_broadcast_are_joined_by_shuffle(spark, tiny_slices, monkeypatch):
+    monkeypatch.setattr("footfall.operators.timeline.MAX_BROADCAST_ROWS", 0)
+    rows = skewed_rows(spark, "spread out")
+
+    assert_same_rows(
+        Timeline.of(rows, ["amount"], ORDER).add(place=row_number()).rows,
+        rows.withColumn("place", F.row_number().over(Window.partitionBy("amount").orderBy(ORDER))),
+    )
+
+
 @pytest.mark.parametrize("shape", SHAPES)
 def test_a_large_key_is_spread_over_the_tasks(spark, tiny_slices, shape):
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
