@@ -15,11 +15,21 @@ def window_funnel(
 
     `windows` maps each result column to the seconds allowed from a chain's first step to its last, the end
     included. Times are cut to whole seconds and steps in the same second count as ordered. Any row that
-    meets the first step can start a chain, and rows in between are ignored.
+    meets the first step can start a chain, and rows in between are ignored. All windows share one shuffle.
+    """
+    spans = shortest_spans(rows, key, time, steps)
+
+    def level(window_seconds: int) -> Column:
+        return sum(F.when(F.col(span) <= window_seconds, 1).otherwise(0) for span in spans.columns[1:])
+
+    return spans.select(key, *[level(seconds).alias(name) for name, seconds in windows.items()])
+
 
-    Of all chains that reach a step, the one that started last leaves the most time for the next. So each step
-    needs only a running maximum of start times, and each key only its shortest span to every step. That
-    answers any number of windows from one shuffle.
+def shortest_spans(rows: DataFrame, key: str, time: str, steps: Sequence[Column]) -> DataFrame:
+    """Per key, `span_1`, `span_2`, ...: the fewest seconds in which a chain gets to that step, or null if none does.
+
+    Of all chains that reach a row, the one that started last is the shortest, now and for every later step.
+    So each step needs only a running maximum of the start times that the step before has passed on.
     """
     step, second = F.col("_step"), F.col("_second")
     steps_met = F.array([F.when(condition, number).otherwise(0) for number, condition in enumerate(steps, start=1)])
@@ -29,13 +39,9 @@ def window_funnel(
 
     timeline = Timeline.of(marks, [key], ["_second", "_step"])
     chain_start = F.when(step == 1, second)
-    spans = [second - chain_start]
+    spans = [F.min(second - chain_start).alias("span_1")]
     for number in range(2, len(steps) + 1):
         timeline = timeline.add(**{f"_start_{number}": running_max(chain_start)})
         chain_start = F.when(step == number, F.col(f"_start_{number}"))
-        spans.append(second - chain_start)
-
-    def level(window_seconds: int) -> Column:
-        return sum(F.when(F.min(span) <= window_seconds, 1).otherwise(0) for span in spans)
-
-    return timeline.rows.groupBy(key).agg(*[level(seconds).alias(name) for name, seconds in windows.items()])
+        spans.append(F.min(second - chain_start).alias(f"span_{number}"))
+    return timeline.rows.groupBy(key).agg(*spans)

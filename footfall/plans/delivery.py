@@ -109,6 +109,23 @@ def publish_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return messages.select("msg_key", "payload", identity)
 
 
+def topic_partition_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how evenly the topic's partitions are filled, and the session that weighs most on each."""
+    return delivery.partition_balance(Dataset(spark, data_dir).messages())
+
+
+TOPIC_PARTITION_BALANCE_SQL = """
+WITH top_keys AS (
+    SELECT partition_no, msg_key AS top_key, count(*) AS top_key_messages
+    FROM topic_messages WHERE msg_key IS NOT NULL GROUP BY partition_no, msg_key
+    QUALIFY row_number() OVER (PARTITION BY partition_no ORDER BY count(*) DESC, msg_key) = 1
+)
+SELECT partition_no, count(*) AS messages, coalesce(sum(strlen(payload)), 0)::BIGINT AS bytes,
+       count(*) / (SELECT count(*) FROM topic_messages) AS share, top_key, top_key_messages
+FROM topic_messages LEFT JOIN top_keys USING (partition_no) GROUP BY partition_no, top_key, top_key_messages
+"""
+
+
 def consumer_lag(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
     """Show how far each consumer group is behind the topic, partition by partition."""
     data = Dataset(spark, data_dir)

@@ -72,6 +72,26 @@ GROUP BY device, referrer
 """
 
 
+def funnel_step_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how long sessions take from view to cart to purchase, to choose the funnel's window."""
+    return funnels.funnel_step_times(Dataset(spark, data_dir).events())
+
+
+FUNNEL_STEP_TIMES_SQL = """
+WITH steps AS (SELECT DISTINCT session_id, event_type, floor(epoch(event_time)) AS t FROM web_events),
+spans AS (
+    SELECT min(c.t - v.t) AS carted, min(p.t - v.t) AS purchased
+    FROM (FROM steps WHERE event_type = 'add_to_cart') c
+    ASOF JOIN (FROM steps WHERE event_type = 'page_view') v ON v.session_id = c.session_id AND v.t <= c.t
+    ASOF LEFT JOIN (FROM steps WHERE event_type = 'purchase') p ON p.session_id = c.session_id AND p.t >= c.t
+    GROUP BY c.session_id
+)
+SELECT stage, count(*) AS sessions, quantile_cont(seconds, 0.5) AS p50_seconds,
+       quantile_cont(seconds, 0.9) AS p90_seconds, quantile_cont(seconds, 0.99) AS p99_seconds
+FROM (UNPIVOT spans ON carted, purchased INTO NAME stage VALUE seconds) GROUP BY stage
+"""
+
+
 def abandoned_carts(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
     """Find the sessions whose cart additions led to no purchase within an hour, and the value left behind."""
     return funnels.abandoned_carts(Dataset(spark, data_dir).events(), as_of)

@@ -2,11 +2,12 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall import schema
 from footfall.functions.json import json_object, json_type
+from footfall.functions.measures import count_sum
 from footfall.functions.times import instant, seconds_between
 from footfall.operators.skew import broadcast_if_small
 from footfall.scratch import materialize
@@ -24,6 +25,28 @@ def message_field_profile(messages: DataFrame) -> DataFrame:
     )
 
 
+def partition_balance(messages: DataFrame) -> DataFrame:
+    """Each topic partition's messages, bytes and share of all messages, with its most frequent key.
+
+    Messages are placed by key, so more partitions don't help one that a single session overloads.
+    """
+    keys = messages.groupBy("partition_no", "msg_key").agg(
+        F.count("*").alias("messages"), count_sum(F.octet_length("payload")).alias("bytes")
+    )
+    ranked_key = F.when(F.isnotnull("msg_key"), F.struct((-F.col("messages")).alias("minus_messages"), "msg_key"))
+    partitions = keys.groupBy("partition_no").agg(
+        F.sum("messages").alias("messages"), F.sum("bytes").alias("bytes"), F.min(ranked_key).alias("top")
+    )
+    return partitions.select(
+        "partition_no",
+        "messages",
+        "bytes",
+        (F.col("messages") / F.sum("messages").over(Window.partitionBy())).alias("share"),
+        F.col("top.msg_key").alias("top_key"),
+        (-F.col("top.minus_messages")).alias("top_key_messages"),
+    )
+
+
 def consumer_lag(messages: DataFrame, commits: DataFrame, as_of: datetime) -> DataFrame:
     """For every consumer group and partition: its position, its unread messages and the age of the oldest.
 

@@ -3,13 +3,14 @@
 from collections.abc import Mapping
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.measures import is_cart, is_purchase, is_view, money_sum
 from footfall.functions.times import DAY_SECONDS, HOUR_SECONDS, instant
 from footfall.operators.as_of import match_latest
-from footfall.operators.funnel import window_funnel
+from footfall.operators.funnel import shortest_spans, window_funnel
+from footfall.operators.ranks import exact_quantiles
 from footfall.reports.sessions import first_event
 
 STAGES = ("viewed", "carted", "purchased")
@@ -17,12 +18,12 @@ STAGES = ("viewed", "carted", "purchased")
 
 def funnel_levels(events: DataFrame, windows: Mapping[str, int]) -> DataFrame:
     """Each session's level for each named window: 0 no view, 1 viewed, 2 then carted, 3 then purchased."""
-    return window_funnel(events, "session_id", "event_time", [is_view(), is_cart(), is_purchase()], windows)
+    return window_funnel(events, "session_id", "event_time", _steps(), windows)
 
 
 def stage_reach(events: DataFrame) -> DataFrame:
     """The sessions that viewed, that carted and that purchased: three counts that ignore order and time."""
-    reached = [F.bool_or(test).alias(stage) for stage, test in zip(STAGES, (is_view(), is_cart(), is_purchase()))]
+    reached = [F.bool_or(test).alias(stage) for stage, test in zip(STAGES, _steps())]
     return events.groupBy("session_id").agg(*reached).agg(*[F.count_if(stage).alias(stage) for stage in STAGES])
 
 
@@ -51,6 +52,17 @@ def funnel_by_segment(events: DataFrame, window_seconds: int = HOUR_SECONDS) ->
     )
 
 
+def funnel_step_times(events: DataFrame) -> DataFrame:
+    """The seconds that sessions need from a view to the cart and on to a purchase, by their quickest chain.
+
+    A funnel window as long as `p90_seconds` keeps nine in ten of the sessions that ever reach the stage.
+    """
+    spans = shortest_spans(events, "session_id", "event_time", _steps()).toDF("session_id", *STAGES)
+    times = spans.unpivot([], list(STAGES[1:]), "stage", "seconds")
+    quantiles = {"p50_seconds": 0.5, "p90_seconds": 0.9, "p99_seconds": 0.99}
+    return exact_quantiles(times, ["stage"], "seconds", quantiles).withColumnRenamed("n", "sessions")
+
+
 def abandoned_carts(events: DataFrame, as_of: datetime, patience: timedelta = timedelta(hours=1)) -> DataFrame:
     """Per session, the cart additions that no purchase followed within `patience`.
 
@@ -95,3 +107,7 @@ def checkout_waits(events: DataFrame, max_wait: timedelta = timedelta(hours=1))
         )
         .distinct()
     )
+
+
+def _steps() -> list[Column]:
+    return [is_view(), is_cart(), is_purchase()]

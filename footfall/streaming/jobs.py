@@ -42,8 +42,9 @@ def start_job(
     tables recognise it. Batch numbers restart with a new checkpoint, so each checkpoint is its own writer.
     """
     spark = stream.sparkSession
-    _choose_state_settings(spark)
-    writer = Folder(spark, checkpoint).remember("writer.json", lambda: uuid.uuid4().hex)
+    progress = Folder(spark, checkpoint)
+    _choose_settings(spark, progress)
+    writer = progress.remember("writer.json", lambda: uuid.uuid4().hex)
     trigger = {"availableNow": True} if every is None else {"processingTime": f"{every.total_seconds()} seconds"}
     return (
         stream.writeStream.foreachBatch(lambda rows, number: store(rows, Batch(writer, number)))
@@ -80,11 +81,16 @@ def append_batch(outputs: Mapping[Table, DataFrame], batch: Batch) -> None:
                 compact(table, grace=READER_GRACE)
 
 
-def _choose_state_settings(spark: SparkSession) -> None:
-    """Fill in the settings for streaming state that the session has left open."""
+def _choose_settings(spark: SparkSession, checkpoint: Folder) -> None:
+    """Fill in the streaming settings that the session has left open."""
     settings = dict(_STATE_SETTINGS)
     if is_single_machine(spark):
         # Every shuffle partition has a store of its own, and 200 of them swamp a few cores.
         settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    if checkpoint.uri.startswith("file:"):
+        # The default manager starts several processes for each rename on a mounted file system.
+        settings["spark.sql.streaming.checkpointFileManagerClass"] = (
+            "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+        )
     for name, value in settings.items():
         spark.conf.set(name, spark.conf.get(name, value))

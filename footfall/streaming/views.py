@@ -170,7 +170,7 @@ class TrafficAlerts(LiveView):
     """The finished hours whose traffic jumps or collapses against the same hour of the week before.
 
     A late event can raise or refute alerts a week on. The state is one count per hour, so each batch simply
-    judges all hours again.
+    judges all hours again. A total outage brings no batch; the loader's health report shows that instead.
     """
 
     name = "traffic_alerts"
