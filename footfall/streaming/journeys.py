@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.measures import is_cart, is_purchase, is_view
-from footfall.functions.times import HOUR_SECONDS, earliest, period_number
+from footfall.functions.times import HOUR_SECONDS, earliest
 from footfall.operators.skew import broadcast_if_small
-from footfall.reports.funnels import checkout_waits, funnel_levels
+from footfall.reports.funnels import STAGES, checkout_waits, funnel_levels
 from footfall.reports.visits import VISIT_GAP, add_up_visits, visit_fragments, with_merged_start
-from footfall.schema import DATE, EVENT, INTEGER, LONG, MONEY, TEXT, TIME, combined, optional, required
+from footfall.schema import BOOLEAN, DATE, EVENT, INTEGER, LONG, MONEY, TEXT, TIME, combined, optional, required
 from footfall.scratch import cached, materialize
 from footfall.sources.keyed_table import DELETED, KeyedTable
 from footfall.sources.table import READER_GRACE, Batch, Table, TableSpec
@@ -70,25 +70,29 @@ class CheckoutWaits(KeyedView):
         return events.where(is_cart() | is_purchase()).select("session_id", "event_time", "event_type", "event_id")
 
     def _store(self, changes: DataFrame, batch: Batch) -> None:
-        self._result.upsert(checkout_waits(self._log.add(changes, batch)), batch)
+        self._log.append(changes, batch)
+        self._result.upsert(checkout_waits(self._log.read(_hours_around(changes))), batch)
 
 
 class DailyFunnel(LiveView):
     """Sessions by the day they began and their level in the one-hour funnel.
 
-    More events can only raise a session's level or make its start earlier. So a batch looks for chains around
-    its own events, keeps the better of old and new for each session, and moves those that changed.
+    More events can only raise a session's level or make its start earlier. So a batch looks for chains only around
+    its own events, and only in sessions that have a view and a cart addition but have not finished. It keeps the
+    better of old and new for each session and moves those that changed.
     """
 
     name = "daily_funnel"
 
+    _SESSION = combined(
+        required(session_id=TEXT, start_day=DATE, level=INTEGER, has_cart=BOOLEAN),
+        optional(former_day=DATE, former_level=INTEGER),
+    )
+
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
         self._log = _SessionLog(warehouse, f"{self.name}_log")
-        columns = combined(
-            required(session_id=TEXT, start_day=DATE, level=INTEGER), optional(former_day=DATE, former_level=INTEGER)
-        )
-        self._sessions = KeyedTable(warehouse, f"{self.name}_sessions", columns, ["session_id"])
+        self._sessions = KeyedTable(warehouse, f"{self.name}_sessions", self._SESSION, ["session_id"])
 
     def _open_result(self) -> Table:
         columns = required(start_day=DATE, level=INTEGER, sessions=LONG)
@@ -98,31 +102,41 @@ class DailyFunnel(LiveView):
         return events.select("session_id", F.date_trunc("second", "event_time").alias("event_time"), "event_type")
 
     def _store(self, changes: DataFrame, batch: Batch) -> None:
-        nearby_steps = self._log.add(changes.where(is_view() | is_cart() | is_purchase()), batch)
-        with cached(changes.groupBy("session_id").agg(F.to_date(F.min("event_time")).alias("day"))) as seen:
-            self._sessions.upsert(self._changed_sessions(seen, nearby_steps), batch)
-        moved = self._sessions.last_upsert()
-        arrivals = moved.select("start_day", "level", F.lit(1))
-        departures = moved.where(F.isnotnull("former_day")).select("former_day", "former_level", F.lit(-1))
-        counts = self._result.read().union(arrivals).union(departures)
-        counts = counts.groupBy("start_day", "level").agg(F.sum("sessions").alias("sessions"))
-        self._result.replace(counts.where(F.col("sessions") != 0), batch)
+        steps = changes.where(is_view() | is_cart() | is_purchase())
+        self._log.append(steps, batch)
+        self._sessions.upsert(self._with_chains(self._touched_sessions(changes), steps), batch)
+        self._result.replace(self._recounted(self._sessions.last_upsert()), batch)
         self._result.sweep(READER_GRACE)
 
-    def _changed_sessions(self, seen: DataFrame, nearby_steps: DataFrame) -> DataFrame:
-        sessions = (
-            seen.join(funnel_levels(nearby_steps, {"reached": HOUR_SECONDS}), "session_id", "left")
-            .join(self._sessions.look_up(seen.select("session_id")), "session_id", "left")
-            .select(
+    def _touched_sessions(self, events: DataFrame) -> DataFrame:
+        """The batch's sessions, brought up to date in all that does not depend on the order of events."""
+        facts = events.groupBy("session_id").agg(
+            F.to_date(F.min("event_time")).alias("day"),
+            F.bool_or(is_view()).alias("views"),
+            F.bool_or(is_cart()).alias("carts"),
+        )
+        with cached(facts):
+            sessions = facts.join(self._sessions.look_up(facts.select("session_id")), "session_id", "left").select(
                 "session_id",
                 F.least("day", "start_day").alias("start_day"),
-                F.greatest("reached", "level", F.lit(0)).alias("level"),
+                F.greatest(F.col("views").cast("int"), "level").alias("level"),
+                F.greatest("carts", "has_cart").alias("has_cart"),
                 F.col("start_day").alias("former_day"),
                 F.col("level").alias("former_level"),
             )
-        )
-        unchanged = F.equal_null("start_day", "former_day") & F.equal_null("level", "former_level")
-        return sessions.where(~unchanged)
+            return materialize(sessions)
+
+    def _with_chains(self, sessions: DataFrame, new_steps: DataFrame) -> DataFrame:
+        can_rise = sessions.where(F.col("has_cart") & F.col("level").between(1, len(STAGES) - 1))
+        nearby = self._log.read(_hours_around(new_steps).join(can_rise, "session_id", "left_semi"))
+        found = funnel_levels(nearby, {"reached": HOUR_SECONDS})
+        return sessions.join(found, "session_id", "left").withColumn("level", F.greatest("level", "reached"))
+
+    def _recounted(self, sessions: DataFrame) -> DataFrame:
+        arrivals = sessions.select("start_day", "level", F.lit(1))
+        departures = sessions.where(F.isnotnull("former_day")).select("former_day", "former_level", F.lit(-1))
+        counts = self._result.read().union(arrivals).union(departures)
+        return counts.groupBy("start_day", "level").agg(F.sum("sessions").alias("sessions")).where("sessions != 0")
 
 
 class _SessionLog:
@@ -132,12 +146,18 @@ class _SessionLog:
         columns = combined([EVENT[column] for column in ("session_id", "event_time", "event_type", *more_columns)])
         self._table = warehouse.table(name, TableSpec(columns, sort_by=["event_time"])).create()
 
-    def add(self, events: DataFrame, batch: Batch) -> DataFrame:
-        """Log events; return all logged events of their sessions in the same and the adjoining clock hours."""
+    def append(self, events: DataFrame, batch: Batch) -> None:
         append_batch({self._table: events.distinct()}, batch)
-        hour = period_number("event_time", HOUR_SECONDS)
-        logged = self._table.read().where(F.col("event_time") >= earliest(events, "event_time") - timedelta(hours=2))
-        adjoining = F.explode(F.array(hour - 1, hour, hour + 1)).alias("hour")
-        with cached(events.select("session_id", adjoining).distinct()) as affected:
-            nearby = logged.withColumn("hour", hour).join(broadcast_if_small(affected), affected.columns, "left_semi")
-            return materialize(nearby.drop("hour"))
+
+    def read(self, hours: DataFrame) -> DataFrame:
+        """The events in the given sessions' hours. Joining by hour also spreads a busy session over the tasks."""
+        with cached(hours):
+            logged = self._table.read().where(F.col("event_time") >= earliest(hours, "hour"))
+            logged = logged.withColumn("hour", F.date_trunc("hour", "event_time"))
+            return materialize(logged.join(broadcast_if_small(hours), hours.columns, "left_semi").drop("hour"))
+
+
+def _hours_around(events: DataFrame) -> DataFrame:
+    """Per session, every clock `hour` that can hold something within an hour of one of its events."""
+    hour, step = F.date_trunc("hour", "event_time"), timedelta(hours=1)
+    return events.select("session_id", F.explode(F.array(hour - step, hour, hour + step)).alias("hour")).distinct()
