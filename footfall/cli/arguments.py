@@ -54,6 +54,7 @@ def _arguments() -> dict[str, dict]:
         "--resume-from": dict(metavar="DATA", help="begin at the group's offsets in this folder's consumer_commits"),
         "--group": dict(default=LOADER_GROUP, help="the consumer group to take over from (default: %(default)s)"),
         "--with-rollup": dict(action="store_true", help="create the minute rollup if absent, and check it at the end"),
+        "--report": dict(action="store_true", help="also read the whole table and print each month's totals"),
         "--drain": dict(action="store_true", help="end once the waiting messages are processed"),
         "--every": dict(type=positive_number, default=10, help="seconds between batches (default: %(default)s)"),
     }

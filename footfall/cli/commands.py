@@ -7,6 +7,7 @@ from pathlib import Path
 from footfall.cli.waiting import wait_for
 from footfall.functions.times import now
 from footfall.plans.index import all_plans
+from footfall.plans.tables import compact_and_report
 from footfall.reports import storage
 from footfall.session import build_session
 from footfall.sources import catalog
@@ -103,10 +104,13 @@ def drop_table(warehouse: str) -> None:
     _mention_unreferenced(table)
 
 
-def compact(warehouse: str) -> None:
+def compact(warehouse: str, report: bool) -> None:
     """Merge the events table's small files and fold the rollup's partial sums."""
     tables = _warehouse(warehouse)
-    compaction.compact(tables.events)
+    if report:
+        compact_and_report(tables.events).orderBy("event_month").show(len(tables.events.partitions()))
+    else:
+        compaction.compact(tables.events)
     if tables.minute_rollup.exists():
         rollup.compact(tables.minute_rollup)
     _mention_unreferenced(tables.events)

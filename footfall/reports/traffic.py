@@ -98,6 +98,7 @@ def daily_anomalies(
         .agg(F.count("*").alias("events"), F.count_distinct("user_id").alias("visitors"), *view_and_purchase_counts())
         .select("event_day", "events", "visitors", conversion().alias("conversion"))
     )
+    # One row per day is few enough for a single task.
     calendar = Window.partitionBy()
     busy = F.col("traffic_ratio") >= traffic_threshold
     converting = F.col("conversion_ratio") >= conversion_threshold
@@ -155,6 +156,7 @@ def traffic_alerts(hours: DataFrame, as_of: datetime) -> DataFrame:
             (F.sum(F.when(days_later > 0, events)) / BASELINE_DAYS).alias("baseline"),
         )
     )
+    # One row per hour is few enough for a single task.
     first_judged = F.min("hour_start").over(Window.partitionBy()) + timedelta(days=BASELINE_DAYS)
     is_judged = F.col("hour_start").between(first_judged, instant(as_of - timedelta(hours=1)))
     alert = F.when(events >= SPIKE_RATIO * baseline, "spike").when(events <= DROP_RATIO * baseline, "drop")

@@ -9,10 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from footfall.functions.measures import count_sum
 from footfall.functions.times import instant, month_key, seconds_between
 from footfall.reports.minutes import minute_totals
-from footfall.reports.traffic import landing_check
 from footfall.scratch import cached
 from footfall.sources.messages import accepted, decode_messages, rejected
-from footfall.sources.table import MONTH, Batch
+from footfall.sources.table import Batch
 from footfall.sources.topic import BEGINNING, Start, Topic
 from footfall.sources.warehouse import Warehouse
 from footfall.streaming.jobs import append_batch, start_job
@@ -56,14 +55,15 @@ class Loader:
 
     def health(self, as_of: datetime) -> DataFrame:
         """The job's state (running, stopped or failed) and source, and how fresh the stored table is."""
-        messages_read = self._warehouse.load_ledger.read().agg(count_sum("messages")).scalar()
-        return landing_check(self._warehouse.events.read()).select(
-            F.lit(self._state()).alias("state"),
-            F.lit(self._source()).alias("source"),
-            messages_read.alias("messages_read"),
-            F.col("total_rows").alias("rows_stored"),
-            "latest_event",
-            seconds_between("latest_event", instant(as_of)).alias("seconds_behind"),
+        events = self._warehouse.events
+        _, newest_month = max(events.partitions().items(), default=(None, []))
+        latest_event = events.read(newest_month).agg(F.max("event_time")).scalar()
+        counts = (count_sum("messages").alias("messages_read"), count_sum("stored").alias("rows_stored"))
+        return (
+            self._warehouse.load_ledger.read()
+            .agg(F.lit(self._state()).alias("state"), F.lit(self._source()).alias("source"), *counts)
+            .withColumn("latest_event", latest_event)
+            .withColumn("seconds_behind", seconds_between("latest_event", instant(as_of)))
         )
 
     def _state(self) -> str:
@@ -79,9 +79,10 @@ class Loader:
         warehouse = self._warehouse
         with cached(decoded):
             events = accepted(decoded)
-            # Rebalancing gathers a small month into one file and splits a large one over many tasks.
+            # Ranges of the stored order split a large month evenly, without a file per task for every small one.
+            layout = [month_key("event_time"), *warehouse.events.spec.sort_by, "log_offset"]
             outputs = {
-                warehouse.events: events.withColumn(MONTH, month_key("event_time")).hint("rebalance", MONTH),
+                warehouse.events: events.repartitionByRange(*layout),
                 warehouse.quarantine: rejected(decoded).hint("rebalance"),
             }
             if warehouse.minute_rollup.exists():

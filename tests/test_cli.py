@@ -49,6 +49,7 @@ def test_from_bulk_load_through_upkeep_to_dropping(spark, footfall, warehouse):
     footfall("rebuild-rollup --warehouse TABLES")
     footfall("backfill-rollup --data DATA --warehouse TABLES --created-at 2024-06-01")
     assert "Inserted 1" in footfall("merge --data DATA --warehouse TABLES")
+    assert "files_after" in footfall("compact --warehouse TABLES --report")
     footfall("compact --warehouse TABLES")
     footfall("expire --warehouse TABLES --as-of 2024-05-10 --days 90")
     footfall("drop-month 202404 --warehouse TABLES")

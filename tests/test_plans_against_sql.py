@@ -24,7 +24,7 @@ def results(request, spark):
         return STATED_PLANS[name](session, folder).toArrow()
 
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(6)
     yield {
         (test["name"], test["data"]): pool.submit(run, **test, folder=request.getfixturevalue(test["data"]))
         for test in selected
