@@ -39,15 +39,23 @@ class Folder:
         names = (status.getPath().getName() for status in self._file_system.listStatus(self._entry("")))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def create(self) -> Folder:
+        """Make the folder exist, leaving anything in it as it is."""
+        self._file_system.mkdirs(self._entry(""))
+        return self
+
     def read_json(self, name: str) -> Any:
         with closing(self._file_system.open(self._entry(name))) as stream:
             return json.loads(stream.readAllBytes())
 
     def create_json(self, name: str, content: Any) -> bool:
-        """Make a document appear whole. Returns False, changing nothing, if the name is taken."""
+        return self.create_file(name, json.dumps(content).encode())
+
+    def create_file(self, name: str, content: bytes) -> bool:
+        """Make a small file appear whole. Returns False, changing nothing, if the name is taken."""
         draft = self._entry(f"_draft-{uuid.uuid4().hex}")
         with closing(self._file_system.create(draft, False)) as stream:
-            stream.write(json.dumps(content).encode())
+            stream.write(content)
         if not self.has(name) and self._file_system.rename(draft, self._entry(name)):
             return True
         self._file_system.delete(draft, False)
