@@ -10,7 +10,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.llm.words import let, words_of
+from footfall.functions.json import let
+from footfall.llm.words import words_of
 
 SAMPLES = 64
 

@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.errors import SettingsError
-from footfall.llm.words import WORD_CHARACTER, let, text_or_empty, words_of
+from footfall.functions.json import let
+from footfall.llm.words import WORD_CHARACTER, text_or_empty, words_of
 from footfall.scratch import work_folder
 
 REPEAT_WINDOW_WORDS = 8

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import string
-from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,11 +26,6 @@ def words_of(text: Column | str = "text") -> Column:
     return F.regexp_extract_all(text_or_empty(text), F.lit(f"{WORD_CHARACTER}+"), 0)
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body(value)` with `value` computed once. Named inside a lambda, it would be computed for every element."""
-    return F.transform(F.array(value), body)[0]
-
-
 @dataclass(frozen=True)
 class Words:
     """The words of some texts, in order. Work on single words is done once, on the `vocabulary`."""
