@@ -108,9 +108,10 @@ class JaccardJoin:
         )
 
     def one_per_class(self) -> DataFrame:
-        """The input's rows for the smallest `doc_id` of each class."""
+        """One row of the input per class: that of its smallest `doc_id`."""
         firsts = self.classes().where(F.col("doc_id") == F.col("class_id")).select("doc_id")
-        return self._docs.join(firsts, self._docs["doc_id"] == firsts["doc_id"], "left_semi")
+        rows = self._docs.select("doc_id", F.struct("*").alias("row")).dropDuplicates(["doc_id"])
+        return rows.join(firsts, "doc_id", "left_semi").select("row.*")
 
 
 def _digest() -> Column:
