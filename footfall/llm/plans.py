@@ -6,13 +6,14 @@ can state a plan's result, a DuckDB statement stands beside it, and the tests ho
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.llm import quality_rules, warc
+from footfall.llm import licenses, quality_rules, toxicity, warc, weak_labels
 from footfall.llm.curriculum import Curriculum
 from footfall.llm.fingerprints import fingerprints
 from footfall.llm.jaccard_join import JaccardJoin
+from footfall.llm.linear import HashedScorer
 from footfall.llm.page_records import page_id_of, page_records, record_index
 from footfall.llm.sentence_pieces import Tokenizer
 from footfall.llm.suffix_dedup import find_repeats
@@ -59,6 +60,12 @@ FROM split LEFT JOIN repeats USING (doc_id)
 """
 
 
+def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licence families that each document states, and the paragraphs that say so."""
+    docs = read_table(spark, data_dir)
+    return licenses.scan(docs, licenses.train(docs))
+
+
 def plan_mix(curriculum: Curriculum) -> DataFrame:
     """The standard mix: the sources take `SCHEDULES` in turn and share 150% of the words, in two epochs at most."""
     return curriculum.plan(curriculum.in_rotation(SCHEDULES), MIX_BUDGET, MIX_EPOCHS)
@@ -70,11 +77,37 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.drop("lot").orderBy(F.array_min("positions").asc_nulls_last(), "doc_id")
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being good text, learned from heuristics alone, and whether to keep it."""
+    docs = read_table(spark, data_dir)
+    scorer = weak_labels.train_scorer(docs, weak_labels.fit_label_model(docs))
+    scored = docs.select("doc_id", scorer.score().alias("score"))
+    is_good = F.col("score") >= weak_labels.GOOD_FROM
+    return scored.withColumns({"predicted": is_good.cast("int"), "kept": is_good})
+
+
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class and number of links, at a Jaccard similarity of 0.8 on five-word shingles."""
     return JaccardJoin(read_table(spark, data_dir)).classes()
 
 
+def is_held_out() -> Column:
+    """A fixed fifth of the documents, which no model learns from, so that it can be judged on them."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def toxicity_scorer(docs: DataFrame, labels: DataFrame) -> HashedScorer:
+    return toxicity.train(docs.where(~is_held_out()), labels.where(~is_held_out()))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity from 0 to 1, the verdict, and whether it was held out of training."""
+    docs = read_table(spark, data_dir)
+    scorer = toxicity_scorer(docs, read_table(spark, data_dir, "labels"))
+    scored = docs.select("doc_id", is_held_out().alias("held_out"), scorer.score().alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= toxicity.TOXIC_FROM).cast("int"))
+
+
 def token_digests(docs: DataFrame) -> DataFrame:
     """Per row, the number of token ids, and SHA-256 digests of the ids and of the text that they decode to."""
     return Tokenizer().round_trip(docs).select(
@@ -92,6 +125,7 @@ def tokenized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint, to be compared with `fingerprints.likeness`."""
     return fingerprints(read_table(spark, data_dir))
 
 

@@ -40,6 +40,11 @@ def edited(text: str, seed: int, changes: int) -> str:
     return " ".join(words)
 
 
+def insulting(seed: int) -> str:
+    """Prose with a few nonsense words that stand in for insults."""
+    return f"{prose(seed)} {' '.join(random.Random(seed).sample(['xyxxy', 'Qwacker,', 'jjorch!', 'whyxq'], 3))}"
+
+
 ODD_TEXTS = [
     None,
     "",
@@ -60,6 +65,10 @@ def corpus(spark: SparkSession, rows: Iterable[str | None | tuple]) -> DataFrame
     return spark.createDataFrame(pa.Table.from_pylist([dict(zip(DOCUMENT.names, row)) for row in rows], DOCUMENT))
 
 
+def label_table(spark: SparkSession, rows: list[tuple]) -> DataFrame:
+    return spark.createDataFrame(rows, "doc_id long, toxic int")
+
+
 def with_clashes(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.lit("extra") for name in CLASHING_NAMES})
 
