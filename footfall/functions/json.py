@@ -1,20 +1,17 @@
 """Strict JSON parsing with Spark's VARIANT type."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from footfall.functions.binding import let
+
 # JSON types by the first letters of the type that Spark gives a parsed value.
 _JSON_TYPES = {"STR": "string", "BOO": "boolean", "OBJ": "object", "ARR": "array"}
 _NUMBER_TYPES = {"BIG": "integer", "DEC": "fraction", "DOU": "fraction"}
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body(value)`, computing `value` once however often the body uses it."""
-    return F.transform(F.array(value), body)[0]
-
-
 def json_object(text: Column | str) -> Column:
     """The text as a map from key to VARIANT, or null unless it is exactly one JSON object.
 
