@@ -4,79 +4,68 @@ This is Poisson regression on categories. Unlike MLlib's solver it takes any num
 an exact zero to one that never had an outcome.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
+from itertools import cycle, islice
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.errors import LimitError
-from footfall.operators.skew import with_group_totals
+from footfall.operators.skew import is_small, look_up
 from footfall.scratch import materialize
 
-MAX_CELLS_FITTED_DIRECTLY = 50_000
-
 # A category fits once its expected outcomes are within the larger of these of the observed ones.
 RELATIVE_TOLERANCE = 0.0005
 ABSOLUTE_TOLERANCE = 0.025
 
-_MAX_SWEEPS = 100_000
+_MAX_STEPS = 100_000
 
 
-def fit_rates(
-    cells: DataFrame,
-    dimensions: Sequence[str],
-    trials: str,
-    outcomes: str,
-    max_direct_cells: int = MAX_CELLS_FITTED_DIRECTLY,
-) -> DataFrame:
+def fit_rates(cells: DataFrame, dimensions: Sequence[str], trials: str, outcomes: str) -> DataFrame:
     """Add a `rate` such that `trials * rate` adds up to `outcomes` for every value of every dimension.
 
-    `cells` has one row per combination of the dimensions, with positive `trials`. A contingency table that
-    is counted small is scaled in memory, where a sweep costs far less than scheduling a job; a larger one
-    stays distributed.
+    `cells` has one row per combination of the dimensions, with positive `trials`. They are stored once. Each step
+    sums them by one dimension and rewrites only that dimension's table of factors.
     """
     cells = materialize(cells)
-    fit = _fit_in_memory if cells.count() <= max_direct_cells else _fit_by_joins
-    return fit(cells, dimensions, trials, outcomes)
-
-
-def _fit_by_joins(cells: DataFrame, dimensions: Sequence[str], trials: str, outcomes: str) -> DataFrame:
-    expected = F.col(trials) * F.col("rate")
-    tolerance = F.greatest(F.sum(outcomes) * RELATIVE_TOLERANCE, F.lit(ABSOLUTE_TOLERANCE))
-    misfit = (F.abs(F.sum(expected) - F.sum(outcomes)) > tolerance).alias("misfit")
-    scale = F.coalesce(F.try_divide("_observed", "_expected"), F.lit(0.0))
-
-    fitted = cells.withColumn("rate", F.lit(1.0))
-    for _ in range(_MAX_SWEEPS):
-        for dimension in dimensions:
-            margins = with_group_totals(
-                fitted, dimension, dimensions, _observed=(F.sum, outcomes), _expected=(F.sum, expected)
+    tolerance = F.greatest(F.col("observed") * RELATIVE_TOLERANCE, F.lit(ABSOLUTE_TOLERANCE))
+    is_misfit = F.abs(F.col("expected") - F.col("observed")) > tolerance
+    factors, are_small, fitting = {}, {}, 0
+
+    for dimension in islice(cycle(dimensions), _MAX_STEPS):
+        factor = _factor_name(dimension)
+        margins = materialize(
+            _with_rates(cells, dimensions, factors, are_small)
+            .groupBy(dimension)
+            .agg(
+                F.sum(outcomes).alias("observed"),
+                F.sum(F.col(trials) * F.col("rate")).alias("expected"),
+                F.max(factor).alias(factor),
             )
-            fitted = materialize(margins.select(*cells.columns, (F.col("rate") * scale).alias("rate")))
-        categories = fitted.groupingSets([[dimension] for dimension in dimensions], *dimensions).agg(misfit)
-        if categories.where("misfit").isEmpty():
-            return fitted
+        )
+        if dimension not in factors:
+            are_small[dimension] = is_small(margins)
+        if dimension in factors and margins.where(is_misfit).isEmpty():
+            fitting += 1
+        else:
+            rescaled = F.col(factor) * F.coalesce(F.try_divide("observed", "expected"), F.lit(0.0))
+            factors[dimension], fitting = margins.select(dimension, rescaled.alias(factor)), 1
+        if fitting == len(dimensions):
+            return _with_rates(cells, dimensions, factors, are_small).select(*cells.columns, "rate")
     raise LimitError("The factors did not settle.")
 
 
-def _fit_in_memory(cells: DataFrame, dimensions: Sequence[str], trials: str, outcomes: str) -> DataFrame:
-    table = cells.toArrow()
-    weights = table[trials].to_numpy()
-    categories = [table[name].combine_chunks().dictionary_encode().indices.to_numpy() for name in dimensions]
-    margins = [(category, np.bincount(category, table[outcomes].to_numpy())) for category in categories]
-
-    rate = np.ones(table.num_rows)
+def _with_rates(
+    cells: DataFrame, dimensions: Sequence[str], factors: Mapping[str, DataFrame], are_small: Mapping[str, bool]
+) -> DataFrame:
+    for dimension in dimensions:
+        if dimension in factors:
+            cells = look_up(cells, factors[dimension], dimension, dimensions, are_small[dimension])
+        else:
+            cells = cells.withColumn(_factor_name(dimension), F.lit(1.0))
+    return cells.withColumn("rate", math.prod(F.col(_factor_name(dimension)) for dimension in dimensions))
 
-    def fits(category: np.ndarray, observed: np.ndarray) -> bool:
-        error = np.abs(np.bincount(category, weights * rate) - observed)
-        return np.all(error <= np.maximum(observed * RELATIVE_TOLERANCE, ABSOLUTE_TOLERANCE))
 
-    for _ in range(_MAX_SWEEPS):
-        for category, observed in margins:
-            expected = np.bincount(category, weights * rate)
-            rate *= np.divide(observed, expected, out=np.zeros(len(expected)), where=expected > 0)[category]
-        if all(fits(category, observed) for category, observed in margins):
-            return cells.sparkSession.createDataFrame(table.append_column("rate", pa.array(rate)))
-    raise LimitError("The factors did not settle.")
+def _factor_name(dimension: str) -> str:
+    return f"_{dimension}_factor"

@@ -4,71 +4,96 @@ Both operators take `moves` with one row per move of the observed walks: `state`
 walk ends there) and `success` (whether it ends well).
 """
 
-import numpy as np
-import pyarrow as pa
-from pyarrow.compute import index_in
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.errors import LimitError
 from footfall.functions.measures import count_sum
-from footfall.operators.skew import MAX_BROADCAST_ROWS
+from footfall.operators.chain_columns import SOLVED_COLUMNS, solve_block
+from footfall.operators.skew import is_small, look_up, size_in_bytes
 from footfall.scratch import cached, materialize
+from footfall.session import shuffle_partitions
+from footfall.shipping import ship_package
 
-# Up to these sizes a chain is a small model: its matrix takes 128 MiB and seconds to invert.
-MAX_STATES_SOLVED_DIRECTLY = 4_096
-MAX_TRANSITIONS_SOLVED_DIRECTLY = 1_000_000
+MAX_CORE_BYTES = 1 << 30
 
 _PASSES_PER_CHECKPOINT = 5
-_NEGLIGIBLE_CHANCE = 1e-13
-_MAX_DOUBLINGS = 64
+_MIN_STATES_PER_BLOCK = 16
 
 
 def success_within(moves: DataFrame, max_moves: int) -> DataFrame:
     """Per `state`: its `moves`, and the chances of success at once (`direct_chance`) and in `max_moves` (`chance`).
 
-    Each pass joins the chances found so far to the counted transitions. While the states are counted few enough
-    to broadcast, the transitions never move; beyond that, each pass is a shuffle join.
+    Each pass looks up the chances found so far for the counted transitions. While the states are measured small
+    enough to broadcast, the transitions never move; beyond that, each pass is a salted shuffle join.
     """
     transitions = _count_transitions(moves)
-    states = _state_totals(transitions)
+    direct_chance = (_moves_where(F.col("success")) / F.sum("moves")).alias("direct_chance")
+    states = transitions.groupBy("state").agg(F.sum("moves").alias("moves"), direct_chance)
     worth = F.when(F.col("success"), 1.0).otherwise(F.coalesce("onward", F.lit(0.0)))
     chance = (F.sum(F.col("moves") * worth) / F.sum("moves")).alias("chance")
-    are_few = states.count() <= MAX_BROADCAST_ROWS
+    are_few = is_small(states)
 
     with cached(transitions.repartition("state") if are_few else transitions) as steps:
         # Only a filled cache tells the planner that its rows are already grouped by state.
         steps.count()
         chances = states.select("state", "direct_chance")
         for move in range(2, max_moves + 1):
-            onward = chances.toDF("next_state", "onward")
-            valued = steps.join(F.broadcast(onward) if are_few else onward, "next_state", "left")
+            valued = look_up(steps, chances.toDF("next_state", "onward"), "next_state", ["state"], are_few)
             chances = valued.groupBy("state").agg(chance)
             if move == max_moves or move % _PASSES_PER_CHECKPOINT == 0:
                 chances = materialize(chances)
     return states.join(chances.toDF("state", "chance"), "state")
 
 
-def removal_effects(moves: DataFrame, max_direct_states: int = MAX_STATES_SOLVED_DIRECTLY) -> DataFrame:
+def removal_effects(moves: DataFrame) -> DataFrame:
     """Per `state`: its `moves`, the overall `base_chance` of ever succeeding, and the `chance_without` it.
 
-    As many observed moves enter a state as leave it. So the walker succeeds, and visits each state, exactly
-    as often as the average observed walk. With Q the transition matrix, N = (I - Q)^-1 gives the rest: dividing
-    a state's visits by N[s, s] leaves the chance of reaching it at all, and removing it loses those walks'
-    chance of going on to succeed. One inverse therefore answers every removal.
+    As many observed moves enter a state as leave it. So the walker succeeds, and stays in each state, exactly as
+    often as the average observed walk. Dividing a state's stays by those of a walk that has got there leaves the
+    walks that reach it at all, and removing it loses their chance of going on to succeed. That takes only the
+    diagonal of the chain's inverse and one solved vector.
+
+    States that lead to no other state, or that no other leads to, are eliminated by joins; that is most of a long
+    tail. The remaining core is solved in blocks of columns, each by a task that holds the core's sparse transitions.
     """
     transitions = _count_transitions(moves)
-    transition_count, state_count, walks, successes = transitions.agg(
-        F.count("*"), F.count_distinct("state"), _moves_where(F.isnull("next_state")), _moves_where(F.col("success"))
-    ).first()
-    is_small = state_count <= max_direct_states and transition_count <= MAX_TRANSITIONS_SOLVED_DIRECTLY
-    solve = _solve_in_memory if is_small else _solve_by_doubling
-    lost_successes = F.col("moves") / F.col("own_visits") * F.col("chance")
-    return solve(transitions).select(
+    is_step = F.col("next_state") != F.col("state")
+    steps = transitions.where(is_step).drop("success")
+    totals = transitions.groupBy("state").agg(
+        F.sum("moves").alias("moves"),
+        _moves_where(is_step | F.isnull("next_state")).alias("leaving"),
+        _moves_where(F.isnull("next_state")).alias("ends"),
+        _moves_where(F.col("success")).alias("successes"),
+    )
+    entered = steps.select(F.col("next_state").alias("state"), F.lit(True).alias("is_entered")).distinct()
+    is_core = F.isnotnull("is_entered") & (F.col("leaving") > F.col("ends"))
+    states = materialize(totals.join(entered, "state", "left").withColumn("is_core", is_core))
+    walks, successes, core_size = states.agg(F.sum("ends"), F.sum("successes"), F.count_if("is_core")).first()
+    are_few = is_small(states)
+
+    def with_gains(chances: DataFrame) -> DataFrame:
+        """The states with the successes that their moves bring, at once or through the states in `chances`."""
+        valued = look_up(steps, chances.toDF("next_state", "onward"), "next_state", ["state"], are_few)
+        onward = valued.groupBy("state").agg(F.sum(F.col("moves") * F.col("onward")).alias("onward"))
+        return states.join(onward, "state", "left").withColumn("gain", F.col("successes") + F.zeroifnull("onward"))
+
+    last_states = states.where("leaving = ends").select("state", F.col("successes") / F.col("leaving"))
+    core_steps = steps
+    for end, other_end in (("state", "next_state"), ("next_state", "state")):
+        marks = states.select(F.col("state").alias(end), "is_core")
+        core_steps = look_up(core_steps, marks, end, [other_end], are_few).where("is_core").drop("is_core")
+    solved = _solve_core(with_gains(last_states).where("is_core"), materialize(core_steps), core_size)
+
+    lost_successes = F.col("gain") / F.coalesce("stays", F.lit(1.0))
+    all_gains = with_gains(last_states.union(solved.select("state", "chance")))
+    return all_gains.join(solved, "state", "left").select(
         "state",
         "moves",
         F.try_divide(F.lit(successes), F.lit(walks)).alias("base_chance"),
-        F.try_divide(F.greatest(successes - lost_successes, F.lit(0.0)), F.lit(walks)).alias("chance_without"),
+        F.try_divide(F.greatest(F.lit(successes) - lost_successes, F.lit(0.0)), F.lit(walks)).alias("chance_without"),
     )
 
 
@@ -80,52 +105,17 @@ def _moves_where(condition: Column) -> Column:
     return count_sum(F.when(condition, F.col("moves")))
 
 
-def _state_totals(transitions: DataFrame, *more: Column) -> DataFrame:
-    direct_chance = _moves_where(F.col("success")) / F.sum("moves")
-    return transitions.groupBy("state").agg(F.sum("moves").alias("moves"), direct_chance.alias("direct_chance"), *more)
-
-
-def _solve_in_memory(transitions: DataFrame) -> DataFrame:
-    """Each state's `own_visits` and `chance`, for a chain that has been counted small."""
-    states = _state_totals(transitions).toArrow()
-    steps = transitions.where(F.isnotnull("next_state")).toArrow()
-    sources, targets = (index_in(steps[end], states["state"]).to_numpy() for end in ("state", "next_state"))
-    system = np.identity(states.num_rows)
-    system[sources, targets] -= steps["moves"].to_numpy() / states["moves"].to_numpy()[sources]
-    visits = np.linalg.inv(system)
-    states = states.append_column("own_visits", pa.array(visits.diagonal()))
-    states = states.append_column("chance", pa.array(visits @ states["direct_chance"].to_numpy()))
-    return transitions.sparkSession.createDataFrame(states)
-
-
-def _solve_by_doubling(transitions: DataFrame) -> DataFrame:
-    """The same by joins: N = (I + Q)(I + Q^2)(I + Q^4)... until no walk is left under way."""
-    states = _state_totals(transitions)
-    visits = states.select("state", F.col("state").alias("next_state"), F.lit(1.0).alias("weight"))
-    steps = materialize(
-        transitions.where(F.isnotnull("next_state"))
-        .join(states.select("state", F.col("moves").alias("all_moves")), "state")
-        .select("state", "next_state", (F.col("moves") / F.col("all_moves")).alias("weight"))
-    )
-    for _ in range(_MAX_DOUBLINGS):
-        if (steps.agg(F.sum("weight")).first()[0] or 0.0) < _NEGLIGIBLE_CHANCE:
-            break
-        visits = _summed(visits.union(_chained(steps, visits)))
-        steps = _summed(_chained(steps, steps))
-    else:
-        raise LimitError("Some walks never end.")
-    exits = states.select("state", "direct_chance").toDF("next_state", "exit_chance")
-    solved = visits.join(exits, "next_state").groupBy("state").agg(
-        F.sum(F.when(F.col("state") == F.col("next_state"), F.col("weight"))).alias("own_visits"),
-        F.sum(F.col("weight") * F.col("exit_chance")).alias("chance"),
-    )
-    return states.join(solved, "state")
-
-
-def _chained(first: DataFrame, second: DataFrame) -> DataFrame:
-    legs = first.toDF("state", "via", "first").join(second.toDF("via", "next_state", "second"), "via")
-    return legs.select("state", "next_state", (F.col("first") * F.col("second")).alias("weight"))
+def _solve_core(states: DataFrame, steps: DataFrame, size: int) -> DataFrame:
+    if size_in_bytes(steps) > MAX_CORE_BYTES:
+        raise LimitError(f"The transitions among states that walks pass through exceed {MAX_CORE_BYTES} bytes.")
+    ship_package(states.sparkSession)
+    blocks = max(1, min(shuffle_partitions(states.sparkSession), math.ceil(size / _MIN_STATES_PER_BLOCK)))
 
+    def for_each_block(rows: DataFrame) -> DataFrame:
+        copies = rows.select("*", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))).toDF(*rows.columns, "block")
+        return copies.repartition(blocks, "block")
 
-def _summed(entries: DataFrame) -> DataFrame:
-    return materialize(entries.groupBy("state", "next_state").agg(F.sum("weight").alias("weight")))
+    is_own = F.pmod(F.xxhash64("state"), F.lit(blocks)) == F.col("block")
+    block_states = for_each_block(states.select("state", "leaving", "gain")).withColumn("is_own", is_own)
+    chains = block_states.groupBy("block").cogroup(for_each_block(steps).groupBy("block"))
+    return materialize(chains.applyInArrow(solve_block, SOLVED_COLUMNS).hint("rebalance"))

@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.measures import count_sum
 from footfall.operators.timeline import Timeline, previous
 
 
@@ -18,9 +17,9 @@ def sequence_count(
     ends exactly where a `then` row comes straight after a `first` row among the rows that meet either.
     """
     relevant = F.coalesce(first | then, F.lit(False))
-    marks = rows.where(relevant).select(*keys, *order, F.coalesce(first, F.lit(False)).alias("_is_first"))
-    ordered = Timeline.of(marks, keys, order).add(_after_first=previous("_is_first")).rows
-    matches = ordered.select(*keys, (F.col("_after_first") & ~F.col("_is_first")).cast("long").alias("_matches"))
-    if keys:
-        matches = matches.union(rows.where(~relevant).select(*keys, F.lit(0)))
-    return matches.groupBy(*keys).agg(count_sum("_matches").alias("sequences"))
+    # The other rows only keep their keys in the result. They go along bare and apart, which saves a second scan.
+    tie_breakers = [F.when(relevant, F.col(name)).alias(name) for name in order[1:]]
+    flags = [relevant.alias("_is_relevant"), F.coalesce(first, F.lit(False)).alias("_is_first")]
+    marks = (rows if keys else rows.where(relevant)).select(*keys, order[0], *tie_breakers, *flags)
+    ordered = Timeline.of(marks, [*keys, "_is_relevant"], order).add(_after_first=previous("_is_first")).rows
+    return ordered.groupBy(*keys).agg(F.count_if(F.col("_after_first") & ~F.col("_is_first")).alias("sequences"))

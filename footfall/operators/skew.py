@@ -4,13 +4,15 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DatetimeType, NumericType
 
 from footfall.errors import LimitError
 from footfall.session import shuffle_partitions
 
-MAX_BROADCAST_ROWS = 500_000
+MAX_BROADCAST_BYTES = 64 << 20
 
 _SALT = "_salt"
+_ROW_OVERHEAD_BYTES = 32
 
 
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
@@ -21,9 +23,33 @@ def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
     return collected
 
 
-def broadcast_if_small(rows: DataFrame, limit: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Count a cached or materialized join side and mark it for broadcast if it is small; else it is shuffled."""
-    return F.broadcast(rows) if rows.count() <= limit else rows
+def size_in_bytes(rows: DataFrame) -> int:
+    """Measure about how much memory the rows would take in a join's hash table."""
+    varying = [column.name for column in rows.schema if not isinstance(column.dataType, (NumericType, DatetimeType))]
+    lengths = [F.zeroifnull(F.octet_length(F.col(name).cast("string"))) for name in varying]
+    return rows.agg(F.sum(sum(lengths, F.lit(_ROW_OVERHEAD_BYTES + 8 * len(rows.columns))))).first()[0] or 0
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether the rows are measured small enough to broadcast."""
+    return size_in_bytes(rows) <= MAX_BROADCAST_BYTES
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Measure a cached or materialized join side and mark it for broadcast if it is small; else it is shuffled."""
+    return F.broadcast(rows) if is_small(rows) else rows
+
+
+def look_up(rows: DataFrame, table: DataFrame, key: str, spread_by: Sequence[str], table_is_small: bool) -> DataFrame:
+    """Left-join a `table` with one row per key, without gathering a key's rows in one task.
+
+    A table that `is_small` is broadcast. Otherwise each key is salted by the `spread_by` columns, and its row of
+    the table is copied once for each salt that it has.
+    """
+    if table_is_small:
+        return rows.join(F.broadcast(table), key, "left")
+    salted = _salted(rows, spread_by)
+    return salted.join(salted.select(key, _SALT).distinct().join(table, key), [key, _SALT], "left").drop(_SALT)
 
 
 def with_group_totals(
@@ -35,10 +61,13 @@ def with_group_totals(
     `F.sum`, `F.min` or `F.max`. A key is salted by the `spread_by` columns, which should tell its rows apart.
     `rows` is read twice, so materialize it first if it is costly.
     """
-    salts = shuffle_partitions(rows.sparkSession) * 4
-    salted = rows.withColumn(_SALT, F.pmod(F.xxhash64(*spread_by), F.lit(salts)))
+    salted = _salted(rows, spread_by)
     by_salt = salted.groupBy(key, _SALT).agg(*[fold(value).alias(name) for name, (fold, value) in totals.items()])
     by_key = by_salt.withColumns({name: fold(name).over(Window.partitionBy(key)) for name, (fold, _) in totals.items()})
     by_key = by_key.toDF("_its_key", "_its_salt", *totals)
     same_group = F.equal_null(key, "_its_key") & (F.col(_SALT) == F.col("_its_salt"))
     return salted.join(by_key, same_group).select(*rows.columns, *totals)
+
+
+def _salted(rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+    return rows.withColumn(_SALT, F.pmod(F.xxhash64(*spread_by), F.lit(4 * shuffle_partitions(rows.sparkSession))))

@@ -3,8 +3,8 @@
 A plain window sends all rows of a key to one task, and one session can hold a third of a table.
 `Timeline` samples the rows to find the keys that exceed a task's fair share and cuts each of them into
 consecutive slices. The window then runs per key and slice. What a slice needs from its neighbours, such as
-the number of rows before it, comes from a one-row summary of each slice. Those summaries are few whatever
-the data size, so they are broadcast and the rows themselves are shuffled once.
+the number of rows before it, comes from a one-row summary of each slice. The summaries are taken from the
+shuffled rows, so the input is read once for the sample and once for its only shuffle.
 
 The sample only decides where work runs. Results equal those of the plain window.
 """
@@ -19,8 +19,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from footfall.operators.skew import MAX_BROADCAST_ROWS, collect_bounded
-from footfall.scratch import materialize
+from footfall.operators.skew import collect_bounded
+from footfall.scratch import cached, materialize
 from footfall.session import shuffle_partitions
 
 MIN_SLICE_ROWS_SETTING = "spark.footfall.minSliceRows"
@@ -110,13 +110,12 @@ class Timeline:
     _keys: Sequence[str]
     _order: Sequence[str]
     _is_large: Column | None = None
-    _most_slices: int = 0
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Timeline:
         """Order `rows` by the `order` columns, the first a time or a number. Without `keys` they are one sequence.
 
-        This counts and samples `rows` at once, and `add` reads them again, so materialize them first if
+        This samples `rows` at once, and the result reads them again, so materialize them first if
         they are costly. Rows that tie in `order` must agree in the values that measures take from them.
         A null key is a key like any other, except that it is never cut.
         """
@@ -132,7 +131,9 @@ class Timeline:
             sliced = _slice_at(rows, is_large, point, points)
         else:
             sliced = _slice_through_ties(rows, is_large, [*keys, *order], len(cuts) + 1)
-        return cls(sliced, keys, order, is_large, len(large_keys) * (len(cuts) + 1))
+        # A fixed task count: adaptive execution goes by compressed size and would merge slices of copies again.
+        shuffled = sliced.repartition(shuffle_partitions(rows.sparkSession), *keys, _SLICE)
+        return cls(_fenced(shuffled, but=[*keys, _SLICE]), keys, order, is_large)
 
     @property
     def rows(self) -> DataFrame:
@@ -145,43 +146,49 @@ class Timeline:
             columns = {name: measure.finish(F.lit(None), window) for name, measure in measures.items()}
             return replace(self, _rows=self._rows.withColumns(columns))
 
-        slice_key = [_SLICE, *self._keys]
+        slice_key = [*self._keys, _SLICE]
         carried = {f"_carried_{name}": measure for name, measure in measures.items()}
         slices = Window.partitionBy(*self._keys).orderBy(_SLICE)
         handovers = (
-            self._rows.where(self._is_large)
+            _fenced(self._rows)
+            .where(self._is_large)
             .groupBy(slice_key)
             .agg(*[measure.summarize(F.struct(*self._order)).alias(name) for name, measure in carried.items()])
             .withColumns({name: measure.carry(F.col(name), slices) for name, measure in carried.items()})
         )
-        if self._most_slices <= MAX_BROADCAST_ROWS:
-            handovers = F.broadcast(handovers)
-
-        window = Window.partitionBy(*self._keys, _SLICE).orderBy(*self._order)
+        window = Window.partitionBy(slice_key).orderBy(*self._order)
         columns = {name: measure.finish(F.col(f"_carried_{name}"), window) for name, measure in measures.items()}
-        # A fixed task count: adaptive execution goes by compressed size and would merge slices of copies again.
-        tasks = shuffle_partitions(self._rows.sparkSession)
-        rows = self._rows.join(handovers, slice_key, "left").repartition(tasks, *self._keys, _SLICE)
+        # Spark broadcasts the summaries if their bytes allow. The rows are in place for the join either way.
+        rows = self._rows.join(handovers, slice_key, "left")
         return replace(self, _rows=rows.withColumns(columns).select(*self._rows.columns, *measures))
 
 
+def _fenced(rows: DataFrame, but: Sequence[str] = ()) -> DataFrame:
+    """The same rows, passed through a generator that Catalyst moves no filter or pruning across.
+
+    Spark reuses a shuffle only if all its readers leave it exactly as it is.
+    """
+    generated = F.inline(F.array(F.struct(*[name for name in rows.columns if name not in but])))
+    return rows.select(*but, generated).select(rows.columns)
+
+
 def _find_cuts(rows: DataFrame, key_hash: Column, point: Column) -> list[Row]:
     """The key hashes and points that divide every large key into slices of about equal size."""
     spark = rows.sparkSession
-    row_count = rows.count()
     slice_count = min(_SLICES_PER_TASK * shuffle_partitions(spark), _MAX_SLICES)
     min_slice_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
-    slice_rows = max(min_slice_rows, row_count // slice_count)
-    if row_count <= slice_rows:
-        return []
-    stride = min(_SAMPLES_PER_SLICE, slice_rows)
-    cuts = (
-        rows.sample(stride / slice_rows, seed=0)
-        .select(key_hash.alias("key"), point.alias("point"))
-        .withColumn("place", F.row_number().over(Window.partitionBy("key").orderBy("point")))
-        .where(F.col("place") % stride == 0)
-    )
-    return collect_bounded(cuts.drop("place"), 2 * _MAX_SLICES, "slices")
+    stride = min(_SAMPLES_PER_SLICE, min_slice_rows)
+    marks = rows.select(key_hash.alias("key"), point.alias("point"))
+    # One pass samples densely enough for the smallest slices. The size of that sample tells how far to thin it.
+    with cached(marks.sample(stride / min_slice_rows, seed=0)) as sample:
+        if (sampled := sample.count()) < stride:
+            return []
+        cuts = (
+            sample.sample(min(1.0, stride * slice_count / sampled), seed=1 << 32)
+            .withColumn("place", F.row_number().over(Window.partitionBy("key").orderBy("point")))
+            .where(F.col("place") % stride == 0)
+        )
+        return collect_bounded(cuts.drop("place"), 2 * _MAX_SLICES, "slices")
 
 
 def _slice_at(rows: DataFrame, is_large: Column, point: Column, points: set[float]) -> DataFrame:

@@ -9,6 +9,7 @@ from footfall.functions.measures import is_purchase, is_view, purchase_revenue,
 from footfall.functions.times import seconds_between
 from footfall.operators.sequences import sequence_count
 from footfall.operators.timeline import Timeline, previous, row_number
+from footfall.scratch import materialize
 
 STEP_ORDER = ("event_time", "event_id", "event_type")
 
@@ -68,7 +69,9 @@ def busiest_sessions(events: DataFrame, count: int = 10) -> DataFrame:
 def busiest_session_timeline(events: DataFrame) -> DataFrame:
     """All events of the largest session, numbered in order, with the seconds between them."""
     busiest = [row.session_id for row in busiest_sessions(events, count=1).collect()]
-    steps = _numbered(events.where(F.col("session_id").isin(busiest)), [], (*STEP_ORDER, "url"))
+    order = (*STEP_ORDER, "url")
+    # The table's layout cannot find a session, so its rows are taken out once.
+    steps = _numbered(materialize(events.where(F.col("session_id").isin(busiest)).select(*order)), [], order)
     return steps.select("event_time", "event_type", "url", "step", "secs_since_prev").orderBy("step")
 
 

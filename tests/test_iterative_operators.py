@@ -1,4 +1,4 @@
-"""Components, Markov chains and factor fitting against plain Python, in memory and distributed."""
+"""Components, Markov chains and factor fitting against plain Python."""
 
 import random
 from collections import Counter, defaultdict
@@ -11,22 +11,28 @@ from footfall.errors import LimitError
 from footfall.operators.components import connected_components
 from footfall.operators.factors import fit_rates
 from footfall.operators.markov import removal_effects, success_within
-from footfall.operators.skew import collect_bounded, with_group_totals
+from footfall.operators.skew import collect_bounded, is_small, with_group_totals
 from footfall.plans import revenue
 from footfall.plans.sessions import SESSION_SUMMARY_SQL
 from footfall.schema import BOOLEAN, LONG, TEXT, optional, required
 from tests.support import assert_same_rows, frame, records, rows_of, run_sql
 
 MOVE = optional(state=TEXT, next_state=TEXT, success=BOOLEAN)
-IN_MEMORY_OR_NOT = pytest.mark.parametrize("direct_limit", [1000, 0], ids=["in memory", "distributed"])
 
 Walk = tuple[list[str], bool]
 
 
+@pytest.fixture(params=["broadcast", "shuffled"])
+def either_join(request, monkeypatch):
+    if request.param == "shuffled":
+        monkeypatch.setattr("footfall.operators.skew.MAX_BROADCAST_BYTES", 0)
+
+
 def random_walks() -> list[Walk]:
     rng = random.Random(11)
     walks = [(rng.choices(["a", "b", "c", ""], k=rng.randint(1, 4)), rng.random() < 0.3) for _ in range(60)]
-    return [*walks, (["dead end"] * 3, False)]
+    tail = [(["only first", "a", "only last", "only last"], True), (["from", "to"], True), (["x", "y"] * 500, True)]
+    return [*walks, *tail, (["dead end"] * 3, False), ([f"link {place}" for place in range(40)], True)]
 
 
 def moves_of(walks: list[Walk]) -> list[dict]:
@@ -82,12 +88,11 @@ def test_components_follow_long_chains_and_large_stars(spark):
     )
 
 
-@IN_MEMORY_OR_NOT
-def test_removal_effects_equal_solving_each_reduced_chain(spark, direct_limit):
+def test_removal_effects_equal_solving_each_reduced_chain(spark, either_join):
     walks = random_walks()
     moves = frame(spark, moves_of(walks), MOVE)
 
-    assert rows_of(removal_effects(moves, direct_limit)) == expected_removal_effects(walks)
+    assert rows_of(removal_effects(moves)) == expected_removal_effects(walks)
 
 
 def test_channel_removal_follows_each_users_journeys(spark, data_dir):
@@ -101,16 +106,34 @@ def test_channel_removal_follows_each_users_journeys(spark, data_dir):
     assert rows_of(revenue.channel_removal_effect(spark, data_dir)) == expected_removal_effects(walks)
 
 
-@pytest.mark.parametrize("broadcast_limit", [1000, 0], ids=["broadcast", "shuffled"])
-def test_success_within_counts_only_walks_that_are_short_enough(spark, monkeypatch, broadcast_limit):
-    monkeypatch.setattr("footfall.operators.markov.MAX_BROADCAST_ROWS", broadcast_limit)
+def test_thousands_of_referrers_are_all_solved(spark):
+    rng, names = random.Random(5), [f"site {number}" for number in range(5000)]
+    walks = [(["", name, *rng.choices(names[:300], k=rng.randrange(3))], rng.random() < 0.3) for name in names]
+    place = {name: number for number, name in enumerate(["", *names, None])}
+    moves = moves_of(walks)
+    sources, targets, successes = np.array([(place[m["state"]], place[m["next_state"]], m["success"]) for m in moves]).T
+
+    def walked_without(removed: str) -> float:
+        chances = np.zeros(len(place))
+        for _ in range(300):
+            chances[:-1] = np.bincount(sources, successes + chances[targets]) / np.bincount(sources)
+            chances[place[removed]] = 0
+        return chances[place[""]]
+
+    found = dict(rows_of(removal_effects(frame(spark, moves, MOVE)).select("state", "chance_without")))
+
+    assert len(found) == 5001
+    for name in ["", *names[::100]]:
+        assert found[name] == pytest.approx(walked_without(name), abs=1e-10)
+
+
+def test_success_within_counts_only_walks_that_are_short_enough(spark, either_join):
     moves = frame(spark, moves_of([(["a", "b", "c", "d"], True), (["c"], False)]), MOVE)
 
     assert rows_of(success_within(moves, 3).select("state", "chance")) == [("a", 0), ("b", 0.5), ("c", 0.5), ("d", 1)]
 
 
-@IN_MEMORY_OR_NOT
-def test_fitting_recovers_planted_factors(spark, direct_limit):
+def test_fitting_recovers_planted_factors(spark, either_join):
     devices, channels = {"desktop": 0.08, "mobile": 0.04, "tv": 0.0}, {"search": 1.25, "": 1.0, "social": 0.5}
     rates = {(device, channel): devices[device] * channels[channel] for device in devices for channel in channels}
     cells = [
@@ -119,12 +142,26 @@ def test_fitting_recovers_planted_factors(spark, direct_limit):
     ]
     table = frame(spark, cells, required(device=TEXT, channel=TEXT, views=LONG, sales=LONG))
 
-    fitted = records(fit_rates(table, ["device", "channel"], "views", "sales", direct_limit))
+    fitted = records(fit_rates(table, ["device", "channel"], "views", "sales"))
 
     assert_margins_fit(fitted, ["device", "channel"], "views", "sales", "rate")
     assert {(cell["device"], cell["channel"]): cell["rate"] for cell in fitted} == pytest.approx(rates, rel=0.002)
 
 
+def test_a_hundred_thousand_cells_meet_every_margin(spark):
+    dimensions = {"device": "id % 4", "site": "id div 4 % 5000", "country": "id div 20000"}
+    cells = spark.range(100_000).selectExpr(
+        *(f"{value} AS {name}" for name, value in dimensions.items()),
+        "50 + pmod(hash(id), 500) AS views",
+        "pmod(hash(id, 1), 3 + id % 4 + id div 20000) AS sales",
+    )
+
+    fitted = records(fit_rates(cells, list(dimensions), "views", "sales"))
+
+    assert len(fitted) == 100_000
+    assert_margins_fit(fitted, list(dimensions), "views", "sales", "rate")
+
+
 def test_conversion_factors_meet_every_margin(spark, data_dir):
     segments = """
         SELECT device, referrer, country, count(*) FILTER (event_type = 'page_view') AS page_views,
@@ -152,3 +189,8 @@ def test_a_bounded_collect_fails_instead_of_dropping_rows(spark):
     assert len(collect_bounded(spark.range(3), 3, "rows")) == 3
     with pytest.raises(LimitError):
         collect_bounded(spark.range(4), 3, "rows")
+
+
+def test_few_but_long_rows_are_too_large_to_broadcast(spark):
+    assert is_small(spark.range(20_000).selectExpr("'/' AS url"))
+    assert not is_small(spark.range(20_000).selectExpr("repeat('/', 6000) AS url"))

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from footfall.plans.snapshot import SNAPSHOT_TIME
-from footfall.reports import funnels, kpis, revenue, sessions, traffic
+from footfall.reports import conversion, funnels, kpis, revenue, sessions, traffic
 from footfall.sources.dataset import Dataset
 from footfall.sources.messages import valid_events
 from tests.support import event, files_of, frame
@@ -60,10 +60,34 @@ def test_all_funnel_steps_and_windows_share_one_shuffle(events, plan_of):
     assert plan_of(funnels.session_funnel_levels(events)).count("hashpartitioning") == 1
 
 
-def test_with_a_large_session_events_are_shuffled_by_slice(events, plan_of, tiny_slices):
-    plan = plan_of(sessions.session_steps(events))
-
-    assert len(re.findall(r"hashpartitioning\(session_id#\d+, _slice", plan)) == 1
+@pytest.mark.parametrize(
+    "report",
+    [
+        funnels.session_funnel_levels,
+        funnels.funnel_distribution,
+        sessions.session_steps,
+        sessions.session_sequences,
+        sessions.view_purchase_sequences,
+        sessions.busiest_session_timeline,
+        conversion.purchase_attribution,
+    ],
+)
+def test_with_a_large_session_events_are_shuffled_by_slice_and_read_twice(spark, events, tiny_slices, report):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    report(events.mapInArrow(counted, events.schema))
+    assert rows_read.value == events.count()
+
+    result = report(events)
+    result.collect()
+    plan = result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+    assert len(re.findall(r"FileScan|Scan ExistingRDD", plan)) == 1
+    assert len(re.findall(r"- Exchange hashpartitioning.*_slice.*REPARTITION_BY_NUM", plan)) == 1
     assert "SortMergeJoin" not in plan
 
 

@@ -4,7 +4,16 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from footfall.operators.timeline import Timeline, following, previous, row_number, running_max, running_sum, total
+from footfall.operators.timeline import (
+    MIN_SLICE_ROWS_SETTING,
+    Timeline,
+    following,
+    previous,
+    row_number,
+    running_max,
+    running_sum,
+    total,
+)
 from tests.support import assert_same_rows
 
 ROWS = 3000
@@ -52,9 +61,11 @@ def test_measures_equal_plain_window_functions(spark, tiny_slices, shape, keys):
     )
 
 
-def test_too_many_slices_to_broadcast_are_joined_by_shuffle(spark, tiny_slices, monkeypatch):
-    monkeypatch.setattr("footfall.operators.timeline.MAX_BROADCAST_ROWS", 0)
-    rows = skewed_rows(spark, "spread out")
+def test_too_many_slices_to_broadcast_are_joined_by_shuffle(spark):
+    session = spark.newSession()
+    session.conf.set(MIN_SLICE_ROWS_SETTING, "3")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = skewed_rows(session, "spread out")
 
     assert_same_rows(
         Timeline.of(rows, ["amount"], ORDER).add(place=row_number()).rows,
