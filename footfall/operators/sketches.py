@@ -5,6 +5,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from footfall.functions.binding import let
 from footfall.session import shuffle_partitions
 
 _MAX_BRANCHES = 512
@@ -35,6 +36,9 @@ def top_values(rows: DataFrame, wanted: Mapping[str, int]) -> DataFrame:
     """The most frequent values of several text columns from one scan; `wanted` says how many of each.
 
     Returns `dimension`, `position`, `value` and `est_rows`. Equal estimates are ordered by value.
+
+    On a long, flat tail the sketch vouches for too few values. All others are then within its error of nothing, so
+    the list is filled with real values, the least of each of some hash classes, at an estimate of 1.
     """
 
     def merge(column: str) -> Column:
@@ -45,13 +49,21 @@ def top_values(rows: DataFrame, wanted: Mapping[str, int]) -> DataFrame:
 
     def leaders(column: str, count: int) -> Column:
         tracked = F.call_function("approx_top_k_estimate", F.col(column), F.lit(_TRACKED_VALUES))
-        ranked = F.sort_array(F.transform(tracked, sort_key))
-        return F.struct(F.lit(column).alias("dimension"), F.slice(ranked, 1, count).alias("leaders"))
+        spares = F.array_compact(F.array(*[f"_{column}_{number}" for number in range(count)]))
+
+        def filled(tracked: Column) -> Column:
+            unseen = F.array_except(spares, tracked["item"])
+            once = F.transform(unseen, lambda value: F.struct(value.alias("item"), F.lit(1).alias("count")))
+            return F.sort_array(F.transform(F.concat(tracked, once), sort_key))
+
+        return F.struct(F.lit(column).alias("dimension"), F.slice(let(tracked, filled), 1, count).alias("leaders"))
 
-    sketches = {
-        column: (F.call_function("approx_top_k_accumulate", F.col(column), F.lit(_TRACKED_VALUES)), merge)
-        for column in wanted
-    }
+    sketches = {}
+    for column, count in wanted.items():
+        sketches[column] = F.call_function("approx_top_k_accumulate", F.col(column), F.lit(_TRACKED_VALUES)), merge
+        for number in range(count):
+            in_class = F.when(F.pmod(F.xxhash64(column), F.lit(count)) == number, F.col(column))
+            sketches[f"_{column}_{number}"] = F.min(in_class), F.min
     return (
         tree_aggregate(rows.withColumn("_all", F.lit(True)), ["_all"], **sketches)
         .select(F.inline(F.array([leaders(column, count) for column, count in wanted.items()])))

@@ -83,6 +83,20 @@ def test_top_values_stand_out_from_a_long_tail(spark):
     assert min(exact[url] for url in pages) >= max(count for url, count in exact.items() if url not in pages)
 
 
+@pytest.mark.parametrize("value", ["id", "id % 50000", "if(id % 3 = 0, id % 2, id)"], ids=["unique", "flat", "two hot"])
+def test_top_values_fill_their_lists_from_a_flat_tail(spark, value):
+    events = spark.range(300_000).selectExpr(*(f"string({value}) AS {name}" for name in ("url", "referrer", "country")))
+    exact = dict(rows_of(events.groupBy("url").count()))
+
+    leaders = records(top_values(events))
+
+    for dimension, count in {"url": 5, "referrer": 5, "country": 3}.items():
+        listed = {row["value"]: row["est_events"] for row in leaders if row["dimension"] == dimension}
+        assert len(listed) == count
+        assert listed == pytest.approx({name: exact[name] for name in listed}, abs=300)
+        assert max(rows for name, rows in exact.items() if name not in listed) <= min(map(exact.get, listed)) + 600
+
+
 def test_price_quantiles_are_within_one_percent_of_rank(spark, data_dir):
     sorted_prices = "SELECT event_type, list(price ORDER BY price) FROM web_events WHERE price > 0 GROUP BY 1"
     prices_by_type = dict(rows_of(run_sql(data_dir, sorted_prices)))
