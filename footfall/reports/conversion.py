@@ -33,7 +33,12 @@ def channel_ranking(events: DataFrame) -> DataFrame:
     """Referrers ranked by conversion; ties share a rank and the empty referrer is labelled direct."""
     channels = materialize(_conversion_by(events, "referrer"))
     label = F.when(F.col("referrer") == DIRECT_REFERRER, "direct").otherwise(F.col("referrer"))
-    return channels.join(descending_ranks(channels, "conversion", "conversion_rank"), "conversion", "left").select(
+    # The long tail shares a conversion of 0 or none, so it is ranked without the join.
+    converts = F.coalesce(F.col("conversion") > 0, F.lit(False))
+    converting = channels.where(converts)
+    ranked = converting.join(descending_ranks(converting, "conversion", "conversion_rank"), "conversion")
+    last_rank = F.when(F.col("conversion") == 0, converting.agg(F.count("*") + 1).scalar())
+    return ranked.unionByName(channels.where(~converts).withColumn("conversion_rank", last_rank)).select(
         "referrer", label.alias("channel"), "page_views", "purchases", "conversion", "conversion_rank"
     )
 

@@ -1,18 +1,22 @@
 """What is in the topic, who has read how much of it, and whether it reached the table."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall import schema
 from footfall.functions.json import json_object, json_type
 from footfall.functions.measures import count_sum
 from footfall.functions.times import instant, seconds_between
-from footfall.operators.skew import broadcast_if_small
+from footfall.operators.skew import broadcast_if_small, collect_bounded
+from footfall.operators.timeline import Timeline, running_max, running_sum
 from footfall.scratch import materialize
 from footfall.sources.messages import accepted, decode_messages
-from footfall.sources.topic import committed_offsets, latest_positions, offset_of_partition
+from footfall.sources.topic import MAX_PARTITIONS, committed_offsets, latest_positions, offset_of_partition
+
+_OFFSETS_PER_BLOCK = 1 << 16
 
 
 def message_field_profile(messages: DataFrame) -> DataFrame:
@@ -47,27 +51,33 @@ def partition_balance(messages: DataFrame) -> DataFrame:
     )
 
 
-def consumer_lag(messages: DataFrame, commits: DataFrame, as_of: datetime) -> DataFrame:
+def consumer_lag(messages: DataFrame, commits: DataFrame, as_of: datetime, also_for: Sequence[str] = ()) -> DataFrame:
     """For every consumer group and partition: its position, its unread messages and the age of the oldest.
 
     Offsets have gaps, so messages are counted. A group without a commit in a partition has read none of it.
+    Each message is counted once, in its stretch between positions, and a group adds up the stretches ahead of it.
+    The groups in `also_for` are reported even if they have never committed.
     """
-    groups = commits.agg(F.collect_set("consumer_group")).scalar()
+    committed = materialize(latest_positions(commits))
+    stretches = materialize(_stretches(messages, committed))
+    partitions = collect_bounded(stretches.select("partition_no").distinct(), MAX_PARTITIONS, "partitions")
     positions = (
-        messages.select("partition_no")
+        committed.select("consumer_group")
+        .union(commits.sparkSession.range(1).select(F.explode(F.lit(list(also_for)).cast("array<string>"))))
         .distinct()
-        .withColumn("groups", groups)
-        .select(F.explode("groups").alias("consumer_group"), "partition_no")
-        .join(latest_positions(commits), ["consumer_group", "partition_no"], "left")
+        .withColumn("partition_no", F.explode(F.lit([number for (number,) in partitions]).cast("array<bigint>")))
+        .join(committed, ["consumer_group", "partition_no"], "left")
+        .withColumns({"start": F.coalesce("next_offset", F.lit(-(2**63))), "messages": F.lit(0)})
+    )
+    # From the end of the partition backwards. A stretch has no group, so it comes before a position at its start.
+    marks = stretches.unionByName(positions, allowMissingColumns=True).withColumn("back", F.bitwise_not("start"))
+    ahead = Timeline.of(materialize(marks), ["partition_no"], ["back", "consumer_group"]).add(
+        unread=running_sum("messages"), age=running_max(-F.unix_micros("oldest"))
     )
-    is_unread = F.isnull("next_offset") | (F.col("log_offset") >= F.col("next_offset"))
     return (
-        messages.join(broadcast_if_small(materialize(positions)), "partition_no")
-        .groupBy("consumer_group", "partition_no", "next_offset")
-        .agg(
-            F.count_if(is_unread).alias("unread"),
-            F.min(F.when(is_unread, F.col("appended_at"))).alias("oldest_unread_at"),
-        )
+        ahead.rows.where(F.isnotnull("consumer_group"))
+        .withColumn("oldest_unread_at", F.timestamp_micros(-F.col("age")))
+        .select("consumer_group", "partition_no", "next_offset", "unread", "oldest_unread_at")
         .withColumn("seconds_behind", F.coalesce(seconds_between("oldest_unread_at", instant(as_of)), F.lit(0)))
     )
 
@@ -89,3 +99,19 @@ def delivery_audit(messages: DataFrame, commits: DataFrame, events: DataFrame, g
     rows = F.col("stored_rows")
     status = F.when(rows < F.col("consumed"), "lost").when(rows > F.col("sent"), "surplus").otherwise("pending")
     return counts.where((F.col("sent") > 0) & (rows != F.col("sent"))).withColumn("status", status)
+
+
+def _stretches(messages: DataFrame, positions: DataFrame) -> DataFrame:
+    """The `messages` and their `oldest` time from each `start` on: that of a block of offsets, or a position in one."""
+
+    def block_of(offset: str) -> Column:
+        return F.col(offset).bitwiseAND(-_OFFSETS_PER_BLOCK).alias("block")
+
+    cuts = positions.groupBy("partition_no", block_of("next_offset")).agg(F.collect_set("next_offset").alias("cuts"))
+    passed = F.array_max(F.filter("cuts", lambda cut: cut <= F.col("log_offset")))
+    return (
+        messages.withColumn("block", block_of("log_offset"))
+        .join(broadcast_if_small(cuts), ["partition_no", "block"], "left")
+        .groupBy("partition_no", F.coalesce(passed, "block").alias("start"))
+        .agg(F.count("*").alias("messages"), F.min("appended_at").alias("oldest"))
+    )

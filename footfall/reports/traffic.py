@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.measures import conversion, count_sum, is_purchase, money_sum, view_and_purchase_counts
 from footfall.functions.text import readable_quantity
-from footfall.functions.times import instant, seconds_between, start_of_day
+from footfall.functions.times import MINUTE_SECONDS, instant, seconds_between, start_of_day
 from footfall.operators import sketches
 from footfall.operators.gap_fill import fill_gaps
 from footfall.scratch import materialize
@@ -82,7 +82,7 @@ def events_per_minute(events: DataFrame, as_of: datetime, lookback: timedelta =
 
 def gap_filled_minutes(events: DataFrame, as_of: datetime, lookback: timedelta = timedelta(hours=1)) -> DataFrame:
     """Events and purchases per recent minute, with zeros between the first and the last busy minute."""
-    return fill_gaps(_recent_minutes(events, as_of - lookback), "minute", F.expr("INTERVAL 1 MINUTE")).orderBy("minute")
+    return fill_gaps(_recent_minutes(events, as_of - lookback), "minute", MINUTE_SECONDS).orderBy("minute")
 
 
 def daily_anomalies(
