@@ -5,9 +5,9 @@ import inspect
 from datetime import datetime
 
 from footfall.cli import commands
-from footfall.functions.times import now, utc
+from footfall.functions.times import utc
 from footfall.plans.index import all_plans
-from footfall.plans.snapshot import LOADER_GROUP
+from footfall.sources.status import MAX_SILENCE
 from footfall.sources.topic import BEGINNING, LATEST
 from footfall.upkeep.retention import RETENTION
 
@@ -45,14 +45,19 @@ def _arguments() -> dict[str, dict]:
         "name": dict(help="the table's name in the catalog"),
         "--data": dict(required=True, help="a folder of exported tables, or a warehouse"),
         "--warehouse": dict(required=True, help="the folder of the stored tables"),
-        "--as-of": dict(type=moment, default=now(), help="the time to take for now, UTC unless it has a zone"),
-        "--created-at": dict(type=moment, required=True, help="when the rollup began to count inserts"),
+        "--as-of": dict(type=moment, help="the time to take for now, UTC unless it has a zone"),
+        "--max-silence": dict(
+            type=positive_number,
+            default=MAX_SILENCE.seconds,
+            help="seconds without a sign of life after which the loader counts as failed (default: %(default)s)",
+        ),
+        "--upkeep-every": dict(type=positive_number, metavar="BATCHES", help="expire and compact this often"),
         "--days": dict(type=positive_number, default=RETENTION.days, help="retention (default: %(default)s)"),
         "--rows": dict(type=positive_number, default=50, help="how many rows to print (default: %(default)s)"),
         "--save-to": dict(metavar="WAREHOUSE", help="also store the whole result there, under the plan's name"),
         "--start": dict(choices=[BEGINNING, LATEST], default=BEGINNING, help="where the first run begins"),
-        "--resume-from": dict(metavar="DATA", help="begin at the group's offsets in this folder's consumer_commits"),
-        "--group": dict(default=LOADER_GROUP, help="the consumer group to take over from (default: %(default)s)"),
+        "--resume-from": dict(metavar="DATA", help="begin at the group's offsets in this export or warehouse"),
+        "--group": dict(help="the consumer group to take over from, if not the loader's own"),
         "--with-rollup": dict(action="store_true", help="create the minute rollup if absent, and check it at the end"),
         "--report": dict(action="store_true", help="also read the whole table and print each month's totals"),
         "--drain": dict(action="store_true", help="end once the waiting messages are processed"),

@@ -1,6 +1,7 @@
 """The commands. Each function's docstring is its help text."""
 
 import inspect
+import os
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -9,17 +10,20 @@ from footfall.functions.times import now
 from footfall.plans.index import all_plans
 from footfall.plans.tables import compact_and_report
 from footfall.reports import storage
+from footfall.reports.loading import loader_health
 from footfall.session import build_session
 from footfall.sources import catalog
 from footfall.sources.dataset import Dataset
-from footfall.sources.messages import encode_events, valid_events
+from footfall.sources.files import Folder
+from footfall.sources.messages import encode_events, parse_fields, valid_events
 from footfall.sources.table import Table
 from footfall.sources.topic import Start, committed_offsets, topic_from_settings
 from footfall.sources.warehouse import Warehouse
 from footfall.sql_scripts import run_script
 from footfall.streaming import journeys, views
 from footfall.streaming.loader import Loader
-from footfall.upkeep import compaction, inserts, retention, rollup
+from footfall.upkeep import compaction, inserts, quarantine, retention, rollup
+from footfall.upkeep.routine import Upkeep
 
 VIEWS = {
     view.name: view
@@ -38,22 +42,45 @@ VIEWS = {
 
 
 def ingest(
-    warehouse: str, start: Start, resume_from: str | None, group: str, with_rollup: bool, drain: bool, every: int
+    warehouse: str,
+    start: Start,
+    resume_from: str | None,
+    group: str | None,
+    with_rollup: bool,
+    upkeep_every: int | None,
+    days: int,
+    as_of: datetime | None,
+    drain: bool,
+    every: int,
 ) -> None:
     """Load the topic that the FOOTFALL_* settings name, until stopped or drained."""
-    topic, tables = topic_from_settings(), _warehouse(warehouse)
+    topic, columns = topic_from_settings(), os.environ.get("FOOTFALL_COLUMNS")
+    tables = Warehouse(build_session(), warehouse, parse_fields(columns) if columns else None)
+    tables.require_idle()
     if resume_from:
-        start = committed_offsets(_dataset(resume_from).commits(), group)
+        start = committed_offsets(_dataset(resume_from).commits(), group or topic.group)
     if with_rollup:
         rollup.enable_rollup(tables)
-    loader = Loader(tables, topic, start)
-    query = loader.run(None if drain else timedelta(seconds=every))
-    has_finished = wait_for(query, lambda: loader.health(now()).show(truncate=False))
+    upkeep = upkeep_every and Upkeep(lambda: as_of or now(), timedelta(days=days), upkeep_every)
+    loader = Loader(tables, topic, start, upkeep=upkeep)
+    try:
+        query = loader.run(None if drain else timedelta(seconds=every))
+        has_finished = wait_for(query, lambda: loader.health(as_of or now()).show(truncate=False))
+    finally:
+        loader.stop()
     loader.progress().orderBy("partition_no").show(truncate=False)
-    if with_rollup and has_finished:
+    if upkeep and has_finished:
+        upkeep.run_and_check(tables)
+    elif with_rollup and has_finished:
         rollup.check_stored_events(tables)
 
 
+def health(warehouse: str, as_of: datetime | None, max_silence: int) -> None:
+    """Print the state, source and freshness of the warehouse's loader, wherever it runs."""
+    report = loader_health(_warehouse(warehouse), as_of or now(), max_silence=timedelta(seconds=max_silence))
+    report.show(truncate=False, vertical=True)
+
+
 def watch(view: str, warehouse: str, start: Start, drain: bool, every: int) -> None:
     """Keep a live view current from the topic that the FOOTFALL_* settings name."""
     topic, tables = topic_from_settings(), _warehouse(warehouse)
@@ -75,61 +102,73 @@ def publish(data: str) -> None:
 
 def load(data: str, warehouse: str) -> None:
     """Create the events table if absent and bulk-load events into it."""
-    print(f"Inserted {inserts.insert_events(_warehouse(warehouse), _dataset(data).events()).count()} events.")
+    print(f"Inserted {inserts.insert_events(_to_change(warehouse), _dataset(data).events()).count()} events.")
 
 
 def merge(data: str, warehouse: str) -> None:
     """Insert those events of an exported topic that the table lacks."""
-    print(f"Inserted {inserts.merge_missing_events(_warehouse(warehouse), _dataset(data).messages()).count()} events.")
+    print(f"Inserted {inserts.merge_missing_events(_to_change(warehouse), _dataset(data).messages()).count()} events.")
+
 
+def replay(data: str, warehouse: str) -> None:
+    """Load the quarantined messages for which the folder's message_corrections has a valid payload."""
+    tables = _to_change(warehouse)
+    quarantine.replay(tables, _dataset(data).corrections())
+    print(f"{tables.releases.read().count()} messages are released, {tables.quarantine.read().count()} quarantined.")
 
-def expire(warehouse: str, as_of: datetime, days: int) -> None:
+
+def expire(warehouse: str, as_of: datetime | None, days: int) -> None:
     """Take the events that are past retention out of the table."""
-    table = _warehouse(warehouse).events
-    retention.expire_events(table, as_of, timedelta(days=days))
-    _mention_unreferenced(table)
+    table = _to_change(warehouse).events
+    retention.expire_events(table, as_of or now(), timedelta(days=days))
+    _print_left_behind(table)
 
 
 def drop_month(month: int, warehouse: str) -> None:
     """Take one month out of the events table."""
-    table = _warehouse(warehouse).events
+    table = _to_change(warehouse).events
     retention.drop_month(table, month)
-    _mention_unreferenced(table)
+    _print_left_behind(table)
 
 
 def drop_table(warehouse: str) -> None:
     """Drop the events table."""
-    table = _warehouse(warehouse).events
+    table = _to_change(warehouse).events
     table.drop()
-    _mention_unreferenced(table)
+    _print_left_behind(table)
 
 
 def compact(warehouse: str, report: bool) -> None:
     """Merge the events table's small files and fold the rollup's partial sums."""
-    tables = _warehouse(warehouse)
+    tables = _to_change(warehouse)
     if report:
         compact_and_report(tables.events).orderBy("event_month").show(len(tables.events.partitions()))
     else:
         compaction.compact(tables.events)
     if tables.minute_rollup.exists():
         rollup.compact(tables.minute_rollup)
-    _mention_unreferenced(tables.events)
+    _print_left_behind(tables.events)
+
 
+def attach_rollup(warehouse: str) -> None:
+    """Create an empty rollup for later inserts to feed. Pause the loader for that moment, then backfill."""
+    rollup.attach(_paused(warehouse))
 
-def backfill_rollup(data: str, warehouse: str, created_at: datetime) -> None:
-    """Add to the rollup, once, the exported events that were inserted before it existed."""
-    rollup.backfill(_warehouse(warehouse).minute_rollup, _dataset(data).inserted_events(), created_at)
+
+def backfill_rollup(warehouse: str) -> None:
+    """Add to the rollup, once, the events that were stored before it existed."""
+    rollup.backfill_from_table(_to_change(warehouse))
 
 
 def rebuild_rollup(warehouse: str) -> None:
     """Create or replace the rollup from all stored events. Pause the loader first."""
-    tables = _warehouse(warehouse)
+    tables = _paused(warehouse)
     rollup.rebuild_from_table(tables.minute_rollup.create(), tables.events)
 
 
-def repair_rollup(warehouse: str, as_of: datetime, days: int) -> None:
+def repair_rollup(warehouse: str, as_of: datetime | None, days: int) -> None:
     """Correct the rollup's minutes within retention. Pause the loader first."""
-    tables, since = _warehouse(warehouse), retention.oldest_whole_minute(as_of, timedelta(days=days))
+    tables, since = _paused(warehouse), retention.oldest_whole_minute(as_of or now(), timedelta(days=days))
     rollup.repair(tables.minute_rollup, tables.events.read(), since).groupBy("status").count().show()
 
 
@@ -157,34 +196,37 @@ def plans() -> None:
         print(f"{name:32}{inspect.getdoc(plan).splitlines()[0]}")
 
 
-def run(plan: str, data: str, as_of: datetime, rows: int, save_to: str | None) -> None:
+def run(plan: str, data: str, as_of: datetime | None, rows: int, save_to: str | None) -> None:
     """Run a ready-made plan and print its result."""
     function = all_plans()[plan]
-    clock = {"as_of": as_of} if "as_of" in inspect.signature(function).parameters else {}
+    clock = {"as_of": as_of or now()} if "as_of" in inspect.signature(function).parameters else {}
     result = function(build_session(), data, **clock)
     if save_to:
         result = _warehouse(save_to).save(f"{plan}_result", result)
     result.show(rows, truncate=False)
 
 
-def sql(file: str, data: str, as_of: datetime, rows: int) -> None:
+def sql(file: str, data: str, as_of: datetime | None, rows: int) -> None:
     """Run a file of Spark SQL statements and print their results."""
-    for result in run_script(_dataset(data), Path(file).read_text(encoding="utf-8"), as_of):
+    for result in run_script(_dataset(data), Path(file).read_text(encoding="utf-8"), as_of or now()):
         if result.columns:
             result.show(rows, truncate=False)
 
 
 COMMANDS = (
     ingest,
+    health,
     watch,
     show,
     publish,
     load,
     merge,
+    replay,
     expire,
     drop_month,
     drop_table,
     compact,
+    attach_rollup,
     backfill_rollup,
     rebuild_rollup,
     repair_rollup,
@@ -201,10 +243,26 @@ def _warehouse(path: str) -> Warehouse:
     return Warehouse(build_session(), path)
 
 
+def _to_change(path: str) -> Warehouse:
+    tables = _warehouse(path)
+    tables.require_safe_to_write()
+    return tables
+
+
+def _paused(path: str) -> Warehouse:
+    tables = _warehouse(path)
+    tables.require_idle()
+    return tables
+
+
 def _dataset(path: str) -> Dataset:
     return Dataset(build_session(), path)
 
 
-def _mention_unreferenced(table: Table) -> None:
-    if count := len(table.unreferenced_paths()):
-        print(f"{count} folders are no longer in the table but still on storage; `unreferenced` lists them.")
+def _print_left_behind(table: Table) -> None:
+    """A run removes only files that it wrote itself, so those of earlier runs are left for the operator."""
+    sizes = {path: Folder(table.spark, path).total_bytes() for path in table.unreferenced_paths()}
+    if sizes:
+        print(f"{sum(sizes.values())} bytes are no longer in the table but still on storage. Delete these:")
+    for path, size in sizes.items():
+        print(f"{size}\t{path}")

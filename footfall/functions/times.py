@@ -12,7 +12,11 @@ WEEK_SECONDS = 7 * DAY_SECONDS
 
 
 def now() -> datetime:
-    return datetime.now(timezone.utc).replace(microsecond=0)
+    return exact_now().replace(microsecond=0)
+
+
+def exact_now() -> datetime:
+    return datetime.now(timezone.utc)
 
 
 def utc(moment: datetime) -> datetime:

@@ -15,7 +15,7 @@ from footfall.sources.messages import decode_messages, encode_events, rejected,
 from footfall.sources.topic import FolderTopic
 from footfall.sources.warehouse import QUARANTINE
 
-_MESSAGE_FIELDS = """
+MESSAGE_FIELDS_SQL = """
 objects AS (
     SELECT partition_no, log_offset, payload FROM topic_messages
     WHERE CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' END
@@ -30,7 +30,7 @@ objects AS (
 
 # Every message with its event columns and the reason, if any, why it is invalid.
 DECODED_MESSAGES_SQL = f"""
-WITH {_MESSAGE_FIELDS}, maps AS (
+WITH {MESSAGE_FIELDS_SQL}, maps AS (
     SELECT partition_no, log_offset, coalesce(list(key) FILTER (kind <> 'null'), []) AS given,
            map_from_entries(list((key, text)) FILTER (kind = 'string')) AS texts,
            map_from_entries(list((key, text)) FILTER (kind = 'number')) AS numbers
@@ -92,7 +92,7 @@ def message_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 MESSAGE_FIELD_PROFILE_SQL = f"""
-WITH {_MESSAGE_FIELDS}
+WITH {MESSAGE_FIELDS_SQL}
 SELECT key AS field_name, kind AS json_type, count(*) AS messages, key IN {EVENT_COLUMNS} AS is_column
 FROM fields GROUP BY key, kind
 """

@@ -1,29 +1,48 @@
 """Plans that run the loader over an exported topic, into a trial warehouse."""
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.measures import count_sum, money_sum
-from footfall.plans.delivery import DECODE_EVENTS_SQL, DECODED_MESSAGES_SQL, LOADER_POSITIONS_SQL, VALID_MESSAGES_SQL
-from footfall.plans.snapshot import LOADER_GROUP, SNAPSHOT_TIME, trial_warehouse
-from footfall.reports.minutes import add_up
+from footfall.plans.delivery import (
+    DECODE_EVENTS_SQL,
+    DECODED_MESSAGES_SQL,
+    LOADER_POSITIONS_SQL,
+    MESSAGE_FIELDS_SQL,
+    VALID_MESSAGES_SQL,
+)
+from footfall.plans.snapshot import LOADER_GROUP, SNAPSHOT_TIME, SNAPSHOT_TIME_LITERAL, trial_warehouse
+from footfall.reports.minutes import add_up, daily_coverage
 from footfall.schema import EVENT_COLUMNS
 from footfall.sources.dataset import Dataset
+from footfall.sources.messages import Field
 from footfall.sources.table import MONTH
 from footfall.sources.topic import committed_offsets
-from footfall.streaming.jobs import caught_up
+from footfall.sources.warehouse import Warehouse
 from footfall.streaming.loader import Loader
-from footfall.upkeep import inserts, rollup
-
-_WITHOUT_PAUSE = timedelta(0)
+from footfall.upkeep import inserts, quarantine, rollup
+from footfall.upkeep.retention import RETENTION
+from footfall.upkeep.routine import Upkeep
+
+# A narrower table that also keeps two keys which only some senders add.
+APP_EVENT_FIELDS = (
+    Field("event_id", "uuid"),
+    Field("event_time", "timestamp"),
+    Field("event_type", "string"),
+    Field("user_id", "unsigned"),
+    Field("price", "decimal(10,2)", default=0),
+    Field("app_version", "string", default=""),
+    Field("consent", "boolean", default=False),
+)
 
 
 def ingest_topic_live(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the continuous loader until it has caught up with the topic, and return the events table."""
     warehouse = trial_warehouse(spark)
-    with caught_up(Loader(warehouse, Dataset(spark, data_dir).topic()).run(every=_WITHOUT_PAUSE)):
+    with Loader(warehouse, Dataset(spark, data_dir).topic()).caught_up():
         return warehouse.events.read().select(*EVENT_COLUMNS)
 
 
@@ -92,8 +111,8 @@ FROM ({VALID_MESSAGES_SQL}) GROUP BY ALL
 def ingest_health(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
     """Report whether the loader is running, what it reads and whether it keeps up."""
     loader = Loader(trial_warehouse(spark), Dataset(spark, data_dir).topic())
-    with caught_up(loader.run(every=_WITHOUT_PAUSE)):
-        return loader.health(as_of)
+    with loader.caught_up():
+        return loader.health(as_of).drop("error")
 
 
 def merge_missing_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,3 +126,97 @@ MERGE_MISSING_EVENTS_SQL = f"""
 {DECODE_EVENTS_SQL} WHERE event_id NOT IN (SELECT event_id FROM web_events)
 QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY appended_at, partition_no, log_offset) = 1
 """
+
+
+def ingest_with_upkeep(
+    spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME, retention: timedelta = RETENTION
+) -> DataFrame:
+    """Take over loading while old events expire and small files merge, and compare table and rollup day by day."""
+    data, warehouse = Dataset(spark, data_dir), trial_warehouse(spark)
+    inserts.insert_events(warehouse, data.events())
+    rollup.enable_rollup(warehouse)
+    topic = data.topic()
+    batches = len(topic.read(spark).inputFiles()) // topic.files_per_batch
+    midway_and_last = Upkeep(lambda: as_of, retention, every_batches=batches // 2 + 1)
+    Loader(warehouse, topic, committed_offsets(data.commits(), topic.group), upkeep=midway_and_last).drain()
+    return daily_coverage(warehouse.events.read(), warehouse.minute_rollup.read())
+
+
+INGEST_WITH_UPKEEP_SQL = f"""
+SELECT event_time::DATE AS event_day, event_type, count(*) AS rollup_events,
+       sum(price)::DECIMAL(18, 2) AS rollup_revenue,
+       count(*) FILTER (is_kept) AS kept_events, sum(if(is_kept, price, 0))::DECIMAL(18, 2) AS kept_revenue
+FROM (
+    SELECT *, date_trunc('second', event_time) + INTERVAL 90 DAY > {SNAPSHOT_TIME_LITERAL} AS is_kept
+    FROM (
+        SELECT event_time, event_type, price FROM web_events
+        UNION ALL
+        SELECT event_time, event_type, price
+        FROM ({VALID_MESSAGES_SQL}) LEFT JOIN ({LOADER_POSITIONS_SQL}) USING (partition_no)
+        WHERE next_offset IS NULL OR log_offset >= next_offset
+    )
+)
+GROUP BY ALL
+"""
+
+
+def ingest_mapped_columns(spark: SparkSession, data_dir: str, fields: Sequence[Field] = APP_EVENT_FIELDS) -> DataFrame:
+    """Load the topic into a table with the caller's own columns, and return that table."""
+    warehouse = Warehouse(spark, trial_warehouse(spark).path, fields)
+    Loader(warehouse, Dataset(spark, data_dir).topic()).drain()
+    return warehouse.events.read().drop(MONTH)
+
+
+INGEST_MAPPED_COLUMNS_SQL = f"""
+WITH {MESSAGE_FIELDS_SQL}, maps AS (
+    SELECT list(key) FILTER (kind <> 'null') AS given,
+           map_from_entries(list((key, text)) FILTER (kind = 'string')) AS texts,
+           map_from_entries(list((key, text)) FILTER (kind = 'number')) AS numbers,
+           map_from_entries(list((key, text)) FILTER (kind = 'boolean')) AS flags
+    FROM fields GROUP BY partition_no, log_offset
+), typed AS (
+    SELECT if(TRY_CAST(texts['event_id'] AS UUID)::VARCHAR = lower(texts['event_id']), lower(texts['event_id']), NULL)
+               AS event_id,
+           if(strftime(TRY_CAST(texts['event_time'] AS TIMESTAMP), '%Y-%m-%d %H:%M:%S.%g') = texts['event_time'],
+              TRY_CAST(texts['event_time'] AS TIMESTAMPTZ), NULL) AS event_time,
+           texts['event_type'] AS event_type,
+           if(regexp_full_match(numbers['user_id'], '[0-9]+'), TRY_CAST(numbers['user_id'] AS BIGINT), NULL) AS user_id,
+           TRY_CAST(if('price' IN given, numbers['price'], '0') AS DECIMAL(10, 2)) AS price,
+           if('app_version' IN given, texts['app_version'], '') AS app_version,
+           if('consent' IN given, flags['consent'] = 'true', false) AS consent
+    FROM maps
+)
+FROM typed WHERE COLUMNS(*) IS NOT NULL
+"""
+
+
+def replay_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the topic, then the corrections handed in for its rejected messages, and show what became of each."""
+    data, warehouse = Dataset(spark, data_dir), trial_warehouse(spark)
+    Loader(warehouse, data.topic()).drain()
+    quarantine.replay(warehouse, data.corrections())
+    return quarantine.outcomes(warehouse, data.corrections())
+
+
+REPLAY_QUARANTINE_SQL = f"""
+WITH messages AS ({DECODED_MESSAGES_SQL}), offered AS (
+    WITH topic_messages AS (
+        SELECT DISTINCT 0 AS partition_no, correction_id AS log_offset, payload FROM message_corrections
+    )
+    SELECT log_offset AS correction_id, {", ".join(EVENT_COLUMNS)} FROM ({VALID_MESSAGES_SQL})
+), held AS (
+    SELECT partition_no, log_offset FROM messages WHERE reason IS NOT NULL
+), loaded AS (
+    FROM held JOIN message_corrections USING (partition_no, log_offset) JOIN offered USING (correction_id)
+    QUALIFY row_number() OVER (PARTITION BY partition_no, log_offset ORDER BY corrected_at, correction_id) = 1
+), counted AS (
+    SELECT event_id, count(*) AS stored_rows
+    FROM (SELECT event_id FROM messages WHERE reason IS NULL UNION ALL SELECT event_id FROM loaded) GROUP BY event_id
+), corrected AS (
+    SELECT DISTINCT partition_no, log_offset, 'still_invalid' AS otherwise FROM message_corrections
+)
+SELECT partition_no, log_offset, if(correction_id IS NULL, coalesce(otherwise, 'uncorrected'), 'loaded') AS status,
+       correction_id, {", ".join(EVENT_COLUMNS)}, stored_rows
+FROM held LEFT JOIN loaded USING (partition_no, log_offset) LEFT JOIN corrected USING (partition_no, log_offset)
+LEFT JOIN counted USING (event_id)
+"""

@@ -7,12 +7,13 @@ from pyspark.sql import SparkSession
 from footfall.scratch import work_folder
 from footfall.sources.dataset import Dataset
 from footfall.sources.table import Table
+from footfall.sources.topic import DEFAULT_GROUP
 from footfall.sources.warehouse import Warehouse
 
 # Plans use these unless they are given other values.
 SNAPSHOT_TIME = datetime(2024, 5, 10, 18, tzinfo=timezone.utc)
 ROLLUP_CREATED_AT = datetime(2024, 4, 1, tzinfo=timezone.utc)
-LOADER_GROUP = "table_loader"
+LOADER_GROUP = DEFAULT_GROUP
 
 SNAPSHOT_TIME_LITERAL = f"TIMESTAMP '{SNAPSHOT_TIME:%Y-%m-%d %H:%M:%S}'"
 

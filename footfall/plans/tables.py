@@ -97,7 +97,7 @@ def compact_and_report(table: Table) -> DataFrame:
 
 def dedupe_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a clean copy of the events table with one row per event."""
-    clean = inserts.dedupe_events(Dataset(spark, data_dir).events())
+    clean = inserts.dedupe_events(Dataset(spark, data_dir).inserted_events())
     return trial_warehouse(spark).save("clean_events", clean, replace(EVENTS, columns=clean.schema))
 
 

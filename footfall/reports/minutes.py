@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.measures import money_sum
+from footfall.functions.measures import count_sum, money_sum
 from footfall.functions.times import instant
 from footfall.sources.warehouse import events_since
 
@@ -31,6 +31,18 @@ def newest_minutes(totals: DataFrame, count: int = 20) -> DataFrame:
     return totals.orderBy(F.desc("minute"), F.desc("events"), "event_type").limit(count)
 
 
+def daily_coverage(events: DataFrame, partials: DataFrame) -> DataFrame:
+    """Per day and type, what the rollup has counted and how much of that is still kept as raw events."""
+    counted = partials.select(F.to_date("minute").alias("event_day"), "event_type", "events", "revenue")
+    kept = events.select(F.to_date("event_time").alias("event_day"), "event_type", "price")
+    return counted.unionByName(kept, allowMissingColumns=True).groupBy("event_day", "event_type").agg(
+        count_sum("events").alias("rollup_events"),
+        money_sum("revenue").alias("rollup_revenue"),
+        F.count("price").alias("kept_events"),
+        money_sum("price").alias("kept_revenue"),
+    )
+
+
 def find_drift(events: DataFrame, partials: DataFrame, since: datetime | None = None) -> DataFrame:
     """The keys from minute `since` on for which rollup and events disagree, with both sides and a `status`.
 

@@ -9,9 +9,8 @@ from pyspark.sql.types import StructField
 
 from footfall import schema
 from footfall.functions.measures import count_sum
-from footfall.sources.table import MONTH, Table
+from footfall.sources.table import MONTH, SMALL_FILE_BYTES, Table
 
-SMALL_FILE_BYTES = 32 * 1024 * 1024
 TOPIC_REPLICAS = 3
 
 _FIXED_WIDTH_BYTES = 8

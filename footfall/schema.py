@@ -65,9 +65,6 @@ EVENT = required(
 )
 EVENT_COLUMNS = tuple(EVENT.names)
 
-# What an absent or null value is stored as, in SQL.
-EVENT_DEFAULTS = {"referrer": "''", "price": "0.00"}
-
 INSERTED_EVENT = combined(EVENT, required(inserted_at=TIME))
 
 MESSAGE = combined(
@@ -80,6 +77,11 @@ CONSUMER_COMMIT = combined(
     optional(member_name=TEXT),
 )
 
+MESSAGE_CORRECTION = combined(
+    required(correction_id=LONG, partition_no=LONG, log_offset=LONG, corrected_at=TIME),
+    optional(payload=TEXT),
+)
+
 MINUTE_TOTAL = required(minute=TIME, event_type=TEXT, events=LONG, revenue=MONEY)
 
 EXPORTED_MINUTE_TOTAL = required(minute_start=TIME, event_type=TEXT, event_count=LONG, revenue=MONEY)

@@ -11,7 +11,7 @@ from footfall.errors import TableError
 from footfall.scratch import work_folder
 from footfall.session import configure
 from footfall.sources.files import Folder
-from footfall.sources.topic import FolderTopic
+from footfall.sources.topic import FolderTopic, topic_from_settings
 from footfall.sources.warehouse import Warehouse
 
 EVENTS = "web_events"
@@ -19,6 +19,7 @@ MESSAGES = "topic_messages"
 COMMITS = "consumer_commits"
 MINUTE_PARTIALS = "minute_partials"
 QUERY_LOG = "query_log"
+CORRECTIONS = "message_corrections"
 
 # An export is replayed in this many batches, or in more if they would exceed a few files per core.
 REPLAY_BATCHES = 3
@@ -35,7 +36,8 @@ class _Feed(NamedTuple):
 class Dataset:
     """A folder with tables exported as `<name>.parquet`, each one file or a folder of files.
 
-    It can also be a warehouse: events and minute totals that are not exported are read from its tables.
+    It can also be a warehouse: events, minute totals and commits that are not exported are read from its tables,
+    and messages from its loader's topic.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -44,15 +46,18 @@ class Dataset:
         self._warehouse = Warehouse(spark, path)
 
     def has(self, name: str) -> bool:
-        stored = {EVENTS: self._warehouse.events, MINUTE_PARTIALS: self._warehouse.minute_rollup}
+        warehouse = self._warehouse
+        stored = {EVENTS: warehouse.events, MINUTE_PARTIALS: warehouse.minute_rollup, COMMITS: warehouse.load_ledger}
         return self._is_exported(name) or (name in stored and stored[name].exists())
 
     def events(self) -> DataFrame:
         return self.inserted_events() if self._is_exported(EVENTS) else self._warehouse.events.read()
 
     def inserted_events(self) -> DataFrame:
-        """The events with `inserted_at`, which only an export has."""
-        return self._read(EVENTS, schema.INSERTED_EVENT)
+        """The events with `inserted_at`."""
+        if self._is_exported(EVENTS):
+            return self._read(EVENTS, schema.INSERTED_EVENT)
+        return self._warehouse.events.read(stamped=True)
 
     def minute_partials(self) -> DataFrame:
         """The rollup's partial sums, as `schema.MINUTE_TOTAL`."""
@@ -61,11 +66,20 @@ class Dataset:
         return self._warehouse.minute_rollup.read().select(schema.MINUTE_TOTAL.names)
 
     def messages(self) -> DataFrame:
-        return self._read(MESSAGES, schema.MESSAGE)
+        if not self._is_loaded_instead(MESSAGES):
+            return self._read(MESSAGES, schema.MESSAGE)
+        # A broker's login is never stored, so it has to come from the settings.
+        folder = self._warehouse.job_status().topic_folder
+        return (FolderTopic(folder) if folder else topic_from_settings()).read(self.spark)
 
     def commits(self) -> DataFrame:
+        if self._is_loaded_instead(COMMITS):
+            return self._warehouse.commits()
         return self._read(COMMITS, schema.CONSUMER_COMMIT)
 
+    def corrections(self) -> DataFrame:
+        return self._read(CORRECTIONS, schema.MESSAGE_CORRECTION)
+
     def query_log(self) -> DataFrame:
         return self._read(QUERY_LOG, schema.LOGGED_QUERY)
 
@@ -82,7 +96,7 @@ class Dataset:
     def _feed(self, name: str, rows: DataFrame, arrival_order: list[str], batches: int) -> _Feed:
         """Streams take whole files, so an export with too few is first copied into more, oldest rows first."""
         file_count, cores = len(rows.inputFiles()), self.spark.sparkContext.defaultParallelism
-        if file_count >= batches:
+        if file_count >= batches and self._is_exported(name):
             return _Feed(self._export_path(name), min(math.ceil(file_count / batches), _MAX_FILES_PER_CORE * cores))
         useful_files = math.ceil(rows.count() / (batches * _MIN_ROWS_PER_REPLAY_FILE))
         files_per_batch = max(1, min(useful_files, cores))
@@ -92,6 +106,9 @@ class Dataset:
             copy.set_modified(file, epoch_millis=1000 * position)
         return _Feed(copy.path, files_per_batch)
 
+    def _is_loaded_instead(self, name: str) -> bool:
+        return not self._is_exported(name) and self._warehouse.load_ledger.exists()
+
     def _is_exported(self, name: str) -> bool:
         return self._folder.has(f"{name}.parquet")
 

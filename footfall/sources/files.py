@@ -39,6 +39,13 @@ class Folder:
         names = (status.getPath().getName() for status in self._file_system.listStatus(self._entry("")))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def total_bytes(self) -> int:
+        return self._file_system.getContentSummary(self._entry("")).getLength()
+
+    def file_sizes(self, subfolder: str) -> dict[str, int]:
+        files = self._file_system.listStatus(self._entry(subfolder))
+        return {file.getPath().getName(): file.getLen() for file in files}
+
     def create(self) -> Folder:
         """Make the folder exist, leaving anything in it as it is."""
         self._file_system.mkdirs(self._entry(""))
@@ -86,6 +93,13 @@ class OwnFolder(Folder):
         """Remove one entry, or the whole folder."""
         self._file_system.delete(self._entry(name), True)
 
+    def hand_over(self, name: str, other: OwnFolder) -> None:
+        """Move one file to the same place in another folder of this run."""
+        target = other._entry(name)
+        self._file_system.mkdirs(target.getParent())
+        if not self._file_system.rename(self._entry(name), target):
+            raise OSError(f"Could not move {self.path}/{name}.")
+
     def remove_at_exit(self) -> OwnFolder:
         self._file_system.deleteOnExit(self._entry(""))
         return self

@@ -2,13 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from footfall import schema
 from footfall.operators.skew import broadcast_if_small
-from footfall.sources.table import READER_GRACE, Batch, TableSpec
+from footfall.sources.table import PART, READER_GRACE, Batch, TableSpec, write_of
 from footfall.sources.warehouse import Warehouse
 
 DELETED = "is_deleted"
@@ -18,17 +18,25 @@ _VERSION = "row_version"
 class KeyedTable:
     """One current row per key, created if absent.
 
-    An upsert appends only the changed rows, so its cost follows the batch and not the table. Readers take each
-    key's newest row. After `fold_after` upserts the table is rewritten without the outdated ones, which also
-    bounds the rows that one key can have.
+    An upsert appends only the changed rows, and readers take each key's newest. `parts` divides the table by an
+    expression on the key (see `TableSpec`), so that a look-up opens only the parts that its keys are in. A part that
+    has had `fold_after` upserts is folded, which also bounds the rows that one key can have.
     """
 
-    def __init__(self, warehouse: Warehouse, name: str, columns: StructType, key: Sequence[str], fold_after: int = 32):
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        name: str,
+        columns: StructType,
+        key: Sequence[str],
+        parts: str | None = None,
+        fold_after: int = 32,
+    ):
         self._key = key
         self._names = columns.names
         self._fold_after = fold_after
         stored = schema.combined(columns, schema.required(**{_VERSION: schema.LONG, DELETED: schema.BOOLEAN}))
-        self._table = warehouse.table(name, TableSpec(stored, defaults={DELETED: "false"})).create()
+        self._table = warehouse.table(name, TableSpec(stored, parts=parts, defaults={DELETED: "false"})).create()
 
     def holds(self, batch: Batch) -> bool:
         return self._table.holds(batch)
@@ -37,30 +45,46 @@ class KeyedTable:
         """The current rows."""
         return self._current(self._table.read())
 
-    def look_up(self, keys: DataFrame, where: Column | str = "true") -> DataFrame:
-        """The current rows that match the cached `keys`, which have some or all of the key columns.
-
-        `where` is applied in the scan, so an update must never turn it false for a key.
-        """
-        candidates = self._table.read().where(where)
+    def look_up(self, keys: DataFrame) -> DataFrame:
+        """The current rows that match the cached `keys`, which have at least the key columns that decide the part."""
+        candidates = self._table.read_parts_of(keys)
         return self._current(candidates.join(broadcast_if_small(keys), keys.columns, "left_semi"))
 
     def last_upsert(self) -> DataFrame:
         """The rows that the most recent upsert wrote."""
-        return self._table.read(self._table.manifest().folders[-1:]).select(self._names)
+        manifest = self._table.manifest()
+        newest = [folder for folder in manifest.folders if write_of(folder) == write_of(manifest.folders[-1])]
+        return self._table.read(newest).where(F.col(_VERSION) == manifest.version - 1).select(self._names)
 
     def upsert(self, changes: DataFrame, batch: Batch) -> None:
         """Apply one row per changed key, once per batch. A true `is_deleted`, if present, removes the key."""
         if self.holds(batch):
             return
-        if len(self._table.manifest().folders) >= self._fold_after:
-            self._table.replace(self._versioned(self.read()))
-        self._table.append(self._versioned(changes), batch)
+        self._fold()
+        self._table.append(changes.withColumn(_VERSION, F.lit(self._table.manifest().version)), batch)
         self._table.sweep(READER_GRACE)
 
+    def _fold(self) -> None:
+        """Merge the newer folders of each crowded part. An old one stays until those after it are as large."""
+        parts = {part: own for part, own in self._table.partitions().items() if len(own) >= self._fold_after}
+        if not parts:
+            return
+        sizes = self._table.folder_sizes([folder for folders in parts.values() for folder in folders])
+        folded, whole_parts = [], []
+        for part, folders in parts.items():
+            weights, kept = [sizes[folder].bytes for folder in folders], 0
+            while kept < self._fold_after // 2 and weights[kept] > sum(weights[kept + 1 :]):
+                kept += 1
+            folded += folders[kept:]
+            whole_parts += [] if kept else [part]
+        # A deletion has to stay while an older folder may still have its key.
+        is_whole = F.col(PART).isin(whole_parts) if self._table.spec.parts else F.lit(bool(whole_parts))
+        rows = self._newest(self._table.read(folded)).where(~(F.col(DELETED) & is_whole))
+        self._table.publish(add=self._table.stage(rows), retire=folded)
+
     def _current(self, rows: DataFrame) -> DataFrame:
-        age = F.row_number().over(Window.partitionBy(*self._key).orderBy(F.desc(_VERSION)))
-        return rows.withColumn("_age", age).where((F.col("_age") == 1) & ~F.col(DELETED)).select(self._names)
+        return self._newest(rows).where(~F.col(DELETED)).select(self._names)
 
-    def _versioned(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(_VERSION, F.lit(self._table.manifest().version))
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        age = F.row_number().over(Window.partitionBy(*self._key).orderBy(F.desc(_VERSION)))
+        return rows.withColumn("_age", age).where(F.col("_age") == 1)

@@ -1,23 +1,30 @@
 """The message format: one event as one JSON object, keyed by session.
 
-A payload is valid if it is exactly one JSON object in which
-
-* `event_id` and `session_id` are UUID strings, stored in lower case;
-* `event_time` is a real UTC time written `yyyy-MM-dd HH:mm:ss.SSS`;
-* `user_id` is an unquoted integer from 0 to 2^63-1;
-* `event_type`, `url`, `device`, `browser` and `country` are strings;
-* `referrer` is a string and `price` a number that fits decimal(10,2), or they are absent or null.
-
-Keys bind by exact name, a repeated key has its last value, and unknown keys are ignored.
+A payload is valid if it is exactly one JSON object that gives each of a list of fields an accepted value, or leaves
+one with a default absent or null. Keys bind by exact name, a repeated key has its last value, and keys that are not
+listed are ignored. `EVENT_FIELDS` is the list for web events; a loader can be given any other. The types are:
+
+* `string`: any JSON string, kept unchanged; `uuid`: one of 8-4-4-4-12 hex digits, stored in lower case;
+* `timestamp`: a real UTC time written `yyyy-MM-dd HH:mm:ss.SSS`;
+* `integer`: an unquoted 64-bit integer; `unsigned`: one from 0 to 2^63-1;
+* `decimal(p,s)`: a number that fits once rounded half away from zero; `double`: any number;
+* `boolean`: unquoted true or false.
 """
 
+import json
+import re
+from collections.abc import Sequence
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
+from pyspark.sql.types import DataType, DecimalType
 
 from footfall import schema
-from footfall.functions.json import json_members, json_object, json_type, let
-from footfall.schema import EVENT_COLUMNS, EVENT_DEFAULTS
+from footfall.errors import SettingsError
+from footfall.functions.binding import let
+from footfall.functions.json import json_members, json_object, json_type
+from footfall.schema import EVENT_COLUMNS
 
 MALFORMED = "malformed"
 MISSING_FIELD = "missing_field"
@@ -25,29 +32,98 @@ BAD_VALUE = "bad_value"
 
 WIRE_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSS"
 
-# The JSON types that each field may have, as patterns. The others are strings.
-_ALLOWED_TYPES = {"user_id": "integer", "referrer": "string|null", "price": "integer|fraction|null"}
-
-# The strings that must have a certain form.
 _UUID = r"\p{XDigit}{8}-\p{XDigit}{4}-\p{XDigit}{4}-\p{XDigit}{4}-\p{XDigit}{12}"
 _WIRE_TIME = r"(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\.\d{3}"
-_STRING_FORMS = {"event_id": _UUID, "event_time": _WIRE_TIME, "session_id": _UUID}
-
-# Numbers and strings as they are usually written: without exponents or escapes.
-_PLAIN_NUMBERS = {"user_id": r"0|[1-9]\d{0,18}", "price": r"-?(?:0|[1-9]\d{0,9})(?:\.\d{1,20})?"}
-_PLAIN_STRING = r'[^"\\\x00-\x1f]*+'
-
-
-def decode_messages(messages: DataFrame) -> DataFrame:
-    """Add the event columns and a `reason`, which is null for a valid message. No payload fails the job."""
-    kept = messages.columns
+_PLAIN_INTEGER = r"0|[1-9]\d{0,18}"
+_PLAIN_NUMBER = r"-?(?:0|[1-9]\d{0,9})(?:\.\d{1,20})?"
+
+# Columns that messages have or get on their way into a table.
+_RESERVED_NAMES = {*schema.MESSAGE.names, "reason", "inserted_at", "event_month", "load"}
+
+
+class _Kind(NamedTuple):
+    stored_as: DataType
+    json_types: str
+    """A pattern of the JSON types that are accepted."""
+    plain: str
+    """A pattern of the value as it is usually written: without exponents or escapes."""
+    has_fixed_form: bool = False
+
+
+_KINDS = {
+    "string": _Kind(schema.TEXT, "string", r'[^"\\\x00-\x1f]*+'),
+    "uuid": _Kind(schema.TEXT, "string", _UUID, has_fixed_form=True),
+    "timestamp": _Kind(schema.TIME, "string", _WIRE_TIME, has_fixed_form=True),
+    "integer": _Kind(schema.LONG, "integer", _PLAIN_INTEGER),
+    "unsigned": _Kind(schema.LONG, "integer", _PLAIN_INTEGER),
+    "double": _Kind(schema.DOUBLE, "integer|fraction", _PLAIN_NUMBER),
+    "boolean": _Kind(schema.BOOLEAN, "boolean", "true|false"),
+}
+
+
+class Field(NamedTuple):
+    """A key of the messages and the column that it fills."""
+
+    name: str
+    type: str
+    default: str | float | bool | None = None
+
+    @property
+    def kind(self) -> _Kind:
+        if digits := re.fullmatch(r"decimal\((\d+), ?(\d+)\)", self.type):
+            return _KINDS["double"]._replace(stored_as=DecimalType(*map(int, digits.groups())))
+        if self.type not in _KINDS:
+            raise SettingsError(f"The type of {self.name} must be decimal(p,s) or one of {', '.join(_KINDS)}.")
+        return _KINDS[self.type]
+
+    @property
+    def default_sql(self) -> str | None:
+        if self.default is None:
+            return None
+        literal = "'" + str(self.default).replace("\\", "\\\\").replace("'", r"\'") + "'"
+        return literal if self.type == "string" else f"CAST({literal} AS {self.kind.stored_as.simpleString()})"
+
+
+EVENT_FIELDS = (
+    Field("event_id", "uuid"),
+    Field("event_time", "timestamp"),
+    Field("event_type", "string"),
+    Field("user_id", "unsigned"),
+    Field("session_id", "uuid"),
+    Field("url", "string"),
+    Field("referrer", "string", default=""),
+    Field("device", "string"),
+    Field("browser", "string"),
+    Field("country", "string"),
+    Field("price", "decimal(10,2)", default=0),
+)
+
+
+def parse_fields(listing: str) -> tuple[Field, ...]:
+    """Fields from a JSON list such as `[["user_id", "unsigned"], ["consent", "boolean", false]]`."""
+    try:
+        fields = tuple(Field(*entry) for entry in json.loads(listing))
+        names = {field.name.lower() for field in fields if field.kind and re.fullmatch(r"[\w -]+", field.name)}
+    except (TypeError, ValueError) as error:
+        raise SettingsError("Columns are a JSON list of [name, type] or [name, type, default].") from error
+    if not fields or len(names - _RESERVED_NAMES) < len(fields):
+        reserved = ", ".join(sorted(_RESERVED_NAMES))
+        raise SettingsError(f"Columns need distinct names of letters, digits, spaces, _ and -, other than {reserved}.")
+    return fields
+
+
+def decode_messages(messages: DataFrame, fields: Sequence[Field] = EVENT_FIELDS) -> DataFrame:
+    """Add a column per field and a `reason`, which is null for a valid message. No payload fails the job."""
+    kept, names = messages.columns, [f"`{field.name}`" for field in fields]
+    texts_or_reason = F.coalesce(_split_plain("payload", fields), _split_any("payload", fields))
     # Catalyst copies a projected expression into every later filter on it, but not a generated one.
-    split = messages.select(*kept, F.inline(F.array(F.coalesce(_split_plain("payload"), _split_any("payload")))))
-    values = ", ".join(_typed_value(index, column) for index, column in enumerate(schema.EVENT))
+    split = messages.select(*kept, F.inline(F.array(texts_or_reason)))
+    values = ", ".join(_typed_value(index, field) for index, field in enumerate(fields))
     typed = split.selectExpr(*kept, "reason", f"inline(array(struct({values})))")
-    out_of_range = "event_time IS NULL OR price IS NULL OR user_id IS NULL OR user_id < 0"
-    reason = f"coalesce(reason, if({out_of_range}, '{BAD_VALUE}', NULL)) AS reason"
-    return typed.selectExpr(*kept, *EVENT_COLUMNS, reason)
+    faults = [f"{name} IS NULL" for name in names]
+    faults += [f"{name} < 0" for name, field in zip(names, fields) if field.type == "unsigned"]
+    reason = f"coalesce(reason, if({' OR '.join(faults)}, '{BAD_VALUE}', NULL)) AS reason"
+    return typed.selectExpr(*kept, *names, reason)
 
 
 def accepted(decoded: DataFrame) -> DataFrame:
@@ -71,55 +147,60 @@ def encode_events(events: DataFrame) -> DataFrame:
     return wire.select(F.col("session_id").alias("msg_key"), F.to_json(F.struct(*EVENT_COLUMNS)).alias("payload"))
 
 
-def _split_any(payload: str) -> Column:
-    """A struct with either `texts`, the event's values as text, or the `reason` why there are none.
+def _split_any(payload: str, fields: Sequence[Field]) -> Column:
+    """A struct with either `texts`, the fields' values as text, or the `reason` why there are none.
 
     VARIANT keeps the JSON types, whereas `from_json` would take `42` for a string and `"42"` for a price.
     """
-    all_present = ",".join(r"\w+" if name in EVENT_DEFAULTS else r"(?!null)\w+" for name in EVENT_COLUMNS)
-    all_allowed = ",".join(f"({_ALLOWED_TYPES.get(name, 'string')})" for name in EVENT_COLUMNS)
-    well_formed = ",".join(_STRING_FORMS.values())
+    all_present = ",".join(r"(?!null)\w+" if field.default is None else r"\w+" for field in fields)
+    all_allowed = ",".join(f"({field.kind.json_types}|null)" for field in fields)
 
     def describe(values: Column) -> Column:
         types = F.array_join(F.transform(values, lambda value: json_type(value, split_numbers=True)), ",")
         return F.struct(values.cast("array<string>").alias("texts"), types.alias("types"))
 
-    def judge(fields: Column) -> Column:
-        texts, types = fields["texts"], fields["types"]
-        forms = F.concat_ws(",", *[texts[EVENT_COLUMNS.index(name)] for name in _STRING_FORMS])
+    def judge(found: Column) -> Column:
+        texts, types = found["texts"], found["types"]
+        is_bad = ~types.rlike(rf"\A{all_allowed}\z")
+        for index, field in enumerate(fields):
+            if field.kind.has_fixed_form:
+                is_bad |= ~texts[index].rlike(rf"\A{field.kind.plain}\z")
         reason = (
             F.when(texts.isNull(), MALFORMED)
             .when(~types.rlike(rf"\A{all_present}\z"), MISSING_FIELD)
-            .when(~types.rlike(rf"\A{all_allowed}\z") | ~forms.rlike(rf"\A{well_formed}\z"), BAD_VALUE)
+            .when(is_bad, BAD_VALUE)
         )
         return let(reason, lambda fault: F.struct(F.when(fault.isNull(), texts).alias("texts"), fault.alias("reason")))
 
-    return let(let(json_members(json_object(payload), EVENT_COLUMNS), describe), judge)
+    return let(let(json_members(json_object(payload), [field.name for field in fields]), describe), judge)
 
 
-def _split_plain(payload: str) -> Column:
-    """Like `_split_any` for a payload with just the event's keys, in order and plainly written; otherwise null.
+def _split_plain(payload: str, fields: Sequence[Field]) -> Column:
+    """Like `_split_any` for a payload with just the listed keys, in order and plainly written; otherwise null.
 
     Nearly all payloads are like that, and one pattern match costs a fraction of parsing them.
     """
 
-    def member(name: str) -> str:
-        if name in _PLAIN_NUMBERS:
-            return f'"{name}": ?({_PLAIN_NUMBERS[name]})'
-        return f'"{name}": ?"({_STRING_FORMS.get(name, _PLAIN_STRING)})"'
+    def member(field: Field) -> str:
+        quote = '"' if field.kind.json_types == "string" else ""
+        return f'"{field.name}": ?{quote}({field.kind.plain}){quote}'
 
-    plain_or_other = r"(?s)\A(?:\{" + ", ?".join(map(member, EVENT_COLUMNS)) + r"\}|.*)\z"
-    # No plain value holds a quote, so quotes can separate them. Any other payload leaves them all empty.
-    joined = F.regexp_replace(payload, plain_or_other, '"'.join(f"${group + 1}" for group in range(len(EVENT_COLUMNS))))
+    plain_or_other = r"(?s)\A(?:\{" + ", ?".join(map(member, fields)) + r"(\})|.*)\z"
+    # No plain value holds a quote, so quotes can separate them. Any other payload leaves even the brace empty.
+    joined = F.regexp_replace(payload, plain_or_other, '"'.join(f"${group + 1}" for group in range(len(fields) + 1)))
     no_reason = F.lit(None).cast("string").alias("reason")
-    return let(F.split(joined, '"'), lambda texts: F.when(texts[0] != "", F.struct(texts.alias("texts"), no_reason)))
+
+    def if_matched(texts: Column) -> Column:
+        return F.when(texts[len(fields)] != "", F.struct(texts.alias("texts"), no_reason))
+
+    return let(F.split(joined, '"'), if_matched)
 
 
-def _typed_value(index: int, column: StructField) -> str:
-    """SQL that makes one of the `texts` an event column, or null if it is out of range."""
+def _typed_value(index: int, field: Field) -> str:
+    """SQL that makes one of the `texts` a column, or null if it is out of range."""
     text = f"texts[{index}]"
-    if column.name in EVENT_DEFAULTS:
-        text = f"coalesce({text}, string({EVENT_DEFAULTS[column.name]}))"
-    if _STRING_FORMS.get(column.name) == _UUID:
+    if field.default is not None:
+        text = f"coalesce({text}, string({field.default_sql}))"
+    if field.type == "uuid":
         text = f"lower({text})"
-    return f"try_cast({text} AS {column.dataType.simpleString()}) AS {column.name}"
+    return f"try_cast({text} AS {field.kind.stored_as.simpleString()}) AS `{field.name}`"

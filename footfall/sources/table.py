@@ -13,23 +13,30 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Collection, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime, timedelta
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from footfall import schema
 from footfall.errors import TableError, TieOutError
-from footfall.functions.times import month_key, now
+from footfall.functions.times import exact_now, instant, month_key, now
+from footfall.operators.skew import collect_bounded
 from footfall.session import configure
 from footfall.sources.files import Folder, OwnFolder
 
 MONTH = "event_month"
+PART = "part"
 _LOAD = "load"
 
+SMALL_FILE_BYTES = 32 * 1024 * 1024
+
+# Every day that a timestamp can fall on.
+_MAX_PARTS = 4_000_000
+
 # How long a streaming job keeps the files it has replaced, for queries that are still reading them.
 READER_GRACE = timedelta(minutes=30)
 
@@ -54,29 +61,47 @@ class Batch(NamedTuple):
 class TableSpec:
     """A table's columns and layout.
 
-    With `month_from`, it is partitioned by the month of that column. `defaults` holds SQL literals.
+    With `month_from`, it is partitioned by the month of that column; with `parts`, by that SQL expression for an
+    integer, such as `by_day`. `defaults` holds SQL literals. A `stamp` names a further, hidden column for the time
+    at which each row was appended. `notes` are kept with the table when it is created.
     """
 
     columns: StructType
     month_from: str | None = None
+    parts: str | None = None
     sort_by: Sequence[str] = ()
     defaults: Mapping[str, str] = field(default_factory=dict)
+    stamp: str | None = None
+    notes: Mapping[str, Any] = field(default_factory=dict)
+
+    @property
+    def partition_by(self) -> list[str]:
+        return [MONTH] if self.month_from else [PART] if self.parts else []
 
     @property
     def folder_columns(self) -> StructType:
         """The columns that are kept in folder names."""
-        month = {MONTH: schema.INTEGER} if self.month_from else {}
-        return schema.required(**{_LOAD: schema.TEXT}, **month)
+        return schema.required(**{_LOAD: schema.TEXT}, **dict.fromkeys(self.partition_by, schema.INTEGER))
+
+    @property
+    def stamped_columns(self) -> StructType:
+        return schema.combined(self.columns, [StructField(self.stamp, schema.TIME)] if self.stamp else [])
+
+
+def by_day(time: str) -> str:
+    """`TableSpec.parts` for one part per day of a time or date column."""
+    return f"unix_date(date({time}))"
 
 
 @dataclass(frozen=True)
 class Manifest:
-    """One version of a table: its folders and the last batch number taken from each writer."""
+    """One version of a table: its folders, the last batch number taken from each writer, and notes on its origin."""
 
     version: int = 0
     exists: bool = False
     folders: Sequence[str] = ()
     batches: Mapping[str, int] = field(default_factory=dict)
+    notes: Mapping[str, Any] = field(default_factory=dict)
 
 
 class Table:
@@ -98,11 +123,12 @@ class Table:
     def exists(self) -> bool:
         return self._refresh().exists
 
-    def create(self) -> Table:
-        """Create the table if it is absent; an existing one keeps its rows."""
+    def create(self, batches: Sequence[Batch] = (), **notes: Any) -> Table:
+        """Create the table if it is absent, as already holding `batches`. An existing one stays as it is."""
         latest = self._refresh()
         if not latest.exists:
-            self._commit(Manifest(latest.version + 1, exists=True))
+            notes = {"created_at": exact_now().isoformat(), **self.spec.notes, **notes}
+            self._commit(Manifest(latest.version + 1, exists=True, batches=dict(batches), notes=notes))
         return self
 
     def drop(self) -> None:
@@ -116,35 +142,58 @@ class Table:
             raise TableError(f"There is no table at {self.path}.")
         return self._latest
 
+    def created_at(self) -> datetime | None:
+        recorded = self.manifest().notes.get("created_at")
+        return recorded and datetime.fromisoformat(recorded)
+
     def holds(self, batch: Batch) -> bool:
         return self.manifest().batches.get(batch.writer, -1) >= batch.number
 
     def partitions(self) -> dict[int | None, list[str]]:
-        """The folders of each month. An unpartitioned table has them all under None."""
+        """The folders of each month or part. An unpartitioned table has them all under None."""
         by_month = defaultdict(list)
         for folder in self.manifest().folders:
-            by_month[int(folder.rpartition("=")[2]) if self.spec.month_from else None].append(folder)
+            by_month[int(folder.rpartition("=")[2]) if self.spec.partition_by else None].append(folder)
         return dict(by_month)
 
-    def files(self) -> DataFrame:
-        """The `folder`, `path` and `bytes` of every data file, from a listing alone."""
-        paths = [f"{self.path}/{folder}" for folder in self.manifest().folders]
+    def files(self, folders: Collection[str] | None = None) -> DataFrame:
+        """The `folder`, `path` and `bytes` of every data file, or those in `folders`, from a listing alone."""
+        listing = self.spark.read.format("binaryFile").option("basePath", self.path).load(self._paths(folders))
         folder = F.regexp_extract("path", f".*/({_LOAD}=.*)/", 1).alias("folder")
-        return self.spark.read.format("binaryFile").load(paths).select(folder, "path", F.col("length").alias("bytes"))
-
-    def read(self, folders: Collection[str] | None = None) -> DataFrame:
-        """The published rows, or those in `folders`. A partitioned table also has `event_month`."""
-        if folders is None:
-            folders = self.manifest().folders
-        reader = self.spark.read.schema(schema.combined(self.spec.columns, self.spec.folder_columns))
-        paths = [f"{self.path}/{folder}" for folder in folders]
-        return reader.option("basePath", self.path).parquet(*paths).drop(_LOAD)
+        return listing.select(folder, "path", F.col("length").alias("bytes"))
+
+    def folder_sizes(self, folders: Collection[str]) -> dict[str, Row]:
+        """Each folder's number of `files`, their `bytes`, and how many of them are `large`."""
+        sizes = self.files(folders).groupBy("folder").agg(
+            F.count("*").alias("files"),
+            F.sum("bytes").alias("bytes"),
+            F.count_if(F.col("bytes") >= SMALL_FILE_BYTES).alias("large"),
+        )
+        return {row.folder: row for row in sizes.collect()}
+
+    def own_folders(self) -> list[str]:
+        """The published folders that this object has written."""
+        return [folder for folder in self.manifest().folders if folder.partition("/")[0] in self._own_loads]
+
+    def read(self, folders: Collection[str] | None = None, stamped: bool = False) -> DataFrame:
+        """The published rows, or those in `folders`. A partitioned table also has `event_month` or `part`."""
+        columns = self.spec.stamped_columns if stamped else self.spec.columns
+        reader = self.spark.read.schema(schema.combined(columns, self.spec.folder_columns))
+        return reader.option("basePath", self.path).parquet(*self._paths(folders)).drop(_LOAD)
+
+    def read_parts_of(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of just those parts that some of the cached `rows` would go to."""
+        if not self.spec.parts:
+            return self.read()
+        touched = collect_bounded(rows.selectExpr(self.spec.parts).distinct(), _MAX_PARTS, "parts")
+        stored = self.partitions()
+        return self.read([folder for (part,) in touched for folder in stored.get(part, [])]).drop(PART)
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> list[str]:
-        """Add rows and return their folders. A batch that the table already holds adds nothing."""
+        """Add rows, stamped with the present time, and return their folders. A batch that is held adds nothing."""
         if batch and self.holds(batch):
             return []
-        folders = self.stage(rows)
+        folders = self.stage(rows.drop(self.spec.stamp) if self.spec.stamp else rows)
         self.publish(add=folders, batches=[batch] if batch else [])
         return folders
 
@@ -155,18 +204,27 @@ class Table:
             self.publish(add=self.stage(rows), retire=previous, batches=[batch] if batch else [])
 
     def stage(self, rows: DataFrame) -> list[str]:
-        """Write rows to folders that no reader sees yet. Each task sorts its own share; nothing is shuffled."""
-        absent = {name: F.lit(None) for name in self.spec.defaults if name not in rows.columns}
-        rows = rows.withColumns(absent).selectExpr(*map(self._conformed, self.spec.columns))
-        partition_by = []
-        if self.spec.month_from:
-            rows, partition_by = rows.withColumn(MONTH, month_key(self.spec.month_from)), [MONTH]
-        if self.spec.sort_by:
-            rows = rows.sortWithinPartitions(*partition_by, *self.spec.sort_by)
-        load = self._root.new_folder(f"{_LOAD}=")
-        self._own_loads[load.name] = load
-        rows.write.options(**_PARQUET_OPTIONS).parquet(load.path, mode="append", partitionBy=partition_by)
-        return [f"{load.name}/{month}" for month in load.names()] if partition_by else [load.name]
+        """Write rows to folders that no reader sees yet. Rows that have a stamp keep it.
+
+        Each task sorts its own share. Only a table with `parts` is shuffled, so that a part gets few files.
+        """
+        spec = self.spec
+        supplied = dict.fromkeys(spec.defaults, F.lit(None))
+        if spec.stamp:
+            supplied[spec.stamp] = instant(exact_now())
+        absent = {name: value for name, value in supplied.items() if name not in rows.columns}
+        rows = rows.withColumns(absent).selectExpr(*map(self._conformed, spec.stamped_columns))
+        if spec.month_from:
+            rows = rows.withColumn(MONTH, month_key(spec.month_from))
+        elif spec.parts:
+            rows = rows.withColumn(PART, F.expr(spec.parts).cast("int")).hint("rebalance", PART)
+        if spec.sort_by:
+            rows = rows.sortWithinPartitions(*spec.partition_by, *spec.sort_by)
+        load = self._new_load()
+        rows.write.options(**_PARQUET_OPTIONS).parquet(load.path, mode="append", partitionBy=spec.partition_by)
+        subfolders = load.names() if spec.partition_by else [""]
+        folders = [f"{load.name}/{subfolder}" for subfolder in subfolders] + self._set_small_apart(load, subfolders)
+        return [folder.rstrip("/") for folder in folders]
 
     def audit(self, staged: Collection[str], expected: DataFrame, *totals: Column) -> None:
         """Raise unless the staged folders have the same `totals` as the `expected` rows."""
@@ -182,7 +240,8 @@ class Table:
             if not retire.issubset(latest.folders):
                 raise TableError(f"Another job has already replaced some of these files of {self.path}.")
             folders = [*(folder for folder in latest.folders if folder not in retire), *add]
-            if self._commit(Manifest(latest.version + 1, True, folders, {**latest.batches, **dict(batches)})):
+            held = {**latest.batches, **dict(batches)}
+            if self._commit(replace(latest, version=latest.version + 1, folders=folders, batches=held)):
                 return
 
     def sweep(self, grace: timedelta = timedelta(0)) -> None:
@@ -210,6 +269,29 @@ class Table:
                 unused += [month for month in months if month not in published]
         return [f"{self.path}/{folder}" for folder in unused]
 
+    def _paths(self, folders: Collection[str] | None) -> list[str]:
+        return [f"{self.path}/{folder}" for folder in (self.manifest().folders if folders is None else folders)]
+
+    def _new_load(self, prefix: str = f"{_LOAD}=") -> OwnFolder:
+        load = self._root.new_folder(prefix)
+        self._own_loads[load.name] = load
+        return load
+
+    def _set_small_apart(self, load: OwnFolder, subfolders: list[str]) -> list[str]:
+        """Give small files that lie beside large ones a folder of their own, which can later be merged alone."""
+        if load.total_bytes() <= SMALL_FILE_BYTES:
+            return []
+        twin, folders = None, []
+        for subfolder in subfolders:
+            sizes = load.file_sizes(subfolder)
+            small = [name for name, size in sizes.items() if size < SMALL_FILE_BYTES]
+            if 0 < len(small) < len(sizes):
+                twin = twin or self._new_load(f"{load.name}-")
+                for name in small:
+                    load.hand_over(f"{subfolder}/{name}", twin)
+                folders.append(f"{twin.name}/{subfolder}")
+        return folders
+
     def _conformed(self, column: StructField) -> str:
         """SQL for a column as declared: of its type, with its default for a null, or failing on one."""
         value = name = f"`{column.name}`"
@@ -239,5 +321,10 @@ class Table:
         return True
 
 
+def write_of(folder: str) -> str:
+    """The name that all folders of one write have in common."""
+    return folder.partition("/")[0].partition("-")[0]
+
+
 def _manifest_name(version: int) -> str:
     return f"{version:010d}.json"

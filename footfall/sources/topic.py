@@ -23,6 +23,8 @@ from footfall.sources.files import Folder
 BEGINNING = "beginning"
 LATEST = "latest"
 
+DEFAULT_GROUP = "table_loader"
+
 # Where a new reader starts: at either end, or at an offset per partition (the beginning for those left out).
 Start = Literal["beginning", "latest"] | Mapping[int, int]
 
@@ -49,7 +51,7 @@ class BrokerTopic:
     username: str
     password: str = field(repr=False)
     mechanism: str = "SCRAM-SHA-256"
-    group: str = "table_loader"
+    group: str = DEFAULT_GROUP
     messages_per_batch: int = 1_000_000
     partitions: int | None = None
 
@@ -63,6 +65,14 @@ class BrokerTopic:
     def describe(self) -> str:
         return f"topic {self.name} at {self.brokers}, {self.mechanism} login over TLS"
 
+    def without_secrets(self, text: str) -> str:
+        return text.replace(_quoted(self.password), "***").replace(self.password, "***")
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """All messages that the broker still has."""
+        reader = configure(spark).read.format("kafka").options(**self._connection_options(), subscribe=self.name)
+        return kafka_messages(reader.option("minPartitions", spark.sparkContext.defaultParallelism).load())
+
     def reader_options(self, start: Start = BEGINNING) -> dict[str, str]:
         return {
             **self._connection_options(),
@@ -111,10 +121,14 @@ class FolderTopic:
 
     path: str
     files_per_batch: int = 64
+    group: str = DEFAULT_GROUP
 
     def describe(self) -> str:
         return f"folder {self.path}, no login"
 
+    def without_secrets(self, text: str) -> str:
+        return text
+
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages so far."""
         paths = [self.path] if Folder(spark, self.path).has("") else []
@@ -166,7 +180,8 @@ def topic_from_settings(settings: Mapping[str, str] = os.environ) -> Topic:
         return {argument: kind(settings[name]) for argument, (name, kind) in names.items() if settings.get(name)}
 
     if settings.get("FOOTFALL_TOPIC_FOLDER"):
-        return FolderTopic(settings["FOOTFALL_TOPIC_FOLDER"], **given(files_per_batch=("FOOTFALL_BATCH_FILES", int)))
+        options = given(files_per_batch=("FOOTFALL_BATCH_FILES", int), group=("FOOTFALL_GROUP", str))
+        return FolderTopic(settings["FOOTFALL_TOPIC_FOLDER"], **options)
     return BrokerTopic(
         brokers=settings.get("FOOTFALL_BROKERS", ""),
         name=settings.get("FOOTFALL_TOPIC", ""),
@@ -206,8 +221,12 @@ def committed_offsets(commits: DataFrame, group: str) -> dict[int, int]:
 
 def offset_of_partition(offsets: Mapping[int, int]) -> Column:
     """The entry of `offsets` for a row's `partition_no`, null if there is none."""
+    return F.try_element_at(offsets_map(offsets), "partition_no")
+
+
+def offsets_map(offsets: Mapping[int, int]) -> Column:
     entries = ", ".join(f"{int(partition)}L, {int(offset)}L" for partition, offset in offsets.items())
-    return F.try_element_at(F.expr(f"map({entries})").cast("map<bigint,bigint>"), "partition_no")
+    return F.expr(f"map({entries})").cast("map<bigint,bigint>")
 
 
 def _counted(rows: DataFrame) -> tuple[DataFrame, Observation]:

@@ -1,24 +1,47 @@
 """The stored tables of one shop, all under one folder."""
 
-from datetime import datetime
+from collections.abc import Sequence
+from datetime import datetime, timedelta
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall import schema
+from footfall.errors import TableError
 from footfall.functions.times import instant, month_number
 from footfall.schema import LONG, TEXT, TIME
 from footfall.sources.files import Folder
+from footfall.sources.messages import EVENT_FIELDS, Field
+from footfall.sources.status import MAX_SILENCE, RUNNING, Status, read_status
 from footfall.sources.table import MONTH, Table, TableSpec
 
-# Sorted by what reports filter on, from few distinct values to many, so that Parquet statistics skip the rest.
-EVENTS = TableSpec(
-    schema.EVENT,
-    month_from="event_time",
-    sort_by=("event_type", "country", "event_time"),
-    defaults=schema.EVENT_DEFAULTS,
-)
+LOADER = "loader"
+
+# The note that a rollup has if it follows the topic by itself, as a live view.
+FED_BY_VIEW = "fed_by_view"
+
+_UNKNOWN_LAYOUT = TableSpec(schema.required())
+
+
+def events_layout(fields: Sequence[Field]) -> TableSpec:
+    """A table of messages' fields, by the month of the first time among them, with each row's insert time.
+
+    It is sorted by what reports filter on, from few distinct values to many, so that Parquet statistics skip the rest.
+    """
+    columns = schema.required(**{field.name: field.kind.stored_as for field in fields})
+    time = next((field.name for field in fields if field.type == "timestamp"), None)
+    return TableSpec(
+        columns,
+        month_from=time,
+        sort_by=tuple(name for name in ("event_type", "country", time) if name in columns.names),
+        defaults={field.name: field.default_sql for field in fields if field.default is not None},
+        stamp="inserted_at",
+        notes={"fields": fields},
+    )
+
+
+EVENTS = events_layout(EVENT_FIELDS)
 
 # Partial sums: a key can have many rows, and readers add them up.
 MINUTE_ROLLUP = TableSpec(schema.MINUTE_TOTAL, month_from="minute", sort_by=("minute", "event_type"))
@@ -31,21 +54,40 @@ QUARANTINE = TableSpec(
 LOAD_LEDGER = TableSpec(
     schema.combined(
         schema.required(partition_no=LONG, messages=LONG, stored=LONG, rejected=LONG, next_offset=LONG),
-        schema.optional(earliest_event=TIME, latest_event=TIME),
-    )
+        schema.optional(earliest_event=TIME, latest_event=TIME, consumer_group=TEXT, member_name=TEXT),
+    ),
+    defaults={
+        **dict.fromkeys(("messages", "stored", "rejected"), "0"),
+        **dict.fromkeys(("earliest_event", "latest_event", "member_name"), "NULL"),
+    },
+    stamp="committed_at",
 )
 
 
 class Warehouse:
-    """The tables under `path`. Naming one does not create it."""
+    """The tables under `path`. Naming one does not create it.
 
-    def __init__(self, spark: SparkSession, path: str):
+    `fields` gives a new events table other columns than those of web events. The table remembers them.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, fields: Sequence[Field] | None = None):
         self.spark = spark
         self.path = str(path).rstrip("/")
+        self._wanted_fields = fields and tuple(fields)
+
+    @cached_property
+    def event_fields(self) -> tuple[Field, ...]:
+        table = self.table("web_events", _UNKNOWN_LAYOUT)
+        if not table.exists():
+            return self._wanted_fields or EVENT_FIELDS
+        fields = tuple(map(Field._make, table.manifest().notes.get("fields", EVENT_FIELDS)))
+        if self._wanted_fields not in (None, fields):
+            raise TableError(f"The table at {table.path} was created with other columns.")
+        return fields
 
     @cached_property
     def events(self) -> Table:
-        return self.table("web_events", EVENTS)
+        return self.table("web_events", events_layout(self.event_fields))
 
     @cached_property
     def minute_rollup(self) -> Table:
@@ -59,6 +101,27 @@ class Warehouse:
     def load_ledger(self) -> Table:
         return self.table("load_ledger", LOAD_LEDGER)
 
+    @cached_property
+    def releases(self) -> Table:
+        """Which correction took each message out of the quarantine, and the event that it gave."""
+        release = schema.required(replay_no=LONG, partition_no=LONG, log_offset=LONG, correction_id=LONG)
+        return self.table("quarantine_releases", TableSpec(schema.combined(release, self.events.spec.columns)))
+
+    def commits(self) -> DataFrame:
+        """The loaders' positions, as `schema.CONSUMER_COMMIT`. Each is past all that its loader has read."""
+        entries = self.load_ledger.read(stamped=True).where(F.isnotnull("consumer_group"))
+        newest = [F.max(name).alias(name) for name in ("next_offset", "committed_at")]
+        positions = entries.groupBy("consumer_group", "partition_no", "member_name").agg(*newest)
+        return positions.select(schema.CONSUMER_COMMIT.names)
+
+    def inserts_feed_rollup(self) -> bool:
+        """Whether there is a rollup for inserts to add to. Raises if a live view already feeds it."""
+        if not self.minute_rollup.exists():
+            return False
+        if FED_BY_VIEW in self.minute_rollup.manifest().notes:
+            raise TableError(f"A live view feeds the rollup of {self.path}, so inserts cannot feed it too.")
+        return True
+
     def table(self, name: str, spec: TableSpec) -> Table:
         return Table(self.spark, f"{self.path}/{name}", spec)
 
@@ -70,13 +133,31 @@ class Warehouse:
 
     def unreferenced_paths(self) -> list[str]:
         """The folders on storage that are no longer, or not yet, part of any table."""
-        tables = (self.table(name, TableSpec(schema.required())) for name in Folder(self.spark, self.path).names())
+        tables = (self.table(name, _UNKNOWN_LAYOUT) for name in Folder(self.spark, self.path).names())
         return [path for table in tables for path in table.unreferenced_paths()]
 
     def checkpoint_path(self, job: str) -> str:
         """Where a streaming job keeps its progress."""
         return f"{self.path}/checkpoints/{job}"
 
+    def status_path(self, job: str = "") -> str:
+        """Where a streaming job reports its state."""
+        return f"{self.path}/status/{job}"
+
+    def job_status(self, job: str = LOADER, max_silence: timedelta = MAX_SILENCE) -> Status:
+        return read_status(self.spark, self.status_path(job), max_silence)
+
+    def require_idle(self) -> None:
+        """Raise if a loader is running on these tables."""
+        for job in Folder(self.spark, self.status_path()).names():
+            if self.job_status(job).state == RUNNING:
+                raise TableError(f"The job {job} is writing to {self.path}. Stop it first.")
+
+    def require_safe_to_write(self) -> None:
+        """`require_idle`, except on HDFS: only there does a rename refuse to overwrite another writer's manifest."""
+        if not Folder(self.spark, self.path).uri.startswith("hdfs:"):
+            self.require_idle()
+
 
 def events_since(events: DataFrame, start: datetime) -> DataFrame:
     """Events at or after `start`. Spark cannot tell the months from a time filter, so that filter is added."""

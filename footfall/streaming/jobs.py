@@ -42,31 +42,25 @@ def start_job(
     tables recognise it. Batch numbers restart with a new checkpoint, so each checkpoint is its own writer.
     """
     spark = stream.sparkSession
-    progress = Folder(spark, checkpoint)
-    _choose_settings(spark, progress)
-    writer = progress.remember("writer.json", lambda: uuid.uuid4().hex)
+    writer = writer_of(spark, checkpoint)
     trigger = {"availableNow": True} if every is None else {"processingTime": f"{every.total_seconds()} seconds"}
-    return (
-        stream.writeStream.foreachBatch(lambda rows, number: store(rows, Batch(writer, number)))
-        .outputMode(output_mode)
-        .option("checkpointLocation", checkpoint)
-        .trigger(**trigger)
-        .start()
-    )
+    with _streaming_settings(spark, Folder(spark, checkpoint)):
+        return (
+            stream.writeStream.foreachBatch(lambda rows, number: store(rows, Batch(writer, number)))
+            .outputMode(output_mode)
+            .option("checkpointLocation", checkpoint)
+            .trigger(**trigger)
+            .start()
+        )
 
 
-@contextmanager
-def caught_up(query: StreamingQuery) -> Iterator[None]:
-    """Wait until a running job has worked through its source; it keeps running to the end of the block."""
-    try:
-        query.processAllAvailable()
-        yield
-    finally:
-        query.stop()
+def writer_of(spark: SparkSession, checkpoint: str) -> str:
+    """The name under which tables know the batches of the job that keeps its progress in `checkpoint`."""
+    return Folder(spark, checkpoint).remember("writer.json", lambda: uuid.uuid4().hex)
 
 
 def append_batch(outputs: Mapping[Table, DataFrame], batch: Batch) -> None:
-    """Append to each table that lacks the batch, and now and then merge the small files that batches leave.
+    """Append to each table that lacks the batch, and now and then merge the small files that this job has left.
 
     The tables are written side by side but published in the given order.
     """
@@ -78,11 +72,12 @@ def append_batch(outputs: Mapping[Table, DataFrame], batch: Batch) -> None:
         for table in outputs:
             # If an upkeep job has replaced the same files meanwhile, the next compaction takes over.
             with suppress(TableError):
-                compact(table, grace=READER_GRACE)
+                compact(table, grace=READER_GRACE, only=table.own_folders())
 
 
-def _choose_settings(spark: SparkSession, checkpoint: Folder) -> None:
-    """Fill in the streaming settings that the session has left open."""
+@contextmanager
+def _streaming_settings(spark: SparkSession, checkpoint: Folder) -> Iterator[None]:
+    """Fill in, for a block, the settings that the session has left open. A stream copies them when it starts."""
     settings = dict(_STATE_SETTINGS)
     if is_single_machine(spark):
         # Every shuffle partition has a store of its own, and 200 of them swamp a few cores.
@@ -92,5 +87,11 @@ def _choose_settings(spark: SparkSession, checkpoint: Folder) -> None:
         settings["spark.sql.streaming.checkpointFileManagerClass"] = (
             "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
         )
-    for name, value in settings.items():
-        spark.conf.set(name, spark.conf.get(name, value))
+    left_open = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in left_open:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in left_open:
+            spark.conf.unset(name)

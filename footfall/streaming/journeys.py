@@ -1,7 +1,8 @@
 """Live views in which a late event changes what its neighbours in time mean.
 
 Their state is kept in tables, not per key in the state store: one session can hold a third of all events,
-and tables let every batch spread it over the cluster. A batch reworks only what its events can affect.
+and tables let every batch spread it over the cluster. The tables are divided by day, and a batch opens only the
+days that its events can affect.
 """
 
 from datetime import timedelta
@@ -10,34 +11,43 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.measures import is_cart, is_purchase, is_view
-from footfall.functions.times import HOUR_SECONDS, earliest
+from footfall.functions.times import HOUR_SECONDS
 from footfall.operators.skew import broadcast_if_small
 from footfall.reports.funnels import STAGES, checkout_waits, funnel_levels
 from footfall.reports.visits import VISIT_GAP, add_up_visits, visit_fragments, with_merged_start
 from footfall.schema import BOOLEAN, DATE, EVENT, INTEGER, LONG, MONEY, TEXT, TIME, combined, optional, required
 from footfall.scratch import cached, materialize
 from footfall.sources.keyed_table import DELETED, KeyedTable
-from footfall.sources.table import READER_GRACE, Batch, Table, TableSpec
+from footfall.sources.table import READER_GRACE, Batch, Table, TableSpec, by_day
 from footfall.sources.warehouse import Warehouse
 from footfall.streaming.jobs import append_batch
 from footfall.streaming.views import KeyedView, LiveView
 
 
 class UserVisits(KeyedView):
-    """Each user's visits, split by 30 minutes of silence. A late event can extend a visit or join two."""
+    """Each user's visits, split by 30 minutes of silence. A late event can extend a visit or join two.
+
+    A visit is stored under every day that it reaches into, so the days around an event have all that it can touch.
+    """
 
     name = "user_visits"
-    _columns = required(user_id=LONG, visit_start=TIME, visit_end=TIME, events=LONG, revenue=MONEY)
-    _key = ("user_id", "visit_start")
+    _columns = required(day=DATE, user_id=LONG, visit_start=TIME, visit_end=TIME, events=LONG, revenue=MONEY)
+    _key = ("day", "user_id", "visit_start")
+    _parts = by_day("day")
+
+    def read(self) -> DataFrame:
+        return self._result.read().where(F.col("day") == F.to_date("visit_start")).drop("day")
 
     def _changes(self, events: DataFrame) -> DataFrame:
         return events.select("user_id", "event_time", "event_type", "price")
 
     def _store(self, changes: DataFrame, batch: Batch) -> None:
         with cached(visit_fragments(changes)) as fragments:
-            within_reach = F.col("visit_end") >= earliest(fragments, "visit_start") - VISIT_GAP
-            stored = self._result.look_up(fragments.select("user_id"), within_reach)
-            self._result.upsert(self._changed_visits(stored, fragments), batch)
+            reach = F.sequence(F.to_date(F.col("visit_start") - VISIT_GAP), F.to_date(F.col("visit_end") + VISIT_GAP))
+            stored = self._result.look_up(fragments.select(F.explode(reach).alias("day"), "user_id"))
+            visits = self._changed_visits(stored.drop("day").distinct(), fragments)
+            days = F.explode(F.sequence(F.to_date("visit_start"), F.to_date("visit_end")))
+            self._result.upsert(visits.withColumn("day", days), batch)
 
     @staticmethod
     def _changed_visits(stored: DataFrame, fragments: DataFrame) -> DataFrame:
@@ -61,6 +71,7 @@ class CheckoutWaits(KeyedView):
     name = "checkout_waits"
     _columns = required(session_id=TEXT, event_id=TEXT, purchased_at=TIME, carted_at=TIME, wait_ms=LONG)
     _key = ("session_id", "event_id", "purchased_at")
+    _parts = by_day("purchased_at")
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
@@ -84,6 +95,7 @@ class DailyFunnel(LiveView):
 
     name = "daily_funnel"
 
+    _SESSION_PARTS = 16
     _SESSION = combined(
         required(session_id=TEXT, start_day=DATE, level=INTEGER, has_cart=BOOLEAN),
         optional(former_day=DATE, former_level=INTEGER),
@@ -92,7 +104,9 @@ class DailyFunnel(LiveView):
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
         self._log = _SessionLog(warehouse, f"{self.name}_log")
-        self._sessions = KeyedTable(warehouse, f"{self.name}_sessions", self._SESSION, ["session_id"])
+        # A session can have begun on any day, so these are divided by their id instead.
+        parts = f"pmod(xxhash64(session_id), {self._SESSION_PARTS})"
+        self._sessions = KeyedTable(warehouse, f"{self.name}_sessions", self._SESSION, ["session_id"], parts)
 
     def _open_result(self) -> Table:
         columns = required(start_day=DATE, level=INTEGER, sessions=LONG)
@@ -144,7 +158,7 @@ class _SessionLog:
 
     def __init__(self, warehouse: Warehouse, name: str, *more_columns: str):
         columns = combined([EVENT[column] for column in ("session_id", "event_time", "event_type", *more_columns)])
-        self._table = warehouse.table(name, TableSpec(columns, sort_by=["event_time"])).create()
+        self._table = warehouse.table(name, TableSpec(columns, parts=by_day("event_time"))).create()
 
     def append(self, events: DataFrame, batch: Batch) -> None:
         append_batch({self._table: events.distinct()}, batch)
@@ -152,7 +166,7 @@ class _SessionLog:
     def read(self, hours: DataFrame) -> DataFrame:
         """The events in the given sessions' hours. Joining by hour also spreads a busy session over the tasks."""
         with cached(hours):
-            logged = self._table.read().where(F.col("event_time") >= earliest(hours, "hour"))
+            logged = self._table.read_parts_of(hours.withColumnRenamed("hour", "event_time"))
             logged = logged.withColumn("hour", F.date_trunc("hour", "event_time"))
             return materialize(logged.join(broadcast_if_small(hours), hours.columns, "left_semi").drop("hour"))
 

@@ -1,100 +1,179 @@
 """The loader: from a topic's JSON messages to the stored tables."""
 
+import logging
+import threading
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from footfall.functions.measures import count_sum
-from footfall.functions.times import instant, month_key, seconds_between
+from footfall.errors import TableError
+from footfall.functions.times import month_key
+from footfall.reports.loading import ledger_totals, loader_health
 from footfall.reports.minutes import minute_totals
 from footfall.scratch import cached
+from footfall.sources.files import Folder
 from footfall.sources.messages import accepted, decode_messages, rejected
+from footfall.sources.status import FAILED, RUNNING, STOPPED, Status, StatusWriter
 from footfall.sources.table import Batch
-from footfall.sources.topic import BEGINNING, Start, Topic
-from footfall.sources.warehouse import Warehouse
-from footfall.streaming.jobs import append_batch, start_job
+from footfall.sources.topic import BEGINNING, FolderTopic, Start, Topic, offsets_map
+from footfall.sources.warehouse import LOADER, Warehouse
+from footfall.streaming.jobs import append_batch, start_job, writer_of
+from footfall.upkeep.routine import Upkeep
+
+SECONDS_BETWEEN_SIGNS_OF_LIFE = 15
+
+_MAX_ERROR_CHARACTERS = 2000
 
 
 class Loader:
     """Stores every valid message as an event and keeps every other one in the quarantine.
 
-    Each batch is also entered in a ledger and, if the warehouse has one, added to the minute rollup. There is
-    no watermark: history arrives days out of order and all of it counts. Each table takes a batch once, so a
-    stop at any point, even between two of them, loses and doubles nothing.
+    Each batch is also added to the minute rollup, if the warehouse has one, and entered in a ledger, which gives
+    the positions of the topic's consumer group. There is no watermark: history arrives days out of order and all
+    of it counts. Each table takes a batch once, so a stop at any point, even between two of them, loses and doubles
+    nothing. The loader reports its state in the warehouse, also while it is idle.
 
     `start` only matters the first time that a loader of this `name` runs on the warehouse.
     """
 
-    def __init__(self, warehouse: Warehouse, topic: Topic, start: Start = BEGINNING, name: str = "loader"):
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        topic: Topic,
+        start: Start = BEGINNING,
+        name: str = LOADER,
+        upkeep: Upkeep | None = None,
+    ):
         self._warehouse = warehouse
         self._topic = topic
         self._start = start
-        self._checkpoint = warehouse.checkpoint_path(name)
+        self._name = name
+        self._upkeep = upkeep
         self._query: StreamingQuery | None = None
+        self._reporter: threading.Thread | None = None
 
     def run(self, every: timedelta | None = timedelta(seconds=10)) -> StreamingQuery:
         """Create the tables if absent and start loading in the background, until the query is stopped."""
-        for table in (self._warehouse.events, self._warehouse.quarantine, self._warehouse.load_ledger):
+        warehouse = self._warehouse
+        if warehouse.job_status(self._name).state == RUNNING:
+            raise TableError(f"The job {self._name} is already running on {warehouse.path}.")
+        for table in (warehouse.events, warehouse.quarantine, warehouse.load_ledger):
             table.create()
-        messages = self._topic.read_stream(self._warehouse.spark, self._checkpoint, self._start)
-        # Only rejected payloads are needed again; the others would more than double the cached batch.
-        decoded = decode_messages(messages).drop("msg_key", "appended_at")
-        decoded = decoded.withColumn("payload", F.when(F.isnotnull("reason"), F.col("payload")))
-        self._query = start_job(decoded, self._store, self._checkpoint, every)
+        reports = StatusWriter(warehouse.spark, warehouse.status_path(self._name))
+        reports.report(self._status(RUNNING))
+        try:
+            self._query = self._start_query(every)
+        except Exception as error:
+            reports.report(self._status(FAILED, error))
+            raise
+        self._reporter = threading.Thread(target=self._keep_reporting, args=(self._query, reports), daemon=True)
+        self._reporter.start()
         return self._query
 
     def drain(self) -> None:
-        """Load what is waiting in the topic, in batches of bounded size, and return."""
-        self.run(every=None).awaitTermination()
+        """Load what is waiting in the topic, in batches of bounded size, finish any upkeep, and return."""
+        try:
+            self.run(every=None).awaitTermination()
+        finally:
+            self.stop()
+        if self._upkeep:
+            self._upkeep.run_and_check(self._warehouse)
+
+    @contextmanager
+    def caught_up(self) -> Iterator[None]:
+        """Load without pauses and wait until the topic is worked through. Loading ends with the block."""
+        try:
+            self.run(every=timedelta(0)).processAllAvailable()
+            yield
+        finally:
+            self.stop()
+
+    def stop(self) -> None:
+        """Stop loading if that is still going on, and wait until the outcome is on record."""
+        if self._query:
+            self._query.stop()
+            self._reporter.join()
 
     def progress(self) -> DataFrame:
-        """Per partition: messages read, stored and rejected, the next offset, and the range of event times."""
-        return _ledger_totals(self._warehouse.load_ledger.read())
+        """The `ledger_totals` of all that has been loaded."""
+        return ledger_totals(self._warehouse.load_ledger.read())
 
     def health(self, as_of: datetime) -> DataFrame:
-        """The job's state (running, stopped or failed) and source, and how fresh the stored table is."""
-        events = self._warehouse.events
-        _, newest_month = max(events.partitions().items(), default=(None, []))
-        latest_event = events.read(newest_month).agg(F.max("event_time")).scalar()
-        counts = (count_sum("messages").alias("messages_read"), count_sum("stored").alias("rows_stored"))
-        return (
-            self._warehouse.load_ledger.read()
-            .agg(F.lit(self._state()).alias("state"), F.lit(self._source()).alias("source"), *counts)
-            .withColumn("latest_event", latest_event)
-            .withColumn("seconds_behind", seconds_between("latest_event", instant(as_of)))
-        )
-
-    def _state(self) -> str:
-        if self._query and self._query.isActive:
-            return "running"
-        return "failed" if self._query and self._query.exception() else "stopped"
-
-    def _source(self) -> str:
-        progress = self._query and self._query.lastProgress
-        return self._topic.describe() + (f", read as {progress.sources[0].description}" if progress else "")
+        """This job's `loader_health`."""
+        if self._query and not self._query.isActive:
+            self.stop()
+        return loader_health(self._warehouse, as_of, self._name)
+
+    def _start_query(self, every: timedelta | None) -> StreamingQuery:
+        warehouse, checkpoint = self._warehouse, self._warehouse.checkpoint_path(self._name)
+        messages = self._topic.read_stream(warehouse.spark, checkpoint, self._start)
+        if isinstance(self._start, Mapping):
+            self._commit_start(self._start, writer_of(warehouse.spark, checkpoint))
+        # Only rejected payloads are needed again; the others would more than double the cached batch.
+        decoded = decode_messages(messages, warehouse.event_fields).drop("msg_key", "appended_at")
+        decoded = decoded.withColumn("payload", F.when(F.isnotnull("reason"), F.col("payload")))
+        return start_job(decoded, self._store, checkpoint, every)
+
+    def _commit_start(self, offsets: Mapping[int, int], writer: str) -> None:
+        """Pass on the positions that were taken over, so that a successor skips quiet partitions' history too."""
+        ledger = self._warehouse.load_ledger
+        if not ledger.holds(Batch(writer, 0)):
+            entries = ledger.spark.range(1).select(F.explode(offsets_map(offsets)).alias("partition_no", "next_offset"))
+            ledger.append(entries.withColumn("consumer_group", F.lit(self._topic.group)), Batch(f"{writer} start", 0))
 
     def _store(self, decoded: DataFrame, batch: Batch) -> None:
-        warehouse = self._warehouse
+        warehouse, spec = self._warehouse, self._warehouse.events.spec
         with cached(decoded):
             events = accepted(decoded)
             # Ranges of the stored order split a large month evenly, without a file per task for every small one.
-            layout = [month_key("event_time"), *warehouse.events.spec.sort_by, "log_offset"]
+            month = [month_key(spec.month_from)] if spec.month_from else []
             outputs = {
-                warehouse.events: events.repartitionByRange(*layout),
+                warehouse.events: events.repartitionByRange(*month, *spec.sort_by, "log_offset"),
                 warehouse.quarantine: rejected(decoded).hint("rebalance"),
             }
-            if warehouse.minute_rollup.exists():
+            if warehouse.inserts_feed_rollup():
                 outputs[warehouse.minute_rollup] = minute_totals(events)
             # The ledger comes last, so that it never shows a position whose rows are not stored yet.
-            outputs[warehouse.load_ledger] = _ledger_totals(_ledger_entries(decoded))
-            append_batch(outputs, batch)
-
-
-def _ledger_entries(decoded: DataFrame) -> DataFrame:
+            member = {"consumer_group": F.lit(self._topic.group), "member_name": F.lit(batch.writer)}
+            entries = ledger_totals(_ledger_entries(decoded, spec.month_from)).withColumns(member)
+            append_batch(outputs | {warehouse.load_ledger: entries}, batch)
+        if self._upkeep and (batch.number + 1) % self._upkeep.every_batches == 0:
+            self._upkeep.run(warehouse)
+
+    def _keep_reporting(self, query: StreamingQuery, reports: StatusWriter) -> None:
+        try:
+            while not query.awaitTermination(SECONDS_BETWEEN_SIGNS_OF_LIFE):
+                try:
+                    reports.report(self._status(RUNNING))
+                except (OSError, Py4JJavaError):
+                    logging.getLogger(__name__).exception("The loader could not report that it is running.")
+        except StreamingQueryException as error:
+            reports.report(self._status(FAILED, error))
+        else:
+            reports.report(self._status(STOPPED))
+
+    def _status(self, state: str, error: Exception | None = None) -> Status:
+        topic = self._topic
+        cause = error and topic.without_secrets(_cause_of(error))[:_MAX_ERROR_CHARACTERS]
+        folder = Folder(self._warehouse.spark, topic.path).uri if isinstance(topic, FolderTopic) else None
+        return Status(state, topic.describe(), cause, folder)
+
+
+def _cause_of(error: Exception) -> str:
+    """The messages of the error and its causes, without stack frames and the plan that Spark appends."""
+    lines = f"{type(error).__name__}: {error}".partition("=== Streaming Query ===")[0].splitlines()
+    return "\n".join(dict.fromkeys(line for line in lines if line[:1].strip()))
+
+
+def _ledger_entries(decoded: DataFrame, time: str | None) -> DataFrame:
     is_valid = F.isnull("reason")
-    event_time = F.when(is_valid, F.col("event_time"))
+    event_time = F.when(is_valid, F.col(time) if time else None).cast("timestamp")
     return decoded.select(
         "partition_no",
         F.lit(1).alias("messages"),
@@ -104,12 +183,3 @@ def _ledger_entries(decoded: DataFrame) -> DataFrame:
         event_time.alias("earliest_event"),
         event_time.alias("latest_event"),
     )
-
-
-def _ledger_totals(entries: DataFrame) -> DataFrame:
-    return entries.groupBy("partition_no").agg(
-        *[F.sum(name).alias(name) for name in ("messages", "stored", "rejected")],
-        F.max("next_offset").alias("next_offset"),
-        F.min("earliest_event").alias("earliest_event"),
-        F.max("latest_event").alias("latest_event"),
-    )

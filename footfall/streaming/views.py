@@ -6,6 +6,7 @@ never change the outcome.
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -13,16 +14,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from footfall.errors import TableError
 from footfall.functions.measures import is_purchase, money_sum
 from footfall.functions.sketches import hll_sketch
-from footfall.functions.times import now
+from footfall.functions.times import month_key, now
+from footfall.operators.skew import is_small
 from footfall.reports.audience import user_latest
 from footfall.reports.minutes import add_up, minute_totals
 from footfall.reports.traffic import hourly_counts, traffic_alerts
 from footfall.schema import DOUBLE, EVENT_COLUMNS, LONG, MONEY, TEXT, TIME, required
+from footfall.scratch import cached
 from footfall.sources.keyed_table import KeyedTable
-from footfall.sources.table import READER_GRACE, Batch, Table, TableSpec
-from footfall.sources.warehouse import EVENTS, MINUTE_ROLLUP, Warehouse
+from footfall.sources.table import MONTH, READER_GRACE, Batch, Table, TableSpec, by_day
+from footfall.sources.warehouse import EVENTS, FED_BY_VIEW, Warehouse
 from footfall.streaming.jobs import append_batch, start_job
 
 
@@ -70,24 +74,33 @@ class KeyedView(LiveView):
 
     _columns: StructType
     _key: Sequence[str]
+    _parts: str | None = None
 
     def _open_result(self) -> KeyedTable:
-        return KeyedTable(self._warehouse, self.name, self._columns, self._key)
+        return KeyedTable(self._warehouse, self.name, self._columns, self._key, self._parts)
 
     def _store(self, changes: DataFrame, batch: Batch) -> None:
         self._result.upsert(changes, batch)
 
 
 class MinuteTotals(LiveView):
-    """Events and revenue per minute and type. A batch only appends its own partial sums, so there is no state."""
+    """The warehouse's minute rollup, fed straight from the stream. A batch only appends its own partial sums.
 
-    name = "minute_totals"
+    A rollup has one feeder: this view, or the inserts into the events table.
+    """
+
+    name = "minute_rollup"
+
+    def follow(self, events: DataFrame, every: timedelta | None = None) -> StreamingQuery:
+        if FED_BY_VIEW not in self._result.manifest().notes:
+            raise TableError(f"Inserts feed the rollup of {self._warehouse.path}, so a live view cannot feed it too.")
+        return super().follow(events, every)
 
     def read(self) -> DataFrame:
         return add_up(self._result.read())
 
     def _open_result(self) -> Table:
-        return self._warehouse.table(self.name, MINUTE_ROLLUP).create()
+        return self._warehouse.minute_rollup.create(**{FED_BY_VIEW: True})
 
     def _changes(self, events: DataFrame) -> DataFrame:
         return events.select("event_time", "event_type", "price")
@@ -144,26 +157,26 @@ class HourlyUniques(KeyedView):
 class DistinctEvents(LiveView):
     """An events table that takes each event once, however far apart its copies arrive.
 
-    `dropDuplicates` would shuffle all copies of an event to one task. An aggregate merges them on the map side,
-    and an event is new exactly if the first batch that had it is also the last.
+    The table is its own memory. Copies share their time, so a batch is compared only with the days that it touches.
     """
 
     name = "distinct_events"
-    _output_mode = "update"
+
+    def read(self) -> DataFrame:
+        return self._result.read().select(*EVENT_COLUMNS, month_key("event_time").alias(MONTH))
 
     def _open_result(self) -> Table:
-        return self._warehouse.table(self.name, EVENTS).create()
+        return self._warehouse.table(self.name, replace(EVENTS, month_from=None, parts=by_day("event_time"))).create()
 
     def _changes(self, events: DataFrame) -> DataFrame:
-        return (
-            events.withColumn("batch_time", F.current_timestamp())
-            .groupBy(*EVENT_COLUMNS)
-            .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-            .where("is_new")
-        )
+        return events.select(*EVENT_COLUMNS)
 
     def _store(self, changes: DataFrame, batch: Batch) -> None:
-        append_batch({self._result: changes}, batch)
+        with cached(changes.distinct()) as arrivals:
+            stored, ids = self._result.read_parts_of(arrivals), arrivals.select("event_id")
+            if is_small(ids):
+                stored = stored.join(F.broadcast(ids), "event_id", "left_semi")
+            append_batch({self._result: arrivals.join(stored, list(EVENT_COLUMNS), "left_anti")}, batch)
 
 
 class TrafficAlerts(LiveView):

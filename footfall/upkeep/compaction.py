@@ -1,38 +1,36 @@
 """Merging the small files that frequent inserts leave behind."""
 
 import math
+from collections.abc import Collection
 from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import functions as F
 
 from footfall.parallel import run_together
-from footfall.reports.storage import SMALL_FILE_BYTES
 from footfall.sources.table import Table
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
 
-def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES, grace: timedelta = timedelta(0)) -> None:
-    """Rewrite each month that has several small files as fewer, sorted ones. No row changes.
+def compact(
+    table: Table,
+    target_bytes: int = TARGET_FILE_BYTES,
+    grace: timedelta = timedelta(0),
+    only: Collection[str] | None = None,
+) -> None:
+    """Rewrite each month's small files, or those in the folders `only`, as fewer, sorted ones. No row changes.
 
-    Loads made of large files only are left alone, so a run costs about as much as has arrived since the last.
+    Large files keep their paths, so a run costs about as much as has arrived in small files since the last.
     Rows appended while it runs are kept. See `Table.sweep` for `grace`.
     """
-    folder_sizes = table.files().groupBy("folder").agg(
-        F.count("*").alias("files"),
-        F.count_if(F.col("bytes") < SMALL_FILE_BYTES).alias("small"),
-        F.sum("bytes").alias("bytes"),
-    )
-    # At most one row per entry of the manifest.
-    fragmented = {row.folder: row for row in folder_sizes.where(F.col("small") > 0).collect()}
-
+    sizes = table.folder_sizes(table.manifest().folders if only is None else only)
     merges = []
     for folders in table.partitions().values():
-        loads = [fragmented[folder] for folder in folders if folder in fragmented]
-        if sum(load.small for load in loads) > 1:
+        loads = [sizes[folder] for folder in folders if folder in sizes and not sizes[folder].large]
+        if (files := sum(load.files for load in loads)) > 1:
             wanted_files = math.ceil(sum(load.bytes for load in loads) / target_bytes)
-            merges.append(([load.folder for load in loads], min(wanted_files, sum(load.files for load in loads) - 1)))
+            merges.append(([load.folder for load in loads], min(wanted_files, files - 1)))
 
     staged = run_together([partial(_stage_merged, table, *merge) for merge in merges])
     for (old_folders, _), new_folders in zip(merges, staged):
@@ -41,7 +39,7 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES, grace: timedelt
 
 
 def _stage_merged(table: Table, folders: list[str], file_count: int) -> list[str]:
-    rows = table.read(folders)
+    rows = table.read(folders, stamped=True)
     # Ranges give each file its own stretch of the sort order. A row's place in its old file splits long ties.
     spread = rows.withColumn("_place", F.col("_metadata.row_index"))
     staged = table.stage(spread.repartitionByRange(file_count, *table.spec.sort_by, "_place"))

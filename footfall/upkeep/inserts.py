@@ -14,9 +14,9 @@ def insert_events(warehouse: Warehouse, events: DataFrame) -> DataFrame:
 
     The rollup, if there is one, gets their totals next. After a stop between the two, `rollup.repair` adds them.
     """
-    table = warehouse.events.create()
+    table, has_rollup = warehouse.events.create(), warehouse.inserts_feed_rollup()
     inserted = table.read(table.append(events)).select(*EVENT_COLUMNS)
-    if warehouse.minute_rollup.exists():
+    if has_rollup:
         warehouse.minute_rollup.append(minute_totals(inserted))
     return inserted
 
@@ -29,11 +29,8 @@ def merge_missing_events(warehouse: Warehouse, messages: DataFrame) -> DataFrame
 
 
 def dedupe_events(events: DataFrame) -> DataFrame:
-    """The first stored row of each `event_id`, with the number of `copies` there were.
-
-    Events without `inserted_at` are ordered by their own columns alone.
-    """
-    return _first_per_event(events, *{"inserted_at"}.intersection(events.columns))
+    """The row of each `event_id` with the earliest `inserted_at`, and the number of `copies` there were."""
+    return _first_per_event(events, "inserted_at")
 
 
 def _first_per_event(rows: DataFrame, *arrival_order: str) -> DataFrame:

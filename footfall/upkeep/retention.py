@@ -27,7 +27,9 @@ def oldest_whole_minute(as_of: datetime, retention: timedelta = RETENTION) -> da
     return (utc(as_of) - retention).replace(second=0, microsecond=0) + timedelta(minutes=1)
 
 
-def expire_events(table: Table, as_of: datetime, retention: timedelta = RETENTION) -> None:
+def expire_events(
+    table: Table, as_of: datetime, retention: timedelta = RETENTION, grace: timedelta = timedelta(0)
+) -> None:
     """Remove the expired events. Only the month on the boundary is read, and rewritten if it has any."""
     cutoff = oldest_kept_time(as_of, retention)
     months = table.partitions()
@@ -35,7 +37,7 @@ def expire_events(table: Table, as_of: datetime, retention: timedelta = RETENTIO
     staged = []
 
     boundary_folders = months.get(month_number(cutoff), [])
-    boundary = table.read(boundary_folders)
+    boundary = table.read(boundary_folders, stamped=True)
     if not events_before(boundary, cutoff).isEmpty():
         kept = events_since(boundary, cutoff)
         staged = table.stage(kept)
@@ -44,7 +46,7 @@ def expire_events(table: Table, as_of: datetime, retention: timedelta = RETENTIO
 
     if retired:
         table.publish(add=staged, retire=retired)
-        table.sweep()
+    table.sweep(grace)
 
 
 def drop_month(table: Table, month: int) -> None:

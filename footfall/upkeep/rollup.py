@@ -1,6 +1,6 @@
 """Jobs on the stored minute rollup. Each checks its new files before it publishes them.
 
-Rebuilding and repairing compare two tables, so pause the loader while they run.
+Attaching, rebuilding and repairing compare two tables, so pause the loader while they run.
 """
 
 from datetime import datetime, timedelta
@@ -22,27 +22,45 @@ _BACKFILL = Batch("backfill", 0)
 
 def enable_rollup(warehouse: Warehouse) -> None:
     """Create the rollup if absent, starting from the events stored so far. Every later insert then feeds it."""
-    warehouse.events.create()
-    if not warehouse.minute_rollup.create().holds(_BACKFILL):
-        rebuild_from_table(warehouse.minute_rollup, warehouse.events)
+    attach(warehouse)
+    backfill_from_table(warehouse)
+
+
+def attach(warehouse: Warehouse) -> None:
+    """Create an empty rollup beside the events, which every later insert feeds. `backfill_from_table` adds the rest.
+
+    A batch whose events are stored already counts as earlier, even if the loader has yet to repeat it.
+    """
+    stored = warehouse.events.create().manifest()
+    if not warehouse.inserts_feed_rollup():
+        warehouse.minute_rollup.create(list(map(Batch._make, stored.batches.items())))
+
+
+def backfill_from_table(warehouse: Warehouse) -> None:
+    """`backfill` from the insert times that the events table has recorded."""
+    rollup = warehouse.minute_rollup
+    if not rollup.holds(_BACKFILL) and warehouse.inserts_feed_rollup():
+        backfill(rollup, warehouse.events.read(stamped=True), rollup.created_at())
 
 
 def backfill(rollup: Table, events: DataFrame, created_at: datetime) -> None:
     """Add, exactly once, the events inserted before the rollup was created.
 
-    The cut is by `inserted_at`: an old event that arrived later has already been counted.
+    The cut is by `inserted_at`: an old event that arrived later has already been counted. Rows without one were
+    stored before insert times were recorded.
     """
-    rollup.append(minute_totals(events.where(F.col("inserted_at") < instant(created_at))), _BACKFILL)
+    is_earlier = F.isnull("inserted_at") | (F.col("inserted_at") < instant(created_at))
+    rollup.append(minute_totals(events.where(is_earlier)), _BACKFILL)
 
 
-def compact(rollup: Table) -> None:
-    """Replace the partial sums with one row per minute and type."""
+def compact(rollup: Table, grace: timedelta = timedelta(0)) -> None:
+    """Replace the partial sums with one row per minute and type. See `Table.sweep` for `grace`."""
     folders = rollup.manifest().folders
     partials = rollup.read(folders)
     staged = rollup.stage(add_up(partials))
     rollup.audit(staged, partials, count_sum("events"), money_sum("revenue"))
     rollup.publish(add=staged, retire=folders)
-    rollup.sweep()
+    rollup.sweep(grace)
 
 
 def rebuild(rollup: Table, events: DataFrame, *included: Batch) -> None:

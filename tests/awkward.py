@@ -34,12 +34,14 @@ _BUSY_SESSION = 1
 def awkward_tables() -> dict[str, list[dict]]:
     rng = random.Random(7)
     events = awkward_events(rng)
+    messages = _messages(rng, events)
     return {
         "web_events": events,
-        "topic_messages": _messages(rng, events),
+        "topic_messages": messages,
         "consumer_commits": _commits(),
         "minute_partials": _partials(rng, events),
         "query_log": _query_log(rng),
+        "message_corrections": _corrections(rng, messages, events),
     }
 
 
@@ -87,6 +89,23 @@ def _messages(rng: random.Random, stored: list[dict]) -> list[dict]:
     return [*messages, message("only rubbish here", partition=9)]
 
 
+def _corrections(rng: random.Random, messages: list[dict], events: list[dict]) -> list[dict]:
+    """Several for most of the short, broken messages, some for sound ones, and some handed in twice."""
+    places = [row for row in messages if len(row["payload"] or "") < 20][1:] + messages[:2]
+    corrections = [
+        {
+            "correction_id": 2**40 - 4 * index - attempt,
+            "partition_no": place["partition_no"],
+            "log_offset": place["log_offset"],
+            "corrected_at": SNAPSHOT_TIME - timedelta(hours=rng.randrange(2)),
+            "payload": rng.choice([None, "{}", *map(payload_of, events[: 3 * index])]),
+        }
+        for index, place in enumerate(places)
+        for attempt in range(4)
+    ]
+    return corrections + corrections[::3]
+
+
 def _commits() -> list[dict]:
     commits = [
         ("table_loader", 0, 600, "2024-05-09"),

@@ -29,6 +29,7 @@ EXPORTS = {
     "consumer_commits": schema.CONSUMER_COMMIT,
     "minute_partials": schema.EXPORTED_MINUTE_TOTAL,
     "query_log": schema.LOGGED_QUERY,
+    "message_corrections": schema.MESSAGE_CORRECTION,
 }
 
 _serial_numbers = itertools.count(1)

@@ -4,23 +4,26 @@ import signal
 
 import pytest
 
+from footfall import schema
 from footfall.cli import main
 from footfall.sources.catalog import unregister
+from footfall.sources.topic import FolderTopic
 from footfall.streaming.loader import Loader
-from tests.support import event, message, write_data_folder
+from tests.support import NOON, deliver, event, files_of, message, payload_of, write_data_folder
 
 EVENTS = [
     event("page_view", "2024-01-05"),
     event("purchase", "2024-04-05", price="12.50", country="NO"),
     event("purchase", "2024-05-05", price="7.25", country="NO"),
 ]
+CORRECTION = dict(correction_id=1, partition_no=0, log_offset=7, corrected_at=NOON, payload=payload_of(event()))
 
 
 @pytest.fixture
 def footfall(spark, warehouse, tmp_path, monkeypatch, capsys):
     """Runs a command line, in which DATA and TABLES stand for the two folders, and returns its output."""
     messages = [message(EVENTS[1]), message(event("click", "2024-05-06"))]
-    exports = write_data_folder(tmp_path, web_events=EVENTS, topic_messages=messages)
+    exports = write_data_folder(tmp_path, web_events=EVENTS, topic_messages=messages, message_corrections=[CORRECTION])
     folders = {"DATA": exports, "TABLES": warehouse.path}
     monkeypatch.setenv("FOOTFALL_TOPIC_FOLDER", str(tmp_path / "topic"))
 
@@ -47,11 +50,12 @@ def test_from_topic_to_reports(footfall, warehouse, tmp_path):
 def test_from_bulk_load_through_upkeep_to_dropping(spark, footfall, warehouse):
     assert "Inserted 3" in footfall("load --data DATA --warehouse TABLES")
     footfall("rebuild-rollup --warehouse TABLES")
-    footfall("backfill-rollup --data DATA --warehouse TABLES --created-at 2024-06-01")
+    footfall("backfill-rollup --warehouse TABLES")
     assert "Inserted 1" in footfall("merge --data DATA --warehouse TABLES")
     assert "files_after" in footfall("compact --warehouse TABLES --report")
     footfall("compact --warehouse TABLES")
-    footfall("expire --warehouse TABLES --as-of 2024-05-10 --days 90")
+    (january,) = files_of(warehouse.events, 202401)
+    assert f"\t{january.parent}\n" in footfall("expire --warehouse TABLES --as-of 2024-05-10 --days 90")
     footfall("drop-month 202404 --warehouse TABLES")
 
     assert "|orphan|    1|" in footfall("repair-rollup --warehouse TABLES --as-of 2024-05-10")
@@ -83,6 +87,50 @@ def test_the_loader_reports_its_health_until_it_is_told_to_stop(spark, footfall,
     assert "|3 " in footfall("run landing_check --data TABLES")
 
 
+def test_the_loaders_own_warehouse_needs_no_export(footfall, tmp_path):
+    deliver(tmp_path / "topic", [message(EVENTS[1], offset=5), message("torn", offset=7)], schema.MESSAGE)
+    footfall("ingest --warehouse TABLES --drain")
+    footfall("attach-rollup --warehouse TABLES")
+    deliver(tmp_path / "topic", [message(EVENTS[2], offset=9)], schema.MESSAGE)
+
+    assert "|table_loader  |0           |8          |1     |" in footfall("run consumer_lag --data TABLES")
+    assert "pending" in footfall("run delivery_audit --data TABLES")
+    successor = footfall(f"ingest --warehouse {tmp_path}/next --resume-from TABLES --drain")
+    assert "|1       |1     |0       |10 " in successor
+    footfall("backfill-rollup --warehouse TABLES")
+    assert "1 messages are released, 0 quarantined" in footfall("replay --data DATA --warehouse TABLES")
+    footfall("ingest --warehouse TABLES --drain --upkeep-every 1 --days 30 --as-of 2024-05-10")
+
+    assert "stopped" in footfall("health --warehouse TABLES")
+    assert "|2 " in footfall("run landing_check --data TABLES")
+    dashboard = footfall("run read_minute_rollup --data TABLES")
+    assert "|1     |12.50" in dashboard and "|1     |7.25" in dashboard
+    for plan in ("arrival_delay_profile", "event_quality_report", "dedupe_events"):
+        footfall(f"run {plan} --data TABLES")
+
+
+def test_a_table_keeps_the_columns_that_it_was_created_with(footfall, warehouse, monkeypatch):
+    footfall("publish --data DATA")
+    monkeypatch.setenv("FOOTFALL_COLUMNS", '[["country", "string"], ["app-build", "integer", -1]]')
+    footfall("ingest --warehouse TABLES --drain")
+
+    assert sorted(map(tuple, warehouse.events.read().collect())) == [("DE", -1), ("NO", -1), ("NO", -1)]
+    monkeypatch.setenv("FOOTFALL_COLUMNS", '[["country", "string"]]')
+    assert "other columns" in footfall("ingest --warehouse TABLES --drain", status=1)
+    monkeypatch.setenv("FOOTFALL_COLUMNS", '[["country", "text"]]')
+    assert "The type of country" in footfall("ingest --warehouse TABLES --drain", status=1)
+
+
+def test_a_second_writer_is_refused_beside_the_loader(footfall, warehouse, tmp_path):
+    footfall("publish --data DATA")
+
+    with Loader(warehouse, FolderTopic(str(tmp_path / "topic"))).caught_up():
+        for command in ("expire", "compact", "ingest", "attach-rollup"):
+            assert "Stop it first" in footfall(f"{command} --warehouse TABLES", status=1)
+
+    footfall("compact --warehouse TABLES")
+
+
 def test_a_missing_export_is_named(footfall):
     assert "query_log.parquet" in footfall("run workload_summary --data TABLES", status=1)
 

@@ -1,15 +1,32 @@
 """Whatever the arrival order, and through crashes and restarts, a live view ends up with the batch answer."""
 
 import random
+from datetime import date
+from pathlib import Path
 
 import pytest
 
 from footfall import schema
+from footfall.errors import TableError
 from footfall.plans import live
+from footfall.plans.rollup import read_minute_rollup
 from footfall.plans.snapshot import SNAPSHOT_TIME
 from footfall.sources.warehouse import Warehouse
 from footfall.streaming import journeys, views
-from tests.support import NOON, assert_same_rows, crash_when_publishing, deliver, event, records, rows_of, run_sql
+from footfall.upkeep.inserts import insert_events
+from footfall.upkeep.rollup import enable_rollup
+from tests.support import (
+    NOON,
+    assert_same_rows,
+    at,
+    crash_when_publishing,
+    deliver,
+    event,
+    frame,
+    records,
+    rows_of,
+    run_sql,
+)
 
 
 class AlertsAtSnapshot(views.TrafficAlerts):
@@ -92,3 +109,43 @@ def test_a_late_cart_addition_replaces_an_earlier_match(feed):
     assert feed(journeys.CheckoutWaits, [event("purchase", 3600), event("add_to_cart", -0.001)]).isEmpty()
     assert rows_of(feed(journeys.CheckoutWaits, [event("add_to_cart", 0)]).select("wait_ms")) == [(3_600_000,)]
     assert rows_of(feed(journeys.CheckoutWaits, [event("add_to_cart", 3599.9985)]).select("wait_ms")) == [(1,)]
+
+
+@pytest.mark.parametrize(
+    "view", [views.DistinctEvents, journeys.UserVisits, journeys.CheckoutWaits, journeys.DailyFunnel]
+)
+def test_a_batch_with_a_very_late_event_opens_no_day_between(spark, feed, warehouse, view):
+    def journey(day: int) -> list[dict]:
+        return [event(kind, f"2024-05-{day} 12:00", session=day) for kind in ("page_view", "add_to_cart", "purchase")]
+
+    feed(view, [*journey(10), *journey(15), *journey(20)])
+    between = list(Path(warehouse.path).glob(f"*/*/part={(date(2024, 5, 15) - date(1970, 1, 1)).days}/*.parquet"))
+    for file in between:
+        # Damaged on purpose: reading this file would fail.
+        file.write_bytes(b"not Parquet")
+
+    feed(view, [*journey(10), *journey(20)])
+
+    assert between
+
+
+def test_a_visit_across_midnight_grows_from_either_end(feed):
+    feed(journeys.UserVisits, [event(when=f"2024-05-02 00:{minute}") for minute in (10, 35, 59)])
+    feed(journeys.UserVisits, [event(when=f"2024-05-01 23:{minute}") for minute in (15, 45)])
+
+    visits = feed(journeys.UserVisits, [event(when="2024-05-02 01:20")])
+
+    assert rows_of(visits.select("visit_start", "events")) == [(at("2024-05-01 23:15"), 6)]
+
+
+def test_the_dashboard_reads_the_live_rollup_which_takes_no_second_feeder(spark, feed, warehouse, tmp_path):
+    feed(views.MinuteTotals, [event(), event()])
+
+    assert rows_of(read_minute_rollup(spark, warehouse.path).select("events")) == [(2,)]
+    with pytest.raises(TableError):
+        insert_events(warehouse, frame(spark, [event()]))
+
+    loaded = Warehouse(spark, str(tmp_path / "loaded"))
+    enable_rollup(loaded)
+    with pytest.raises(TableError):
+        views.MinuteTotals(loaded).follow(spark.readStream.schema(schema.EVENT).parquet(str(tmp_path / "inserts")))

@@ -1,17 +1,32 @@
 """The loader stores every message exactly once, wherever it starts and wherever it stops."""
 
+import time
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from footfall import schema
+from footfall.reports.loading import loader_health
 from footfall.reports.minutes import add_up, minute_totals
-from footfall.sources.topic import LATEST, FolderTopic
+from footfall.sources.status import RUNNING, Status, StatusWriter
+from footfall.sources.topic import LATEST, BrokerTopic, FolderTopic, committed_offsets
 from footfall.sources.warehouse import Warehouse
-from footfall.streaming.jobs import caught_up
 from footfall.streaming.loader import Loader
-from footfall.upkeep import compaction, rollup
-from tests.support import NOON, assert_same_rows, crash_when_publishing, deliver, event, frame, ids_of, message, rows_of
+from footfall.upkeep import compaction, inserts, quarantine, rollup
+from tests.support import (
+    NOON,
+    assert_same_rows,
+    crash_when_publishing,
+    deliver,
+    event,
+    files_of,
+    frame,
+    ids_of,
+    message,
+    payload_of,
+    rows_of,
+)
 
 
 @pytest.fixture
@@ -111,7 +126,7 @@ def test_health_reports_the_real_state(send, new_loader):
     loader, as_of = new_loader(), NOON + timedelta(seconds=30)
     send(message(event(when=0.9)), message("{}"))
 
-    with caught_up(loader.run(every=timedelta(seconds=0.5))):
+    with loader.caught_up():
         health = loader.health(as_of).first()
     assert (health.state, health.messages_read, health.rows_stored, health.seconds_behind) == ("running", 2, 1, 30)
     assert "topic" in health.source
@@ -121,3 +136,111 @@ def test_health_reports_the_real_state(send, new_loader):
     with crash_when_publishing("web_events"):
         loader.drain()
     assert loader.health(as_of).first().state == "failed"
+    assert "staged crash" in loader.health(as_of).first().error
+
+
+def test_an_idle_loader_is_running_and_a_silent_one_has_failed(spark, warehouse, send, new_loader, monkeypatch):
+    monkeypatch.setattr("footfall.streaming.loader.SECONDS_BETWEEN_SIGNS_OF_LIFE", 0.1)
+    send(message(event()))
+
+    def observe(after_seconds: float):
+        time.sleep(after_seconds)
+        return loader_health(warehouse, NOON, max_silence=timedelta(seconds=after_seconds)).first()
+
+    with new_loader().caught_up():
+        assert observe(after_seconds=2).state == "running"
+
+    StatusWriter(spark, warehouse.status_path("loader")).report(Status(RUNNING))
+    died = observe(after_seconds=0.1)
+    assert died.state == "failed" and "No sign of life" in died.error
+
+
+def test_a_recorded_error_has_no_password(warehouse, monkeypatch):
+    # The login is made up for the test.
+    topic = BrokerTopic("broker.example.com:9092", "events", "loader", 'open"sesame')
+
+    def refuse(topic, *_):
+        raise ValueError(f"Bad options: {topic.reader_options()['kafka.sasl.jaas.config']} and {topic.password}")
+
+    monkeypatch.setattr(BrokerTopic, "read_stream", refuse)
+    with pytest.raises(ValueError):
+        Loader(warehouse, topic).run()
+
+    status = warehouse.job_status()
+    assert status.state == "failed" and "Bad options" in status.error and "sesame" not in repr(status)
+
+
+def test_published_positions_never_fall_back_and_cover_quiet_partitions(warehouse, send, new_loader):
+    send(message(event(), offset=20))
+    send(message("read later, at a lower offset", offset=10))
+    new_loader(start={0: 5, 3: 70}).drain()
+    send(message(event(), offset=30))
+    with crash_when_publishing("quarantine"):
+        new_loader(start={0: 5, 3: 70}).drain()
+
+    assert committed_offsets(warehouse.commits(), "table_loader") == {0: 21, 3: 70}
+
+
+def test_insert_times_survive_compaction_and_cut_the_backfill(warehouse, send, new_loader):
+    send(message(event()))
+    with crash_when_publishing("web_events", after=True):
+        new_loader().drain()
+    rollup.attach(warehouse)
+    send(message(event(when=-3600)))
+    new_loader().drain()
+    stamps = rows_of(warehouse.events.read(stamped=True).select("inserted_at"))
+
+    compaction.compact(warehouse.events)
+    for _ in range(2):
+        rollup.backfill_from_table(warehouse)
+
+    assert rows_of(warehouse.events.read(stamped=True).select("inserted_at")) == stamps
+    assert stamps[0] < (warehouse.minute_rollup.created_at(),) < stamps[1]
+    rollup.check_ties_out(warehouse.events.read(), warehouse.minute_rollup.read())
+
+
+def test_the_loader_never_rewrites_a_bulk_load(spark, warehouse, send, new_loader, monkeypatch):
+    monkeypatch.setattr("footfall.streaming.jobs.BATCHES_BETWEEN_COMPACTIONS", 2)
+    inserts.insert_events(warehouse, frame(spark, [event()]))
+    loaded = files_of(warehouse.events)
+    for _ in range(2):
+        send(message(event()))
+
+    new_loader().drain()
+
+    assert len(warehouse.events.read().inputFiles()) == len(loaded) + 1
+    assert not warehouse.events.read().where(F.col("_metadata.file_name") == loaded.pop().name).isEmpty()
+
+
+def test_starting_a_stream_leaves_the_sessions_settings_as_they_were(spark, send, new_loader):
+    send(message(event()))
+
+    new_loader().drain()
+
+    assert not [name for name in spark.conf.getAll if name.startswith("spark.sql.streaming.")]
+
+
+def test_a_replay_that_stops_at_every_table_releases_each_message_once(spark, warehouse, send, new_loader):
+    stored, first, second = event(), event(url="/first"), event(url="/second")
+    rollup.enable_rollup(warehouse)
+    send(message(stored, offset=0), *(message("torn", offset=offset) for offset in (1, 2, 3)))
+    new_loader().drain()
+    offers = [(9, 0, 0, second), (8, 1, 0, None), (7, 1, 1, second), (6, 1, 1, first), (5, 1, 2, second)]
+    offers.append((4, 2, 0, None))
+    rows = [
+        dict(correction_id=number, partition_no=0, log_offset=offset, corrected_at=NOON + timedelta(hours=hours))
+        | {"payload": row and payload_of(row)}
+        for number, offset, hours, row in offers * 2
+    ]
+    corrections = frame(spark, rows, schema.MESSAGE_CORRECTION)
+
+    for table_name in ("quarantine_releases", "web_events", "minute_rollup", "quarantine"):
+        with crash_when_publishing(table_name):
+            quarantine.replay(warehouse, corrections)
+    for _ in range(2):
+        quarantine.replay(warehouse, corrections)
+
+    outcomes = quarantine.outcomes(warehouse, corrections).select("log_offset", "status", "correction_id")
+    assert rows_of(outcomes) == [(1, "loaded", 6), (2, "still_invalid", None), (3, "uncorrected", None)]
+    assert ids_of(warehouse.events.read()) == ids_of([stored, first])
+    rollup.check_ties_out(warehouse.events.read(), warehouse.minute_rollup.read())

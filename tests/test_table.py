@@ -133,6 +133,21 @@ def test_a_keyed_table_gives_each_keys_newest_row_across_folds(spark, warehouse)
     assert len(keyed.read().inputFiles()) < 8
 
 
+def test_a_fold_leaves_large_old_files_and_other_parts_alone(spark, warehouse):
+    columns = required(key=LONG, value=TEXT)
+    keyed = KeyedTable(warehouse, "keyed", columns, ["key"], parts="key % 2", fold_after=4)
+    keyed.upsert(spark.range(4000).selectExpr("id AS key", "sha1(string(id)) AS value"), Batch("writer", 0))
+    base = set(keyed.read().inputFiles())
+
+    for number in range(1, 7):
+        deletion = frame(spark, [{"key": 2 * number, "value": ""}], columns).withColumn(DELETED, F.lit(True))
+        keyed.upsert(deletion, Batch("writer", number))
+
+    assert base < set(keyed.read().inputFiles()) and len(keyed.read().inputFiles()) <= 5
+    assert keyed.read().count() == 4000 - 6
+    assert len(keyed.look_up(spark.range(1, 2).toDF("key")).inputFiles()) == 1
+
+
 def test_the_catalog_shows_the_published_rows(spark, table):
     kept = event(when="2024-02-05")
     table.append(frame(spark, [event(when="2024-01-05"), kept]))

@@ -1,10 +1,12 @@
 """Upkeep jobs touch only what they must, survive a stop, and change nothing when run again."""
 
+import uuid
 from datetime import timedelta
 from decimal import Decimal
 
 import pytest
 from pyarrow import parquet
+from pyspark.sql import functions as F
 
 from footfall import schema
 from footfall.errors import TieOutError
@@ -107,6 +109,20 @@ def test_compaction_gives_each_file_its_own_stretch_of_the_order(spark, warehous
     assert_same_rows(table.read().drop("event_month"), events)
 
 
+def test_a_loads_large_files_keep_their_paths_while_its_small_ones_merge(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("footfall.sources.table.SMALL_FILE_BYTES", 8000)
+    events = [event(url=uuid.uuid4().hex, user_id=task) for task in [0, 1] * 1000 + [2, 3]]
+    table = warehouse.events.create()
+    table.append(frame(spark, events).repartitionById(4, F.col("user_id").cast("int")))
+    large = {file for file in files_of(table) if file.stat().st_size >= 8000}
+    assert (len(large), len(files_of(table))) == (2, 4)
+
+    compaction.compact(table)
+
+    assert large < files_of(table) and len(files_of(table)) == 3
+    assert ids_of(table.read()) == ids_of(events)
+
+
 def test_merging_inserts_the_earliest_message_once_even_after_a_stop(spark, warehouse, table):
     new = event(url="/first")
     messages = [message(KEPT[0]), message(new | {"url": "/second"}, appended_at=AS_OF), message(new, partition=5)]
