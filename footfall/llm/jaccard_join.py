@@ -20,11 +20,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from footfall.errors import SettingsError
 from footfall.llm import minhash
 from footfall.llm.ragged import as_lists, owners_of
-from footfall.llm.tasks import map_slices, spark_schema
+from footfall.llm.tasks import map_slices
 from footfall.llm.words import text_or_empty
 from footfall.operators.components import connected_components
 from footfall.operators.skew import with_group_totals
@@ -177,7 +178,7 @@ def _prune(seats: DataFrame, settings: JoinSettings) -> DataFrame:
         return survivors.take(np.union1d(left, right))
 
     tiles = seats.select(*_TILE, "pack", "doc_id", "copies", "signature").groupBy(*_TILE)
-    return tiles.applyInArrow(prune_tile, spark_schema(_SURVIVORS))
+    return tiles.applyInArrow(prune_tile, from_arrow_schema(_SURVIVORS))
 
 
 def _candidates(values: np.ndarray, tile: pa.Table, n_bands: int) -> tuple[np.ndarray, np.ndarray]:
@@ -208,7 +209,8 @@ def _verify(survivors: DataFrame, texts: DataFrame, settings: JoinSettings) -> D
         return links.filter(linked_docs > 0)
 
     one_text_per_id = texts.groupBy("doc_id").agg(F.min(F.struct(_digest(), "text"))["text"].alias("text"))
-    return survivors.join(one_text_per_id, "doc_id").groupBy(*_TILE).applyInArrow(verify_tile, spark_schema(_LINKS))
+    tiles = survivors.join(one_text_per_id, "doc_id").groupBy(*_TILE)
+    return tiles.applyInArrow(verify_tile, from_arrow_schema(_LINKS))
 
 
 def _roots(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -162,7 +162,7 @@ def scan(docs: DataFrame, model: LicenseModel, separator: str = "\n", min_simila
 
 
 def _examples(families: Mapping[str, Family], background: Sequence[str]) -> tuple[list[str], list[int]]:
-    """Shuffled paragraphs with their class. Words are lost and stray ones added, so that only the telling ones count."""
+    """Shuffled paragraphs with their class. Words are lost and stray ones added, so that only telling ones count."""
     chance, stray_words = random.Random(0), " ".join(FRAMES).replace("{}", "").split()
     unknown = Family(UNKNOWN_NAMES, LOOK_ALIKES + ("",) * len(LOOK_ALIKES))
     examples = []

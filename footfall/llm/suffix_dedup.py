@@ -24,13 +24,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from footfall.errors import SettingsError
 from footfall.llm.anchors import MIN_WINDOW_BYTES, Pieces, cut_pieces
 from footfall.llm.ragged import as_lists, offsets_of, owners_of, ranges, run_starts
 from footfall.llm.suffix_array import permuted_common_prefixes, suffix_array
-from footfall.llm.tasks import ship_package, spark_schema
 from footfall.session import shuffle_partitions
+from footfall.shipping import ship_package
 
 _LATEST = np.iinfo(np.int64).max
 
@@ -83,13 +84,13 @@ def find_repeats(docs: DataFrame, window: int = 50, sharding: Sharding = Shardin
         return rows.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(n_blocks))).groupBy("block")
 
     # All three uses of the blocks share one shuffle.
-    anchors = by_block(rows).applyInArrow(lambda block: job.list_anchors(block), spark_schema(_ANCHORS))
-    shared = anchors.groupBy("bucket").applyInArrow(lambda bucket: job.take_census(bucket), spark_schema(_SHARED))
+    anchors = by_block(rows).applyInArrow(lambda block: job.list_anchors(block), from_arrow_schema(_ANCHORS))
+    shared = anchors.groupBy("bucket").applyInArrow(lambda bucket: job.take_census(bucket), from_arrow_schema(_SHARED))
     with_census = by_block(rows).cogroup(shared.groupBy("block"))
-    pieces = with_census.applyInArrow(lambda block, census: job.route(block, census), spark_schema(_PIECES))
+    pieces = with_census.applyInArrow(lambda block, census: job.route(block, census), from_arrow_schema(_PIECES))
     shards = pieces.repartition("route").sortWithinPartitions("route", "doc_id")
-    spans = shards.mapInArrow(job.search_shards, spark_schema(_SPANS))
-    cuts = by_block(rows).cogroup(by_block(spans)).applyInArrow(_cut, spark_schema(_CUTS).add(rows.schema["row"]))
+    spans = shards.mapInArrow(job.search_shards, from_arrow_schema(_SPANS))
+    cuts = by_block(rows).cogroup(by_block(spans)).applyInArrow(_cut, from_arrow_schema(_CUTS).add(rows.schema["row"]))
     return cuts.select("row.doc_id", "*")
 
 

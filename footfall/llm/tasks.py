@@ -1,10 +1,6 @@
 """Running this package's numpy and Arrow code inside Spark tasks, a few megabytes at a time."""
 
-import io
-import weakref
-import zipfile
 from collections.abc import Callable, Iterator, Sequence
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -12,37 +8,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
-from pyspark.sql.types import StructType
 
-from footfall.scratch import work_folder
-from footfall.sources.files import Folder
+from footfall.shipping import ship_package
 
 SLICE_BYTES = 2 << 20
 
-_contexts_with_package = weakref.WeakSet()
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Make the library importable on all executors, including those that join later."""
-    context = spark.sparkContext
-    if context in _contexts_with_package:
-        return
-    package = Path(__file__).resolve().parents[1]
-    # If this is no folder, the library runs from an archive that spark-submit has already handed out.
-    if package.is_dir():
-        content = io.BytesIO()
-        with zipfile.ZipFile(content, "w") as archive:
-            for module in package.rglob("*.py"):
-                archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-        folder = Folder(spark, work_folder(spark, "package"))
-        folder.create_file(f"{folder.name}.zip", content.getvalue())
-        context.addPyFile(f"{folder.uri}/{folder.name}.zip")
-    _contexts_with_package.add(context)
-
-
-def spark_schema(schema: pa.Schema) -> StructType:
-    return from_arrow_schema(schema)
-
 
 def slices(sizes: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     """Consecutive runs of rows, each within `limit` in total size but for its last row."""
@@ -63,7 +33,7 @@ def map_slices(
                 yield pa.record_batch(list(function(batch[part])), schema=schema)
 
     ship_package(rows.sparkSession)
-    return rows.mapInArrow(run, spark_schema(schema))
+    return rows.mapInArrow(run, from_arrow_schema(schema))
 
 
 def score_column(score: Callable[[pa.Array], np.ndarray], text: Column | str) -> Column:

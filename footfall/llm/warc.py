@@ -20,12 +20,14 @@ from urllib.parse import quote
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from footfall.errors import FootfallError
-from footfall.llm.tasks import SLICE_BYTES, ship_package, slices, spark_schema
+from footfall.llm.tasks import SLICE_BYTES, slices
 from footfall.scratch import materialize
+from footfall.shipping import ship_package
 from footfall.sources.files import Folder
 
 CHUNK_BYTES = 1 << 20
@@ -100,7 +102,7 @@ def write_archives(chunks: DataFrame, folder: str, gzip_level: int = 3) -> DataF
         yield pa.record_batch([[name], [records], [stored_bytes]], schema=_ARCHIVES)
 
     rows = chunks.select(*CHUNK_COLUMNS, F.length("data").alias("size")).withColumn("headers", _head_text())
-    return materialize(rows.mapInArrow(write_partition, spark_schema(_ARCHIVES)))
+    return materialize(rows.mapInArrow(write_partition, from_arrow_schema(_ARCHIVES)))
 
 
 def read_archives(spark: SparkSession, path: str, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
@@ -119,13 +121,13 @@ def read_archives(spark: SparkSession, path: str, chunk_bytes: int = CHUNK_BYTES
             with io.BufferedReader(file_system.open_input_stream(file_path), CHUNK_BYTES) as stream:
                 yield from _in_batches(_read_records(stream, uri, chunk_bytes))
 
-    return files.select("_metadata.file_path").mapInArrow(read_files, spark_schema(_READ_CHUNKS))
+    return files.select("_metadata.file_path").mapInArrow(read_files, from_arrow_schema(_READ_CHUNKS))
 
 
-def _head_text():
+def _head_text() -> Column:
     """A record's WARC header. Null fields are left out, and line breaks in a value are percent-encoded."""
 
-    def line(name, value):
+    def line(name: Column, value: Column) -> Column:
         escaped = F.replace(F.replace(value, F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A"))
         return F.concat(name, F.lit(": "), escaped, F.lit("\r\n"))
 

@@ -27,7 +27,8 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
 
     kept = {name: {row["doc_id"]: row for row in stage} for name, stage in stages.items()}
     assert kept["toxicity"].keys() == texts.keys() - range(0, 200, 4)
-    assert kept["near_duplicates"].keys() == kept["repeated_passages"].keys() == kept["toxicity"].keys() - {200, 201, 204}
+    assert kept["near_duplicates"].keys() == kept["toxicity"].keys() - {200, 201, 204}
+    assert kept["repeated_passages"].keys() == kept["near_duplicates"].keys()
     cut = kept["repeated_passages"]
     assert {key: row["text"] for key, row in cut.items() if row["text"] != texts[key]} == {202: f"{prose(202)}|"}
     assert cut[202]["n_chars"] == len(cut[202]["text"])

@@ -17,7 +17,8 @@ def brute_force_links(texts: dict[int, str | None], threshold: float = 0.8) -> l
 
     sets = [(doc_id, shingles(text or "")) for doc_id, text in sorted(texts.items())]
     overlaps = ((a, b, len(x & y), len(x) + len(y)) for (a, x), (b, y) in combinations(sets, 2))
-    return [(a, b, common / (both - common)) for a, b, common, both in overlaps if common / (both - common) >= threshold]
+    pairs = ((a, b, common / (both - common)) for a, b, common, both in overlaps)
+    return [pair for pair in pairs if pair[2] >= threshold]
 
 
 def brute_force_classes(texts: dict[int, str | None]) -> list[tuple]:

@@ -4,7 +4,17 @@ import pytest
 
 from footfall.errors import SettingsError
 from footfall.llm import plans
-from footfall.llm.quality_rules import POLICIES, RULES, STRICT_POLICY, Policy, Rule, ablations, apply_policy, build_ledger, measure
+from footfall.llm.quality_rules import (
+    POLICIES,
+    RULES,
+    STRICT_POLICY,
+    Policy,
+    Rule,
+    ablations,
+    apply_policy,
+    build_ledger,
+    measure,
+)
 from tests.llm.support import ODD_TEXTS, by_id, corpus, physical_plan, prose, run_sql, with_clashes
 from tests.support import assert_same_rows, records, rows_of
 

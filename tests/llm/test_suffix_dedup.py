@@ -16,7 +16,8 @@ from footfall.llm.suffix_dedup import Sharding, find_repeats, without_repeats
 from tests.llm.support import ODD_TEXTS, by_id, corpus, edited, physical_plan, prose, with_clashes
 from tests.support import records, rows_of
 
-repetitive_bytes = st.lists(st.sampled_from([b"a", b"b", b"abab", b"\0", b"\xff", b"a" * 20]), max_size=40).map(b"".join)
+fragments = st.sampled_from([b"a", b"b", b"abab", b"\0", b"\xff", b"a" * 20])
+repetitive_bytes = st.lists(fragments, max_size=40).map(b"".join)
 
 
 def brute_force(rows: list[tuple], window: int = 50) -> list[tuple]:
@@ -40,7 +41,8 @@ def brute_force(rows: list[tuple], window: int = 50) -> list[tuple]:
 @given(repetitive_bytes | st.binary())
 def test_induced_sorting_and_common_prefixes_equal_brute_force(text):
     expected = sorted(range(len(text)), key=lambda start: text[start:])
-    shared = [len(os.path.commonprefix([text[before:], text[own:]])) for before, own in zip([len(text), *expected], expected)]
+    neighbours = zip([len(text), *expected], expected)
+    shared = [len(os.path.commonprefix([text[before:], text[own:]])) for before, own in neighbours]
 
     order = suffix_array(np.frombuffer(text, np.uint8))
 
@@ -56,8 +58,10 @@ def test_pieces_hold_each_window_once_and_route_equal_windows_alike(texts, windo
     pieces = cut_pieces(np.frombuffer(data, np.uint8), ends, window)
 
     routed = [(at, route) for start, length, route in zip(*pieces) for at in range(start, start + length - window + 1)]
-    assert [at for at, _ in routed] == [at for text, end in zip(texts, ends) for at in range(end - len(text), end - window + 1)]
-    assert len({(data[at : at + window], route) for at, route in routed}) == len({data[at : at + window] for at, _ in routed})
+    windows = [at for text, end in zip(texts, ends) for at in range(end - len(text), end - window + 1)]
+    routes = {data[at : at + window]: route for at, route in routed}
+    assert [at for at, _ in routed] == windows
+    assert all(routes[data[at : at + window]] == route for at, route in routed)
 
 
 @pytest.fixture
@@ -69,7 +73,11 @@ def tiny_batches(spark):
 
 @pytest.mark.parametrize(
     "window, sharding",
-    [(50, Sharding()), (50, Sharding(block_bytes=8000, shard_bytes=1, crowded_pieces=10)), (17, Sharding(shard_bytes=1))],
+    [
+        (50, Sharding()),
+        (50, Sharding(block_bytes=8000, shard_bytes=1, crowded_pieces=10)),
+        (17, Sharding(shard_bytes=1)),
+    ],
 )
 def test_removal_equals_brute_force_however_it_is_sharded(spark, tiny_batches, window, sharding):
     footer, story = prose(1, 14), prose(2, 150)

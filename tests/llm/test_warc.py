@@ -25,7 +25,8 @@ def odd_pages() -> list[tuple]:
     lookalike = "\r\n\r\nWARC/1.1\r\nContent-Length: 5\r\n\r\n"
     bodies = [*ODD_TEXTS, "é" * 500, "x" * 999, lookalike, "long " * CHUNK_BYTES] * 2 + [prose(1, 300)] * 40
     urls = [None, "http://example.com/é", "http://example.com/\r\nWARC-Type: revisit"]
-    return [(place, urls[place % 3], html) for place, html in enumerate(bodies, -3)] + [(900, None, prose(2, 300))] * 2
+    odd_ids = [(900, None, prose(2, 300))] * 2 + [(None, None, prose(1, 300)), (None, None, prose(3, 300))]
+    return [(place, urls[place % 3], html) for place, html in enumerate(bodies, -3)] + odd_ids
 
 
 @pytest.mark.parametrize("pages", [None, odd_pages, list])
@@ -74,7 +75,8 @@ def foreign_record(record_id: str, payload: bytes, declared: bytes) -> bytes:
     """A made-up record in the style of other crawlers: an older version, base 32, other case, a folded line."""
     digest = base64.b32encode(hashlib.sha1(declared).digest()).decode()
     head = f"WARC/1.0\r\nwarc-type: resource\r\nWARC-Record-ID: {record_id}\r\nNote: two\r\n lines\r\nNote: again\r\n"
-    return f"{head}WARC-Payload-Digest: sha1:{digest}\r\ncontent-length: {len(payload)}\r\n\r\n".encode() + payload + b"\r\n\r\n"
+    head += f"WARC-Payload-Digest: sha1:{digest}\r\ncontent-length: {len(payload)}\r\n\r\n"
+    return head.encode() + payload + b"\r\n\r\n"
 
 
 def test_other_writers_archives_are_read_and_their_digests_checked(spark, tmp_path):
