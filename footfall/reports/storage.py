@@ -39,6 +39,7 @@ def column_footprint(table: Table) -> DataFrame:
     raw = table.read().agg(*raw_sizes).unpivot([], table.spec.columns.names, "column_name", "raw_bytes")
     sizes = (
         raw.unionByName(_column_chunks(table.files()), allowMissingColumns=True)
+        .where(F.col("column_name").isin(table.spec.columns.names))
         .groupBy("column_name")
         .agg(count_sum("raw_bytes").alias("raw_bytes"), count_sum("stored_bytes").alias("stored_bytes"))
     )
