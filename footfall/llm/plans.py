@@ -63,6 +63,11 @@ FROM split LEFT JOIN repeats USING (doc_id)
 """
 
 
+def quality_ablations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each policy keeps, and what it would get back without each of its rules."""
+    return quality_rules.ablations(quality_rules.build_ledger(read_table(spark, data_dir)))
+
+
 def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licence families that each document states, and the paragraphs that say so."""
     docs = read_table(spark, data_dir)

@@ -4,6 +4,7 @@ import pytest
 
 from footfall.errors import SettingsError
 from footfall.llm import plans
+from footfall.llm.__main__ import main
 from footfall.llm.quality_rules import (
     POLICIES,
     RULES,
@@ -80,6 +81,12 @@ def test_ablations_equal_applying_each_policy_without_the_rule(spark, tmp_path):
     assert rows_of(ablations(ledger)) == sorted(expected(policy, rule) for policy in POLICIES for rule in policy.rules)
 
 
+def test_the_command_line_stores_a_jobs_result(spark, data_root, tmp_path):
+    main(["quality_ablations", "--data", str(data_root / "sf0.001"), "--output", str(tmp_path / "result")])
+
+    assert spark.read.parquet(str(tmp_path / "result")).count() == sum(len(policy.rules) for policy in POLICIES)
+
+
 def test_an_empty_corpus_gives_an_empty_ledger(spark):
     ledger = build_ledger(corpus(spark, []))
 
