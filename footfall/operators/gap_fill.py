@@ -9,7 +9,7 @@ _PERIODS_PER_STRETCH = 1 << 16
 
 
 def fill_gaps(
-    series: DataFrame, period: str, step_seconds: int, first: Column | None = None, last: Column | None = None
+    series: DataFrame, period: str, step: Column, first: Column | None = None, last: Column | None = None
 ) -> DataFrame:
     """Add a row of zeros for every missing period; all other columns must be additive measures.
 
@@ -17,18 +17,15 @@ def fill_gaps(
     One wrong clock can make it centuries long, so it is cut into stretches that many tasks fill.
     """
     measures = [name for name in series.columns if name != period]
-    bounds = series.agg(
-        F.unix_seconds(F.min(period) if first is None else first).alias("_first"),
-        F.unix_seconds(F.max(period) if last is None else last).alias("_last"),
-    )
-    stretch = step_seconds * _PERIODS_PER_STRETCH
-    seconds = F.sequence("_start", F.least(F.col("_start") + stretch - 1, "_last"), F.lit(step_seconds))
+    bounds = series.agg(F.min(period).alias("_first"), F.max(period).alias("_last"))
+    first = F.col("_first") if first is None else first
+    last = F.col("_last") if last is None else last
+    stretch = F.sequence("_start", F.least(F.col("_start") + step * (_PERIODS_PER_STRETCH - 1), last), step)
     zeros = (
-        bounds.where(F.col("_first") <= F.col("_last"))
-        .withColumn("_start", F.explode(F.sequence("_first", "_last", F.lit(stretch))))
+        bounds.where(first <= last)
+        .withColumn("_start", F.explode(F.sequence(first, last, step * _PERIODS_PER_STRETCH)))
         .repartition(shuffle_partitions(series.sparkSession))
-        .select(F.explode(seconds).alias("_second"))
-        .select(F.timestamp_seconds("_second").alias(period), *[F.lit(0).alias(name) for name in measures])
+        .select(F.explode(stretch).alias(period), *[F.lit(0).alias(name) for name in measures])
     )
     totals = [F.sum(name).cast(series.schema[name].dataType).alias(name) for name in measures]
     return series.unionByName(zeros).groupBy(period).agg(*totals)

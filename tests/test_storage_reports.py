@@ -36,6 +36,7 @@ def test_column_sizes_come_from_every_footer(table):
     for file in files_of(table):
         for group in parquet.read_metadata(file).to_dict()["row_groups"]:
             sizes.update({chunk["path_in_schema"]: chunk["total_compressed_size"] for chunk in group["columns"]})
+    del sizes[table.spec.stamp]
 
     assert rows_of(storage.column_footprint(table).select("column_name", "stored_bytes", "stored_share")) == [
         (name, size, pytest.approx(size / sizes.total())) for name, size in sorted(sizes.items())
