@@ -1,5 +1,6 @@
 """What a streaming job says about itself in storage, so that any other process can tell how it is doing."""
 
+import time
 from dataclasses import asdict, dataclass, replace
 from datetime import datetime, timedelta
 
@@ -13,7 +14,7 @@ RUNNING = "running"
 STOPPED = "stopped"
 FAILED = "failed"
 
-MAX_SILENCE = timedelta(minutes=2)
+MAX_SILENCE = timedelta(minutes=1)
 
 _KEPT_REPORTS = 4
 
@@ -25,6 +26,7 @@ class Status:
     error: str | None = None
     topic_folder: str | None = None
     """Where the job reads, if its topic is a folder."""
+    reported_at: str | None = None
 
 
 class StatusWriter:
@@ -38,7 +40,8 @@ class StatusWriter:
 
     def report(self, status: Status) -> None:
         self._reports += 1
-        self._folder.create_json(f"{self._reports:012d}.json", {**asdict(status), "at": exact_now().isoformat()})
+        stamped = replace(status, reported_at=exact_now().isoformat())
+        self._folder.create_json(f"{self._reports:012d}.json", asdict(stamped))
         if self._reports > _KEPT_REPORTS:
             self._folder.remove(f"{self._reports - _KEPT_REPORTS:012d}.json")
 
@@ -47,13 +50,22 @@ def read_status(spark: SparkSession, path: str, max_silence: timedelta = MAX_SIL
     """The last report. A job that never ran is stopped; a running one silent for over `max_silence` has failed."""
     for run in reversed(Folder(spark, path).names()):
         if report := _last_report(Folder(spark, f"{path}/{run}")):
-            reported_at, status = datetime.fromisoformat(report.pop("at")), Status(**report)
-            if status.state == RUNNING and exact_now() - reported_at > max_silence:
-                return replace(status, state=FAILED, error=f"No sign of life since {reported_at:%F %T} UTC.")
+            status = Status(**report)
+            if status.state == RUNNING and exact_now() - datetime.fromisoformat(status.reported_at) > max_silence:
+                return replace(status, state=FAILED, error=f"No sign of life since {status.reported_at}.")
             return status
     return Status()
 
 
+def is_alive(spark: SparkSession, path: str) -> bool:
+    """Whether the job is really running. If it last said so, wait until it reports again or counts as failed."""
+    first = latest = read_status(spark, path, MAX_SILENCE)
+    while latest.state == RUNNING and latest == first:
+        time.sleep(0.5)
+        latest = read_status(spark, path, MAX_SILENCE)
+    return latest.state == RUNNING
+
+
 def _last_report(run: Folder) -> dict | None:
     while names := run.names():
         try:

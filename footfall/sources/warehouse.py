@@ -13,7 +13,7 @@ from footfall.functions.times import instant, month_number
 from footfall.schema import LONG, TEXT, TIME
 from footfall.sources.files import Folder
 from footfall.sources.messages import EVENT_FIELDS, Field
-from footfall.sources.status import MAX_SILENCE, RUNNING, Status, read_status
+from footfall.sources.status import MAX_SILENCE, Status, is_alive, read_status
 from footfall.sources.table import MONTH, Table, TableSpec
 
 LOADER = "loader"
@@ -150,7 +150,7 @@ class Warehouse:
     def require_idle(self) -> None:
         """Raise if a loader is running on these tables."""
         for job in Folder(self.spark, self.status_path()).names():
-            if self.job_status(job).state == RUNNING:
+            if is_alive(self.spark, self.status_path(job)):
                 raise TableError(f"The job {job} is writing to {self.path}. Stop it first.")
 
     def require_safe_to_write(self) -> None:

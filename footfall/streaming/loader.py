@@ -19,14 +19,14 @@ from footfall.reports.minutes import minute_totals
 from footfall.scratch import cached
 from footfall.sources.files import Folder
 from footfall.sources.messages import accepted, decode_messages, rejected
-from footfall.sources.status import FAILED, RUNNING, STOPPED, Status, StatusWriter
+from footfall.sources.status import FAILED, RUNNING, STOPPED, Status, StatusWriter, is_alive
 from footfall.sources.table import Batch
 from footfall.sources.topic import BEGINNING, FolderTopic, Start, Topic, offsets_map
 from footfall.sources.warehouse import LOADER, Warehouse
 from footfall.streaming.jobs import append_batch, start_job, writer_of
 from footfall.upkeep.routine import Upkeep
 
-SECONDS_BETWEEN_SIGNS_OF_LIFE = 15
+SECONDS_BETWEEN_SIGNS_OF_LIFE = 5
 
 _MAX_ERROR_CHARACTERS = 2000
 
@@ -61,7 +61,8 @@ class Loader:
     def run(self, every: timedelta | None = timedelta(seconds=10)) -> StreamingQuery:
         """Create the tables if absent and start loading in the background, until the query is stopped."""
         warehouse = self._warehouse
-        if warehouse.job_status(self._name).state == RUNNING:
+        warehouse.require_safe_to_write()
+        if is_alive(warehouse.spark, warehouse.status_path(self._name)):
             raise TableError(f"The job {self._name} is already running on {warehouse.path}.")
         for table in (warehouse.events, warehouse.quarantine, warehouse.load_ledger):
             table.create()

@@ -121,7 +121,8 @@ def test_a_table_keeps_the_columns_that_it_was_created_with(footfall, warehouse,
     assert "The type of country" in footfall("ingest --warehouse TABLES --drain", status=1)
 
 
-def test_a_second_writer_is_refused_beside_the_loader(footfall, warehouse, tmp_path):
+def test_a_second_writer_is_refused_beside_the_loader(footfall, warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr("footfall.streaming.loader.SECONDS_BETWEEN_SIGNS_OF_LIFE", 0.2)
     footfall("publish --data DATA")
 
     with Loader(warehouse, FolderTopic(str(tmp_path / "topic"))).caught_up():

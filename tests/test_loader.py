@@ -155,6 +155,16 @@ def test_an_idle_loader_is_running_and_a_silent_one_has_failed(spark, warehouse,
     assert died.state == "failed" and "No sign of life" in died.error
 
 
+def test_a_restart_waits_out_a_loader_that_died_without_notice(spark, warehouse, send, new_loader, monkeypatch):
+    monkeypatch.setattr("footfall.sources.status.MAX_SILENCE", timedelta(seconds=1))
+    send(message(event()))
+    StatusWriter(spark, warehouse.status_path("loader")).report(Status(RUNNING))
+
+    new_loader().drain()
+
+    assert (warehouse.events.read().count(), warehouse.job_status().state) == (1, "stopped")
+
+
 def test_a_recorded_error_has_no_password(warehouse, monkeypatch):
     # The login is made up for the test.
     topic = BrokerTopic("broker.example.com:9092", "events", "loader", 'open"sesame')
