@@ -92,12 +92,17 @@ def write_archives(chunks: DataFrame, folder: str, gzip_level: int = 3) -> DataF
         rows = (row for batch in batches for part in slices(batch["size"]) for row in batch[part].to_pylist())
         if (first := next(rows, None)) is None:
             return
-        file_system, path = FileSystem.from_uri(quote(folder_uri, safe=":/@"))
+        file_system, path = _open_store(quote(folder_uri, safe=":/@"))
         name = f"part-{TaskContext.get().partitionId():05d}-{job}.warc.gz"
         draft = f"{path}/_draft-{uuid.uuid4().hex}"
-        with file_system.open_output_stream(draft, compression=None, buffer_size=CHUNK_BYTES) as file:
-            records = _write_records(file, itertools.chain([first], rows), gzip_level)
-            stored_bytes = file.tell()
+        file = file_system.open_output_stream(draft, compression=None, buffer_size=CHUNK_BYTES)
+        try:
+            with file:
+                records = _write_records(file, itertools.chain([first], rows), gzip_level)
+                stored_bytes = file.tell()
+        except Exception:
+            file_system.delete_file(draft)
+            raise
         file_system.move(draft, f"{path}/{name}")
         yield pa.record_batch([[name], [records], [stored_bytes]], schema=_ARCHIVES)
 
@@ -117,13 +122,17 @@ def read_archives(spark: SparkSession, path: str, chunk_bytes: int = CHUNK_BYTES
 
     def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for uri in (uri for batch in batches for uri in batch["file_path"].to_pylist()):
-            file_system, file_path = FileSystem.from_uri(uri)
+            file_system, file_path = _open_store(uri)
             with io.BufferedReader(file_system.open_input_stream(file_path), CHUNK_BYTES) as stream:
                 yield from _in_batches(_read_records(stream, uri, chunk_bytes))
 
     return files.select("_metadata.file_path").mapInArrow(read_files, from_arrow_schema(_READ_CHUNKS))
 
 
+def _open_store(uri: str) -> tuple[FileSystem, str]:
+    return FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+
+
 def _head_text() -> Column:
     """A record's WARC header. Null fields are left out, and line breaks in a value are percent-encoded."""
 

@@ -102,4 +102,4 @@ def test_a_record_that_lacks_a_chunk_leaves_no_archive(spark, tmp_path):
     with pytest.raises(Exception, match="Chunk 2 of record"):
         write_archives(chunks.where("chunk_no != 2"), str(tmp_path))
 
-    assert read_archives(spark, str(tmp_path)).isEmpty()
+    assert not list(tmp_path.iterdir())
