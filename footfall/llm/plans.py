@@ -4,6 +4,7 @@ The folder holds `documents.parquet`, `labels.parquet` and `pages.parquet`, as f
 can state a plan's result, a DuckDB statement stands beside it, and the tests hold the plan to it.
 """
 
+from collections.abc import Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -116,10 +117,10 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= toxicity.TOXIC_FROM).cast("int"))
 
 
-def token_digests(docs: DataFrame) -> DataFrame:
+def token_digests(docs: DataFrame, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
     """Per row, the number of token ids, and SHA-256 digests of the ids and of the text that they decode to."""
-    return Tokenizer().round_trip(docs).select(
-        "doc_id",
+    return Tokenizer().round_trip(docs, keep).select(
+        *keep,
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2("text", 256).alias("decoded_sha256"),

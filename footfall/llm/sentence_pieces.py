@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 from array import array
+from collections.abc import Callable, Sequence
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
 from pathlib import Path
@@ -16,8 +17,9 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from sentencepiece import SentencePieceProcessor
 
 from footfall.errors import SettingsError, TieOutError
@@ -53,26 +55,23 @@ class Tokenizer:
         self._model = Path(model_path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)).read_bytes()
         self._check_every = check_every
 
-    def encode(self, docs: DataFrame) -> DataFrame:
-        """`doc_id` and the `ids` of each whole text, without begin or end ids."""
-        schema = pa.schema({"doc_id": pa.int64(), "ids": _IDS})
-        return map_slices(_texts(docs), lambda batch: [batch["doc_id"], self._encode(batch["text"])], schema)
+    def encode(self, docs: DataFrame, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+        """The columns to `keep` and the `ids` of each whole text, without begin or end ids."""
+        return _convert(docs, keep, text_or_empty(), lambda texts: [self._encode(texts)], ids=_IDS)
 
-    def decode(self, encoded: DataFrame) -> DataFrame:
-        """`doc_id` and the `text` of each row's `ids`."""
-        rows = encoded.select(F.col("doc_id").cast("long"), F.col("ids").cast("array<int>"))
-        schema = pa.schema({"doc_id": pa.int64(), "text": pa.string()})
-        return map_slices(rows, lambda batch: [batch["doc_id"], self._decode(batch["ids"])], schema, sized_by="ids")
+    def decode(self, encoded: DataFrame, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+        """The columns to `keep` and the `text` of each row's `ids`."""
+        ids = F.col("ids").cast("array<int>")
+        return _convert(encoded, keep, ids, lambda lists: [self._decode(lists)], text=pa.string())
 
-    def round_trip(self, docs: DataFrame) -> DataFrame:
-        """`doc_id`, `ids` and the `text` that those decode to, in one pass."""
+    def round_trip(self, docs: DataFrame, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+        """The columns to `keep`, `ids` and the `text` that those decode to, in one pass."""
 
-        def there_and_back(batch: pa.RecordBatch) -> list:
-            ids = self._encode(batch["text"])
-            return [batch["doc_id"], ids, self._decode(ids)]
+        def there_and_back(texts: pa.Array) -> list:
+            ids = self._encode(texts)
+            return [ids, self._decode(ids)]
 
-        schema = pa.schema({"doc_id": pa.int64(), "ids": _IDS, "text": pa.string()})
-        return map_slices(_texts(docs), there_and_back, schema)
+        return _convert(docs, keep, text_or_empty(), there_and_back, ids=_IDS, text=pa.string())
 
     def _encode(self, texts: pa.Array) -> pa.ListArray:
         vocabulary = _load(self._model)
@@ -86,14 +85,16 @@ class Tokenizer:
         self._check(ids, texts, lambda own: vocabulary.library.decode(own) if own else "")
         return texts
 
-    def _check(self, given: pa.Array, found: pa.Array, by_library) -> None:
+    def _check(self, given: pa.Array, found: pa.Array, by_library: Callable) -> None:
         for row in range(0, len(given), self._check_every):
             if found[row].as_py() != by_library(given[row].as_py()):
                 raise TieOutError("The sentencepiece library gives another result. Is this a plain BPE model?")
 
 
-def _texts(docs: DataFrame) -> DataFrame:
-    return docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
+def _convert(rows: DataFrame, keep: Sequence[str], given: Column, convert: Callable, **made: pa.DataType) -> DataFrame:
+    schema = pa.schema([*to_arrow_schema(rows.select(*keep).schema), *made.items()])
+    inputs = rows.select(*keep, given.alias("_given"))
+    return map_slices(inputs, lambda batch: [*batch.columns[:-1], *convert(batch["_given"])], schema, sized_by="_given")
 
 
 @lru_cache(maxsize=1)
