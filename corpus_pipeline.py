@@ -40,8 +40,16 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's token ids, their number, and digests of them and of their decoded text."""
-    return plans.token_digests(docs)
+    """Each row's token ids, their number, and digests of them and of their decoded text.
+
+    Spark reads the mix's sorted files in any order, so `training_order` records where each row stood in them.
+    """
+    place = F.struct(
+        F.regexp_extract(F.input_file_name(), r"part-(\d+)[^/]*$", 1).try_cast("int").alias("file"),
+        F.input_file_block_start().alias("split"),
+        F.monotonically_increasing_id().alias("row"),
+    )
+    return plans.token_digests(docs.withColumn("training_order", place), ["doc_id", "training_order"])
 
 
 STAGES = [
