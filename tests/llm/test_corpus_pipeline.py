@@ -1,5 +1,6 @@
 from collections import Counter
 
+from pyarrow import parquet
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -15,7 +16,8 @@ def run_on(spark, folder, rows: list[tuple], labels: list[tuple]) -> dict[str, l
     tokens = corpus_pipeline.run(spark, str(folder), str(folder / "stages"))
     stages = {name: spark.read.parquet(str(folder / "stages" / name)) for name, _ in corpus_pipeline.STAGES[:-1]}
     assert all(stage.dtypes == docs.dtypes for stage in stages.values())
-    return {name: records(stage) for name, stage in (stages | {"decoded": Tokenizer().decode(tokens)}).items()}
+    stages["decoded"] = Tokenizer().decode(tokens, ["doc_id", "training_order"]).orderBy("training_order")
+    return {name: records(stage) for name, stage in stages.items()}
 
 
 def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
@@ -35,6 +37,8 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     mixed = Counter((row["doc_id"], row["text"]) for row in stages["mix"])
     assert set(mixed.values()) == {1, 2} and all(text == cut[key]["text"] for key, text in mixed)
     assert Counter((row["doc_id"], row["text"]) for row in stages["decoded"]) == mixed
+    in_file_order = parquet.read_table(sorted((tmp_path / "stages" / "mix").glob("*.parquet")))["doc_id"].to_pylist()
+    assert [row["doc_id"] for row in stages["decoded"]] == in_file_order
 
 
 def test_empty_tables_pass_through(spark, tmp_path):
