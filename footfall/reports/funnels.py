@@ -44,8 +44,8 @@ def funnel_by_segment(events: DataFrame, window_seconds: int = HOUR_SECONDS) ->
     segments = events.groupBy("session_id").agg(first_event(through="device").alias("first"))
     reached = [F.count_if(F.col("level") >= level).alias(stage) for level, stage in enumerate(STAGES, start=1)]
     return (
-        funnel_levels(events, {"level": window_seconds})
-        .join(segments.select("session_id", "first.device", "first.referrer"), "session_id")
+        segments.select("session_id", "first.device", "first.referrer")
+        .join(funnel_levels(_only_steps(events), {"level": window_seconds}), "session_id", "left")
         .groupBy("device", "referrer")
         .agg(F.count("*").alias("sessions"), *reached)
         .withColumn("completion", F.try_divide("purchased", "viewed"))
@@ -57,7 +57,7 @@ def funnel_step_times(events: DataFrame) -> DataFrame:
 
     A funnel window as long as `p90_seconds` keeps nine in ten of the sessions that ever reach the stage.
     """
-    spans = shortest_spans(events, "session_id", "event_time", _steps()).toDF("session_id", *STAGES)
+    spans = shortest_spans(_only_steps(events), "session_id", "event_time", _steps()).toDF("session_id", *STAGES)
     times = spans.unpivot([], list(STAGES[1:]), "stage", "seconds")
     quantiles = {"p50_seconds": 0.5, "p90_seconds": 0.9, "p99_seconds": 0.99}
     return exact_quantiles(times, ["stage"], "seconds", quantiles).withColumnRenamed("n", "sessions")
@@ -111,3 +111,7 @@ def checkout_waits(events: DataFrame, max_wait: timedelta = timedelta(hours=1))
 
 def _steps() -> list[Column]:
     return [is_view(), is_cart(), is_purchase()]
+
+
+def _only_steps(events: DataFrame) -> DataFrame:
+    return events.where(is_view() | is_cart() | is_purchase())
