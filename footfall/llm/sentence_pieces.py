@@ -31,6 +31,7 @@ DEFAULT_MODEL = "piece_bpe_32k.model"
 SPACE = "▁"
 
 _CACHED_UNITS = 1 << 19
+_LONGEST_CACHED_UNIT = 32
 _IDS = pa.list_(pa.int32())
 
 # No UTF-8 text has the byte 0xFE, so while decoding it marks the place of a control id. Any other stray byte
@@ -145,7 +146,8 @@ class _Vocabulary:
         data = np.frombuffer(joined.encode() + b"\0", np.uint8)
         cuts = np.flatnonzero(data & 0xC0 != 0x80)[is_cut].astype(np.int32)
         units = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)).dictionary_encode()
-        merged = list(map(self._merged, units.dictionary.to_numpy(zero_copy_only=False)))
+        distinct = units.dictionary.to_numpy(zero_copy_only=False)
+        merged = [self._merged(unit) if len(unit) <= _LONGEST_CACHED_UNIT else self._merge(unit) for unit in distinct]
         sizes, codes = np.fromiter(map(len, merged), np.int64) // 4, units.indices.to_numpy()
         ids = np.frombuffer(b"".join(merged), np.int32)[ranges(offsets_of(sizes)[codes], sizes[codes])]
         return as_lists(ids, np.diff(offsets_of(sizes[codes])[np.searchsorted(np.flatnonzero(is_cut), text_starts)]))
