@@ -163,7 +163,8 @@ def backfill_rollup(warehouse: str) -> None:
 def rebuild_rollup(warehouse: str) -> None:
     """Create or replace the rollup from all stored events. Pause the loader first."""
     tables = _paused(warehouse)
-    rollup.rebuild_from_table(tables.minute_rollup.create(), tables.events)
+    rollup.attach(tables)
+    rollup.rebuild_from_table(tables.minute_rollup, tables.events)
 
 
 def repair_rollup(warehouse: str, as_of: datetime | None, days: int) -> None:

@@ -115,12 +115,8 @@ class Warehouse:
         return positions.select(schema.CONSUMER_COMMIT.names)
 
     def inserts_feed_rollup(self) -> bool:
-        """Whether there is a rollup for inserts to add to. Raises if a live view already feeds it."""
-        if not self.minute_rollup.exists():
-            return False
-        if FED_BY_VIEW in self.minute_rollup.manifest().notes:
-            raise TableError(f"A live view feeds the rollup of {self.path}, so inserts cannot feed it too.")
-        return True
+        """Whether there is a rollup for inserts to add to. One that a live view feeds would count them twice."""
+        return self.minute_rollup.exists() and FED_BY_VIEW not in self.minute_rollup.manifest().notes
 
     def table(self, name: str, spec: TableSpec) -> Table:
         return Table(self.spark, f"{self.path}/{name}", spec)

@@ -86,13 +86,14 @@ class KeyedView(LiveView):
 class MinuteTotals(LiveView):
     """The warehouse's minute rollup, fed straight from the stream. A batch only appends its own partial sums.
 
-    A rollup has one feeder: this view, or the inserts into the events table.
+    A rollup has one feeder: this view, or the inserts into the events table. So only following creates it.
     """
 
     name = "minute_rollup"
 
     def follow(self, events: DataFrame, every: timedelta | None = None) -> StreamingQuery:
-        if FED_BY_VIEW not in self._result.manifest().notes:
+        self._result.create(**{FED_BY_VIEW: True})
+        if self._warehouse.inserts_feed_rollup():
             raise TableError(f"Inserts feed the rollup of {self._warehouse.path}, so a live view cannot feed it too.")
         return super().follow(events, every)
 
@@ -100,7 +101,7 @@ class MinuteTotals(LiveView):
         return add_up(self._result.read())
 
     def _open_result(self) -> Table:
-        return self._warehouse.minute_rollup.create(**{FED_BY_VIEW: True})
+        return self._warehouse.minute_rollup
 
     def _changes(self, events: DataFrame) -> DataFrame:
         return events.select("event_time", "event_type", "price")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall import schema
-from footfall.errors import TieOutError
+from footfall.errors import TableError, TieOutError
 from footfall.functions.measures import count_sum, money_sum
 from footfall.functions.times import earliest, instant, month_key
 from footfall.reports.minutes import MINUTE_KEY, add_up, find_drift, minute_totals
@@ -32,14 +32,15 @@ def attach(warehouse: Warehouse) -> None:
     A batch whose events are stored already counts as earlier, even if the loader has yet to repeat it.
     """
     stored = warehouse.events.create().manifest()
-    if not warehouse.inserts_feed_rollup():
-        warehouse.minute_rollup.create(list(map(Batch._make, stored.batches.items())))
+    warehouse.minute_rollup.create(list(map(Batch._make, stored.batches.items())))
+    _refuse_second_feeder(warehouse)
 
 
 def backfill_from_table(warehouse: Warehouse) -> None:
     """`backfill` from the insert times that the events table has recorded."""
     rollup = warehouse.minute_rollup
-    if not rollup.holds(_BACKFILL) and warehouse.inserts_feed_rollup():
+    if not rollup.holds(_BACKFILL):
+        _refuse_second_feeder(warehouse)
         backfill(rollup, warehouse.events.read(stamped=True), rollup.created_at())
 
 
@@ -114,3 +115,8 @@ def check_ties_out(events: DataFrame, partials: DataFrame, since: datetime | Non
     example = find_drift(events, partials, since).first()
     if example:
         raise TieOutError(f"The rollup does not match the events, for example in {example}.")
+
+
+def _refuse_second_feeder(warehouse: Warehouse) -> None:
+    if not warehouse.inserts_feed_rollup():
+        raise TableError(f"A live view feeds the rollup of {warehouse.path}, so the events table cannot feed it too.")

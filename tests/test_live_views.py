@@ -140,10 +140,11 @@ def test_a_visit_across_midnight_grows_from_either_end(feed):
 
 def test_the_dashboard_reads_the_live_rollup_which_takes_no_second_feeder(spark, feed, warehouse, tmp_path):
     feed(views.MinuteTotals, [event(), event()])
+    insert_events(warehouse, frame(spark, [event()]))
 
     assert rows_of(read_minute_rollup(spark, warehouse.path).select("events")) == [(2,)]
     with pytest.raises(TableError):
-        insert_events(warehouse, frame(spark, [event()]))
+        enable_rollup(warehouse)
 
     loaded = Warehouse(spark, str(tmp_path / "loaded"))
     enable_rollup(loaded)
