@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.measures import count_sum
-from footfall.functions.times import instant, seconds_between
+from footfall.functions.times import instant, now, seconds_between
+from footfall.reports.delivery import consumer_lag
+from footfall.reports.minutes import MINUTE_KEY, add_up
 from footfall.sources.status import MAX_SILENCE
 from footfall.sources.warehouse import LOADER, Warehouse
 
@@ -27,6 +29,31 @@ def loader_health(
     )
 
 
+def loader_positions(warehouse: Warehouse, messages: DataFrame, group: str) -> DataFrame:
+    """Per partition of `messages`: the group's published position, what lies on either side, and the table's size."""
+    lag = consumer_lag(messages, warehouse.commits().where(F.col("consumer_group") == group), now(), also_for=[group])
+    return lag.join(messages.groupBy("partition_no").count(), "partition_no").select(
+        "partition_no",
+        "consumer_group",
+        "next_offset",
+        (F.col("count") - F.col("unread")).alias("consumed"),
+        "unread",
+        "oldest_unread_at",
+        warehouse.events.read().agg(F.count("*")).scalar().alias("table_rows"),
+    )
+
+
+def rollup_origins(warehouse: Warehouse) -> DataFrame:
+    """The rollup's totals, each with how many of its events were stored before and after the rollup was created."""
+    is_after = F.col("inserted_at") >= instant(warehouse.minute_rollup.created_at())
+    stored = (
+        warehouse.events.read(stamped=True)
+        .groupBy(F.date_trunc("minute", "event_time").alias("minute"), "event_type")
+        .agg((F.count("*") - F.count_if(is_after)).alias("stored_before"), F.count_if(is_after).alias("stored_after"))
+    )
+    return add_up(warehouse.minute_rollup.read()).join(stored, MINUTE_KEY, "left").fillna(0)
+
+
 def ledger_totals(entries: DataFrame) -> DataFrame:
     """Per partition: messages read, stored and rejected, the next offset, and the range of event times."""
     return entries.groupBy("partition_no").agg(
