@@ -2,21 +2,22 @@
 
 A suffix array sees only its own shard, so text is sharded by content:
 
-1. Documents are dealt into blocks of a few megabytes and cut into pieces (see `anchors`).
+1. Documents are dealt into blocks of a few megabytes and cut into pieces (see `anchors`). Of equal texts only the
+   first takes part, as the others have nothing to add and nothing to keep.
 2. A census of the anchors' hashes tells each block which of its anchors occur elsewhere. A piece whose anchor is in
    no other document cannot match, and stays at home.
 3. The other pieces are routed by anchor. Each shard builds the suffix array of its distinct pieces and reads off,
    from the common prefixes, the earliest document that has each window.
 4. The windows that come too late return to their blocks and are cut out.
 
-Hashes only decide where bytes meet; all matches are found on the bytes. An anchor too common for one task is spread
+Anchors only decide where pieces meet; matches are found on the bytes. An anchor too common for one task is spread
 by routing each of its windows on its own, after each block has combined its copies of that window.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,11 +26,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from footfall.errors import SettingsError
 from footfall.llm.anchors import MIN_WINDOW_BYTES, Pieces, cut_pieces
 from footfall.llm.ragged import as_lists, offsets_of, owners_of, ranges, run_starts
 from footfall.llm.suffix_array import permuted_common_prefixes, suffix_array
+from footfall.operators.skew import with_group_totals
+from footfall.scratch import materialize
 from footfall.session import shuffle_partitions
 from footfall.shipping import ship_package
 
@@ -75,7 +79,10 @@ def find_repeats(docs: DataFrame, window: int = 50, sharding: Sharding = Shardin
     rank = F.coalesce(F.col("doc_id").cast("long"), F.lit(_LATEST))
     rows = docs.select(rank.alias("doc_id"), F.col("text").cast("binary"), others.alias("row"))
 
-    size = rows.agg(F.sum(F.coalesce(F.length("text"), F.lit(0)) + window)).first()[0] or 0
+    digest = F.unhex(F.sha2("text", 256)).alias("digest")
+    digests = materialize(rows.select("doc_id", F.zeroifnull(F.length("text")).alias("size"), digest))
+    copies = _later_copies(digests, window)
+    size = digests.agg(F.sum(F.col("size") + window)).first()[0] or 0
     tasks = shuffle_partitions(docs.sparkSession)
     n_blocks = max(2 * tasks, math.ceil(size / sharding.block_bytes))
     job = _Job(window, sharding, n_buckets=max(tasks, n_blocks // 4))
@@ -83,14 +90,16 @@ def find_repeats(docs: DataFrame, window: int = 50, sharding: Sharding = Shardin
     def by_block(rows: DataFrame) -> GroupedData:
         return rows.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(n_blocks))).groupBy("block")
 
-    # All three uses of the blocks share one shuffle.
-    anchors = by_block(rows).applyInArrow(lambda block: job.list_anchors(block), from_arrow_schema(_ANCHORS))
+    def with_blocks(others: GroupedData, function: Callable, schema: StructType) -> DataFrame:
+        """Run a function on each block and its share of other rows. All calls share one shuffle of the texts."""
+        return by_block(rows).cogroup(others).applyInArrow(lambda block, share: function(block, share), schema)
+
+    anchors = with_blocks(by_block(copies), job.list_anchors, from_arrow_schema(_ANCHORS))
     shared = anchors.groupBy("bucket").applyInArrow(lambda bucket: job.take_census(bucket), from_arrow_schema(_SHARED))
-    with_census = by_block(rows).cogroup(shared.groupBy("block"))
-    pieces = with_census.applyInArrow(lambda block, census: job.route(block, census), from_arrow_schema(_PIECES))
+    pieces = with_blocks(shared.groupBy("block"), job.route, from_arrow_schema(_PIECES))
     shards = pieces.repartition("route").sortWithinPartitions("route", "doc_id")
-    spans = shards.mapInArrow(job.search_shards, from_arrow_schema(_SPANS))
-    cuts = by_block(rows).cogroup(by_block(spans)).applyInArrow(_cut, from_arrow_schema(_CUTS).add(rows.schema["row"]))
+    spans = shards.mapInArrow(job.search_shards, from_arrow_schema(_SPANS)).unionByName(copies, allowMissingColumns=True)
+    cuts = with_blocks(by_block(spans), _cut, from_arrow_schema(_CUTS).add(rows.schema["row"]))
     return cuts.select("row.doc_id", "*")
 
 
@@ -100,6 +109,14 @@ def without_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     return cuts.select(*["text" if name == "text" else F.col("row")[name].alias(name) for name in docs.columns])
 
 
+def _later_copies(digests: DataFrame, window: int) -> DataFrame:
+    """The ids whose text is at least a window long and equal to that of a smaller id."""
+    is_copy = (F.col("doc_id") > F.col("first")) & (F.col("size") >= window)
+    firsts = with_group_totals(digests, "digest", ["doc_id"], first=(F.min, "doc_id"))
+    ids = firsts.groupBy(F.col("doc_id").alias("id")).agg(F.bool_and(is_copy).alias("is_copy"))
+    return materialize(ids.where("is_copy").select(F.col("id").alias("doc_id")))
+
+
 class _Block:
     """A block's texts end to end, each followed by a separator, in an order that every pass reproduces."""
 
@@ -131,9 +148,10 @@ class _Job:
     sharding: Sharding
     n_buckets: int
 
-    def list_anchors(self, rows: pa.Table) -> pa.Table:
+    def list_anchors(self, rows: pa.Table, copies: pa.Table) -> pa.Table:
         """A block's distinct anchors and their numbers of pieces, as one row per bucket of the census."""
-        keys, counts = np.unique(self._keys(_Block(rows).pieces(self.window)), return_counts=True)
+        block = _Block(rows.filter(pc.invert(pc.is_in(rows["doc_id"], copies["doc_id"]))))
+        keys, counts = np.unique(self._keys(block.pieces(self.window)), return_counts=True)
         buckets, sizes = np.unique(keys >> 32, return_counts=True)
         counts = np.minimum(counts, np.iinfo(np.int16).max).astype(np.int16)
         blocks = np.full(len(buckets), rows["block"][0].as_py())
@@ -244,8 +262,14 @@ def _merge(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 
 def _cut(rows: pa.Table, spans: pa.Table) -> pa.Table:
+    """Take the spans out of a block. One without a start stands for its whole document."""
     block = _Block(rows)
-    starts, ends = _merge(spans["start"].to_numpy(), pc.add(spans["start"], spans["length"]).to_numpy())
+    is_copy = np.isin(block.rows["doc_id"], spans["doc_id"].filter(spans["start"].is_null()))
+    spans = spans.filter(spans["start"].is_valid())
+    starts, ends = _merge(
+        np.append(spans["start"], block.offsets[:-1][is_copy]),
+        np.append(pc.add(spans["start"], spans["length"]), block.offsets[1:][is_copy] - 1),
+    )
     owners = block.row_at(starts)
     n_bytes = np.diff(block.offsets) - 1
     n_removed = np.bincount(owners, ends - starts, len(rows)).astype(np.int64)
