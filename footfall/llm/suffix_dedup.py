@@ -43,7 +43,8 @@ _ANCHORS = pa.schema(
     {"bucket": pa.int64(), "block": pa.int64(), "tags": pa.list_(pa.int32()), "pieces": pa.list_(pa.int16())}
 )
 _SHARED = pa.schema({"block": pa.int64(), "keys": pa.list_(pa.int64()), "is_crowded": pa.list_(pa.bool_())})
-_SPANS = pa.schema({"doc_id": pa.int64(), "start": pa.int32(), "length": pa.int32()})
+# A span without a start is its whole document. One that echoes a window goes only if that window goes.
+_SPANS = pa.schema({"doc_id": pa.int64(), "start": pa.int32(), "length": pa.int32(), "echoes": pa.int32()})
 _PIECES = pa.schema([*_SPANS, ("route", pa.int32()), ("content", pa.binary())])
 _SPAN = pa.struct({"start": pa.int64(), "end": pa.int64()})
 _CUTS = pa.schema(
@@ -135,11 +136,11 @@ class _Block:
     def doc_id_at(self, places: np.ndarray) -> np.ndarray:
         return self.rows["doc_id"].to_numpy()[self.row_at(places)]
 
-    def first_and_later_copies(self, pieces: Pieces) -> tuple[Pieces, Pieces]:
-        doc_ids = self.doc_id_at(pieces.starts)
-        _, codes, earliest = _distinct(pieces.content(self.data), doc_ids)
-        is_later = doc_ids > earliest[codes]
-        return pieces.only(~is_later), pieces.only(is_later)
+    def first_copies(self, pieces: Pieces) -> tuple[np.ndarray, np.ndarray]:
+        """Where the block first has each piece, and whether that is in an earlier document."""
+        content = pieces.content(self.data)
+        firsts = pieces.starts[pc.index_in(content, content).to_numpy()]
+        return firsts, self.doc_id_at(firsts) < self.doc_id_at(pieces.starts)
 
 
 @dataclass(frozen=True)
@@ -170,7 +171,7 @@ class _Job:
         return pa.table(columns, _SHARED)
 
     def route(self, rows: pa.Table, census: pa.Table) -> pa.Table:
-        """A block's pieces that may match. Later copies of crowded ones go as bare spans, without content."""
+        """A block's pieces that may match. A crowded window is sent once; its copies go as bare spans."""
         block = _Block(rows)
         pieces = block.pieces(self.window)
         keys, first, codes = np.unique(self._keys(pieces), return_index=True, return_inverse=True)
@@ -180,19 +181,30 @@ class _Job:
         is_shared[reported] = is_shared[codes[doc_ids != doc_ids[first][codes]]] = True
         is_crowded[reported] = pc.list_flatten(census["is_crowded"]).to_numpy()
 
-        crowded, later_pieces = block.first_and_later_copies(pieces.only(is_crowded[codes]))
-        windows, later_windows = block.first_and_later_copies(crowded.single_windows(block.data, self.window))
-        later = Pieces(*map(np.concatenate, zip(later_pieces, later_windows)))
-        starts, ends = _merge(later.starts, later.starts + later.lengths)
-
-        def as_rows(pieces: Pieces, content: pa.Array) -> pa.Table:
-            routes = (pieces.hashes >> 1).astype(np.int32)
-            return pa.table([block.doc_id_at(pieces.starts), pieces.starts, pieces.lengths, routes, content], _PIECES)
-
-        ordinary = pieces.only((is_shared & ~is_crowded)[codes])
-        sent = [as_rows(part, part.content(block.data)) for part in (ordinary, windows)]
-        settled = as_rows(Pieces(starts, ends - starts, starts), pa.nulls(len(starts), pa.binary()))
-        return pa.concat_tables([*sent, settled])
+        crowded = pieces.only(is_crowded[codes])
+        _, is_late_piece = block.first_copies(crowded)
+        windows = crowded.only(~is_late_piece).single_windows(block.data, self.window)
+        firsts, is_late_window = block.first_copies(windows)
+        late = Pieces(*map(np.concatenate, zip(crowded.only(is_late_piece), windows.only(is_late_window))))
+        is_echo = (firsts != windows.starts) & ~is_late_window
+
+        def with_content(pieces: Pieces) -> pa.Table:
+            span = [block.doc_id_at(pieces.starts), pieces.starts, pieces.lengths, pa.nulls(len(pieces.starts))]
+            return pa.table([*span, (pieces.hashes >> 1).astype(np.int32), pieces.content(block.data)], _PIECES)
+
+        def bare(starts: np.ndarray, ends: np.ndarray, echoes: np.ndarray | None = None) -> pa.Table:
+            nothing = pa.nulls(len(starts))
+            span = [block.doc_id_at(starts), starts, ends - starts, nothing if echoes is None else echoes]
+            return pa.table([*span, starts, nothing], _PIECES)
+
+        return pa.concat_tables(
+            [
+                with_content(pieces.only((is_shared & ~is_crowded)[codes])),
+                with_content(windows.only(firsts == windows.starts)),
+                bare(*_merge(late.starts, late.starts + late.lengths)),
+                bare(windows.starts[is_echo], windows.starts[is_echo] + self.window, firsts[is_echo]),
+            ]
+        )
 
     def search_shards(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Turn pieces, sorted by route and document, into the spans to remove, one shard's worth at a time.
@@ -203,7 +215,7 @@ class _Job:
         for batch in batches:
             batch = batch.cast(_PIECES)
             yield batch.filter(batch["content"].is_null()).select(_SPANS.names)
-            waiting.append(batch.drop_null())
+            waiting.append(batch.filter(batch["content"].is_valid()))
             size += waiting[-1].nbytes
             if size >= self.sharding.shard_bytes:
                 shard, waiting, size = pa.concat_batches([carried, *waiting]), [], 0
@@ -236,7 +248,8 @@ def _late_spans(shard: pa.RecordBatch, window: int) -> pa.RecordBatch:
     runs = run_starts(late - np.arange(len(late)) + rows[late])
     rows, places = rows[late[runs]], places[late[runs]]
     starts = shard["start"].to_numpy()[rows] + places - offsets[codes[rows]]
-    return pa.record_batch([doc_ids[rows], starts, np.diff(runs, append=len(late)) + window - 1], schema=_SPANS)
+    lengths = np.diff(runs, append=len(late)) + window - 1
+    return pa.record_batch([doc_ids[rows], starts, lengths, pa.nulls(len(rows))], schema=_SPANS)
 
 
 def _last_route(shard: pa.RecordBatch) -> pa.RecordBatch:
@@ -262,10 +275,11 @@ def _merge(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 
 def _cut(rows: pa.Table, spans: pa.Table) -> pa.Table:
-    """Take the spans out of a block. One without a start stands for its whole document."""
     block = _Block(rows)
     is_copy = np.isin(block.rows["doc_id"], spans["doc_id"].filter(spans["start"].is_null()))
     spans = spans.filter(spans["start"].is_valid())
+    is_certain = spans["echoes"].is_null()
+    spans = spans.filter(pc.or_(is_certain, pc.is_in(spans["echoes"], spans["start"].filter(is_certain))))
     starts, ends = _merge(
         np.append(spans["start"], block.offsets[:-1][is_copy]),
         np.append(pc.add(spans["start"], spans["length"]), block.offsets[1:][is_copy] - 1),

@@ -84,6 +84,7 @@ def test_removal_equals_brute_force_however_it_is_sharded(spark, tiny_batches, w
     texts = [*ODD_TEXTS, *ODD_TEXTS[:-1], story, story, ODD_TEXTS[-1][-400:], "é" * 24, "é" * 25, "xé" + "é" * 25]
     texts += [edited(story, seed, 3) for seed in range(20)] + [story[:size] for size in range(35, 55)]
     texts += [f"{prose(seed, 6)} {footer} {prose(-seed, 6)} {footer}" for seed in range(10, 110)]
+    texts += [f"{prose(seed, 3)}{' ho hum' * seed}" for seed in range(5, 60)]
     random.Random(0).shuffle(texts)
     rows = [*enumerate(texts, -5), (900, prose(3)), (900, prose(3)), (900, prose(4)), (None, prose(4) + prose(5))]
 
