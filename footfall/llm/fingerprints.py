@@ -19,6 +19,8 @@ _SAMPLE_BITS = 16
 _SAMPLE_DIGITS = _SAMPLE_BITS // 4
 # A term's draw is below 128, so in these units it fits a long together with the sample that it stands for.
 _DRAW_UNITS = 2.0**40
+# A text's least draw is exponential, with its total weight as the rate: above this over that rate once in 10^13.
+_HOPELESS_DRAW = 30.0
 
 
 def fingerprints(
@@ -34,10 +36,12 @@ def fingerprints(
     weight; so repeated rows change nothing. Samples are reduced before the shuffle, which moves only fingerprints.
     """
     ids = [f"key_{place}" for place in range(len(keys))]
-    bags = docs.select(*keys, _counted_terms()).toDF(*ids, "terms")
-    terms = bags.select(*ids, F.inline_outer("terms")).withColumn("log_weight", F.log(weigh(F.col("count"))))
-    winners = [F.min(_draw(sample)).bitwiseAND(2**_SAMPLE_BITS - 1) for sample in range(samples)]
-    fingerprint = F.lower(F.concat(*[F.lpad(F.hex(winner), _SAMPLE_DIGITS, "0") for winner in winners]))
+    bags = docs.select(*keys, _weighted_terms(weigh)).toDF(*ids, "terms")
+    hopeless = _HOPELESS_DRAW / F.aggregate(F.col("terms.weight"), F.lit(0.0), lambda total, weight: total + weight)
+    terms = bags.withColumn("hopeless", hopeless).select(*ids, "hopeless", F.inline_outer("terms"))
+    winners = F.array(*[F.min(_draw(sample)) for sample in range(samples)])
+    digits = F.transform(winners, lambda winner: F.hex(F.zeroifnull(winner).bitwiseAND(2**_SAMPLE_BITS - 1)))
+    fingerprint = F.lower(F.concat_ws("", F.transform(digits, lambda own: F.lpad(own, _SAMPLE_DIGITS, "0"))))
     return terms.groupBy(*ids).agg(fingerprint).toDF(*keys, "fingerprint")
 
 
@@ -50,8 +54,8 @@ def likeness(left: Column | str, right: Column | str) -> Column:
     return F.aggregate(agreements, F.lit(0), lambda count, agrees: count + agrees.cast("int")) / F.size(starts)
 
 
-def _counted_terms() -> Column:
-    """Each distinct word's hash and count, found by sorting within the row. A text without words has one term."""
+def _weighted_terms(weigh: Callable[[Column], Column]) -> Column:
+    """Each distinct word's hash and weight, counted by sorting within the row. A text without words has one term."""
     words = let(words_of(), lambda found: F.when(F.size(found) > 0, found).otherwise(F.array(F.lit(""))))
 
     def count_runs(terms: Column) -> Column:
@@ -60,7 +64,7 @@ def _counted_terms() -> Column:
 
         def run(end: Column, previous_end: Column) -> Column:
             count = end - F.coalesce(previous_end, F.lit(0))
-            return F.struct(F.get(terms, end - 1).alias("term"), count.alias("count"))
+            return F.struct(F.get(terms, end - 1).alias("term"), weigh(count).cast("double").alias("weight"))
 
         return let(run_ends, lambda ends: F.transform(ends, lambda end, at: run(end, F.get(ends, at - 1))))
 
@@ -71,19 +75,27 @@ def _draw(sample: int) -> Column:
     """A term's draw for one sample, with the hash of the term and its level in the low bits. The least one wins.
 
     The paper takes r and c from Gamma(2, 1) and a uniform beta, sets level = floor(ln(weight) / r + beta) and draws
-    c * exp(-r * (level - beta + 1)). Here r is the sum of two exponentials, r * beta and r * (1 - beta), which is
-    the same distribution. A weight of 1 is then at level 0 whatever r is, so most words never compute r.
+    c * exp(-r * (level - beta + 1)). Here r = -ln(u1 * u2), c = -ln(u3 * u4) and beta = -ln(u1) / r, which is uniform
+    and independent of r. Logarithms are the main cost, so a term is null if a bound without them shows it hopeless.
     """
     u1, u2, u3, u4 = (_uniform(4 * sample + stream) for stream in range(4))
-    is_heavy = F.col("log_weight") > 0
-    below, above = F.when(is_heavy, -F.log(u1)), F.when(is_heavy, -F.log(u2))
-    r, c = below + above, -F.log(u3 * u4)
-    level = F.floor((F.col("log_weight") + below) / r)
-    draw = c * u2 * F.coalesce(F.exp(-r * level), F.lit(1.0))
-    chosen = F.xxhash64(F.lit(-1 - sample), "term", F.coalesce(level, F.lit(0))).bitwiseAND(2**_SAMPLE_BITS - 1)
-    return F.shiftleft(F.floor(draw * _DRAW_UNITS), _SAMPLE_BITS).bitwiseOR(chosen)
-
-
-def _uniform(stream: int) -> Column:
-    """A number strictly between 0 and 1 that depends only on the term and the stream."""
-    return F.expr(f"(shiftrightunsigned(xxhash64({stream}, term), 12) + 0.5d) * {2.0**-52}d")
+    at_least = f"(1d - {u3} * {u4}) * {u2} * if(weight > 1d, {u1} / weight, 1d)"
+    at_level_zero = f"-ln({u3} * {u4}) * {u2}"
+    level = f"floor(ln({u1} / weight) / ln({u1} * {u2}))"
+
+    def packed(draw: str, level: str) -> str:
+        chosen = f"xxhash64({-1 - sample}, term, {level}) & {2**_SAMPLE_BITS - 1}L"
+        return f"shiftleft(floor({draw} * {_DRAW_UNITS}d), {_SAMPLE_BITS}) | ({chosen})"
+
+    return F.expr(
+        f"""
+        CASE WHEN {at_least} > hopeless THEN NULL
+             WHEN weight * {u2} < 1d THEN {packed(at_level_zero, "0L")}
+             ELSE {packed(f"{at_level_zero} * pow({u1} * {u2}, {level})", level)} END
+        """
+    )
+
+
+def _uniform(stream: int) -> str:
+    """SQL for a number strictly between 0 and 1 that depends only on the term and the stream."""
+    return f"((shiftrightunsigned(xxhash64({stream}, term), 12) + 0.5d) * {2.0**-52}d)"

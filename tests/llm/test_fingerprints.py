@@ -46,6 +46,15 @@ def test_odd_and_repeated_rows_get_one_fingerprint_per_id(spark):
     assert found[20] == found[21] != found[22]
 
 
+def test_passing_over_hopeless_terms_changes_no_sample(spark, sample_data, monkeypatch):
+    docs = plans.read_table(spark, sample_data)
+    quick = rows_of(fingerprints(docs, samples=4))
+
+    monkeypatch.setattr("footfall.llm.fingerprints._HOPELESS_DRAW", float("inf"))
+
+    assert rows_of(fingerprints(docs, samples=4)) == quick
+
+
 def test_an_empty_corpus_has_no_fingerprints(spark):
     assert fingerprints(corpus(spark, []), samples=2).isEmpty()
 
