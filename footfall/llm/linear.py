@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from footfall.llm.tasks import score_column, slices
 from footfall.llm.words import text_or_empty
+from footfall.shipping import ship_package
 
 HASHED_FEATURES = 1 << 22
 
@@ -34,7 +35,7 @@ class SampleBound:
         return rows.where(_lot() < share * _LOTS).orderBy(_lot(), *rows.columns).limit(self.rows)
 
     def texts_of(self, docs: DataFrame) -> DataFrame:
-        """`doc_id` and a never-null `text` within both bounds, in one partition and a fixed random order."""
+        """`doc_id` and a never-null `text` within both bounds. Sorting by `through` gives a fixed random order."""
         size = F.octet_length("text")
         drawn = self.rows_of(docs.select("doc_id", text_or_empty().alias("text"))).where(size <= self.text_bytes // 4)
         so_far = Window.orderBy(_lot(), "doc_id", "text").rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -108,6 +109,21 @@ class HashedScorer:
         return sigmoid(self.featurize(texts).times(weights) + self.bias)
 
 
+def fit_in_task(sample: DataFrame, fit: Callable[[pa.Table], HashedScorer], untrained: HashedScorer) -> HashedScorer:
+    """Run `fit` on a bounded sample in a task, so that only the weights come back. An empty one gives `untrained`."""
+
+    def run(rows: pa.Table) -> pa.Table:
+        scorer = fit(rows)
+        return pa.table({"columns": [scorer.columns], "weights": [scorer.weights], "bias": [scorer.bias]})
+
+    ship_package(sample.sparkSession)
+    fitted = sample.groupBy().applyInArrow(run, "columns array<long>, weights array<double>, bias double").collect()
+    if not fitted:
+        return untrained
+    columns, weights, bias = fitted[0]
+    return HashedScorer(untrained.featurize, np.array(columns, np.int64), np.array(weights), bias)
+
+
 def texts_per_feature(featurize: Callable[[pa.Array], Features], texts: pa.Array) -> np.ndarray:
     counts = np.zeros(HASHED_FEATURES, np.int32)
     for part in slices(pc.binary_length(texts)):

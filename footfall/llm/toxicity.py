@@ -53,8 +53,14 @@ def train(
         raise SettingsError("The share of toxic documents must lie between 0 and 1.")
     confirmed = training.toxic.rows_of(labels.where(F.col("toxic") == 1).select("doc_id"))
     toxic = training.toxic.texts_of(docs.select("doc_id", "text").join(F.broadcast(confirmed), "doc_id", "left_semi"))
-    samples = (rows.toArrow()["text"].combine_chunks() for rows in (toxic, training.unlabelled.texts_of(docs)))
-    return fit(*map(_without_near_copies, samples), prior, training)
+    unlabelled = training.unlabelled.texts_of(docs)
+    sample = toxic.withColumn("is_confirmed", F.lit(True)).union(unlabelled.withColumn("is_confirmed", F.lit(False)))
+
+    def fit_sample(rows: pa.Table) -> HashedScorer:
+        groups = (rows.filter(pc.field("is_confirmed") == side).sort_by("through") for side in (True, False))
+        return fit(*(_without_near_copies(group["text"].combine_chunks()) for group in groups), prior, training)
+
+    return linear.fit_in_task(sample, fit_sample, HashedScorer.constant(word_features, 0.0))
 
 
 def fit(toxic: pa.Array, unlabelled: pa.Array, prior: float, training: Training = Training()) -> HashedScorer:
