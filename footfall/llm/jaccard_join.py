@@ -57,7 +57,7 @@ class JoinSettings:
     band_hashes: int = 5
     hashes_per_look: int = 32
     tolerance: float = 1e-7
-    pack_texts: int = 400
+    pack_texts: int = 100
     pack_bytes: int = 2 << 20
     """The size that packs aim at, in texts and in bytes. Neither changes the result."""
 
@@ -151,10 +151,18 @@ def _seat_in_tiles(originals: DataFrame, settings: JoinSettings) -> DataFrame:
     pack = F.xxhash64("leader", F.pmod(F.xxhash64("doc_id"), F.ceil("packs"))).alias("pack")
     packs = with_group_totals(followers, "leader", ["doc_id"], packs=(F.sum, "share")).select("doc_id", pack)
 
-    packed = materialize(entries.select("doc_id", "bucket").join(packs, "doc_id"))
-    present = materialize(packed.select("bucket", F.col("pack").alias("other")).distinct())
+    # Packs, not texts, meet in a bucket. Every list here is bounded by the size of one pack.
+    packed = entries.select("doc_id", "bucket").join(packs, "doc_id")
+    parties = materialize(packed.groupBy("bucket", "pack").agg(F.collect_list("doc_id").alias("texts")))
+    meetings = parties.join(parties.select("bucket", F.col("pack").alias("other")), "bucket")
+    seated = F.array_distinct(F.flatten(F.collect_set("texts"))).alias("texts")
     tile = [F.least("pack", "other").alias("low_pack"), F.greatest("pack", "other").alias("high_pack")]
-    return packed.join(present, "bucket").select("doc_id", "pack", *tile).distinct()
+    return (
+        meetings.where((F.col("pack") != F.col("other")) | (F.size("texts") > 1))
+        .groupBy("pack", "other")
+        .agg(seated)
+        .select(F.explode("texts").alias("doc_id"), "pack", *tile)
+    )
 
 
 def _prune(seats: DataFrame, settings: JoinSettings) -> DataFrame:
