@@ -131,7 +131,7 @@ def fit(background: Sequence[str], families: Mapping[str, Family] = FAMILIES, st
     parameters, optimizer = np.zeros((len(grams) + 1, len(families) + 1), np.float32), Adam(rate=0.3, steps=steps)
     for _ in range(steps):
         errors = _softmax(inputs[cut:] @ parameters) - targets[cut:]
-        parameters += optimizer.step(inputs[cut:].T @ errors / len(errors) + 1e-5 * parameters)
+        parameters += optimizer.step(inputs[cut:].T @ errors / len(errors) + 1e-4 * parameters)
     temperature, offsets = _calibrate(inputs[:cut] @ parameters, targets[:cut])
     weights, biases = parameters[:-1] / temperature, parameters[-1] / temperature + offsets
     return LicenseModel(grams, np.array([UNKNOWN, *families]), weights, biases, templates, template_classes)
@@ -163,7 +163,7 @@ def scan(docs: DataFrame, model: LicenseModel, separator: str = "\n", min_simila
 
 def _examples(families: Mapping[str, Family], background: Sequence[str]) -> tuple[list[str], list[int]]:
     """Shuffled paragraphs with their class. Words are lost and stray ones added, so that only telling ones count."""
-    chance, stray_words = random.Random(0), " ".join(FRAMES).replace("{}", "").split()
+    chance, stray_words = random.Random(0), " ".join(FRAMES + UNKNOWN_NAMES).replace("{}", "").split()
     unknown = Family(UNKNOWN_NAMES, LOOK_ALIKES + ("",) * len(LOOK_ALIKES))
     examples = []
     for number, family in enumerate([unknown, *families.values()]):
