@@ -11,9 +11,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.llm.tasks import score_column, slices
+from footfall.llm.tasks import prepare, release_memory, score_column, slices
 from footfall.llm.words import text_or_empty
-from footfall.shipping import ship_package
 
 HASHED_FEATURES = 1 << 22
 
@@ -114,9 +113,10 @@ def fit_in_task(sample: DataFrame, fit: Callable[[pa.Table], HashedScorer], untr
 
     def run(rows: pa.Table) -> pa.Table:
         scorer = fit(rows)
+        release_memory()
         return pa.table({"columns": [scorer.columns], "weights": [scorer.weights], "bias": [scorer.bias]})
 
-    ship_package(sample.sparkSession)
+    prepare(sample.sparkSession)
     fitted = sample.groupBy().applyInArrow(run, "columns array<long>, weights array<double>, bias double").collect()
     if not fitted:
         return untrained

@@ -30,7 +30,7 @@ from footfall.llm.words import text_or_empty
 DEFAULT_MODEL = "piece_bpe_32k.model"
 SPACE = "▁"
 
-_CACHED_UNITS = 1 << 19
+_CACHED_UNITS = 1 << 18
 _LONGEST_CACHED_UNIT = 32
 _IDS = pa.list_(pa.int32())
 

@@ -32,10 +32,10 @@ from footfall.errors import SettingsError
 from footfall.llm.anchors import MIN_WINDOW_BYTES, Pieces, cut_pieces
 from footfall.llm.ragged import as_lists, offsets_of, owners_of, ranges, run_starts
 from footfall.llm.suffix_array import permuted_common_prefixes, suffix_array
+from footfall.llm.tasks import prepare, release_memory
 from footfall.operators.skew import with_group_totals
 from footfall.scratch import materialize
 from footfall.session import shuffle_partitions
-from footfall.shipping import ship_package
 
 _LATEST = np.iinfo(np.int64).max
 
@@ -57,7 +57,7 @@ class Sharding:
     """How the work is divided. None of this changes the result."""
 
     block_bytes: int = 2 << 20
-    shard_bytes: int = 4 << 20
+    shard_bytes: int = 2 << 20
     crowded_pieces: int = 8192
     """An anchor with more pieces than this, at most 32,766, is spread over many shards."""
 
@@ -75,7 +75,7 @@ def find_repeats(docs: DataFrame, window: int = 50, sharding: Sharding = Shardin
     """
     if window < MIN_WINDOW_BYTES:
         raise SettingsError(f"Repeats must be at least {MIN_WINDOW_BYTES} bytes long.")
-    ship_package(docs.sparkSession)
+    prepare(docs.sparkSession)
     others = F.struct(*[docs[f"`{name}`"] for name in docs.columns if name != "text"])
     rank = F.coalesce(F.col("doc_id").cast("long"), F.lit(_LATEST))
     rows = docs.select(rank.alias("doc_id"), F.col("text").cast("binary"), others.alias("row"))
@@ -99,7 +99,8 @@ def find_repeats(docs: DataFrame, window: int = 50, sharding: Sharding = Shardin
     shared = anchors.groupBy("bucket").applyInArrow(lambda bucket: job.take_census(bucket), from_arrow_schema(_SHARED))
     pieces = with_blocks(shared.groupBy("block"), job.route, from_arrow_schema(_PIECES))
     shards = pieces.repartition("route").sortWithinPartitions("route", "doc_id")
-    spans = shards.mapInArrow(job.search_shards, from_arrow_schema(_SPANS)).unionByName(copies, allowMissingColumns=True)
+    spans = shards.mapInArrow(job.search_shards, from_arrow_schema(_SPANS))
+    spans = spans.unionByName(copies, allowMissingColumns=True)
     cuts = with_blocks(by_block(spans), _cut, from_arrow_schema(_CUTS).add(rows.schema["row"]))
     return cuts.select("row.doc_id", "*")
 
@@ -222,6 +223,7 @@ class _Job:
                 yield _late_spans(shard, self.window)
                 carried = _last_route(shard)
         yield _late_spans(pa.concat_batches([carried, *waiting]), self.window)
+        release_memory()
 
     def _keys(self, pieces: Pieces) -> np.ndarray:
         """Each anchor as its bucket in the high half of a number and a 32-bit tag in the low half."""

@@ -1,5 +1,7 @@
 """Running this package's numpy and Arrow code inside Spark tasks, a few megabytes at a time."""
 
+import ctypes
+import platform
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
@@ -13,6 +15,22 @@ from footfall.shipping import ship_package
 
 SLICE_BYTES = 2 << 20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prepare(spark: SparkSession) -> None:
+    """Send the library to the executors, and keep Arrow batches small unless the session says otherwise."""
+    ship_package(spark)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, SLICE_BYTES)
+
+
+def release_memory() -> None:
+    """Return freed memory to the system. Workers outlive their tasks, and the allocators would keep their peak."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL("libc.so.6").malloc_trim(0)
+
 
 def slices(sizes: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     """Consecutive runs of rows, each within `limit` in total size but for its last row."""
@@ -31,16 +49,19 @@ def map_slices(
             length = pc.list_value_length if pa.types.is_list(batch[sized_by].type) else pc.binary_length
             for part in slices(length(batch[sized_by])):
                 yield pa.record_batch(list(function(batch[part])), schema=schema)
+        release_memory()
 
-    ship_package(rows.sparkSession)
+    prepare(rows.sparkSession)
     return rows.mapInArrow(run, from_arrow_schema(schema))
 
 
 def score_column(score: Callable[[pa.Array], np.ndarray], text: Column | str) -> Column:
     """A column with one number per text, computed by `score` on slices of the texts."""
 
-    def run(texts: pa.Array) -> pa.Array:
-        return pa.array(np.concatenate([[], *(score(texts[part]) for part in slices(pc.binary_length(texts)))]))
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield pa.array(np.concatenate([[], *(score(texts[part]) for part in slices(pc.binary_length(texts)))]))
+        release_memory()
 
-    ship_package(SparkSession.active())
+    prepare(SparkSession.active())
     return F.arrow_udf(run, "double")(text)

@@ -25,9 +25,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from footfall.errors import FootfallError
-from footfall.llm.tasks import SLICE_BYTES, slices
+from footfall.llm.tasks import SLICE_BYTES, prepare, slices
 from footfall.scratch import materialize
-from footfall.shipping import ship_package
 from footfall.sources.files import Folder
 
 CHUNK_BYTES = 1 << 20
@@ -85,7 +84,7 @@ def write_archives(chunks: DataFrame, folder: str, gzip_level: int = 3) -> DataF
     uses again, so a lost executor neither doubles nor tears a record. Without rows, nothing is written.
     """
     spark = chunks.sparkSession
-    ship_package(spark)
+    prepare(spark)
     folder_uri, job = Folder(spark, folder).create().uri, uuid.uuid4().hex
 
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,7 +116,7 @@ def read_archives(spark: SparkSession, path: str, chunk_bytes: int = CHUNK_BYTES
     `digest_ok`, on the last chunk, whether a SHA-1 that the record declares for its own payload is right; and the
     `archive`. A record with an empty payload has one empty chunk.
     """
-    ship_package(spark)
+    prepare(spark)
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}").load(path)
 
     def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
