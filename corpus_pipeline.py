@@ -15,6 +15,8 @@ from footfall.llm.suffix_dedup import without_repeats
 from footfall.llm.toxicity import TOXIC_FROM
 from footfall.scratch import work_folder
 
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier, trained here from the folder's `labels`, takes for toxic."""
@@ -24,17 +26,20 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of exact and near copies."""
+    _free_shuffles_early(spark)
     return JaccardJoin(docs).one_per_class()
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of 50 bytes or more that an earlier document has. A document with nothing left goes."""
+    _free_shuffles_early(spark)
     cleaned = without_repeats(docs)
     return cleaned.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cleaned
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents of the standard mix in training order; one that is taken twice appears twice."""
+    _free_shuffles_early(spark)
     curriculum = Curriculum(docs)
     return curriculum.arrange(plans.plan_mix(curriculum))
 
@@ -68,7 +73,20 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     """
     output_dir = output_dir or work_folder(spark, "corpus")
     docs = plans.read_table(spark, sf_dir)
-    for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{output_dir}/{name}")
-        docs = spark.read.parquet(f"{output_dir}/{name}")
+    was_left_open = spark.conf.get(_SHUFFLE_CLEANUP_SETTING, None) is None
+    try:
+        for name, stage in STAGES:
+            stage(spark, docs, sf_dir).write.parquet(f"{output_dir}/{name}")
+            docs = spark.read.parquet(f"{output_dir}/{name}")
+    finally:
+        if was_left_open:
+            spark.conf.unset(_SHUFFLE_CLEANUP_SETTING)
     return docs
+
+
+def _free_shuffles_early(spark: SparkSession) -> None:
+    """Have Spark drop a stage's shuffles once it is written, unless the session says otherwise.
+
+    They hold a copy of the corpus, and would otherwise lie beside the next stage's until garbage is collected.
+    """
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, spark.conf.get(_SHUFFLE_CLEANUP_SETTING, "true"))
