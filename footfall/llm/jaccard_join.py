@@ -109,14 +109,16 @@ class JaccardJoin:
         )
 
     def one_per_class(self) -> DataFrame:
-        """One row of the input per class: that of its smallest `doc_id`."""
+        """One row of the input per class: that of its smallest `doc_id`, with the text that was compared."""
         firsts = self.classes().where(F.col("doc_id") == F.col("class_id")).select("doc_id")
-        rows = self._docs.select("doc_id", F.struct("*").alias("row")).dropDuplicates(["doc_id"])
-        return rows.join(firsts, "doc_id", "left_semi").select("row.*")
+        rows = self._docs.select("doc_id", _digest().alias("digest"), F.struct("*").alias("row"))
+        order = F.struct("digest", F.xxhash64(F.col("row").dropFields("text").cast("string")))
+        chosen = rows.groupBy("doc_id").agg(F.min_by("row", order).alias("row"))
+        return chosen.join(firsts, "doc_id", "left_semi").select("row.*")
 
 
 def _digest() -> Column:
-    return F.unhex(F.sha2("text", 256))
+    return F.unhex(F.sha2(text_or_empty(), 256))
 
 
 def _sketch(texts: DataFrame, settings: JoinSettings) -> DataFrame:

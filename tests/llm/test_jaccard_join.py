@@ -1,8 +1,10 @@
+import hashlib
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from footfall.llm import minhash, plans
 from footfall.llm.jaccard_join import JaccardJoin, JoinSettings
@@ -58,6 +60,19 @@ def test_a_group_that_spans_many_tiles_loses_and_doubles_no_link(spark):
     assert set(rows_of(kept.select("doc_id"))) == {(class_id,) for _, class_id, _ in classes}
 
 
+def test_of_rows_that_share_an_id_the_one_that_was_compared_stays(spark):
+    compared, other = sorted([prose(1), prose(2)], key=lambda text: hashlib.sha256(text.encode()).digest())
+    docs = corpus(spark, [(1, other, "web"), (2, other, "web"), (2, compared, "books"), (2, compared, "news")])
+
+    forward, backward = (
+        rows_of(JaccardJoin(docs.coalesce(1).sortWithinPartitions(order("source"))).one_per_class())
+        for order in (F.asc, F.desc)
+    )
+
+    assert [(doc_id, text) for doc_id, text, _ in backward] == [(1, other), (2, compared)]
+    assert forward == backward
+
+
 def test_an_empty_corpus_has_no_classes(spark):
     join = JaccardJoin(corpus(spark, []))
 
