@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from footfall.llm.tasks import prepare, release_memory, score_column, slices
 from footfall.llm.words import text_or_empty
+from footfall.scratch import materialize
 
 HASHED_FEATURES = 1 << 22
 
@@ -30,15 +31,28 @@ class SampleBound:
 
     def rows_of(self, rows: DataFrame) -> DataFrame:
         """At most `self.rows` rows, drawn by a hash of `doc_id`, so that every run draws the same."""
-        share = 1.2 * self.rows / max(rows.count(), 1)
-        return rows.where(_lot() < share * _LOTS).orderBy(_lot(), *rows.columns).limit(self.rows)
+        return self._first(self._drawn(rows))
 
     def texts_of(self, docs: DataFrame) -> DataFrame:
-        """`doc_id` and a never-null `text` within both bounds. Sorting by `through` gives a fixed random order."""
-        size = F.octet_length("text")
-        drawn = self.rows_of(docs.select("doc_id", text_or_empty().alias("text"))).where(size <= self.text_bytes // 4)
-        so_far = Window.orderBy(_lot(), "doc_id", "text").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return drawn.withColumn("through", F.sum(size).over(so_far)).where(F.col("through") <= self.text_bytes)
+        """`doc_id` and a never-null `text` within both bounds. Sorting by `through` gives a fixed random order.
+
+        A repeated row is drawn once. The choice is made on sizes alone, so no task holds texts beyond the bound.
+        """
+        texts = self._drawn(docs.select("doc_id", text_or_empty().alias("text")))
+        key = F.struct("doc_id", F.sha2("text", 256).alias("digest")).alias("key")
+        drawn = materialize(texts.select(key, "text"))
+        sizes = self._first(drawn.select("key.doc_id", "key", F.octet_length("text").alias("size")).distinct())
+        so_far = Window.orderBy(_lot(), "key").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        totals = sizes.where(F.col("size") <= self.text_bytes // 4).withColumn("through", F.sum("size").over(so_far))
+        chosen = F.broadcast(totals.where(F.col("through") <= self.text_bytes))
+        return drawn.join(chosen, "key").select("doc_id", "text", "through").distinct()
+
+    def _drawn(self, rows: DataFrame) -> DataFrame:
+        """A fifth more rows than are wanted, each still in its partition."""
+        return rows.where(_lot() < 1.2 * self.rows / max(rows.count(), 1) * _LOTS)
+
+    def _first(self, rows: DataFrame) -> DataFrame:
+        return rows.orderBy(_lot(), *rows.columns).limit(self.rows)
 
 
 def _lot() -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from footfall.llm import plans, toxicity
 from footfall.llm.linear import SampleBound, sigmoid
-from tests.llm.support import ODD_TEXTS, by_id, corpus, insulting, label_table, prose, with_clashes
+from tests.llm.support import ODD_TEXTS, by_id, corpus, insulting, label_table, physical_plan, prose, with_clashes
 from tests.support import records, rows_of
 
 
@@ -70,3 +70,12 @@ def test_a_training_sample_keeps_both_bounds(spark):
 
     assert 40 <= len(few) <= 50
     assert 1900 <= sum(len(row["text"]) for row in small) <= 2000
+
+
+def test_a_training_sample_is_chosen_without_gathering_texts_and_takes_a_repeated_row_once(spark):
+    sample = SampleBound(500, 400).texts_of(corpus(spark, [*[(1, "copy")] * 300, (None, None), (2, "x" * 101)]))
+
+    (gathering,) = (line for line in physical_plan(sample).splitlines() if "TakeOrdered" in line)
+
+    assert "text#" not in gathering
+    assert set(rows_of(sample.drop("through"))) == {(1, "copy"), (None, "")} and sample.count() == 2
