@@ -1,5 +1,7 @@
 from collections import Counter
+from contextlib import nullcontext
 
+import pytest
 from pyarrow import parquet
 from pyspark.sql import functions as F
 
@@ -20,12 +22,14 @@ def run_on(spark, folder, rows: list[tuple], labels: list[tuple]) -> dict[str, l
     return {name: records(stage) for name, stage in stages.items()}
 
 
-def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
+@pytest.mark.parametrize("with_losses", [False, True])
+def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path, losing_shuffles, with_losses):
     texts = {key: insulting(key) if key % 4 == 0 else prose(key) for key in range(200)}
     texts |= {200: texts[1], 201: edited(texts[2], 0, 1), 202: f"{prose(202)}|{texts[3][:300]}", 203: None, 204: ""}
     rows = [(key, text, [None, "web", "books"][key % 3]) for key, text in texts.items()]
 
-    stages = run_on(spark, tmp_path, [*rows, rows[5]], [(key, int(key % 4 == 0)) for key in range(160)])
+    with losing_shuffles(every_jobs=4) if with_losses else nullcontext():
+        stages = run_on(spark, tmp_path, [*rows, rows[5]], [(key, int(key % 4 == 0)) for key in range(160)])
 
     kept = {name: {row["doc_id"]: row for row in stage} for name, stage in stages.items()}
     assert kept["toxicity"].keys() == texts.keys() - range(0, 200, 4)

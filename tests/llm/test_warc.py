@@ -38,6 +38,14 @@ def test_the_plan_matches_its_sql(spark, sample_data, tmp_path, pages):
     assert_same_rows(plans.archived_pages(spark, data_dir), run_sql(data_dir, "pages", plans.ARCHIVED_PAGES_SQL))
 
 
+def test_lost_shuffles_neither_lose_nor_double_a_record(spark, tmp_path, losing_shuffles):
+    parquet.write_table(page_table(odd_pages()), tmp_path / "pages.parquet")
+    data_dir = str(tmp_path)
+
+    with losing_shuffles(every_jobs=1):
+        assert_same_rows(plans.archived_pages(spark, data_dir), run_sql(data_dir, "pages", plans.ARCHIVED_PAGES_SQL))
+
+
 def test_archives_can_be_copied_chunk_by_chunk_with_running_digests(spark, tmp_path):
     bodies = ["", "x" * 64, prose(1), prose(2)]
     pages = with_clashes(spark.createDataFrame(page_table([(place, "/", html) for place, html in enumerate(bodies)])))
