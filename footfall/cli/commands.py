@@ -102,75 +102,80 @@ def publish(data: str) -> None:
 
 def load(data: str, warehouse: str) -> None:
     """Create the events table if absent and bulk-load events into it."""
-    print(f"Inserted {inserts.insert_events(_to_change(warehouse), _dataset(data).events()).count()} events.")
+    with _warehouse(warehouse).claimed() as tables:
+        print(f"Inserted {inserts.insert_events(tables, _dataset(data).events()).count()} events.")
 
 
 def merge(data: str, warehouse: str) -> None:
     """Insert those events of an exported topic that the table lacks."""
-    print(f"Inserted {inserts.merge_missing_events(_to_change(warehouse), _dataset(data).messages()).count()} events.")
+    with _warehouse(warehouse).claimed() as tables:
+        print(f"Inserted {inserts.merge_missing_events(tables, _dataset(data).messages()).count()} events.")
 
 
 def replay(data: str, warehouse: str) -> None:
     """Load the quarantined messages for which the folder's message_corrections has a valid payload."""
-    tables = _to_change(warehouse)
-    quarantine.replay(tables, _dataset(data).corrections())
+    with _warehouse(warehouse).claimed() as tables:
+        quarantine.replay(tables, _dataset(data).corrections())
     print(f"{tables.releases.read().count()} messages are released, {tables.quarantine.read().count()} quarantined.")
 
 
 def expire(warehouse: str, as_of: datetime | None, days: int) -> None:
     """Take the events that are past retention out of the table."""
-    table = _to_change(warehouse).events
-    retention.expire_events(table, as_of or now(), timedelta(days=days))
-    _print_left_behind(table)
+    with _warehouse(warehouse).claimed() as tables:
+        retention.expire_events(tables.events, as_of or now(), timedelta(days=days))
+    _print_left_behind(tables.events)
 
 
 def drop_month(month: int, warehouse: str) -> None:
     """Take one month out of the events table."""
-    table = _to_change(warehouse).events
-    retention.drop_month(table, month)
-    _print_left_behind(table)
+    with _warehouse(warehouse).claimed() as tables:
+        retention.drop_month(tables.events, month)
+    _print_left_behind(tables.events)
 
 
 def drop_table(warehouse: str) -> None:
     """Drop the events table."""
-    table = _to_change(warehouse).events
-    table.drop()
-    _print_left_behind(table)
+    with _warehouse(warehouse).claimed() as tables:
+        tables.events.drop()
+    _print_left_behind(tables.events)
 
 
 def compact(warehouse: str, report: bool) -> None:
     """Merge the events table's small files and fold the rollup's partial sums."""
-    tables = _to_change(warehouse)
-    if report:
-        compact_and_report(tables.events).orderBy("event_month").show(len(tables.events.partitions()))
-    else:
-        compaction.compact(tables.events)
-    if tables.minute_rollup.exists():
-        rollup.compact(tables.minute_rollup)
+    with _warehouse(warehouse).claimed() as tables:
+        if report:
+            compact_and_report(tables.events).orderBy("event_month").show(len(tables.events.partitions()))
+        else:
+            compaction.compact(tables.events)
+        if tables.minute_rollup.exists():
+            rollup.compact(tables.minute_rollup)
     _print_left_behind(tables.events)
 
 
 def attach_rollup(warehouse: str) -> None:
     """Create an empty rollup for later inserts to feed. Pause the loader for that moment, then backfill."""
-    rollup.attach(_paused(warehouse))
+    with _warehouse(warehouse).claimed(needs_idle=True) as tables:
+        rollup.attach(tables)
 
 
 def backfill_rollup(warehouse: str) -> None:
     """Add to the rollup, once, the events that were stored before it existed."""
-    rollup.backfill_from_table(_to_change(warehouse))
+    with _warehouse(warehouse).claimed() as tables:
+        rollup.backfill_from_table(tables)
 
 
 def rebuild_rollup(warehouse: str) -> None:
     """Create or replace the rollup from all stored events. Pause the loader first."""
-    tables = _paused(warehouse)
-    rollup.attach(tables)
-    rollup.rebuild_from_table(tables.minute_rollup, tables.events)
+    with _warehouse(warehouse).claimed(needs_idle=True) as tables:
+        rollup.attach(tables)
+        rollup.rebuild_from_table(tables.minute_rollup, tables.events)
 
 
 def repair_rollup(warehouse: str, as_of: datetime | None, days: int) -> None:
     """Correct the rollup's minutes within retention. Pause the loader first."""
-    tables, since = _paused(warehouse), retention.oldest_whole_minute(as_of or now(), timedelta(days=days))
-    rollup.repair(tables.minute_rollup, tables.events.read(), since).groupBy("status").count().show()
+    since = retention.oldest_whole_minute(as_of or now(), timedelta(days=days))
+    with _warehouse(warehouse).claimed(needs_idle=True) as tables:
+        rollup.repair(tables.minute_rollup, tables.events.read(), since).groupBy("status").count().show()
 
 
 def audit(warehouse: str) -> None:
@@ -244,18 +249,6 @@ def _warehouse(path: str) -> Warehouse:
     return Warehouse(build_session(), path)
 
 
-def _to_change(path: str) -> Warehouse:
-    tables = _warehouse(path)
-    tables.require_safe_to_write()
-    return tables
-
-
-def _paused(path: str) -> Warehouse:
-    tables = _warehouse(path)
-    tables.require_idle()
-    return tables
-
-
 def _dataset(path: str) -> Dataset:
     return Dataset(build_session(), path)
 

@@ -8,6 +8,7 @@ from collections.abc import Callable
 from contextlib import closing
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -36,7 +37,13 @@ class Folder:
         """The entries that Spark would read, sorted; none if the folder does not exist."""
         if not self.has(""):
             return []
-        names = (status.getPath().getName() for status in self._file_system.listStatus(self._entry("")))
+        try:
+            names = [status.getPath().getName() for status in self._file_system.listStatus(self._entry(""))]
+        except Py4JJavaError:
+            # The run that made the folder may just have removed it.
+            if self.has(""):
+                raise
+            return []
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def total_bytes(self) -> int:

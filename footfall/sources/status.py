@@ -1,6 +1,10 @@
-"""What a streaming job says about itself in storage, so that any other process can tell how it is doing."""
+"""What a job says about itself in storage, so that any other process can tell how it is doing."""
 
+import logging
+import threading
 import time
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
 from datetime import datetime, timedelta
 
@@ -14,6 +18,7 @@ RUNNING = "running"
 STOPPED = "stopped"
 FAILED = "failed"
 
+SECONDS_BETWEEN_SIGNS_OF_LIFE = 5
 MAX_SILENCE = timedelta(minutes=1)
 
 _KEPT_REPORTS = 4
@@ -45,6 +50,32 @@ class StatusWriter:
         if self._reports > _KEPT_REPORTS:
             self._folder.remove(f"{self._reports - _KEPT_REPORTS:012d}.json")
 
+    def report_if_possible(self, status: Status) -> None:
+        """For signs of life, of which a few can be missed."""
+        try:
+            self.report(status)
+        except (OSError, Py4JJavaError):
+            logging.getLogger(__name__).exception("A job could not report that it is running.")
+
+
+@contextmanager
+def signs_of_life(spark: SparkSession, path: str) -> Iterator[None]:
+    """Keep reporting a job as running for the length of a block."""
+    reports, finished = StatusWriter(spark, path), threading.Event()
+
+    def keep_reporting() -> None:
+        while not finished.wait(SECONDS_BETWEEN_SIGNS_OF_LIFE):
+            reports.report_if_possible(Status(RUNNING))
+
+    reports.report(Status(RUNNING))
+    reporter = threading.Thread(target=keep_reporting, daemon=True)
+    reporter.start()
+    try:
+        yield
+    finally:
+        finished.set()
+        reporter.join()
+
 
 def read_status(spark: SparkSession, path: str, max_silence: timedelta = MAX_SILENCE) -> Status:
     """The last report. A job that never ran is stopped; a running one silent for over `max_silence` has failed."""

@@ -1,8 +1,10 @@
 """The stored tables of one shop, all under one folder."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from functools import cached_property
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +15,7 @@ from footfall.functions.times import instant, month_number
 from footfall.schema import LONG, TEXT, TIME
 from footfall.sources.files import Folder
 from footfall.sources.messages import EVENT_FIELDS, Field
-from footfall.sources.status import MAX_SILENCE, Status, is_alive, read_status
+from footfall.sources.status import MAX_SILENCE, Status, is_alive, read_status, signs_of_life
 from footfall.sources.table import MONTH, Table, TableSpec
 
 LOADER = "loader"
@@ -137,22 +139,37 @@ class Warehouse:
         return f"{self.path}/checkpoints/{job}"
 
     def status_path(self, job: str = "") -> str:
-        """Where a streaming job reports its state."""
+        """Where a job reports its state."""
         return f"{self.path}/status/{job}"
 
     def job_status(self, job: str = LOADER, max_silence: timedelta = MAX_SILENCE) -> Status:
         return read_status(self.spark, self.status_path(job), max_silence)
 
-    def require_idle(self) -> None:
-        """Raise if a loader is running on these tables."""
+    def require_idle(self, but: str | None = None) -> None:
+        """Raise if a loader or a command, other than `but`, is running on these tables."""
         for job in Folder(self.spark, self.status_path()).names():
-            if is_alive(self.spark, self.status_path(job)):
+            if job != but and is_alive(self.spark, self.status_path(job)):
                 raise TableError(f"The job {job} is writing to {self.path}. Stop it first.")
 
-    def require_safe_to_write(self) -> None:
+    def require_safe_to_write(self, but: str | None = None) -> None:
         """`require_idle`, except on HDFS: only there does a rename refuse to overwrite another writer's manifest."""
         if not Folder(self.spark, self.path).uri.startswith("hdfs:"):
-            self.require_idle()
+            self.require_idle(but)
+
+    @contextmanager
+    def claimed(self, needs_idle: bool = False) -> Iterator[Self]:
+        """Count as a running job for the length of a block, which is refused unless it is safe to write.
+
+        The claim is made before others are looked for, so of two that start together at most one goes ahead.
+        """
+        claim = Folder(self.spark, self.status_path()).new_folder("command-")
+        require = self.require_idle if needs_idle else self.require_safe_to_write
+        try:
+            with signs_of_life(self.spark, claim.path):
+                require(but=claim.name)
+                yield self
+        finally:
+            claim.remove()
 
 
 def events_since(events: DataFrame, start: datetime) -> DataFrame:

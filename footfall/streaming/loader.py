@@ -1,12 +1,10 @@
 """The loader: from a topic's JSON messages to the stored tables."""
 
-import logging
 import threading
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 
-from py4j.protocol import Py4JJavaError
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,15 +17,21 @@ from footfall.reports.minutes import minute_totals
 from footfall.scratch import cached
 from footfall.sources.files import Folder
 from footfall.sources.messages import accepted, decode_messages, rejected
-from footfall.sources.status import FAILED, RUNNING, STOPPED, Status, StatusWriter, is_alive
+from footfall.sources.status import (
+    FAILED,
+    RUNNING,
+    SECONDS_BETWEEN_SIGNS_OF_LIFE,
+    STOPPED,
+    Status,
+    StatusWriter,
+    is_alive,
+)
 from footfall.sources.table import Batch
 from footfall.sources.topic import BEGINNING, FolderTopic, Start, Topic, offsets_map
 from footfall.sources.warehouse import LOADER, Warehouse
 from footfall.streaming.jobs import append_batch, start_job, writer_of
 from footfall.upkeep.routine import Upkeep
 
-SECONDS_BETWEEN_SIGNS_OF_LIFE = 5
-
 _MAX_ERROR_CHARACTERS = 2000
 
 
@@ -150,10 +154,7 @@ class Loader:
     def _keep_reporting(self, query: StreamingQuery, reports: StatusWriter) -> None:
         try:
             while not query.awaitTermination(SECONDS_BETWEEN_SIGNS_OF_LIFE):
-                try:
-                    reports.report(self._status(RUNNING))
-                except (OSError, Py4JJavaError):
-                    logging.getLogger(__name__).exception("The loader could not report that it is running.")
+                reports.report_if_possible(self._status(RUNNING))
         except StreamingQueryException as error:
             reports.report(self._status(FAILED, error))
         else:

@@ -132,6 +132,28 @@ def test_a_second_writer_is_refused_beside_the_loader(footfall, warehouse, tmp_p
     footfall("compact --warehouse TABLES")
 
 
+def test_nothing_else_writes_beside_a_command(footfall, warehouse, monkeypatch):
+    monkeypatch.setattr("footfall.sources.status.SECONDS_BETWEEN_SIGNS_OF_LIFE", 0.2)
+    footfall("publish --data DATA")
+    footfall("load --data DATA --warehouse TABLES")
+    others, refusals = ("load --data DATA", "drop-month 202404", "rebuild-rollup", "ingest --drain"), []
+
+    def start_the_others(table):
+        refusals.extend(footfall(f"{command} --warehouse TABLES", status=1) for command in others)
+
+    monkeypatch.setattr("footfall.upkeep.compaction.compact", start_the_others)
+    footfall("compact --warehouse TABLES")
+
+    assert ["Stop it first" in refusal for refusal in refusals] == [True] * len(others)
+    assert warehouse.events.read().count() == len(EVENTS)
+
+
+def test_a_failed_command_holds_up_no_other(footfall):
+    assert "There is no table" in footfall("compact --warehouse TABLES", status=1)
+
+    assert "Inserted 3" in footfall("load --data DATA --warehouse TABLES")
+
+
 def test_a_missing_export_is_named(footfall):
     assert "query_log.parquet" in footfall("run workload_summary --data TABLES", status=1)
 
